@@ -1,0 +1,32 @@
+"""Page decoders that rest on optional packages, which have to be installed on the executors."""
+
+import io
+from collections.abc import Iterator
+
+OCR_LANGUAGE = "chi_sim"
+
+
+def pdf_text(content: bytes) -> list[str]:
+    """The text layer of each page of a PDF. Needs the ``pdf`` extra."""
+    from pypdf import PdfReader
+
+    return [page.extract_text() for page in PdfReader(io.BytesIO(content)).pages]
+
+
+def pdf_images(content: bytes) -> Iterator[bytes]:
+    """Each page of a PDF as a JPEG, rendered one at a time. Needs the ``ocr`` extra and Poppler."""
+    from pdf2image import convert_from_bytes, pdfinfo_from_bytes
+
+    for page_no in range(1, pdfinfo_from_bytes(content)["Pages"] + 1):
+        (image,) = convert_from_bytes(content, first_page=page_no, last_page=page_no)
+        encoded = io.BytesIO()
+        image.save(encoded, "JPEG")
+        yield encoded.getvalue()
+
+
+def chinese_text(image: bytes) -> str:
+    """The simplified Chinese text on an image. Needs the ``ocr`` extra and Tesseract."""
+    from PIL import Image
+    from pytesseract import image_to_string
+
+    return image_to_string(Image.open(io.BytesIO(image)), lang=OCR_LANGUAGE)
