@@ -80,7 +80,7 @@ def unmasked_name(part: Column) -> Column:
 
 
 def scopes(code: Column) -> Column:
-    """A masked statement cut along its brackets, as a struct of ``outer`` text and ``inner`` texts.
+    """A masked statement cut along its brackets: a struct of ``outer`` text, ``inner`` texts and ``depth``.
 
     Each pair of brackets is replaced by ``;n;``, where ``inner[n]`` is what it held. Every text is
     then flat, so a pattern can read it without counting brackets. One level is peeled off at a time,
@@ -95,19 +95,23 @@ def scopes(code: Column) -> Column:
                 F.concat(F.lit(";"), (F.size(inner) + index - 1).cast("string"), F.lit(";"), piece)
             ),
         )
-        peeled = F.struct(
+        return F.struct(
             F.array_join(numbered, "").alias("outer"),
             F.concat(inner, F.regexp_extract_all(text, F.lit(_INNERMOST), 1)).alias("inner"),
-            F.lit(False).alias("is_flat"),
+            (state["depth"] + 1).alias("depth"),
         )
-        flat = F.struct(text.alias("outer"), inner.alias("inner"), F.lit(True).alias("is_flat"))
-        return F.when(state["is_flat"], state).when(text.contains(")"), peeled).otherwise(flat)
 
     def peel_all(text: Column) -> Column:
-        start = F.struct(
-            text.alias("outer"), F.array().cast("array<string>").alias("inner"), F.lit(False).alias("is_flat")
-        )
-        return F.aggregate(F.array_repeat(F.lit(0), F.regexp_count(text, F.lit(r"\)"))), start, peel)
+        whole = F.struct(text.alias("outer"), F.expr("CAST(array() AS array<string>) AS inner"), F.expr("0 AS depth"))
+        return F.aggregate(F.array_repeat(F.lit(0), _deepest_level(text)), whole, peel)
 
     square_as_plain = F.replace(F.replace(code, F.lit("["), F.lit("(")), F.lit("]"), F.lit(")"))
     return let(square_as_plain, peel_all)
+
+
+def _deepest_level(code: Column) -> Column:
+    def step(state: Column, bracket: Column) -> Column:
+        level = F.when(bracket == "(", state[0] + 1).otherwise(F.greatest(state[0] - 1, F.lit(0)))
+        return F.array(level, F.greatest(level, state[1]))
+
+    return F.aggregate(F.regexp_extract_all(code, F.lit("[()]"), 0), F.expr("array(0, 0)"), step)[1]

@@ -100,9 +100,11 @@ def job_dependencies(log: DataFrame) -> DataFrame:
 def lineage_drift(log: DataFrame) -> DataFrame:
     """The edges that each successful run added or removed, compared with its step's run before.
 
-    Runs whose script was cut off in the log are passed over, or they would seem to drop edges.
+    A run without SQL has no edges. One whose script was cut off in the log is passed over, or it
+    would seem to drop some.
     """
-    runs = with_script_findings(placed_runs(log).where(succeeded()), "lineage", script_lineage)
+    successes = placed_runs(log).where(succeeded()).fillna("", ["sql_code"])
+    runs = with_script_findings(successes, "lineage", script_lineage)
     intact = runs.where("NOT exists(lineage.error, error -> error <=> 'unclosed' OR error <=> 'unbalanced')")
     history = materialize(intact.select("id", *STEP, "begin_time", table_pairs("lineage").alias("pairs")))
     return (

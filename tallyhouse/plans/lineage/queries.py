@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans import DEFAULT_RUN_TIME
-from tallyhouse.plans.lineage import dependencies, jobs, statements, traversals
+from tallyhouse.plans.lineage import columns, dependencies, jobs, statements, traversals
 from tallyhouse.plans.volumes.alerts import row_count_alerts
 from tallyhouse.plans.volumes.snapshots import Watch
 from tallyhouse.sources.inputs import read_input, read_inputs
@@ -46,6 +46,11 @@ def script_lineage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.script_lineage_summary(read_input(spark, data_dir, "exec_log"))
 
 
+def column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source columns of every column that a logged statement writes."""
+    return columns.column_lineage(read_input(spark, data_dir, "exec_log"))
+
+
 def table_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dependency graph: which table feeds which, how often and since when."""
     return dependencies.table_dependencies(read_input(spark, data_dir, "exec_log"))

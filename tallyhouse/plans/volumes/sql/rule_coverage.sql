@@ -1,3 +1,4 @@
+-- NaN is found by its text, because DuckDB answers isnan() from Parquet statistics, which leave NaN out.
 WITH tallies AS (
     SELECT table_name,
            (SELECT count(*) FROM row_snapshots s WHERE s.table_name = t.table_name) AS snapshots,
@@ -13,6 +14,6 @@ SELECT *,
             WHEN rule_rows = 0 THEN 'no_rule'
             WHEN distinct_rules > 1 THEN 'conflicting'
             WHEN EXISTS (SELECT 1 FROM row_rules r WHERE r.table_name = tallies.table_name
-                         AND NOT isnan(today_less_value) AND NOT isnan(today_more_value)) THEN 'covered'
+                         AND 'nan' NOT IN (today_less_value::VARCHAR, today_more_value::VARCHAR)) THEN 'covered'
             ELSE 'incomplete' END AS verdict
 FROM tallies
