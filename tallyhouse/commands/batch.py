@@ -18,7 +18,7 @@ from tallyhouse.plans.permits import jobs as permits
 from tallyhouse.plans.staff import jobs as staff
 from tallyhouse.plans.staff.activation import DEFAULT_ACTOR
 from tallyhouse.plans.volumes import jobs as volumes
-from tallyhouse.sources.inputs import scan_files
+from tallyhouse.sources.files import scan_files
 from tallyhouse.sources.json_folder import JsonFolder
 
 commands = Commands()

@@ -15,7 +15,8 @@ VERBS = ["select", "insert", "update", "delete", "merge", "create", "alter", "dr
 def keyword(*phrases: str) -> str:
     """A pattern for any of the phrases as whole words, with the white space that follows."""
     choices = "|".join(phrase.replace(" ", r"\s++") for phrase in phrases)
-    return rf"(?=[a-z])(?<!{WORD_CHARACTER}|\.)(?:{choices})(?!{WORD_CHARACTER}|\.)\s*+"
+    initials = "".join(sorted({phrase[0] for phrase in phrases}))
+    return rf"(?=[{initials}])(?<!{WORD_CHARACTER}|\.)(?:{choices})(?!{WORD_CHARACTER}|\.)\s*+"
 
 
 def optional(*phrases: str) -> str:
@@ -56,7 +57,7 @@ AFTER_FROM = keyword(
     *["where", "group by", "having", "window", "order by", "limit", "offset", "fetch", "for", "select"],
     *["union", "intersect", "except", "returning", "on conflict", "when matched", "when not matched"],
 )
-FROM_CLAUSE = rf"(?is)(?:{keyword('from')}|{keyword('using')}(?={PART}|;)).*?(?={AFTER_FROM}|\z)"
+FROM_CLAUSE = rf"(?is)(?:{keyword('from')}|{keyword('using')}(?={PART}|;))(?:\W++|(?!{AFTER_FROM})\w++)*+"
 BEFORE_TABLE = rf"(?:{keyword('from', 'join', 'using')}|,\s*+)"
 
 _IS_QUERY = "(?i)" + keyword("select", "update", "delete from", "merge into")

@@ -20,9 +20,13 @@ _COMMENT = r"--[^\n]*+|/\*(?s:.*?)(?:\*/|\z)"
 _PLAIN = r"""[^;'"$/-]++|\$(?!\$)|/(?!\*)|-(?!-)"""
 _CLOSED = r"""'[^']*+'|"[^"]*+"|\$\$(?s:.*?)\$\$|--[^\n]*+|/\*(?s:.*?)\*/"""
 
+# Jobs paste the day that they load into their SQL.
+DATE_LITERAL = "'[0-9]{4}-[0-9]{2}-[0-9]{2}'"
+
 _STATEMENT = f"(?:{_PLAIN}|{_LITERAL}|{_QUOTED_NAME}|{_COMMENT})++"
 _UP_TO_COMMENT = rf"\G((?:{_PLAIN}|{_LITERAL}|{_QUOTED_NAME})*+)(?:{_COMMENT})"
 _UP_TO_LITERAL = rf"\G((?:{_PLAIN}|{_QUOTED_NAME})*+)(?:{_LITERAL})++"
+_UP_TO_DATE = rf"\G((?:{_PLAIN}|;|{_QUOTED_NAME}|{_COMMENT}|(?!{DATE_LITERAL})(?:{_LITERAL}))*+){DATE_LITERAL}"
 _ALL_CLOSED = rf"\A(?:{_PLAIN}|{_CLOSED})*+\z"
 _ALL_BUT_BRACKETS = rf"""(?:[^()'"$]++|{_LITERAL}|{_QUOTED_NAME}|\$)++"""
 _DYNAMIC = rf"(?i)\A(?:(?:execute|do)(?!{WORD_CHARACTER})|(?:{_PLAIN}|'[^']*+'|{_QUOTED_NAME})*+\$\$)"
@@ -48,6 +52,16 @@ def statements(script: Column | str) -> Column:
     return F.filter(F.transform(pieces, both_texts), lambda statement: statement["clean_text"] != "")
 
 
+def without_dates(script: Column) -> Column:
+    """A script with its date literals emptied, which changes none of its statements' lineage.
+
+    Only a quoted name could be harmed by a plain search, so only scripts with one are read with care.
+    """
+    carefully = F.regexp_replace(script, _UP_TO_DATE, "$1''")
+    quickly = F.regexp_replace(script, DATE_LITERAL, "''")
+    return F.when(~script.contains("'"), script).when(script.contains('"'), carefully).otherwise(quickly)
+
+
 def defect(raw_text: Column, clean_text: Column) -> Column:
     """Why a statement's lineage cannot be read (``unclosed``, ``unbalanced`` or ``dynamic``), or null."""
     # The depth stays negative once a bracket has closed nothing.

@@ -1,5 +1,7 @@
 """General string expressions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +31,13 @@ def digit_key(text: Column | str) -> Column:
     return null_if_empty(F.regexp_replace(text, "[^0-9]+", ""))
 
 
+def compound_key(parts: Sequence[Column]) -> Column:
+    """One string that is equal exactly where all ``parts`` are, and null if any is."""
+    texts = [part.cast("string") for part in parts]
+    lengths = (F.concat(F.lit(":"), F.octet_length(text).cast("string")) for text in texts[1:])
+    return F.concat(*texts, *lengths)
+
+
 def without_chinese(text: Column | str) -> Column:
     """``text`` without the common Chinese characters, U+4E00 to U+9FA5."""
     return F.regexp_replace(text, r"[\x{4e00}-\x{9fa5}]+", "")

@@ -2,79 +2,69 @@
 
 Every loop runs until nothing changes, with no limit on depth, and writes its state to the shared
 folder after each pass. Whatever reaches a node is combined before the shuffle, so a hub is never
-gathered in one task.
+gathered in one task. The edges are read many times, so materialize them first.
+
+Most dependency graphs have only a few paths per edge, and listing them all is then the quickest way
+to any answer. That is tried first, under a budget that is checked before each join. A graph whose
+hubs or long chains would break it is handled by a method that does not list pairs.
 """
 
-from collections.abc import Callable
+from collections.abc import Mapping
+from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.joins import many_to_many_join, pairs_per_key, skew_join
 from tallyhouse.scratch import materialize
 
+PATHS_PER_EDGE_SETTING = "spark.tallyhouse.pathsPerEdge"
+DEFAULT_PATHS_PER_EDGE = 50
+
 # Writing the state costs more than a step along the edges, so a pass takes several.
 _STEPS_PER_PASS = 4
 
+# More orders make wider rows, but leave less of the graph for the next labelling.
+_RANDOM_ORDERS = 8
+
 
 def nodes_of(edges: DataFrame) -> DataFrame:
     """Every ``node`` that an edge touches."""
     return edges.selectExpr("explode(array(src, dst)) AS node").distinct()
 
 
-def shortest_paths(edges: DataFrame, starts: DataFrame | None = None) -> DataFrame:
-    """One row (``src``, ``dst``, ``hops``) per pair of different nodes with a path between them.
+def shortest_paths(edges: DataFrame) -> DataFrame:
+    """One row (``src``, ``dst``, ``hops``) per pair of different nodes with a path between them."""
+    return _double_paths(edges, budget=float("inf"))
 
-    With ``starts``, a table of ``src`` nodes, only paths from those are followed, one edge per pass.
-    Without it the paths found so far are joined to each other, which doubles the depth per pass.
-    """
-    steps = materialize(edges.where("src != dst").selectExpr("src", "dst", "1 AS hops").distinct())
-    paths = steps if starts is None else materialize(skew_join(steps, starts, ["src"], "left_semi"))
-    depth = 1
-    while not (longest := paths.where(F.col("hops") == depth)).isEmpty():
-        onward = paths if starts is None else steps
-        longer = skew_join(
-            longest.selectExpr("src", "dst AS via"), onward.selectExpr("src AS via", "dst", "hops"), ["via"]
-        )
-        longer = longer.where("src != dst").select("src", "dst", (F.col("hops") + depth).alias("hops"))
-        paths = materialize(paths.union(longer).groupBy("src", "dst").agg(F.expr("min(hops) AS hops")))
-        depth += depth if starts is None else 1
-    return paths
 
+def shortest_paths_from(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """The rows of ``shortest_paths`` whose ``src`` is in ``starts``."""
+    if (paths := _paths_if_few(edges)) is not None:
+        return skew_join(paths, starts, ["src"], "left_semi")
+    steps = _single_steps(edges)
+    paths = materialize(skew_join(steps, starts, ["src"], "left_semi"))
+    for depth in count(1):
+        frontier = paths.where(F.col("hops") == depth).selectExpr("src", "dst AS via")
+        if frontier.isEmpty():
+            return paths
+        paths = _with_longer(paths, skew_join(frontier, steps.withColumnRenamed("src", "via"), ["via"]), depth)
 
-def strong_components(edges: DataFrame) -> DataFrame:
-    """Every ``node`` with its ``component``, the smallest of the nodes that it reaches and is reached by.
 
-    Each node learns its smallest ancestor and its smallest descendant. Where the two agree, that node
-    names a finished component. Elsewhere an edge between differently labelled nodes is on no cycle
-    and goes, and the rest is labelled again. Reachable pairs are never listed.
-    """
-    nodes = nodes_of(edges)
-    found = nodes.selectExpr("node", "node AS component")
-    remaining = materialize(_between_inner_nodes(edges.select("src", "dst").where("src != dst")))
-    while not remaining.isEmpty():
-        both_ways = remaining.selectExpr(
-            "stack(2, named_struct('name', src, 'down', true), named_struct('name', dst, 'down', true),"
-            " named_struct('name', dst, 'down', false), named_struct('name', src, 'down', false)) AS (src, dst)"
-        )
-        smallest = _propagate(both_ways, F.col("node.name"), F.min, edge_length=0)
-        labels = smallest.groupBy(F.col("node.name").alias("node")).agg(
-            F.expr("min(value) FILTER (WHERE node.down) AS ancestor"),
-            F.expr("min(value) FILTER (WHERE NOT node.down) AS descendant"),
-        )
-        found = found.union(labels.where("ancestor = descendant").select("node", "ancestor"))
-        unfinished = labels.where("ancestor != descendant")
-        alike = skew_join(remaining, unfinished.withColumnRenamed("node", "src"), ["src"])
-        alike = skew_join(alike, unfinished.withColumnRenamed("node", "dst"), ["dst", "ancestor", "descendant"])
-        remaining = materialize(_between_inner_nodes(materialize(alike.select("src", "dst"))))
-    return found.groupBy("node").agg(F.expr("min(component) AS component"))
+def strong_components(edges: DataFrame) -> DataFrame:
+    """Every ``node`` with its ``component``, the smallest of the nodes that it reaches and is reached by."""
+    if (paths := _paths_if_few(edges)) is None:
+        return _strong_components_by_labels(edges)
+    mutual = paths.join(paths.selectExpr("dst AS src", "src AS dst"), ["src", "dst"], "left_semi")
+    candidates = nodes_of(edges).selectExpr("node", "node AS component").union(mutual.select("src", "dst"))
+    return candidates.groupBy("node").agg(F.expr("min(component) AS component"))
 
 
 def longest_path_depths(edges: DataFrame) -> DataFrame:
     """Every ``node`` with its ``depth``, the edges on the longest path into it. There must be no cycle."""
-    depths = _propagate(edges.select("src", "dst"), F.lit(0).cast("long"), F.max, edge_length=1)
-    return depths.selectExpr("node", "int(value) AS depth")
+    heights = _spread_minimums(edges, {"height": "0L"}, edge_length=-1)
+    return heights.selectExpr("node", "int(-height) AS depth")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -85,64 +75,128 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Todor, "In-database connected component analysis", 2020).
     """
     contractions = []
-    remaining = edges = materialize(edges.select("src", "dst"))
     for seed in count():
-        if remaining.isEmpty():
-            break
         ends = [f"named_struct('rank', xxhash64({seed}, {end}), 'node', {end})" for end in ("src", "dst")]
-        leaders = materialize(
-            remaining.selectExpr("explode(array(src, dst)) AS node", f"least({', '.join(ends)}) AS lowest")
+        leaders = (
+            edges.selectExpr("explode(array(src, dst)) AS node", f"least({', '.join(ends)}) AS lowest")
             .groupBy("node")
             .agg(F.expr("min(lowest).node AS leader"))
         )
         contractions.append(leaders)
-        moved = skew_join(remaining, leaders.toDF("src", "a"), ["src"])
+        moved = skew_join(edges, leaders.toDF("src", "a"), ["src"])
         moved = skew_join(moved, leaders.toDF("dst", "b"), ["dst"]).where("a != b")
-        remaining = materialize(moved.selectExpr("least(a, b) AS src", "greatest(a, b) AS dst").distinct())
+        edges = materialize(moved.selectExpr("least(a, b) AS src", "greatest(a, b) AS dst").distinct())
+        if edges.isEmpty():
+            break
 
     # Going back from the last and smallest contraction keeps all joins but one small.
-    roots = contractions.pop() if contractions else edges.toDF("node", "leader")
+    roots = contractions.pop()
     for leaders in reversed(contractions):
         resolved = skew_join(leaders, roots.toDF("leader", "root"), ["leader"], "left")
         roots = resolved.selectExpr("node", "coalesce(root, leader) AS leader")
-    roots = materialize(roots)
-    names = roots.groupBy("leader").agg(F.expr("min(node) AS component"))
-    return skew_join(roots, names, ["leader"]).drop("leader")
+    return _named_after_smallest(materialize(roots.toDF("node", "root")))
 
 
-def _between_inner_nodes(edges: DataFrame) -> DataFrame:
-    """The edges that could be on a cycle because something leads into them and something leads on."""
-    entered = skew_join(edges, edges.selectExpr("dst AS src").distinct(), ["src"], "left_semi")
-    return skew_join(entered, edges.selectExpr("src AS dst").distinct(), ["dst"], "left_semi")
+def _single_steps(edges: DataFrame) -> DataFrame:
+    return edges.where("src != dst").selectExpr("src", "dst", "1 AS hops").distinct()
 
 
-def _propagate(edges: DataFrame, start: Column, best: Callable[[str], Column], edge_length: int) -> DataFrame:
-    """Each ``node``'s best ``value`` among its own start and those of its ancestors.
+def _paths_if_few(edges: DataFrame) -> DataFrame | None:
+    paths_per_edge = int(edges.sparkSession.conf.get(PATHS_PER_EDGE_SETTING, str(DEFAULT_PATHS_PER_EDGE)))
+    return _double_paths(edges, budget=paths_per_edge * edges.count())
 
-    A numeric value grows by ``edge_length`` on every edge that it travels. Besides its edges each node
-    listens to one distant ancestor, twice as far away in every pass, so chains and rings settle in a
-    logarithmic number of passes.
+
+def _double_paths(edges: DataFrame, budget: float) -> DataFrame | None:
+    """All shortest paths, or None if a join would give more rows than ``budget``.
+
+    The longest paths found so far are continued by all the others, which doubles the depth per pass.
     """
-    links = edges.select("src", F.col("dst").alias("node"), F.lit(edge_length).cast("long").alias("length"))
-    loops = nodes_of(edges).selectExpr("node AS src", "node", "0L AS length")
-    links = materialize(links.union(loops))
-    offer = (F.expr("value + length") if edge_length else F.col("value")).alias("offer")
-    state = links.groupBy("node").agg(F.expr("min_by(struct(src, length), struct(src = node, src)) AS far"))
-    state = state.select("node", start.alias("value"), "far.*")
+    paths, depth = _single_steps(edges), 1
     while True:
-        heard = skew_join(
-            state.withColumnRenamed("value", "own"), state.toDF("src", "value", "far_src", "far_length"), ["src"]
-        )
-        values = heard.select("node", F.explode(F.array("own", offer)).alias("value"))
-        for _ in range(_STEPS_PER_PASS):
-            offers = skew_join(links, values.selectExpr("node AS src", "value"), ["src"])
-            values = (
-                offers.select("node", offer, F.expr("if(src = node, value, NULL) AS own"))
-                .groupBy("node")
-                .agg(best("offer").alias("value"), (best("offer") != best("own")).alias("changed"))
+        longest = paths.where(F.col("hops") == depth).selectExpr("src", "dst AS via")
+        onward = paths.withColumnRenamed("src", "via")
+        sizes = pairs_per_key(longest, onward, ["via"]).agg(F.sum("pairs"), F.max("pairs"))
+        total, most_per_key = sizes.first()
+        if not total:
+            return paths
+        if total > budget:
+            return None
+        paths = _with_longer(paths, many_to_many_join(longest, onward, ["via"], most_per_key), depth)
+        depth *= 2
+
+
+def _with_longer(paths: DataFrame, continued: DataFrame, depth: int) -> DataFrame:
+    longer = continued.where("src != dst").selectExpr("src", "dst", f"hops + {depth} AS hops")
+    return materialize(paths.union(longer).groupBy("src", "dst").agg(F.expr("min(hops) AS hops")))
+
+
+def _strong_components_by_labels(edges: DataFrame) -> DataFrame:
+    """Strong components in space proportional to the edges.
+
+    The nodes are ranked in several random orders, and each learns its first ancestor and its first
+    descendant in every one. Where the two agree, that node is the root of a finished component. Nodes
+    of one component learn the same, so an edge between nodes that differ is on no cycle and goes. The
+    little that is left is labelled again.
+    """
+    numbers = materialize(nodes_of(edges).withColumn("id", F.monotonically_increasing_id()))
+    remaining = skew_join(edges, numbers.toDF("src", "a"), ["src"])
+    remaining = skew_join(remaining, numbers.toDF("dst", "b"), ["dst"])
+    finished = []
+    for attempt in count():
+        # Both directions are labelled in one go, on an even and an odd copy of the graph.
+        both_ways = remaining.selectExpr("stack(2, 2 * a, 2 * b, 2 * b + 1, 2 * a + 1) AS (src, dst)")
+        # This hash permutes the 64-bit numbers, so no two nodes share a rank.
+        ranks = {f"rank_{order}": f"xxhash64({attempt}, {order}, node div 2)" for order in range(_RANDOM_ORDERS)}
+        firsts = f"array({', '.join(ranks)})"
+        agreements = f"transform(ancestors, (rank, i) -> if(rank = descendants[i], array({attempt}, i, rank), NULL))"
+        labels = materialize(
+            _spread_minimums(both_ways, ranks, edge_length=0)
+            .groupBy(F.expr("node div 2 AS id"))
+            .agg(
+                F.expr(f"max({firsts}) FILTER (WHERE node & 1 = 0) AS ancestors"),
+                F.expr(f"max({firsts}) FILTER (WHERE node & 1 = 1) AS descendants"),
             )
-        further = heard.selectExpr("node", "far_src AS src", "length + far_length AS length")
-        state = materialize(values.join(further, "node"))
+            .selectExpr("id", "xxhash64(ancestors, descendants) AS kind", f"array_min({agreements}) AS root")
+        )
+        finished.append(labels.where("root IS NOT NULL").drop("kind"))
+        unfinished = labels.where("root IS NULL").drop("root")
+        alike = skew_join(remaining, unfinished.toDF("a", "kind"), ["a"])
+        alike = materialize(skew_join(alike, unfinished.toDF("b", "kind"), ["b", "kind"]).select("a", "b"))
+        # An edge that nothing leads into is on no cycle either.
+        remaining = skew_join(alike, alike.selectExpr("b AS a").distinct(), ["a"], "left_semi")
+        if remaining.isEmpty():
+            return _named_after_smallest(numbers.join(reduce(DataFrame.union, finished), "id", "left"))
+
+
+def _named_after_smallest(members: DataFrame) -> DataFrame:
+    """Name each group of nodes with one ``root`` after its smallest. A node without a root is alone."""
+    names = members.groupBy("root").agg(F.expr("min(node) AS name"))
+    return skew_join(members, names, ["root"], "left").selectExpr("node", "coalesce(name, node) AS component")
+
+
+def _spread_minimums(edges: DataFrame, starts: Mapping[str, str], edge_length: int) -> DataFrame:
+    """For each ``node`` and each of ``starts``, the least of its own value and those of its ancestors.
+
+    ``starts`` are SQL expressions over ``node``. A value changes by ``edge_length``, which must not be
+    positive, on every edge that it travels. Besides its edges each node listens to one ``far``
+    ancestor, twice as far away in every pass, so chains and rings settle in a few passes.
+    """
+    links = edges.selectExpr("src", "dst AS node", f"{edge_length}L AS length")
+    links = materialize(links.union(nodes_of(edges).selectExpr("node AS src", "node", "0L AS length")))
+    state = (
+        links.groupBy("node")
+        .agg(F.expr("coalesce(min(src) FILTER (WHERE src != node), node) AS far"), F.expr("min(length) AS span"))
+        .selectExpr("*", *(f"{start} AS {name}" for name, start in starts.items()))
+    )
+    least = [F.expr(f"min({name} + length) AS {name}") for name in starts]
+    changed = " OR ".join(f"min({name} + length) < min({name}) FILTER (WHERE src = node)" for name in starts)
+    while True:
+        far_links = state.selectExpr("far AS src", "node", "span AS length")
+        values = state
+        for step_links in [links.union(far_links), *[links] * (_STEPS_PER_PASS - 1)]:
+            offers = skew_join(step_links, values.selectExpr("node AS src", *starts), ["src"])
+            values = offers.groupBy("node").agg(*least, F.expr(changed).alias("changed"))
+        further = skew_join(far_links, state.selectExpr("node AS src", "far", "span"), ["src"])
+        state = materialize(values.join(further.selectExpr("node", "far", "length + span AS span"), "node"))
         if state.where("changed").isEmpty():
-            return state.select("node", "value")
-        state = state.drop("changed")
+            return state.select("node", *starts)

@@ -12,6 +12,9 @@ from tallyhouse.session import shuffle_partitions
 PAIRS_PER_TASK_SETTING = "spark.tallyhouse.pairsPerTask"
 DEFAULT_PAIRS_PER_TASK = 1_000_000
 
+# Shares are hashed to tasks, so it takes several per task to keep all of them busy.
+_SHARES_PER_TASK = 4
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", nulls_match: bool = False
@@ -33,28 +36,37 @@ def skew_join(
     return left.join(right.withColumnsRenamed(renamed), F.expr(same_key), how).drop(*renamed.values())
 
 
-def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+def pairs_per_key(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Per key, the ``pairs`` that a join would give and whether ``left_is_larger``, without joining."""
+    sides = left.selectExpr(*on, "1 AS _left").union(right.selectExpr(*on, "0 AS _left"))
+    return sides.groupBy(*on).agg(
+        F.expr("double(sum(_left)) * sum(1 - _left) AS pairs"), F.expr("avg(_left) >= 0.5 AS left_is_larger")
+    )
+
+
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], most_pairs: float | None = None
+) -> DataFrame:
     """An inner join of distinct rows in which a key may be frequent on both sides.
 
     Adaptive execution goes by a partition's input, so it misses a key whose few megabytes multiply
     into billions of rows. Such a key's larger side is dealt out over several tasks here, each with a
-    copy of the smaller side. Both inputs are counted right away, so materialize expensive ones.
+    copy of the smaller side. Unless the caller knows the ``most_pairs`` of any key, both inputs are
+    counted right away, so materialize expensive ones.
     """
     spark = left.sparkSession
     tasks = shuffle_partitions(spark)
     pairs_per_task = int(spark.conf.get(PAIRS_PER_TASK_SETTING, str(DEFAULT_PAIRS_PER_TASK)))
-    sides = left.selectExpr(*on, "1 AS _left").union(right.selectExpr(*on, "0 AS _left"))
-    heavy_keys = (
-        sides.groupBy(*on)
-        .agg(
-            F.expr(f"least(ceil(sum(_left) / {pairs_per_task} * sum(1 - _left)), {tasks}) AS _shares"),
-            F.expr("avg(_left) >= 0.5 AS _deal_left"),
+    sizes = pairs_per_key(left, right, on)
+    if most_pairs is None:
+        most_pairs = sizes.agg(F.max("pairs")).first()[0] or 0
+    if most_pairs <= pairs_per_task:
+        return skew_join(left, right, on)
+    heavy_keys = materialize(
+        sizes.where(F.col("pairs") > pairs_per_task).selectExpr(
+            *on, f"least(ceil(pairs / {pairs_per_task}), {_SHARES_PER_TASK * tasks}) AS _shares", "left_is_larger AS _deal_left"
         )
-        .where("_shares > 1")
     )
-    if heavy_keys.isEmpty():
-        return skew_join(left, right, on)
-    heavy_keys = materialize(heavy_keys)
 
     def shared_out(rows: DataFrame, is_dealt: Column) -> DataFrame:
         shares = F.coalesce("_shares", F.lit(1))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.binding import once
 from tallyhouse.functions.text import bigram_similarity, bigrams
 from tallyhouse.operators.joins import many_to_many_join, skew_join
+from tallyhouse.operators.spread import spread, widen
 from tallyhouse.scratch import materialize
 
 
@@ -22,14 +23,14 @@ def similar_texts(left: DataFrame, right: DataFrame, threshold: Fraction) -> Dat
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     texts = left.toDF("text").withColumn("is_left", F.lit(True)).union(right.select("*", F.lit(False)))
-    tokens = materialize(texts).withColumn("token", F.explode(bigrams("text")))
+    tokens = widen(materialize(texts)).withColumn("token", F.explode(bigrams("text")))
     costs = tokens.groupBy("token").agg(F.expr("double(count_if(is_left)) * count_if(NOT is_left) AS pairs"))
     ranked = (
         skew_join(tokens, costs, ["token"])
         .groupBy("text", "is_left")
         .agg(F.expr("sort_array(collect_list(struct(pairs, token))) AS tokens"))
     )
-    signatures = materialize(_signatures(ranked, threshold))
+    signatures = materialize(_signatures(spread(ranked, ["text"]), threshold))
 
     def side(is_left: bool, prefix: str) -> DataFrame:
         columns = (F.col(name).alias(f"{prefix}_{name}") for name in ["text", "size", "most_shared"])

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.spread import widen
 from tallyhouse.plans.certificates import fields, jobs, scale
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.parquet_table import scratch_table
@@ -10,7 +11,7 @@ from tallyhouse.sources.parquet_table import scratch_table
 def certificate_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The certificate table: every collected certificate in a fixed list of columns."""
     table = scratch_table(spark, "certificates")
-    jobs.load_certificates(read_input(spark, data_dir, "certificates"), table)
+    jobs.load_certificates(widen(read_input(spark, data_dir, "certificates")), table)
     return table.read()
 
 
@@ -21,17 +22,17 @@ def certificate_field_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def building_scale_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each certificate's areas, height and floor counts as typed columns."""
-    return scale.building_scale(read_input(spark, data_dir, "certificates"))
+    return scale.building_scale(_scale_texts(spark, data_dir))
 
 
 def scale_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prose on building size as one row per attribute, with its number and unit."""
-    return scale.scale_attributes(read_input(spark, data_dir, "certificates"))
+    return scale.scale_attributes(_scale_texts(spark, data_dir))
 
 
 def scale_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each building attribute as a list, a floor count or a positive number."""
-    return scale.scale_values(read_input(spark, data_dir, "certificates"))
+    return scale.scale_values(_scale_texts(spark, data_dir))
 
 
 def scale_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +43,7 @@ def scale_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 def scale_text_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prose on building size without its Chinese, and whether it is just a number."""
     return scale.scale_text_screen(read_input(spark, data_dir, "certificates"))
+
+
+def _scale_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return widen(read_input(spark, data_dir, "certificates").select("id", "scale_text"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.spread import widen
 from tallyhouse.plans.documents import jobs, pages, structure
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.parquet_table import scratch_table
@@ -40,4 +41,4 @@ def approx_boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.readable_pages(pages.decode_files(read_input(spark, data_dir, "permit_files")))
+    return pages.readable_pages(pages.decode_files(widen(read_input(spark, data_dir, "permit_files"))))

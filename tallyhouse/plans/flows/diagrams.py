@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import sql_text
 from tallyhouse.functions.numbers import shortest_decimal
 from tallyhouse.operators.ordered import previous, row_number, running_max, scan
-from tallyhouse.plans.lineage.statements import script_catalog, spread_scripts
+from tallyhouse.operators.spread import spread
+from tallyhouse.plans.lineage.statements import script_catalog
 from tallyhouse.plans.runs.log import JOB
 from tallyhouse.scratch import materialize
 
@@ -155,7 +156,7 @@ def _stage_contents(runs: DataFrame) -> DataFrame:
     labels = F.array_prepend(script_catalog(script)["title"], timing)
     tips = F.array_prepend(sql_text.statements(script)["raw_text"], F.lit(None))
     return (
-        spread_scripts(runs.where(script.isNotNull()))
+        spread(runs.where(script.isNotNull()), ["id"])
         .select(*JOB, "work_step", "id", F.posexplode(F.arrays_zip(labels.alias("label"), tips.alias("tip"))))
         .selectExpr(*JOB, "work_step", "id", "pos AS statement_no", "if(pos = 0, 'timing', 'statement') AS kind", "col.*")
     )

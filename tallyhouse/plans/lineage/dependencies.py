@@ -1,20 +1,17 @@
 """The warehouse's dependency graph, condensed from the log, and how it changed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.binding import once
+from tallyhouse.functions.binding import let
 from tallyhouse.functions.sql_tables import DEFAULT_SCHEMA
+from tallyhouse.functions.sql_text import without_dates
 from tallyhouse.functions.text import bare_table_name
 from tallyhouse.operators.joins import many_to_many_join
 from tallyhouse.operators.ordered import previous, scan
 from tallyhouse.operators.ranking import latest_per_key
-from tallyhouse.plans.lineage.statements import (
-    script_lineage,
-    spread_scripts,
-    table_pairs,
-    with_script_findings,
-)
+from tallyhouse.operators.spread import spread
+from tallyhouse.plans.lineage.statements import script_lineage, table_pairs, with_lineage
 from tallyhouse.plans.runs.log import RUN_ORDER, STEP, latest_successes, placed_runs, succeeded
 from tallyhouse.plans.volumes.snapshots import SNAPSHOT_ORDER, TABLE, usable
 from tallyhouse.scratch import materialize
@@ -29,7 +26,7 @@ def edges_per_job(log: DataFrame) -> DataFrame:
     """
     scripts = (
         log.where(succeeded() & F.col("sql_code").isNotNull())
-        .groupBy("function_name", "sql_code")
+        .groupBy("function_name", without_dates(F.col("sql_code")).alias("sql_code"))
         .agg(
             F.expr("count(*) AS run_count"),
             F.expr("min(begin_time) AS first_seen"),
@@ -70,7 +67,7 @@ def job_dependencies(log: DataFrame) -> DataFrame:
     """Pairs of jobs of which the first writes a table that the second reads, by their newest runs."""
     latest = latest_successes(log.select(*STEP, *RUN_ORDER, "sql_status", "sql_code").dropna(subset="function_name"))
     access = materialize(
-        _explode_pairs(latest.select("function_name", "sql_code"))
+        _explode_pairs(latest.select("function_name", "sql_code").distinct())
         .selectExpr("function_name", "stack(2, target_table, true, source_table, false) AS (table_name, writes)")
         .distinct()
     )
@@ -103,10 +100,14 @@ def lineage_drift(log: DataFrame) -> DataFrame:
     A run without SQL has no edges. One whose script was cut off in the log is passed over, or it
     would seem to drop some.
     """
+
+    def pairs_unless_cut_off(lineage: Column) -> Column:
+        is_cut_off = F.arrays_overlap(F.array_compact(lineage["error"]), F.lit(["unclosed", "unbalanced"]))
+        return F.when(~is_cut_off, table_pairs(lineage))
+
     successes = placed_runs(log).where(succeeded()).fillna("", ["sql_code"])
-    runs = with_script_findings(successes, "lineage", script_lineage)
-    intact = runs.where("NOT exists(lineage.error, error -> error <=> 'unclosed' OR error <=> 'unbalanced')")
-    history = materialize(intact.select("id", *STEP, "begin_time", table_pairs("lineage").alias("pairs")))
+    runs = with_lineage(successes, "pairs", pairs_unless_cut_off).where("pairs IS NOT NULL")
+    history = materialize(runs.select("id", *STEP, "begin_time", "pairs"))
     return (
         scan(history, STEP, RUN_ORDER, {"before": previous("pairs")})
         .where("pairs != before.pairs")
@@ -146,6 +147,6 @@ def table_usage(snapshots: DataFrame, dependencies: DataFrame) -> DataFrame:
 
 
 def _explode_pairs(scripts: DataFrame) -> DataFrame:
-    """Replace ``sql_code`` by one row per distinct pair of source and target in it."""
-    analysed = spread_scripts(scripts).withColumn("lineage", once(script_lineage(F.col("sql_code"))))
-    return analysed.select("*", F.inline(table_pairs("lineage"))).drop("sql_code", "lineage")
+    """Replace each job's distinct ``sql_code`` by one row per pair of source and target in it."""
+    pairs = let(script_lineage(F.col("sql_code")), table_pairs)
+    return spread(scripts, ["function_name", "sql_code"]).select("*", F.inline(pairs)).drop("sql_code")

@@ -10,10 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import sql_tables, sql_text
-from tallyhouse.functions.binding import let, once
-from tallyhouse.functions.text import digest, with_quotes_doubled
-from tallyhouse.operators.joins import skew_join
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.functions.binding import let
+from tallyhouse.functions.text import with_quotes_doubled
+from tallyhouse.operators.spread import per_distinct_text
 
 TITLE_EXCERPT_LENGTH = 35
 
@@ -49,11 +48,10 @@ def script_lineage(script: Column) -> Column:
     return F.transform(sql_text.statements(script), analyse)
 
 
-def table_pairs(lineage: str) -> Column:
-    """The distinct (``source_table``, ``target_table``) pairs in a column made by ``script_lineage``."""
-    edges = f"flatten(filter({lineage}.edges, edges -> edges IS NOT NULL))"
-    pair = "named_struct('source_table', edge.source_table, 'target_table', edge.target_table)"
-    return F.expr(f"array_distinct(transform({edges}, edge -> {pair}))")
+def table_pairs(lineage: Column) -> Column:
+    """The distinct (``source_table``, ``target_table``) pairs in a result of ``script_lineage``."""
+    edges = F.flatten(F.array_compact(lineage["edges"]))
+    return F.array_distinct(F.transform(edges, lambda edge: edge.dropFields("source_model", "target_model")))
 
 
 def script_catalog(script: Column) -> Column:
@@ -78,42 +76,36 @@ def script_catalog(script: Column) -> Column:
     return F.transform(sql_text.statements(script), describe)
 
 
-def spread_scripts(rows: DataFrame) -> DataFrame:
-    """Spread rows evenly by ``sql_code``.
-
-    Reading a script costs far more than its bytes suggest, so the number of tasks is fixed here
-    instead of being left to adaptive execution, which goes by size.
-    """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *rows.columns)
+def with_findings(runs: DataFrame, name: str, analysis: Callable[[Column], Column]) -> DataFrame:
+    """The runs that have SQL, with ``analysis`` of it as a column, computed once per distinct script."""
+    script = F.col("sql_code")
+    return per_distinct_text(runs.where(script.isNotNull()), script, "id", **{name: analysis(F.col("text"))})
 
 
-def with_script_findings(runs: DataFrame, name: str, analysis: Callable[[Column], Column]) -> DataFrame:
-    """The runs that have SQL, with ``analysis`` of it as a column, computed once per distinct script."""
-    runs = runs.where("sql_code IS NOT NULL")
-    scripts = spread_scripts(runs.select("sql_code").distinct())
-    findings = scripts.select(digest("sql_code").alias("_script"), once(analysis(F.col("sql_code"))).alias(name))
-    return skew_join(runs.withColumn("_script", digest("sql_code")), findings, ["_script"], nulls_match=True).drop(
-        "_script"
-    )
+def with_lineage(runs: DataFrame, name: str, keep: Callable[[Column], Column]) -> DataFrame:
+    """Like ``with_findings`` for what to ``keep`` of ``script_lineage``. Dates do not make a script new."""
+    script = F.col("sql_code")
+    lineage = let(script_lineage(F.col("text")), keep)
+    return per_distinct_text(runs.where(script.isNotNull()), sql_text.without_dates(script), "id", **{name: lineage})
 
 
-def log_statements(log: DataFrame, *carried: str) -> DataFrame:
+def log_statements(log: DataFrame) -> DataFrame:
     """One row per logged statement, numbered within its script, with and without comments."""
-    exploded = log.select("id", *carried, F.posexplode(sql_text.statements("sql_code")))
-    return exploded.selectExpr("id", "pos + 1 AS statement_no", *carried, "col.*")
+    exploded = log.select("id", F.posexplode(sql_text.statements("sql_code")))
+    return exploded.selectExpr("id", "pos + 1 AS statement_no", "col.*")
 
 
 def statement_catalog(log: DataFrame) -> DataFrame:
     """What each logged statement does to which table, with a title to show for it."""
-    runs = with_script_findings(log, "catalog", script_catalog)
+    runs = with_findings(log, "catalog", script_catalog)
     return runs.selectExpr("id", "posexplode(catalog)").selectExpr("id", "pos + 1 AS statement_no", "col.*")
 
 
 def statement_lineage(log: DataFrame) -> DataFrame:
     """One row per logged statement and schema-qualified table that it reads, with the table it writes."""
     return (
-        with_script_findings(log, "lineage", script_lineage)
-        .selectExpr("id", "posexplode(lineage.edges)")
+        with_lineage(log, "edges", lambda lineage: lineage["edges"])
+        .selectExpr("id", "posexplode(edges)")
         .selectExpr("id", "pos + 1 AS statement_no", "inline(col)")
         .select("id", "statement_no", "source_table", "target_table")
     )
@@ -134,7 +126,7 @@ def lineage_errors(log: DataFrame) -> DataFrame:
         return F.filter(checked, lambda statement: statement["reason"].isNotNull())
 
     return (
-        with_script_findings(log, "defects", defects)
+        with_findings(log, "defects", defects)
         .selectExpr("id", "function_name", "work_id", "inline(defects)")
         .select("id", "statement_no", "function_name", "work_id", "reason", "raw_text")
     )
@@ -145,7 +137,7 @@ def lineage_rows(log: DataFrame) -> DataFrame:
     texts = sql_text.statements("sql_code")["clean_text"]
     provenance = ["id", "function_name", "work_step", "work_id", "fun_time"]
     return (
-        with_script_findings(log, "lineage", script_lineage)
+        with_lineage(log, "lineage", lambda lineage: lineage)
         .select(*provenance, F.posexplode(F.arrays_zip(texts.alias("text"), "lineage")))
         .where("col.lineage.error IS NOT NULL OR size(col.lineage.edges) > 0")
         .select("*", with_quotes_doubled("col.text").alias("sql_code"))
@@ -171,7 +163,7 @@ def script_lineage_summary(log: DataFrame) -> DataFrame:
     """Per logged script: its statements, and the tables that it only reads, only writes, or does both to."""
 
     def summarise(lineage: Column) -> Column:
-        edges = F.flatten(F.filter(lineage["edges"], lambda found: found.isNotNull()))
+        edges = F.flatten(F.array_compact(lineage["edges"]))
         read, written = edges["source_table"], edges["target_table"]
         return F.struct(
             F.size(lineage).alias("statement_count"),
@@ -181,5 +173,5 @@ def script_lineage_summary(log: DataFrame) -> DataFrame:
             F.sort_array(F.array_intersect(read, written)).alias("intermediate_tables"),
         )
 
-    runs = with_script_findings(log, "summary", lambda script: let(script_lineage(script), summarise))
+    runs = with_lineage(log, "summary", summarise)
     return runs.select("id", "function_name", "work_id", "summary.*")

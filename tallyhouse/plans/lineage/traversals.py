@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import bare_table_name
-from tallyhouse.operators.graph import longest_path_depths, nodes_of, shortest_paths, strong_components
+from tallyhouse.operators import graph
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.scratch import materialize
 
@@ -13,7 +13,7 @@ def upstream_tables(dependencies: DataFrame) -> DataFrame:
     """Every table with each table that it depends on, how far up that is, and whether it is an origin."""
     edges = _edges(dependencies)
     fed = edges.selectExpr("dst AS src", "true AS is_fed").distinct()
-    return skew_join(shortest_paths(edges), fed, ["src"], "left").selectExpr(
+    return skew_join(graph.shortest_paths(edges), fed, ["src"], "left").selectExpr(
         "dst AS table_name", "src AS upstream_table", "hops", "is_fed IS NULL AS is_origin"
     )
 
@@ -22,10 +22,10 @@ def alert_downstream_impact(alerts: DataFrame, dependencies: DataFrame) -> DataF
     """The tables downstream of a table that shrank, which may now hold too little themselves."""
     edges = _edges(dependencies)
     shrunk_names = alerts.where("is_over_less > 0").selectExpr("lower(table_name) AS bare_name")
-    tables = nodes_of(edges).withColumn("bare_name", bare_table_name("node"))
+    tables = graph.nodes_of(edges).withColumn("bare_name", bare_table_name("node"))
     shrunk = materialize(skew_join(tables, shrunk_names, ["bare_name"], "left_semi").selectExpr("node AS src"))
     return (
-        shortest_paths(edges, starts=shrunk)
+        graph.shortest_paths_from(edges, shrunk)
         .groupBy("dst")
         .agg(F.expr("count(*) AS causes"), F.expr("min(struct(hops, src)) AS nearest"))
         .join(shrunk.selectExpr("src AS dst", "true AS has_shrunk"), "dst", "left")
@@ -42,7 +42,7 @@ def alert_downstream_impact(alerts: DataFrame, dependencies: DataFrame) -> DataF
 def lineage_cycles(dependencies: DataFrame) -> DataFrame:
     """The tables that feed each other in a circle, each with its group's name, size and edge count."""
     edges = _edges(dependencies)
-    units = materialize(strong_components(edges))
+    units = materialize(graph.strong_components(edges))
     # Every table of a circle has an edge that stays inside it, so the edges also count the tables.
     cycles = (
         _between_units(edges, units)
@@ -56,9 +56,9 @@ def lineage_cycles(dependencies: DataFrame) -> DataFrame:
 def rebuild_order(dependencies: DataFrame) -> DataFrame:
     """Waves for a full rebuild. Tables on a circle form one unit, and a unit follows all that feed it."""
     edges = _edges(dependencies)
-    units = materialize(strong_components(edges))
+    units = materialize(graph.strong_components(edges))
     unit_edges = _between_units(edges, units).where("src_unit != dst_unit").select("src_unit", "dst_unit")
-    waves = longest_path_depths(materialize(unit_edges.distinct().toDF("src", "dst"))).toDF("unit_id", "wave")
+    waves = graph.longest_path_depths(materialize(unit_edges.distinct().toDF("src", "dst"))).toDF("unit_id", "wave")
     return skew_join(units.toDF("table_name", "unit_id"), waves, ["unit_id"], "left").fillna(0, ["wave"])
 
 

@@ -27,7 +27,8 @@ def refresh_permits(
     If ``permits`` is read from ``target`` itself, name a ``load``: a restart then finds the work done
     instead of adding the manual permits a second time.
     """
-    target.replace(_add_and_match(_backfill_and_reject(permits, sources, rejects, strict), sources, registry), load)
+    backfilled = _backfill_and_reject(permits, sources, rejects, strict, load)
+    target.replace(_add_and_match(backfilled, sources, registry), load)
 
 
 def backfill_permits(
@@ -47,9 +48,11 @@ def match_permits(permits: DataFrame, registry: DataFrame, target: Table) -> Non
     target.replace(match_registry(permits, registry))
 
 
-def _backfill_and_reject(permits: DataFrame, sources: DataFrame, rejects: Table, strict: bool) -> DataFrame:
+def _backfill_and_reject(
+    permits: DataFrame, sources: DataFrame, rejects: Table, strict: bool, load: Load | None = None
+) -> DataFrame:
     offers = materialize(licence_offers(sources))
-    rejects.replace(conflicts(permits, offers))
+    rejects.replace(conflicts(permits, offers), load)
     return backfill(permits, offers, strict)
 
 

@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import digest, digit_key, name_key
+from tallyhouse.functions.text import compound_key, digest, digit_key, name_key
 from tallyhouse.operators.joins import skew_join, update_from
 from tallyhouse.operators.similarity import similar_texts
 
@@ -62,7 +62,7 @@ def match_registry(permits: DataFrame, registry: DataFrame, rules: Sequence[Matc
     targets = list(dict.fromkeys(rule.target for rule in rules))
 
     def entry(number: int, parts: list[Column], **fields: Column) -> Column:
-        key = F.array(*parts).cast("array<string>").alias("key")
+        key = compound_key(parts).alias("key")
         return F.struct(F.lit(number).alias("rule_no"), key, *(value.alias(name) for name, value in fields.items()))
 
     entries = [
@@ -72,17 +72,16 @@ def match_registry(permits: DataFrame, registry: DataFrame, rules: Sequence[Matc
         entry(number, [ours for ours, _ in rule.keys], target=F.when(F.isnull(rule.target), rule.target))
         for number, rule in enumerate(rules)
     ]
-    has_whole_key = "NOT exists(key, part -> part IS NULL)"
     index = (
         registry.select(F.inline(F.array(*entries)))
-        .where(f"code IS NOT NULL AND {has_whole_key}")
-        .groupBy("rule_no", "key")
+        .where("code IS NOT NULL AND key IS NOT NULL")
+        .groupBy("key", "rule_no")
         .agg(F.expr("min(code) AS code"))
     )
     identified = permits.withColumn("_permit", digest(F.to_json(F.struct("*"))))
-    asked = identified.select("_permit", F.inline(F.array(*questions))).where(f"target IS NOT NULL AND {has_whole_key}")
+    asked = identified.select("_permit", F.inline(F.array(*questions))).dropna(subset=["target", "key"])
     answers = (
-        skew_join(asked, index, ["rule_no", "key"])
+        skew_join(asked, index, ["key", "rule_no"])
         .groupBy("_permit")
         .agg(*(F.expr(f"min_by(code, rule_no) FILTER (WHERE target = '{name}') AS _{name}") for name in targets))
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import is_finite
+from tallyhouse.functions.sql_text import DATE_LITERAL
 from tallyhouse.functions.text import digest, trimmed
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.ordered import key_sum, preceding, previous, row_number, scan
@@ -21,9 +22,6 @@ from tallyhouse.plans.runs.log import (
 )
 from tallyhouse.scratch import materialize
 
-# Jobs paste the day that they load into their SQL, which is no change to the script.
-DATE_LITERAL = "'[0-9]{4}-[0-9]{2}-[0-9]{2}'"
-
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
@@ -118,7 +116,8 @@ def overlapping_writes(log: DataFrame) -> DataFrame:
 def script_versions(log: DataFrame) -> DataFrame:
     """The change history of each step's SQL: one row per period in which the script stayed the same.
 
-    Runs are compared by a digest, so the text is shuffled once per distinct script, not once per run.
+    A new date literal is no change. Runs are compared by a digest, so the text is shuffled once per
+    distinct script and not once per run.
     """
     runs = (
         placed_runs(log)

@@ -37,12 +37,11 @@ def report_conflicts(rules: DataFrame, conflicts: Table | None) -> None:
         logger.warning("Tables that go unwatched because their rules conflict include: %s", names)
 
 
-def label_today(snapshots: Table, alerts: DataFrame, watch: Watch) -> None:
-    """Write each table's warning onto its stored snapshots of the run's day."""
+def todays_snapshots(snapshots: Table, watch: Watch) -> DataFrame:
+    """The stored snapshots of the run's day, which are the only ones that a pass may change."""
     today = watch.run_time.date()
     before_today = datetime.combine(today, time.min) - timedelta.resolution
-    todays = snapshots.read_after("create_time", before_today).where(day_of("create_time") == today)
-    snapshots.upsert(label_snapshots(todays, alerts, watch), ["id"])
+    return snapshots.read_after("create_time", before_today).where(day_of("create_time") == today)
 
 
 def monitor_pass(
@@ -54,4 +53,4 @@ def monitor_pass(
     by running it again, and a second pass changes nothing.
     """
     refresh_warnings(snapshots.read_after("create_time", watch.start), rules, warnings, watch, conflicts)
-    label_today(snapshots, warnings.read(), watch)
+    snapshots.upsert(label_snapshots(todays_snapshots(snapshots, watch), warnings.read(), watch), ["id"])

@@ -21,6 +21,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._resolve(subfolder)))
 
+    def depth(self) -> int:
+        """How many levels the folder lies below the root of its file system."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).depth()
+
     def contains(self, name: str) -> bool:
         """Whether a file or folder of that name exists."""
         return self._files.exists(self._resolve(name))

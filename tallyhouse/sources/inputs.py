@@ -1,11 +1,9 @@
-"""Reading the input tables and folders of files."""
+"""Reading the input tables of a warehouse folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources import schemas
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def input_path(data_dir: str, table: str) -> str:
     """Where a warehouse folder keeps a table: a Parquet file, or a folder of them."""
@@ -20,21 +18,3 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def read_inputs(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
     """Several tables of a warehouse folder, in the order named."""
     return [read_input(spark, data_dir, table) for table in tables]
-
-
-def scan_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """One row (``filename``, ``modified_at``, ``content``) per matching file directly in ``folder``.
-
-    Spark's file listing passes over empty files and names that start with a dot or an underscore.
-    """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    return as_file_table(files)
-
-
-def as_file_table(binary_files: DataFrame) -> DataFrame:
-    """Give rows of Spark's ``binaryFile`` source the columns of a table of files."""
-    return binary_files.selectExpr(
-        "substring_index(path, '/', -1) AS filename",
-        "CAST(modificationTime AS timestamp_ntz) AS modified_at",
-        "content",
-    )

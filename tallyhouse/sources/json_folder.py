@@ -67,6 +67,8 @@ class JsonFolder:
             documents.repartition(shuffle_partitions(self.spark), "slug")
             .selectExpr("slug AS name", "document.*")
             .write.partitionBy("name")
+            # The index publishes the files, so tasks may move theirs into place without waiting for the job.
+            .option("mapreduce.fileoutputcommitter.algorithm.version", 2)
             .json(f"{self._folder.path}/files/{write_id}", ignoreNullFields=True, compression="none")
         )
         return documents.select("name", "slug", F.lit(write_id).alias("write_id"))

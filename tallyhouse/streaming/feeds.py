@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tallyhouse.scratch import scratch_scope
-from tallyhouse.sources.inputs import BINARY_FILE_SCHEMA, as_file_table
+from tallyhouse.sources.files import read_files
 from tallyhouse.sources.table import Load
 
 DEFAULT_FILES_PER_BATCH = 10_000
@@ -45,17 +45,16 @@ def arriving_rows(
     """The rows of the Parquet files that land in a folder, or of a single file."""
     parent, separator, name = path.rstrip("/").rpartition("/")
     # The file source refuses a plain path to a file, but takes a pattern that matches just that.
-    return _reader(spark, schema, files_per_batch).parquet(f"{parent}{separator}{{{name}}}")
+    return _reader(spark, files_per_batch).schema(schema).parquet(f"{parent}{separator}{{{name}}}")
 
 
 def arriving_files(
     spark: SparkSession, folder: str, pattern: str = "*", files_per_batch: int = DEFAULT_FILES_PER_BATCH
 ) -> DataFrame:
-    """The files that land in a folder, as rows like those of ``scan_files``."""
-    reader = _reader(spark, BINARY_FILE_SCHEMA, files_per_batch).format("binaryFile")
-    return as_file_table(reader.option("pathGlobFilter", pattern).load(folder))
+    """The files that land in a folder, as rows like those of ``scan_files``. Empty files give none."""
+    return read_files(spark, _reader(spark, files_per_batch), folder, pattern)
 
 
-def _reader(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
+def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     # By default Spark ignores a file that is a week older than the newest one that it has seen.
-    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

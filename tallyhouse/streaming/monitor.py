@@ -4,15 +4,20 @@ from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.plans.volumes.jobs import monitor_pass
+from tallyhouse.plans.volumes.alerts import label_snapshots, row_count_alerts
+from tallyhouse.plans.volumes.jobs import report_conflicts, todays_snapshots
 from tallyhouse.plans.volumes.snapshots import Watch
 from tallyhouse.sources.table import Load, Table
 from tallyhouse.streaming.feeds import Feed
 
 DEFAULT_REFRESH = timedelta(hours=3)
 
+# The stored column that keeps the ``warning_type`` with which a snapshot arrived.
+ARRIVED_WITH = "arrived_with"
+
 
 def watch_row_counts(
     feed: Feed,
@@ -24,13 +29,18 @@ def watch_row_counts(
 ) -> StreamingQuery:
     """Store arriving snapshots, and after each batch refresh the warnings and label today's snapshots.
 
-    A late snapshot can lengthen or break any streak, so each pass goes over the whole lookback.
-    ``current_watch`` is asked once per batch and so can follow the clock. A label stays on its
-    snapshots until another replaces it, as a record that the table raised a warning that day.
+    A late snapshot can lengthen or break any streak, so each pass goes over the whole lookback. It
+    labels the snapshots as they arrived, so a warning that a late one overturns is taken back and the
+    labels do not depend on the batches. ``current_watch`` is asked once per batch and so can follow
+    the clock.
     """
+    report_conflicts(rules, conflicts)
 
     def handle(batch: DataFrame, load: Load) -> None:
-        snapshots.append(batch, load)
-        monitor_pass(snapshots, rules, warnings, current_watch(), conflicts)
+        watch = current_watch()
+        snapshots.append(batch.withColumn(ARRIVED_WITH, F.col("warning_type")), load)
+        warnings.replace(row_count_alerts(snapshots.read_after("create_time", watch.start), rules, watch))
+        unlabelled = todays_snapshots(snapshots, watch).withColumn("warning_type", F.col(ARRIVED_WITH))
+        snapshots.upsert(label_snapshots(unlabelled, warnings.read(), watch), ["id"])
 
     return feed.follow(handle)

@@ -10,7 +10,7 @@ WHITE_SPACE = " \t\n\v\f\r"
 VERBS = {"select", "insert", "update", "delete", "merge", "create", "alter", "drop", "truncate"}
 
 _CLOSERS = {"'": "'", '"': '"', "$$": "$$", "--": "\n", "/*": "*/"}
-_PART = r'(?:(?:"[^"]*"?)+|[^\W\d][\w$]*)'
+_PART = r'(?:(?:"[^"]*"?)+|[^\W\d](?:\w|\$(?!\$))*)'
 _TOKEN = re.compile(rf"'[^']*'?|\$\$.*?(?:\$\$|$)|{_PART}(?:\s*\.\s*{_PART})*|\S", re.DOTALL)
 _BEFORE_NAME = {"into", "from", "table", "view", "if", "not", "exists", "only", "or", "replace", "temp", "materialized"}
 _ENDS_FROM = {"where", "group", "order", "union", "select", "when", "set", "having", "limit"}
@@ -73,13 +73,13 @@ def _analysed(raw: str, clean: str, unclosed: bool) -> Statement:
             stack.pop()
         else:
             closes_nothing = True
-    tree = stack[0]
+    tree = stack[0] or [""]
     words = [_word(node) for node in tree]
     if unclosed:
         statement.error = "unclosed"
     elif closes_nothing or len(stack) > 1:
         statement.error = "unbalanced"
-    elif words[0] in ("do", "execute") or any(token.startswith("$$") for token in tokens):
+    elif tokens[0].lower() in ("do", "execute") or any(token.startswith("$$") for token in tokens):
         statement.error = "dynamic"
 
     at = next((i for i, word in enumerate(words) if word in VERBS), 0) if words[0] == "with" else 0

@@ -5,8 +5,10 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from tallyhouse.operators.graph import PATHS_PER_EDGE_SETTING
 from tallyhouse.operators.joins import PAIRS_PER_TASK_SETTING
 from tallyhouse.operators.ordered import SPLIT_ABOVE_SETTING
+from tallyhouse.operators.spread import COPIES_PER_TASK_SETTING
 from tallyhouse.scratch import scratch_scope
 from tallyhouse.session import build_session
 from tests.awkward_rows import awkward_tables
@@ -36,7 +38,8 @@ def spark(session: SparkSession) -> Iterator[SparkSession]:
 @pytest.fixture
 def split_everything(spark: SparkSession) -> Iterator[None]:
     """Make the operators treat even tiny keys as hot, so that their splitting code runs."""
-    with settings(spark, {SPLIT_ABOVE_SETTING: 0, PAIRS_PER_TASK_SETTING: 2}):
+    limits = {SPLIT_ABOVE_SETTING: 0, PAIRS_PER_TASK_SETTING: 2, COPIES_PER_TASK_SETTING: 3, PATHS_PER_EDGE_SETTING: 0}
+    with settings(spark, limits):
         yield
 
 

@@ -1,14 +1,16 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -70,6 +72,29 @@ def assert_same_rows(actual: DataFrame | pa.Table | Iterable[tuple], expected) -
     assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """Run a query and give its physical plan as adaptive execution left it."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
+def fail_once(
+    monkeypatch: pytest.MonkeyPatch, target: object, method: str, error: Exception, after: bool = False
+) -> None:
+    """Make the next call of a method raise, instead of doing its work or ``after`` it."""
+    original = getattr(target, method)
+
+    def failing(*arguments, **options):
+        monkeypatch.setattr(target, method, original)
+        if after:
+            original(*arguments, **options)
+        raise error
+
+    monkeypatch.setattr(target, method, failing)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""
