@@ -159,7 +159,8 @@ def load_certificates(job: Invocation) -> None:
     """Load collected certificates into a fixed list of columns."""
     given = (text.partition("=") for text in job.options.column or [])
     columns = {name: field or None for name, _, field in given} or DEFAULT_COLUMNS
-    certificates.load_certificates(job.input("certificates"), job.table("target"), columns, job.options.default, job.load)
+    collected = job.input("certificates")
+    certificates.load_certificates(collected, job.table("target"), columns, job.options.default, job.load)
 
 
 @commands.add(

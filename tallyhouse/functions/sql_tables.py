@@ -53,10 +53,9 @@ _SUBJECT = rf"(?is)\A{WITH_CLAUSE}(?:{_CHANGE_ROWS}|{_CHANGE_TABLE}|{_FIRST_FROM
 WRITE_HEAD = rf"(?is)\A{WITH_CLAUSE}(?:{_CHANGE_ROWS}|{_CREATE_AS})({NAME})"
 
 FROM_WITHOUT_TABLE = "(?i)" + keyword("is distinct from", "is not distinct from", "as from")
-AFTER_FROM = keyword(
-    *["where", "group by", "having", "window", "order by", "limit", "offset", "fetch", "for", "select"],
-    *["union", "intersect", "except", "returning", "on conflict", "when matched", "when not matched"],
-)
+_QUERY_CLAUSES = ["select", "where", "group by", "having", "window", "order by", "limit", "offset", "fetch", "for"]
+_WRITE_CLAUSES = ["returning", "on conflict", "when matched", "when not matched"]
+AFTER_FROM = keyword(*_QUERY_CLAUSES, *_WRITE_CLAUSES, "union", "intersect", "except")
 FROM_CLAUSE = rf"(?is)(?:{keyword('from')}|{keyword('using')}(?={PART}|;))(?:\W++|(?!{AFTER_FROM})\w++)*+"
 BEFORE_TABLE = rf"(?:{keyword('from', 'join', 'using')}|,\s*+)"
 

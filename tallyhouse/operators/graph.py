@@ -49,7 +49,8 @@ def shortest_paths_from(edges: DataFrame, starts: DataFrame) -> DataFrame:
         frontier = paths.where(F.col("hops") == depth).selectExpr("src", "dst AS via")
         if frontier.isEmpty():
             return paths
-        paths = _with_longer(paths, skew_join(frontier, steps.withColumnRenamed("src", "via"), ["via"]), depth)
+        continued = many_to_many_join(frontier, steps.withColumnRenamed("src", "via"), ["via"])
+        paths = _with_longer(paths, continued, depth)
 
 
 def strong_components(edges: DataFrame) -> DataFrame:

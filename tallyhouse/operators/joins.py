@@ -64,7 +64,9 @@ def many_to_many_join(
         return skew_join(left, right, on)
     heavy_keys = materialize(
         sizes.where(F.col("pairs") > pairs_per_task).selectExpr(
-            *on, f"least(ceil(pairs / {pairs_per_task}), {_SHARES_PER_TASK * tasks}) AS _shares", "left_is_larger AS _deal_left"
+            *on,
+            f"least(ceil(pairs / {pairs_per_task}), {_SHARES_PER_TASK * tasks}) AS _shares",
+            "left_is_larger AS _deal_left",
         )
     )
 

@@ -35,6 +35,11 @@ def scale_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return scale.scale_values(_scale_texts(spark, data_dir))
 
 
+def scale_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that the prose on building size uses, and which of them the building table ignores."""
+    return scale.scale_key_counts(_scale_texts(spark, data_dir))
+
+
 def scale_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every number in the prose on building size."""
     return scale.scale_numbers(read_input(spark, data_dir, "certificates"))

@@ -44,11 +44,7 @@ def building_scale(
     ``more_aliases`` adds keys to a column, or new columns. Where the floors of several buildings are
     listed, ``floors_raw`` has the list as written. The ``keep`` columns are passed through.
     """
-    more_aliases = more_aliases or {}
-    aliases = {
-        column: [*DEFAULT_ALIASES.get(column, []), *more_aliases.get(column, [])]
-        for column in {**DEFAULT_ALIASES, **more_aliases}
-    }
+    aliases = _all_aliases(more_aliases or {})
 
     def last_mention(column: str, is_list: bool) -> Column:
         keys = aliases[column]
@@ -61,6 +57,21 @@ def building_scale(
     )
 
 
+def scale_key_counts(certificates: DataFrame, more_aliases: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+    """How often each key occurs in the prose and which column takes it, which shows the aliases to add."""
+    found = certificates.select(once(attributes("scale_text")).alias("found"))
+    usable_positions = once(typed_values(F.col("found"))["position"])
+    mentions = found.withColumn("usable", usable_positions).select("usable", F.inline("found"))
+    key = F.col("attr_key")
+    columns = [F.when(key.isin(keys), column) for column, keys in _all_aliases(more_aliases or {}).items()]
+    return mentions.groupBy(key).agg(
+        F.coalesce(*columns).alias("loaded_as"),
+        F.expr("count(*) AS mentions"),
+        F.expr("count_if(array_contains(usable, position)) AS usable_values"),
+        F.expr("min(raw_value) AS example"),
+    )
+
+
 def scale_numbers(certificates: DataFrame) -> DataFrame:
     """Every number in the prose, also where it has no keys, as in descriptions of roads and pipes."""
     numbers = certificates.select("id", F.posexplode(unsigned_numbers("scale_text")))
@@ -72,3 +83,8 @@ def scale_text_screen(certificates: DataFrame) -> DataFrame:
     return certificates.select(
         "id", without_chinese("scale_text").alias("stripped_text"), is_numeric("scale_text").alias("is_numeric")
     )
+
+
+def _all_aliases(more: Mapping[str, Sequence[str]]) -> dict[str, list[str]]:
+    columns = {**DEFAULT_ALIASES, **more}
+    return {column: [*DEFAULT_ALIASES.get(column, []), *more.get(column, [])] for column in columns}

@@ -5,7 +5,9 @@ WITH digits AS (
     SELECT sign AS numeral, worth FROM digits
     UNION ALL
     SELECT tens.sign || ten || ones.sign, 10 * tens.worth + ones.worth
-    FROM (FROM digits UNION ALL SELECT '', 1) tens, (VALUES ('十'), ('拾')) t(ten), (FROM digits UNION ALL SELECT '', 0) ones
+    FROM (FROM digits UNION ALL SELECT '', 1) tens,
+         (VALUES ('十'), ('拾')) t(ten),
+         (FROM digits UNION ALL SELECT '', 0) ones
 ), kinds AS (
     SELECT *, regexp_extract(raw_value, '^地(.{0,4})层', 1)[2:] AS written,
            CASE WHEN contains(raw_value, '、') THEN 'list'

@@ -73,8 +73,8 @@ def recognise_pages(files: DataFrame, render: PageRenderer, recognise: TextRecog
     def text(page: dict) -> Iterator[dict]:
         yield {"page_text": recognise(page["content"]).replace("\n", "")}
 
-    page = ["filename", "page_no"]
-    rendered = _apply_to_content(files, ["filename"], images, {"page_no": pa.int32(), "content": pa.binary()}, UNDECODABLE)
+    page, image_columns = ["filename", "page_no"], {"page_no": pa.int32(), "content": pa.binary()}
+    rendered = _apply_to_content(files, ["filename"], images, image_columns, UNDECODABLE)
     dealt_out = rendered.repartition(shuffle_partitions(files.sparkSession), *page)
     return _apply_to_content(dealt_out, page, text, {"page_text": pa.string()}, UNRECOGNISED)
 

@@ -15,7 +15,8 @@ WITH dated AS (
 )
 SELECT filename, page_no, issue_date, nullif(number, '') AS permit_no,
        string_agg(piece, '' ORDER BY place) FILTER (segment_no = 1) AS title,
-       regexp_replace(string_agg(piece, '' ORDER BY place) FILTER (segment_no > 1), '[^\pL\pM\pN\pP\pS]', '', 'g') AS rest
+       regexp_replace(string_agg(piece, '' ORDER BY place) FILTER (segment_no > 1), '[^\pL\pM\pN\pP\pS]', '', 'g')
+           AS rest
 FROM (SELECT *, sum(starts::INT) OVER (PARTITION BY filename, page_no ORDER BY place) AS segment_no FROM kept)
 GROUP BY filename, page_no, issue_date, number
 HAVING max(segment_no) >= 3

@@ -1,5 +1,6 @@
 WITH split_pages AS (
-    SELECT filename, page_no, regexp_split_to_array(regexp_replace(page_text, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n') AS lines
+    SELECT filename, page_no,
+           regexp_split_to_array(regexp_replace(page_text, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n') AS lines
     FROM {{cleaned_pages}}
     WHERE page_text <> ''
 ), lines AS (

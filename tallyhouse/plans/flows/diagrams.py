@@ -158,5 +158,6 @@ def _stage_contents(runs: DataFrame) -> DataFrame:
     return (
         spread(runs.where(script.isNotNull()), ["id"])
         .select(*JOB, "work_step", "id", F.posexplode(F.arrays_zip(labels.alias("label"), tips.alias("tip"))))
-        .selectExpr(*JOB, "work_step", "id", "pos AS statement_no", "if(pos = 0, 'timing', 'statement') AS kind", "col.*")
+        .selectExpr(*JOB, "work_step", "id", "pos AS statement_no", "col.*")
+        .withColumn("kind", F.expr("if(statement_no = 0, 'timing', 'statement')"))
     )

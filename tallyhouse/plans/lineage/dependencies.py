@@ -1,5 +1,7 @@
 """The warehouse's dependency graph, condensed from the log, and how it changed."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,8 @@ from tallyhouse.functions.binding import let
 from tallyhouse.functions.sql_tables import DEFAULT_SCHEMA
 from tallyhouse.functions.sql_text import without_dates
 from tallyhouse.functions.text import bare_table_name
-from tallyhouse.operators.joins import many_to_many_join
+from tallyhouse.functions.times import seconds_between
+from tallyhouse.operators.joins import many_to_many_join, skew_join
 from tallyhouse.operators.ordered import previous, scan
 from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.operators.spread import spread
@@ -146,6 +149,21 @@ def table_usage(snapshots: DataFrame, dependencies: DataFrame) -> DataFrame:
     )
 
 
+def stale_tables(dependencies: DataFrame, tolerance: timedelta = timedelta(days=1)) -> DataFrame:
+    """The edges whose source was written more than ``tolerance`` after it last fed the target.
+
+    Such a target keeps a plausible row count, so the monitor alone would not notice that it is behind.
+    """
+    edges = materialize(dependencies.selectExpr(*EDGE, "last_seen AS last_fed"))
+    writes = edges.groupBy(F.col("target_table").alias("source_table")).agg(F.expr("max(last_fed) AS source_written"))
+    behind = seconds_between(F.col("last_fed"), F.col("source_written")).cast("double")
+    return (
+        skew_join(edges, writes, ["source_table"])
+        .where(behind > tolerance.total_seconds())
+        .withColumn("hours_behind", behind / 3600)
+    )
+
+
 def _explode_pairs(scripts: DataFrame) -> DataFrame:
     """Replace each job's distinct ``sql_code`` by one row per pair of source and target in it."""
     pairs = let(script_lineage(F.col("sql_code")), table_pairs)

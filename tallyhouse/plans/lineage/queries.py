@@ -72,6 +72,11 @@ def table_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return dependencies.table_usage(snapshots, table_dependencies(spark, data_dir))
 
 
+def stale_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables that were last fed from a source more than a day before that source was last written."""
+    return dependencies.stale_tables(table_dependencies(spark, data_dir))
+
+
 def upstream_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """All the tables that each table depends on, directly or through others."""
     return traversals.upstream_tables(table_dependencies(spark, data_dir))

@@ -138,7 +138,10 @@ def _offered_pairs(rows: DataFrame, steps: dict[int, BackfillStep]) -> DataFrame
         .withColumn("step_no", F.explode(F.array(*takers).cast("array<int>")))
         .where("step_no IS NOT NULL")
         .select(
-            *["licence", "step_no", "source_name", "works_code"],
+            "licence",
+            "step_no",
+            "source_name",
+            "works_code",
             having("overwrites").alias("overwrites"),
             F.when(having("derives_project"), project_code_of("works_code"))
             .otherwise(F.col("prj_code"))

@@ -49,8 +49,8 @@ def predict_works(permits: DataFrame, sources: DataFrame, registry: DataFrame, t
     proposals = _candidates(permits, registry)
     features = [name for name in proposals.columns if name not in [*_LICENCE, "works_code"]]
     candidates = materialize(skew_join(licences, proposals, _LICENCE, "left"))
-    examples = candidates.where("is_example AND works_code IS NOT NULL").selectExpr("*", "works_code = true_code AS hit")
-    score = fit_probability(examples, features, "hit")
+    examples = candidates.where("is_example AND works_code IS NOT NULL")
+    score = fit_probability(examples.withColumn("hit", F.expr("works_code = true_code")), features, "hit")
     if score is None:
         score = F.expr(f"({' + '.join(features)}) / {len(features)}")
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import each_day, moment
-from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.joins import many_to_many_join, skew_join
 from tallyhouse.plans.staff.records import ACTIVITY_KINDS, of_kind
 from tallyhouse.scratch import materialize
 
@@ -43,7 +43,8 @@ def activation_counts(records: DataFrame) -> DataFrame:
     )
     people = materialize(_people(records, companies, projects))
     employed = skew_join(companies, people.where("is_enrolled").drop("live_company"), ["person_id"])
-    posted = skew_join(employed.drop("live_project"), projects, ["person_id"])
+    (most_groups,) = people.agg(F.expr("coalesce(max(groups), 0)")).first()
+    posted = many_to_many_join(employed.drop("live_project"), projects, ["person_id"], most_groups)
 
     activation = F.expr(
         "count_if(is_enrolled AND sat_exam) + count_if(trained AND is_live AND live_company AND live_project)"
@@ -63,7 +64,10 @@ def activation_rows(records: DataFrame, run_time: datetime, actor: str = DEFAULT
         .select(
             "grain",
             F.lit(PERIOD_NAME).alias("temporal_classification"),
-            *["corp_code", "prj_code", "input_users", "user_activation"],
+            "corp_code",
+            "prj_code",
+            "input_users",
+            "user_activation",
             F.col("day").cast("timestamp_ntz").alias("stat_time"),
         )
         .withColumns(audit_columns(actor, run_time))
@@ -88,7 +92,7 @@ def _people(records: DataFrame, companies: DataFrame, projects: DataFrame) -> Da
     def has(kind: str, condition: str = "true") -> str:
         return f"bool_or(record_kind <=> '{kind}' AND {condition})"
 
-    has_memberships = "count(live_company) > 0 AND count(live_project) > 0"
+    groups = "count(live_company) * count(live_project)"
     return (
         of_kind(records, "person", "work_info", *ACTIVITY_KINDS)
         .dropna(subset="person_id")
@@ -96,11 +100,12 @@ def _people(records: DataFrame, companies: DataFrame, projects: DataFrame) -> Da
         .unionByName(projects, allowMissingColumns=True)
         .groupBy("person_id")
         .agg(
-            F.expr(f"{has('person')} AND {has('work_info')} AND {has_memberships} AS is_enrolled"),
+            F.expr(f"{has('person')} AND {has('work_info')} AND {groups} > 0 AS is_enrolled"),
             F.expr(f"{has('person', _IS_LIVE)} AND {has('work_info', _IS_LIVE)} AS is_live"),
             F.expr(f"{has('exam')} AS sat_exam"),
             F.expr(f"{has('exam', _IS_LIVE)} AND {has('training')} AS trained"),
             F.expr("bool_or(live_company) AS live_company"),
             F.expr("bool_or(live_project) AS live_project"),
+            F.expr(f"{groups} AS groups"),
         )
     )

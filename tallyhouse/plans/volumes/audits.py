@@ -64,7 +64,11 @@ def alert_last_writer(alerts: DataFrame, log: DataFrame, watch: Watch) -> DataFr
     runs = log.select(
         bare_table_name("work_table").alias("bare_name"),
         F.col("id").alias("log_id"),
-        *["function_name", "work_id", "begin_time", "sql_status", "sql_log"],
+        "function_name",
+        "work_id",
+        "begin_time",
+        "sql_status",
+        "sql_log",
     )
     counted_at = warnings.selectExpr("lower(table_name) AS bare_name", "table_name", "create_time")
     earlier_runs = skew_join(runs, counted_at, ["bare_name"]).where("begin_time <= create_time")
@@ -82,7 +86,9 @@ def logged_count_check(
     reports = log.where(succeeded() & (F.col("tab_counts") >= 0)).select(
         bare_table_name("work_table").alias("bare_name"),
         F.col("id").alias("log_id"),
-        *["function_name", "tab_counts", "end_time"],
+        "function_name",
+        "tab_counts",
+        "end_time",
     )
     return (
         asof_join(counts, reports, ["bare_name"], ("create_time", "snapshot_id"), ("end_time", "log_id"))

@@ -74,7 +74,9 @@ def count_failures(feed: Feed, windows: ParquetTable, length: timedelta = DEFAUL
 
     def handle(batch: DataFrame, load: Load) -> None:
         runs = finished_runs(batch).dropna(subset=JOB).withColumn("window_start", _window_of(length)["start"])
-        tallies = runs.selectExpr("*", "1 AS runs", "int(failed) AS failures", "if(failed, id, NULL) AS last_failure_id")
+        tallies = runs.selectExpr(
+            "*", "1 AS runs", "int(failed) AS failures", "if(failed, id, NULL) AS last_failure_id"
+        )
         windows.merge(add_up(tallies), lambda stored, new: add_up(stored.union(new)), load)
 
     return feed.follow(handle)

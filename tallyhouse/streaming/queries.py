@@ -41,7 +41,8 @@ def stream_flow_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     latest_runs = scratch_table(spark, "latest-runs", by_hash("function_name"))
     diagrams = JsonFolder(spark, scratch_folder(spark, "flows"))
     job_log.refresh_flows(_feed(spark, data_dir, "exec_log"), latest_runs, diagrams).awaitTermination()
-    shown = drawn_runs(latest_runs.read()).groupBy("function_name").agg(F.expr("sort_array(collect_list(id)) AS run_ids"))
+    run_ids = F.expr("sort_array(collect_list(id)) AS run_ids")
+    shown = drawn_runs(latest_runs.read()).groupBy("function_name").agg(run_ids)
     return describe_documents(diagrams.read()).drop("document").join(shown, "function_name")
 
 

@@ -1,7 +1,7 @@
 """Small tables full of nulls, ties, copies and values on boundaries.
 
 Everything here is made up for the tests, including the cut-off SQL and the corrupted files. Values
-come from short lists, so keys collide often, and the first of a list is drawn a third of the time.
+come from short lists, so keys collide often.
 """
 
 import math
@@ -14,12 +14,21 @@ RUN_TIME = datetime(2024, 1, 30, 12)
 TABLES = ["hot", "Hot", "dwd_raw", "DWD_upper", "明细", "", *(f"t{number}" for number in range(24))]
 PROJECTS = [f"2101-990001-47-01-00000{number}" for number in range(4)] + ["2101-990001-47-01-000009-FS001"]
 WORKS = [f"{project}-{number:04d}" for project in PROJECTS for number in range(12)] + ["short", "fs-lower", ""]
-NAMES = [
-    *["厂房", "宿舍楼", "宿舍楼A", "---", "***", "", "一号楼(东)", "一号楼东", "一二三四五六七八九十", "一二三四五六七八九十。"],
-    *["澄江路安置小区一号楼装修工程", "澄江路安置小区（一号楼）装修工程", "新建澄江路安置小区一号楼装修工程", "𠀀𠀁𠀂"],
-    *["澄江路安置小区二号楼装修工程", "澄江路安置小区_Ⅱ号楼装修工程", "啊啊啊啊啊啊啊啊啊啊啊", "啊啊啊啊啊啊啊啊啊啊啊啊"],
+LICENCES = ["无", "", "L1 ", "short", *(f"L{number}" for number in range(90))]
+LISTS = "coded_1 coded_2 pair_1 pair_2 pair_3 pair_4 override manual_1 manual_2 details".split()
+ADDRESSES = ["甲路1号", "乙路2号", ""]
+REGISTERED_NUMBERS = ["建字第123456789012345号", "无", "", "987654321098765"]
+PERMIT_NUMBERS = [*REGISTERED_NUMBERS, "123456789012345", "建字第 12345678-9012345 号"]
+SHORT_NAMES = ["厂房", "宿舍楼", "宿舍楼A", "---", "***", "", "一号楼(东)", "一号楼东", "𠀀𠀁𠀂"]
+REGISTERED_NAMES = [
+    *SHORT_NAMES,
+    "一二三四五六七八九十",
+    "一二三四五六七八九十。",
+    "澄江路安置小区一号楼装修工程",
+    "澄江路安置小区（一号楼）装修工程",
+    "啊" * 12,
 ]
-PERMIT_NUMBERS = ["建字第123456789012345号", "123456789012345", "建字第 12345678-9012345 号", "无", "", "987654321098765"]
+NAMES = [*REGISTERED_NAMES, "新建澄江路安置小区一号楼装修工程", "澄江路安置小区_Ⅱ号楼装修工程", "啊" * 11]
 
 STATEMENTS = [
     "insert into {0} select * from {1} a join {2} b using (id) where a.day = '2024-01-0{3}'",
@@ -35,36 +44,53 @@ STATEMENTS = [
     "-- nothing but a comment",
     "",
 ]
-CUT_OFF_ENDINGS = ["", "", "", "", "", ";", "; update dw.t1 set note = 'cut; of", "; insert into dw.t2 (a, b", "; /* los"]
+SCRIPT_ENDINGS = [""] * 5 + [";", "; update dw.t1 set note = 'cut; of", "; insert into dw.t2 (a, b", "; /* los"]
 
 PAGE_LINES = [
-    *["云岫市 第一人民医院综合楼建设项目工程", "一期", "", "2023年3月5日", "2023 年 3 月 5 日", "一二三四五六七八九十一二"],
-    *["一二三四五六七八九十一二三", "本项目符合国土空间规划要求。123456789012345", "旧号987654321098765已收回。1234567890123456"],
-    *["1、第一条说明", "1、", "2、第二条说明", "注:本副本由云岫市规划档案馆出具，仅限窗口核验", "云岫市云岫市规划档案馆规划档案馆"],
-    *["注意", "﻿控制\x07字符　与 分隔符号都不打印", "𠀀𠀁𠀂𠀃𠀄𠀅𠀆", "  两个  空格  "],
+    "云岫市 第一人民医院综合楼建设项目工程",
+    "一期",
+    "",
+    "2023年3月5日",
+    "2023 年 3 月 5 日",
+    "一二三四五六七八九十一二",
+    "一二三四五六七八九十一二三",
+    "本项目符合国土空间规划要求。123456789012345",
+    "旧号987654321098765已收回。1234567890123456",
+    "1、第一条说明",
+    "1、",
+    "2、第二条说明",
+    "注:本副本由云岫市规划档案馆出具，仅限窗口核验",
+    "云岫市云岫市规划档案馆规划档案馆",
+    "注意",
+    "\ufeff控制\x07字符\u3000与\u2028分隔符号都不打印",
+    "𠀀𠀁𠀂𠀃𠀄𠀅𠀆",
+    "  两个  空格  ",
 ]
-SCALE_KEYS = ["建筑面积", "总建筑面积", "建筑层数", "地上", "建筑高度", "用地面积", "其中:计容面积", "地下室建筑面积", "未知", ""]
+SCALE_KEYS = [*"建筑面积 总建筑面积 建筑层数 地上 建筑高度 用地面积 其中:计容面积 地下室建筑面积 未知".split(), ""]
 SCALE_VALUES = [
-    *["120.5平方米", "0平方米", "0.0", "-3米", "12.", "12.5", "1.2.3", "3.米", "7", "约 80 ㎡", "007", "a:b", ":", "", "12,500"],
-    *["地上3层", "地上十层", "地上二十层", "地下拾贰层", "地上叁拾壹层", "地上两层", "地上零层", "地上一百层", "地层", "地上二三层"],
-    *["地上1层、2层", "地上3层层", "地上１层", "DN100-DN200", "5　米", "1.5\n米"],
+    *"120.5平方米 0平方米 0.0 -3米 12. 12.5 1.2.3 3.米 7 007 a:b : 12,500 DN100-DN200".split(),
+    *"地上3层 地上十层 地上二十层 地下拾贰层 地上叁拾壹层 地上两层 地上零层 地上一百层".split(),
+    *"地层 地上二三层 地上1层、2层 地上3层层 地上１层".split(),
+    "约 80 ㎡",
+    "5\u3000米",
+    "1.5\n米",
+    "",
 ]
+BARE_NUMBERS = [*"12.5 3d 1__0 _1 .5 5. . NaN +Infinity 0x1p3 １２ 1e 2.5.1".split(), " -1_000e+3\n"]
 
 
 class _Draw(random.Random):
-    def one(self, values, nulls: float = 0.06):
-        if self.random() < nulls:
-            return None
-        return values[0] if self.random() < 1 / 3 else self.choice(values)
+    def hot(self, values, nulls: float = 0.06):
+        """Like ``any``, but the first value comes a third of the time."""
+        return self.any(values[:1] if self.random() < 1 / 3 else values, nulls)
 
     def any(self, values, nulls: float = 0.06):
         return None if self.random() < nulls else self.choice(values)
 
     def time(self, days_back: int, step: timedelta = timedelta(hours=12)):
-        if self.random() < 0.05:
-            return None
+        """A multiple of ``step`` from the run time, give or take a microsecond."""
         on_boundary = RUN_TIME - step * self.randrange(-2, timedelta(days=days_back) // step)
-        return on_boundary + timedelta.resolution * self.choice([0, 0, 0, 1, -1])
+        return self.any([on_boundary + timedelta.resolution * shift for shift in (0, 0, 0, 1, -1)])
 
     def with_copies(self, rows: list[tuple]) -> list[tuple]:
         return rows + self.choices(rows, k=len(rows) // 8)
@@ -73,129 +99,138 @@ class _Draw(random.Random):
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     """Rows for every input table."""
     draw = _Draw(seed)
-    return _volume_tables(draw) | _approval_tables(draw) | _permit_tables(draw) | {
-        "exec_log": [_log_row(draw, number) for number in range(700)],
-        "staff_records": draw.with_copies([_staff_row(draw) for _ in range(500)]),
-        "permit_files": [(f"file {number}.txt", RUN_TIME, _file_content(draw)) for number in range(120)],
-        "certificates": [_certificate(draw, number) for number in range(250)],
+    with_unique_ids = {
+        "row_snapshots": (_snapshot, 750),
+        "exec_log": (_run, 700),
+        "permit_files": (_file, 120),
+        "certificates": (_certificate, 250),
+    }
+    with_copies = {
+        "row_rules": (_rule, len(TABLES)),
+        "approval_items": (_item, 150),
+        "approval_history": (_action, 300),
+        "flow_defs": (_definition, 45),
+        "permits": (_permit, 250),
+        "permit_sources": (_list_entry, 320),
+        "project_registry": (_registered_works, 45),
+        "staff_records": (_staff_record, 500),
     }
+    tables = {
+        name: [make(draw, number) for number in range(count)]
+        for name, (make, count) in (with_unique_ids | with_copies).items()
+    }
+    return tables | {name: draw.with_copies(tables[name]) for name in with_copies}
+
 
+def _snapshot(draw: _Draw, number: int) -> tuple:
+    count, taken_at = draw.hot([100, 100, 0, 70, 150, 50, 130, -1, 2**40]), draw.time(draw.choice([9, 9, 40]))
+    return 2**33 + number, draw.any([1, 2]), draw.hot(TABLES), count, taken_at, None, draw.any(["note"], 0.8)
 
-def _volume_tables(draw: _Draw) -> dict[str, list[tuple]]:
-    counts = [100, 100, 0, 70, 150, 50, 130, -1, 2**40]
+
+def _rule(draw: _Draw, number: int) -> tuple:
     thresholds = [30.0, 50.0, 0.0, -5.0, math.nan, math.inf]
-    snapshots = [
-        (2**33 + number, draw.any([1, 2]), draw.one(TABLES), draw.one(counts), draw.time(days), None, draw.any(["note"], 0.8))
-        for number, days in enumerate([9, 9, 40] * 250)
-    ]
-    rules = [(name, draw.one(thresholds), draw.one(thresholds), draw.any([1, 7])) for name in [*TABLES[:-3], "t1", "typo", None]]
-    return {"row_snapshots": snapshots, "row_rules": draw.with_copies(rules)}
-
-
-def _log_row(draw: _Draw, number: int) -> tuple:
-    def statement() -> str:
-        # Tables mostly feed later ones, and now and then an earlier one, which makes cycles.
-        target = draw.randrange(24)
-        sources = [max(target - draw.choice([1, 2, 2, 3, 4, 5, 0] * 6 + [-1]), 0) for _ in range(2)]
-        names = [draw.one(["dw.t{}", 'DW."t{}"', "db.dw . t{}"], 0).format(table) for table in [target, *sources]]
-        return draw.choice(STATEMENTS).format(*names, draw.randrange(1, 3))
-
-    script = ";\n".join(statement() for _ in range(draw.randrange(3))) + draw.choice(CUT_OFF_ENDINGS)
+    return [*TABLES[:-3], "t1", "typo", None][number], draw.hot(thresholds), draw.hot(thresholds), draw.any([1, 7])
+
+
+def _statement(draw: _Draw) -> str:
+    # Tables mostly feed later ones, and now and then an earlier one, which makes cycles.
+    target = draw.randrange(24)
+    sources = [max(target - draw.choice([1, 2, 2, 3, 4, 5, 0] * 6 + [-1]), 0) for _ in range(2)]
+    names = [draw.hot(["dw.t{}", 'DW."t{}"', "db.dw . t{}"], 0).format(table) for table in [target, *sources]]
+    return draw.choice(STATEMENTS).format(*names, draw.randrange(1, 3))
+
+
+def _run(draw: _Draw, number: int) -> tuple:
+    script = ";\n".join(_statement(draw) for _ in range(draw.randrange(3))) + draw.choice(SCRIPT_ENDINGS)
     begin = draw.time(draw.choice([1, 12]), timedelta(minutes=30))
-    end = begin and draw.any([begin + timedelta(minutes=minutes) for minutes in (-30, 0, 30, 90, 720)])
     return (
         2**33 + number,
-        draw.one(["ops.busy", "OPS.busy", "../escape", "作业/甲", "", "quiet"]),
-        draw.one(["w1", "w2", "w10", ""]),
+        draw.hot(["ops.busy", "OPS.busy", "../escape", "作业/甲", "", "quiet"]),
+        draw.hot(["w1", "w2", "w3", "w4", "w5", "w6", "w10", ""]),
         draw.any(["1、load", "10、publish", "2、clean", "audit", "", "１ wide"]),
-        draw.one([f"{schema}{name}" for name in TABLES[:12] for schema in ("dw.", "", "DB.DW.")]),
+        draw.hot([f"{schema}{name}" for name in TABLES[:12] for schema in ("dw.", "", "DB.DW.")]),
         draw.any([100, 0, -1, 2**40]),
         begin,
-        end,
-        draw.one([1.5, 3.0, 2.25, 0.0, -1.0, 1e-7, 2e23, 12345678.9, math.nan, math.inf]),
-        draw.one([script, STATEMENTS[0].format("dw.t3", "dw.t2", "dw.t1", draw.randrange(1, 9))]),
-        draw.one(["成功", "成功", "失败", "失败", "成功 ", "失败 "]),
-        draw.any(["lock 12 held", " lock 7 held\x0b", "Lock 7 held", "", "超时\n30秒", "　disk"]),
+        begin and draw.any([begin + timedelta(minutes=minutes) for minutes in (-30, 0, 30, 90, 720)]),
+        draw.hot([1.5, 3.0, 2.25, 0.0, -1.0, 1e-7, 2e23, 12345678.9, math.nan, math.inf]),
+        draw.hot([script, STATEMENTS[0].format("dw.t3", "dw.t2", "dw.t1", draw.randrange(1, 9))]),
+        draw.hot(["成功", "成功", "失败", "失败", "成功 ", "失败 "]),
+        draw.any(["lock 12 held", " lock 7 held\v", "Lock 7 held", "", "超时\n30秒", "\u3000disk"]),
         draw.any(["", "补跑"], 0.5),
     )
 
 
-def _approval_tables(draw: _Draw) -> dict[str, list[tuple]]:
-    item_ids, ab = [f"i{number}" for number in range(45)], ["a", "b"]
-    statuses = ["reviewing", "paused", "approved", "refused", "withdrawn", "Approved"]
-
-    def step_key() -> tuple:
-        return draw.any(["s1", "s2", "s3"]), draw.one(["1", "2"])
-
-    def flow_key() -> tuple:
-        return draw.any(["f1", "f2"]), draw.one(["1", "2"])
-
-    items = [
-        (draw.one(item_ids[:40]), draw.one(WORKS[:15]), draw.any(["dept", "Dept", "部门"], 0.3), *flow_key(), *step_key())
-        for _ in range(150)
-    ]
-    history = [
-        (number, draw.one(item_ids[:30] + item_ids[40:]), draw.one(statuses), "名", draw.any(ab), "h", draw.time(80), "好")
-        for number in range(300)
-    ]
-    stages = [("stage", *flow_key(), draw.any("123"), draw.any(ab), draw.any(ab), draw.any(ab)) for _ in range(14)]
-    steps = [
-        ("step", *flow_key(), draw.any("123"), None, None, None, *step_key(), draw.any(ab), draw.any(ab), draw.any("01"))
-        for _ in range(30)
-    ]
-    tables = {"approval_items": items, "approval_history": history, "flow_defs": stages + steps}
-    return {name: draw.with_copies(rows) for name, rows in tables.items()}
-
-
-def _permit_tables(draw: _Draw) -> dict[str, list[tuple]]:
-    licences, addresses = ["无", "", "L1 ", "short", *(f"L{number}" for number in range(90))], ["甲路1号", "乙路2号", ""]
-    lists = ["coded_1", "coded_2", "pair_1", "pair_2", "pair_3", "pair_4", "override", "manual_1", "manual_2", "details"]
-
-    def issue() -> tuple:
-        return draw.any([date(2021, 12, 31), date(2022, 1, 1)]), draw.any([Decimal("0.01"), Decimal("9999999999999999.99")])
-
-    def works_code() -> str | None:
-        return draw.any(WORKS) if draw.random() < 0.3 else f"{draw.choice(WORKS)}{draw.randrange(9)}"
-
-    permits = [
-        (draw.one(licences), draw.any(PROJECTS, 0.5), draw.any(WORKS, 0.8), draw.any(PROJECTS, 0.8), draw.any(WORKS, 0.9))
-        + (draw.any(NAMES), draw.any(NAMES), draw.any(addresses), draw.any(PERMIT_NUMBERS), *issue())
-        for _ in range(250)
-    ]
-    sources = [
-        (draw.choice(lists), draw.any(licences), draw.any(PROJECTS, 0.3), works_code(), draw.any(NAMES), draw.any(addresses), *issue())
-        for _ in range(320)
-    ]
-    registry = [
-        (draw.one(PROJECTS), draw.any(NAMES[:10]), draw.any(WORKS), draw.any(NAMES[:12] + NAMES[-1:]))
-        + (draw.any(addresses), draw.any(PERMIT_NUMBERS[:1] + PERMIT_NUMBERS[3:]))
-        for _ in range(45)
-    ]
-    tables = {"permits": permits, "permit_sources": sources, "project_registry": registry}
-    return {name: draw.with_copies(rows) for name, rows in tables.items()}
-
-
-def _staff_row(draw: _Draw) -> tuple:
-    kind = draw.choice(["person", "work_info", "company_member", "project_member", "exam", "training"] * 8 + ["project"])
-    people = [f"p{number}" for number in range(25)]
-    return kind, draw.one(people), draw.one(["c1", "c2", ""]), draw.any(PROJECTS), draw.one([0, 0, 1, 2]), draw.time(34)
-
-
-def _file_content(draw: _Draw) -> bytes | None:
-    def page() -> str:
-        lines = [draw.choice(PAGE_LINES) + draw.one(["\n", "\n", "\r\n", "\r", " "], 0) for _ in range(draw.randrange(10))]
-        return "".join(lines) + draw.choice(["", *PAGE_LINES[:4]])
-
-    text = "\f".join(page() for _ in range(draw.randrange(4))).encode()
-    return draw.any([text] * 9 + [text + b"\xe4\xba", b"\xed\xa0\x80", b"\xc0\x80" + text])
+def _flow_key(draw: _Draw) -> tuple:
+    return draw.any(["f1", "f2"]), draw.hot("12")
+
+
+def _step_key(draw: _Draw) -> tuple:
+    return draw.any(["s1", "s2", "s3"]), draw.hot("12")
+
+
+def _item(draw: _Draw, _number: int) -> tuple:
+    item_id, department = draw.hot([f"i{item}" for item in range(40)]), draw.any(["dept", "Dept", "部门"], 0.3)
+    return item_id, draw.hot(WORKS[:15]), department, *_flow_key(draw), *_step_key(draw)
+
+
+def _action(draw: _Draw, number: int) -> tuple:
+    item_id = draw.hot([f"i{item}" for item in [*range(30), *range(40, 45)]])
+    status = draw.hot(["reviewing", "paused", "approved", "refused", "withdrawn", "Approved"])
+    return number, item_id, status, "状态", draw.any("ab"), "经办", draw.time(80), f"意见 {number}"
+
+
+def _definition(draw: _Draw, number: int) -> tuple:
+    place = (*_flow_key(draw), draw.any("123"))
+    if number % 3 == 0:
+        return "stage", *place, draw.any("ab"), draw.any("ab"), draw.any("ab")
+    return "step", *place, None, None, None, *_step_key(draw), draw.any("ab"), draw.any("ab"), draw.any("01")
+
+
+def _issue(draw: _Draw) -> tuple:
+    prices = [Decimal("0.01"), Decimal("9999999999999999.99")]
+    return draw.any([date(2021, 12, 31), date(2022, 1, 1)]), draw.any(prices)
+
+
+def _permit(draw: _Draw, _number: int) -> tuple:
+    codes = draw.any(PROJECTS, 0.5), draw.any(WORKS, 0.8), draw.any(PROJECTS, 0.8), draw.any(WORKS, 0.9)
+    site = draw.any(NAMES), draw.any(NAMES), draw.any(ADDRESSES), draw.any(PERMIT_NUMBERS)
+    return draw.hot(LICENCES), *codes, *site, *_issue(draw)
+
+
+def _list_entry(draw: _Draw, _number: int) -> tuple:
+    works_code = draw.any(WORKS) if draw.random() < 0.3 else f"{draw.choice(WORKS)}{draw.randrange(9)}"
+    works = draw.any(PROJECTS, 0.3), works_code, draw.any(NAMES), draw.any(ADDRESSES)
+    return draw.choice(LISTS), draw.any(LICENCES), *works, *_issue(draw)
+
+
+def _registered_works(draw: _Draw, _number: int) -> tuple:
+    works = draw.any(WORKS), draw.any(REGISTERED_NAMES), draw.any(ADDRESSES), draw.any(REGISTERED_NUMBERS)
+    return draw.hot(PROJECTS), draw.any(SHORT_NAMES), *works
+
+
+def _staff_record(draw: _Draw, _number: int) -> tuple:
+    kind = draw.choice("person work_info company_member project_member exam training".split() * 8 + ["project"])
+    person, company = draw.hot([f"p{number}" for number in range(25)]), draw.hot(["c1", "c2", ""])
+    return kind, person, company, draw.any(PROJECTS), draw.hot([0, 0, 1, 2]), draw.time(34)
+
+
+def _page(draw: _Draw) -> str:
+    endings = ["\n", "\n", "\r\n", "\r", " "]
+    lines = [draw.choice(PAGE_LINES) + draw.hot(endings, 0) for _ in range(draw.randrange(10))]
+    return "".join(lines) + draw.choice(["", *PAGE_LINES[:4]])
+
+
+def _file(draw: _Draw, number: int) -> tuple:
+    text = "\f".join(_page(draw) for _ in range(draw.randrange(4))).encode()
+    corrupted = [text + b"\xe4\xba", b"\xed\xa0\x80", b"\xc0\x80" + text]
+    return f"file {number}.txt", RUN_TIME, draw.any([text] * 9 + corrupted)
 
 
 def _certificate(draw: _Draw, number: int) -> tuple:
-    pieces = [
-        draw.choice(SCALE_KEYS) + draw.choice("：:") + draw.choice(SCALE_VALUES) + draw.one("，,；;（）。\t", 0)
+    prose = "".join(
+        draw.choice(SCALE_KEYS) + draw.choice("：:") + draw.choice(SCALE_VALUES) + draw.hot("，,；;（）。\t", 0)
         for _ in range(draw.randrange(7))
-    ]
-    bare = ["12.5", " -1_000e+3\n", "3d", "1__0", "_1", ".5", "5.", ".", "NaN", "+Infinity", "0x1p3", "１２", "1e", "2.5.1"]
+    )
     names = ["证书编号", "项目名称", "建设单位(个人)", "建设单位（个人）", "sert_id", "SERT_ID", ""]
-    entries = [draw.any([(draw.one(names), draw.any(PERMIT_NUMBERS, 0.2))]) for _ in range(draw.randrange(6))]
-    return number, draw.time(9), draw.any(["".join(pieces)] * 3 + [draw.choice(bare)]), draw.any([entries])
+    entries = [draw.any([(draw.hot(names), draw.any(PERMIT_NUMBERS, 0.2))]) for _ in range(draw.randrange(6))]
+    return number, draw.time(9), draw.any([prose] * 3 + [draw.choice(BARE_NUMBERS)]), draw.any([entries])

@@ -53,7 +53,8 @@ def diagram_nodes(runs: list[dict]) -> list[tuple]:
             prefix = "" if title.startswith(tuple("0123456789")) else run["work_id"] or ""
             nodes.append((stage, "stage", f"{prefix} {title}", None, None))
         if run["sql_code"] is not None:
-            nodes.append((len(nodes), "timing", f"0. 执行时间: {plain_decimal(run['fun_time']) or 'nan'}s", None, stage))
+            seconds = plain_decimal(run["fun_time"]) or "nan"
+            nodes.append((len(nodes), "timing", f"0. 执行时间: {seconds}s", None, stage))
             for number, statement in enumerate(statements(run["sql_code"]), start=1):
                 nodes.append((len(nodes), "statement", statement.title(number), statement.raw_text, stage))
     return [*nodes, (-10000, "end", "End", None, None)]

@@ -29,7 +29,10 @@ JOBS = {
     "load-activation": ("--activation {out} --actor nightly", None),
     "ingest-documents": ("--documents {out} --skipped {out}2", "document_ingest"),
     "extract-pages": ("--pages {out} --broken {out}2", None),
-    "recognise-pages": ("--pages {out} --broken {out}2 --renderer builtins:bytes.split --recogniser builtins:bytes.hex", None),
+    "recognise-pages": (
+        "--pages {out} --broken {out}2 --renderer builtins:bytes.split --recogniser builtins:bytes.hex",
+        None,
+    ),
     "load-certificates": ("--target {out} --column id --column certificate_no=证书编号", "certificate_load"),
     "load-building-scale": ("--target {out} --alias parking=车位", "building_scale_table"),
     "stream-warnings": ("--warnings {out} --snapshots {out}2 {feed}", "row_count_alerts"),

@@ -38,9 +38,10 @@ def test_a_page_is_rejoined_into_segments(spark):
 def test_pages_put_together_restore_their_files(spark, warehouse):
     decoded = pages.decode_files(read_input(spark, warehouse, "permit_files")).where("error IS NULL")
     restored = {row.filename: "\f".join(row.pages).encode() for row in decoded.collect()}
-    contents = {file["filename"]: file["content"] for file in records(warehouse, "permit_files")}
     assert restored == {
-        name: content for name, content in contents.items() if content is not None and content.decode(errors="ignore").encode() == content
+        file["filename"]: content
+        for file in records(warehouse, "permit_files")
+        if (content := file["content"]) is not None and content.decode(errors="ignore").encode() == content
     }
 
 
@@ -61,7 +62,8 @@ def test_phrases_and_length_limit_are_the_callers(spark):
     documents, skipped = scratch_table(spark, "documents"), scratch_table(spark, "skipped")
     jobs.ingest_documents(files, documents, skipped, structure.Cleaning(phrases=["DRAFT"], longer_than=3))
     assert_same_rows(documents.read(), [("kept", 2, "abcd")])
-    assert_same_rows(skipped.read(), [("short", "too_short", 1), ("broken", "undecodable", None), ("gone", "missing", None)])
+    reasons = [("short", "too_short", 1), ("broken", "undecodable", None), ("gone", "missing", None)]
+    assert_same_rows(skipped.read(), reasons)
 
 
 def test_a_file_that_breaks_the_decoder_is_set_aside_whole(spark):

@@ -55,7 +55,8 @@ def test_runtime_quantiles_are_within_half_a_percent_in_rank(spark, warehouse):
 
 
 def test_active_staff_are_estimated_within_a_few_percent(spark, warehouse):
-    live = [row for row in records(warehouse, "staff_records") if row["is_deleted"] == 0 and row["person_id"] is not None]
+    everything = records(warehouse, "staff_records")
+    live = [row for row in everything if row["is_deleted"] == 0 and row["person_id"] is not None]
     groups = defaultdict(lambda: {("total", None)})
     for grain, code in [("company", "corp_code"), ("project", "prj_code")]:
         for row in (row for row in live if row["record_kind"] == f"{grain}_member" and row[code] is not None):
@@ -147,7 +148,8 @@ def test_the_match_model_returns_every_licence_that_it_was_not_trained_on(spark,
         GROUP BY ALL HAVING code IS NULL OR (min(date_of_issue) < DATE '2022-01-01') IS NOT TRUE
     """
     found = permits.registry_match_model(spark, warehouse)
-    assert_same_rows(found.select("builders_license", "true_code"), warehouse_database(warehouse).sql(labelled).fetchall())
+    expected = warehouse_database(warehouse).sql(labelled).fetchall()
+    assert_same_rows(found.select("builders_license", "true_code"), expected)
     assert found.where("(works_code IS NULL) != (score IS NULL) OR score NOT BETWEEN 0 AND 1").isEmpty()
 
 

@@ -78,7 +78,7 @@ def test_a_date_inside_a_quoted_name_stays(spark):
 
 
 def test_every_chinese_number_below_a_hundred(spark):
-    expected = {"两": 2, "十": 10, "拾两": 12, "0042": 42, "": None, "二三": None, "十十": None, "2十": None, "一百": None}
+    expected = {"两": 2, "十": 10, "拾两": 12, "0042": 42} | dict.fromkeys(["", "二三", "十十", "2十", "一百"])
     for digits, ten in [("零一二三四五六七八九", "十"), ("零壹贰叁肆伍陆柒捌玖", "拾")]:
         expected |= {digit: value for value, digit in enumerate(digits)}
         expected |= {f"{digits[n // 10]}{ten}{digits[n % 10]}".removesuffix("零"): n for n in range(10, 100)}
@@ -86,7 +86,7 @@ def test_every_chinese_number_below_a_hundred(spark):
 
 
 def test_name_keys_keep_letters_and_digits_of_every_script(spark):
-    signs = list("aÉ楼𠀀７7Ⅱ_-（)　 ²①́")
+    signs = list("aÉ楼𠀀７7Ⅱ_-（)\u3000 ²①\u0301")
     kept = {"Lu", "Ll", "Lo", "Nd", "Nl"}
     expected = [sign if sign == "_" or unicodedata.category(sign) in kept else None for sign in signs]
     assert evaluate(spark, text.name_key("x"), signs) == expected

@@ -112,9 +112,10 @@ def test_lineage_drift(spark, warehouse, log):
 
 
 def test_table_usage(spark, warehouse, graph):
-    newest = f"SELECT lower(table_name), last(row_count ORDER BY create_time, id) FROM ({expected_sql('usable_snapshots')})"
+    usable = warehouse_database(warehouse).sql(expected_sql("usable_snapshots"))
+    newest = usable.aggregate("lower(table_name), last(row_count ORDER BY create_time, id)")
     expected = []
-    for name, size in warehouse_database(warehouse).sql(f"{newest} GROUP BY ALL").fetchall():
+    for name, size in newest.fetchall():
         fed_by = len({source for source, target in graph if target.endswith(f".{name}")})
         feeds = len({target for source, target in graph if source.endswith(f".{name}")})
         usage = [["unused", "source"], ["sink", "intermediate"]][fed_by > 0][feeds > 0]
@@ -122,6 +123,18 @@ def test_table_usage(spark, warehouse, graph):
     assert_same_rows(queries.table_usage(spark, warehouse), expected)
 
 
+def test_stale_tables(spark, warehouse, log):
+    dated = [(source, target, last_seen) for source, target, *_, last_seen in dependency_rows(log) if last_seen]
+    written = {target: last_seen for _, target, last_seen in sorted(dated, key=lambda edge: edge[2])}
+    expected = [
+        (source, target, fed, written[source], hours)
+        for source, target, fed in dated
+        if source in written and (hours := (written[source] - fed).total_seconds() / 3600) > 24
+    ]
+    assert expected
+    assert_same_rows(queries.stale_tables(spark, warehouse), expected)
+
+
 def test_upstream_tables(spark, warehouse, graph):
     fed = {target for _, target in graph}
     expected = [

@@ -47,9 +47,12 @@ LABELS = [(name, THIS_MORNING, verdict[-1]) for name, verdict in VERDICTS.items(
 
 @pytest.fixture
 def snapshots(spark):
-    counts = [(name, count, age) for name, series in SERIES.items() for age, count in enumerate(series)]
-    rows = [(number, 1, name, count, THIS_MORNING - timedelta(days=age)) for number, (name, count, age) in enumerate(counts)]
-    return frame(spark, schemas.ROW_SNAPSHOTS, rows)
+    counts = [
+        (name, count, THIS_MORNING - timedelta(days=age))
+        for name, series in SERIES.items()
+        for age, count in enumerate(series)
+    ]
+    return frame(spark, schemas.ROW_SNAPSHOTS, [(number, 1, *count) for number, count in enumerate(counts)])
 
 
 @pytest.fixture
@@ -59,8 +62,9 @@ def rules(spark):
 
 
 def verdicts(snapshots, rules, watch: Watch) -> dict:
-    found = alerts.row_count_alerts(snapshots, rules, watch).select("table_name", *alerts.MEASURES, alerts.alert_label(watch))
-    return {name: tuple(rest) for name, *rest in found.collect()}
+    found = alerts.row_count_alerts(snapshots, rules, watch)
+    rows = found.select("table_name", *alerts.MEASURES, alerts.alert_label(watch)).collect()
+    return {name: tuple(verdict) for name, *verdict in rows}
 
 
 def labels(table):

@@ -37,7 +37,7 @@ def largest_task_share(rows) -> float:
 
 @pytest.mark.usefixtures("split_everything")
 def test_a_split_scan_equals_the_plain_window(spark, points):
-    rows = frame(spark, SERIES, points).withColumns({"at": F.expr("nullif(at, 5)"), "rare": F.expr("if(id > 140, id, NULL)")})
+    rows = frame(spark, SERIES, points).selectExpr("id", "key", "nullif(at, 5) AS at", "if(id > 140, id, NULL) AS rare")
     window = Window.partitionBy("key").orderBy("at", "id")
     pairs = {
         "place": (ordered.row_number(), F.row_number().over(window)),

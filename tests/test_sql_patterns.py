@@ -17,7 +17,7 @@ SPLITS = {
     "a /*/ ; */ - -1 / 2 $1": [("a /*/ ; */ - -1 / 2 $1", "a   - -1 / 2 $1")],
     "a; -- tail": [("a", "a")],
     "a; /* never closed; b": [("a", "a")],
-    "\v\f　a　\t": [("　a　",) * 2],
+    "\v\f\u3000a\u3000\t": [("\u3000a\u3000",) * 2],
     "": [],
 }
 
@@ -45,7 +45,8 @@ CATALOG = {
         "t",
     ),
     "with a as (select 1 from x.y) select * from a": ("select", None, "a"),
-    "select (select 1 from x.y), extract(day from a.b), 'from c.d', a is distinct from b.c from dw.t": ("select", "dw", "t"),
+    "select (select 1 from x.y), extract(day from a.b), 'from c.d' from dw.t": ("select", "dw", "t"),
+    "select a is distinct from b.c from dw.t": ("select", "dw", "t"),
     "select * from (select 1 from x.y) a, dw.t": ("select", None, None),
     "select * from ops.series(1)": ("select", None, None),
     "select (1 from x.y": ("select", None, None),
@@ -78,7 +79,8 @@ LINEAGE = {
     "insert into t select * from a.x, bare": "<default>.t: a.x",
     "insert into dw.t select * from dw.t": "dw.t: dw.t",
     "with m as (delete from a.x returning *) insert into dw.t select * from m": "dw.t: a.x",
-    "update dw.t t set a = 1, b = c.d from a.x, a.y where exists (select from a.z for update of b, c)": "dw.t: a.x a.y a.z",
+    "update dw.t t set a = 1, b = c.d from a.x, a.y where c.i = t.i": "dw.t: a.x a.y",
+    "update dw.t set a = 1 where exists (select from a.z for update of b, c)": "dw.t: a.z",
     "delete from only dw.t t using (select 1 from a.x) x, a.y": "dw.t: a.x a.y",
     "merge into dw.t using a.x on true when matched then update set a = 1, b.c = (select 1 from a.y)": "dw.t: a.x a.y",
     "create materialized view dw.v (a) as select 1 from a.x with no data": "dw.v: a.x",
@@ -159,8 +161,8 @@ def test_sources_are_found_at_any_depth_and_nowhere_else(findings):
 
 def test_written_columns_are_traced_to_their_sources(findings):
     def notation(row):
-        table = row.source_table.partition(".")[2]
-        return f"{row.target_column}{'=' if row.is_copy else '<'}{table}.{row.source_column}{'' if row.is_certain else '?'}"
+        source = f"{row.source_table.partition('.')[2]}.{row.source_column}{'' if row.is_certain else '?'}"
+        return f"{row.target_column}{'=' if row.is_copy else '<'}{source}"
 
     found = findings(column_lineage, COLUMNS)
     assert {script: " ".join(sorted(map(notation, rows))) for script, rows in found.items()} == COLUMNS

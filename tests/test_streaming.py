@@ -144,7 +144,9 @@ def test_decisions(spark, site):
 
 def test_documents(site):
     loaded, skipped = site.table("documents"), site.table("skipped")
-    site.run_with_a_stop("permit_files", lambda feed: documents.ingest_arrivals(feed, loaded, skipped), (loaded, "append"))
+    site.run_with_a_stop(
+        "permit_files", lambda feed: documents.ingest_arrivals(feed, loaded, skipped), (loaded, "append")
+    )
     assert_same_rows(documents.ingest_ledger(loaded, skipped), site.expected("stream_document_ingest"))
 
 

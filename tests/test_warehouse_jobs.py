@@ -66,7 +66,8 @@ def test_a_backfill_step_sets_both_codes_together(spark):
         ("override", "overridden", None, "W9"),
     ]
     filled = backfill(rows, licence_offers(frame(spark, schemas.PERMIT_SOURCES, lists)))
-    assert_same_rows(filled.select(*rows.columns[:3]), [("half", "P2", "W2"), ("kept", "P0", "W0"), ("overridden", None, "W9")])
+    codes = [("half", "P2", "W2"), ("kept", "P0", "W0"), ("overridden", None, "W9")]
+    assert_same_rows(filled.select("builders_license", "prj_code_auto", "sub_prj_code_auto"), codes)
 
 
 def test_a_strict_backfill_fails_only_on_a_conflict_that_it_needs(spark):
@@ -81,7 +82,8 @@ def test_a_strict_backfill_fails_only_on_a_conflict_that_it_needs(spark):
 
 def test_match_rules_can_be_replaced(spark):
     rows = frame(spark, schemas.PERMITS, [{"prj_code_force": "P", "sub_prj_name": "厂房"}])
-    registry = frame(spark, schemas.PROJECT_REGISTRY, [("P", None, "B", "厂房"), ("P", None, "A", "厂房"), ("Q", None, "0", "厂房")])
+    works = [("P", None, "B", "厂房"), ("P", None, "A", "厂房"), ("Q", None, "0", "厂房")]
+    registry = frame(spark, schemas.PROJECT_REGISTRY, works)
     either_project = (F.coalesce("prj_code_auto", "prj_code_force"), F.col("project_code"))
     rule = MatchRule("sub_prj_code_force", "works_code", [either_project, (F.col("sub_prj_name"), F.col("works_name"))])
     assert match_registry(rows, registry).first().sub_prj_code_force is None
@@ -134,7 +136,7 @@ def test_certificate_columns_and_their_default_are_the_callers(spark):
 
 
 def test_key_aliases_can_be_extended(spark):
-    rows = frame(spark, schemas.CERTIFICATES, [{"id": 1, "scale_text": "建筑面积：5㎡，总面积：7㎡，地下：2层，车位：30个"}])
+    rows = frame(spark, schemas.CERTIFICATES, [(1, None, "建筑面积：5㎡，总面积：7㎡，地下：2层，车位：30个")])
     assert building_scale(rows).select("floor_area", "floors_below").first() == (5, None)
     extended = building_scale(rows, {"floor_area": ["总面积"], "floors_below": ["地下"], "parking": ["车位"]})
     assert extended.select("floor_area", "floors_below", "parking").first() == (7, 2, 30)
