@@ -58,10 +58,14 @@ def truncate(job: Invocation) -> None:
     job.table("target").truncate()
 
 
-@commands.add(writes("target", "a Parquet table"))
+@commands.add(
+    writes("target", "a Parquet table or, with --is-diagrams, a folder of diagrams"),
+    option("--is-diagrams", action="store_true"),
+)
 def unused_folders(job: Invocation) -> None:
-    """List the folders that a Parquet table no longer reads."""
-    for folder in job.parquet_table("target").unused_folders():
+    """List the folders whose contents have been replaced."""
+    target = JsonFolder(job.spark, job.options.target) if job.options.is_diagrams else job.parquet_table("target")
+    for folder in target.unused_folders():
         print(folder)
 
 

@@ -4,7 +4,7 @@ Spark sizes its tasks by bytes, so a few well-compressed megabytes of text end u
 however long they take to work through.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,26 +35,29 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(*keys))
 
 
-def per_distinct_text(rows: DataFrame, text: Column, row_id: str, **findings: Column) -> DataFrame:
-    """Add columns that depend only on a never-null ``text``, computing them once per distinct text.
+def per_distinct_text(
+    rows: DataFrame, text: Column, row_id: str, analyse: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Join rows to what ``analyse`` finds in their ``text``, which it sees once however many copies it has.
 
-    ``findings`` are expressions over a column named ``text``. The rows fetch them by a digest, so a
-    text is shuffled once and not once per copy. The copies of a very frequent text are salted by
-    ``row_id``, and its findings are repeated for each salt.
+    ``analyse`` gets the columns ``text`` and ``text_key``, and returns any number of rows per text
+    with their ``text_key``. The rows fetch these by a digest, so a text is not shuffled once per copy.
+    The copies of a very frequent text are salted by ``row_id``, and its findings repeated for each salt.
     """
     copies_per_task = int(rows.sparkSession.conf.get(COPIES_PER_TASK_SETTING, str(DEFAULT_COPIES_PER_TASK)))
-    texts = rows.groupBy(text.alias("text")).agg(F.expr(f"ceil(count(*) / {copies_per_task}) AS _salts"))
-    texts = texts.withColumn("_digest", once(digest("text")))
-    found = spread(texts, ["_digest"])
-    for name, finding in findings.items():
-        found = found.withColumn(name, once(finding))
-    salted_findings = found.selectExpr("_digest", "explode(sequence(0, _salts - 1)) AS _salt", *findings)
-
-    frequent = texts.where("_salts > 1").select("_digest", "_salts").limit(MAX_SHARED_TEXTS)
-    salted_rows = (
+    texts = (
+        rows.groupBy(text.alias("text"))
+        .agg(F.expr(f"ceil(count(*) / {copies_per_task}) AS _salts"))
+        .select("text", once(F.struct(digest("text").alias("_digest"), "_salts")).alias("text_key"))
+    )
+    findings = analyse(spread(texts, ["text_key"])).selectExpr(
+        "* EXCEPT (text_key)", "text_key._digest", "explode(sequence(0, text_key._salts - 1)) AS _salt"
+    )
+    frequent = texts.select("text_key.*").where("_salts > 1").limit(MAX_SHARED_TEXTS)
+    salted = (
         rows.withColumn("_digest", once(digest(text)))
         .join(F.broadcast(frequent), "_digest", "left")
         .withColumn("_salt", F.expr(f"pmod(xxhash64(`{row_id}`), coalesce(_salts, 1))"))
     )
     # Both sides are far larger than Spark estimates from their compressed files, so neither is broadcast.
-    return salted_rows.join(salted_findings.hint("merge"), ["_digest", "_salt"]).select(*rows.columns, *findings)
+    return salted.join(findings.hint("merge"), ["_digest", "_salt"]).drop("_digest", "_salt", "_salts")

@@ -42,7 +42,8 @@ def decode_files(files: DataFrame, decoder: PageDecoder | None = None) -> DataFr
         )
 
     def decode(file: dict) -> Iterator[dict]:
-        yield {"pages": list(decoder(file["content"]))}
+        if pages := list(decoder(file["content"])):
+            yield {"pages": pages}
 
     return _apply_to_content(files, ["filename"], decode, {"pages": pa.list_(pa.string())}, UNDECODABLE)
 
@@ -86,7 +87,7 @@ def _apply_to_content(
     outputs: dict[str, pa.DataType],
     failure: str,
 ) -> DataFrame:
-    """Run a caller's code on each row's ``content``, turning whatever it raises into an error row."""
+    """Run a caller's code on each row's ``content``, with an error row where it raises or gives nothing."""
     inputs = rows.select(*keys, "content", *({"error"} & set(rows.columns)))
     schema = pa.schema([*to_arrow_schema(rows.select(*keys).schema), *outputs.items(), ("error", pa.string())])
 
@@ -95,7 +96,9 @@ def _apply_to_content(
             yield {"error": row.get("error") or MISSING}
             return
         try:
-            yield from convert(row)
+            converted = convert(row)
+            yield next(converted, {"error": failure})
+            yield from converted
         except (ImportError, MemoryError):
             raise
         except Exception as error:

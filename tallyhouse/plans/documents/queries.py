@@ -16,7 +16,7 @@ def file_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents table: each file's text without boilerplate and numbered notes."""
     documents, skipped = scratch_table(spark, "documents"), scratch_table(spark, "skipped-files")
-    jobs.ingest_documents(read_input(spark, data_dir, "permit_files"), documents, skipped)
+    jobs.ingest_documents(widen(read_input(spark, data_dir, "permit_files")), documents, skipped)
     return documents.read().select("filename", "info")
 
 

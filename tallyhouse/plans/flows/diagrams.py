@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import sql_text
 from tallyhouse.functions.numbers import shortest_decimal
-from tallyhouse.operators.ordered import previous, row_number, running_max, scan
+from tallyhouse.operators.ordered import Measure, key_sum, previous, running_max, running_sum, scan
 from tallyhouse.operators.spread import spread
 from tallyhouse.plans.lineage.statements import script_catalog
 from tallyhouse.plans.runs.log import JOB
 from tallyhouse.scratch import materialize
 
-START_KEY = 0
-END_KEY = -10000
+# The fixed nodes of every diagram, and the wording of a timing.
+START_KEY, START_LABEL = 0, "Start"
+END_KEY, END_LABEL = -10000, "End"
 TIMING_LABEL = "0. 执行时间: %ss"
 
 # The graph-links model that diagram viewers load: its fixed members, and the look of each kind of node.
@@ -30,6 +31,8 @@ NODE_STYLES = {
 # The log columns that a diagram is drawn from.
 RUN_COLUMNS = ["function_name", "work_id", "id", "work_step", "begin_time", "fun_time", "sql_code", "sql_status"]
 
+_OPENS_STAGE = "work_step IS DISTINCT FROM before.work_step"
+
 
 def drawn_runs(latest: DataFrame) -> DataFrame:
     """Of the steps' newest successful runs, those that name a job and a stage."""
@@ -43,44 +46,51 @@ def flow_nodes(latest: DataFrame, stage_order: Column | None = None) -> DataFram
     ``work_step``, and then the title's code points, so by default "10" precedes "2". Apart from the
     start and the end, a job's nodes are numbered from 1 in reading order.
     """
-    runs = materialize(drawn_runs(latest))
-    order = ["work_step", "id", "statement_no"]
-    numbered = scan(
-        materialize(_stages(runs).unionByName(_stage_contents(runs), allowMissingColumns=True)),
-        JOB,
-        order if stage_order is None else [stage_order, *order],
-        {"node_key": row_number()},
-        {"stage_key": running_max(F.expr("if(kind = 'stage', node_key, NULL)"))},
+    script = F.expr("coalesce(sql_code, '')")
+    timing = F.format_string(TIMING_LABEL, F.coalesce(shortest_decimal("fun_time"), F.lit("nan")))
+    statements = F.arrays_zip(
+        script_catalog(script)["title"].alias("title"), sql_text.statements(script)["raw_text"].alias("raw_text")
     )
-    inner = numbered.selectExpr(
-        "function_name", "node_key", "kind", "label", "tip", "if(kind = 'stage', NULL, stage_key) AS group_key"
+    stage_key, timing_key = F.col("stage.key"), F.expr("last_key - own_nodes + 1")
+    statement_nodes = F.transform(
+        statements,
+        lambda each, index: _node(timing_key + index + 1, "statement", each["title"], each["raw_text"], stage_key),
     )
-    ends = (
-        runs.select("function_name")
-        .distinct()
-        .selectExpr(
-            "function_name",
-            f"stack(2, {START_KEY}L, 'start', 'Start', {END_KEY}L, 'end', 'End') AS (node_key, kind, label)",
-        )
+    is_first = F.isnull("before")
+    other_nodes = F.array(
+        F.when(is_first, _node(START_KEY, "start", START_LABEL)),
+        F.when(is_first, _node(END_KEY, "end", END_LABEL)),
+        F.when(F.expr(_OPENS_STAGE), _node(stage_key, "stage", F.col("stage.label"))),
+        F.when(F.col("own_nodes") > 0, _node(timing_key, "timing", timing, group=stage_key)),
+    )
+    return (
+        spread(_numbered_runs(latest, stage_order), ["id"])
+        .select("function_name", F.inline(F.concat(other_nodes, statement_nodes)))
+        .where("kind IS NOT NULL")
     )
-    return inner.unionByName(ends, allowMissingColumns=True)
 
 
-def flow_links(nodes: DataFrame) -> DataFrame:
-    """The links of every job's diagram: from its start through its stages to its end."""
-    chain = scan(
-        nodes.where("group_key IS NULL").select("function_name", "node_key", "label"),
-        JOB,
-        _reading_order(),
-        {"place": row_number(), "before": previous("node_key", "label")},
-    )
-    return chain.where("place > 1").selectExpr(
-        "function_name",
-        "int(place - 1) AS link_no",
-        "before.node_key AS from_key",
-        "node_key AS to_key",
-        "before.label AS from_label",
-        "label AS to_label",
+def flow_links(latest: DataFrame, stage_order: Column | None = None) -> DataFrame:
+    """The links between the ``flow_nodes`` of every job: from its start through its stages to its end."""
+    opens_stage = F.expr(f"int({_OPENS_STAGE})")
+    chain = {"stage_no": running_sum(opens_stage), "stages": key_sum(opens_stage), "last": previous("stage")}
+    start = f"struct({START_KEY}L AS key, '{START_LABEL}' AS label)"
+    end = f"struct({END_KEY}L AS key, '{END_LABEL}' AS label)"
+    into_stage = f"struct(stage_no AS link_no, coalesce(last.stage, {start}) AS source, stage AS target)"
+    into_end = f"struct(stage_no + 1 AS link_no, stage AS source, {end} AS target)"
+    links = f"if(stage_no < stages, array({into_stage}), array({into_stage}, {into_end}))"
+    return (
+        _numbered_runs(latest, stage_order, chain)
+        .where(_OPENS_STAGE)
+        .selectExpr("function_name", f"inline({links})")
+        .selectExpr(
+            "function_name",
+            "int(link_no) AS link_no",
+            "source.key AS from_key",
+            "target.key AS to_key",
+            "source.label AS from_label",
+            "target.label AS to_label",
+        )
     )
 
 
@@ -103,7 +113,7 @@ def flow_documents(nodes: DataFrame) -> DataFrame:
         F.coalesce("tip", style("tipInfo")).alias("tipInfo"),
         F.col("group_key").alias("group"),
     )
-    in_order = F.sort_array(F.collect_list(F.struct(*_reading_order(), node.alias("node"))))["node"]
+    in_order = F.sort_array(F.collect_list(F.struct(kind == "end", "node_key", node.alias("node"))))["node"]
     links = """
         transform(
             slice(chain, 2, size(chain)),
@@ -137,27 +147,29 @@ def describe_documents(files: DataFrame) -> DataFrame:
     )
 
 
-def _reading_order() -> list[Column]:
-    return [F.col("node_key") == END_KEY, F.col("node_key")]
-
+def _numbered_runs(latest: DataFrame, stage_order: Column | None, *more_passes: dict[str, Measure]) -> DataFrame:
+    """The drawn runs, each with the key of its last node and the key and label of its ``stage``.
 
-def _stages(runs: DataFrame) -> DataFrame:
+    A run brings ``own_nodes``, its timing and statements, and before them its stage if it is the first.
+    """
+    own_nodes = F.coalesce(F.array_size(sql_text.statements("sql_code")) + 1, F.lit(0))
     # A title that brings its own number needs no step id in front of it.
-    prefix = "if(work_step RLIKE '^[0-9]', '', coalesce(min_by(work_id, id), ''))"
-    return runs.groupBy("function_name", "work_step").agg(
-        F.lit("stage").alias("kind"), F.expr(f"concat({prefix}, ' ', work_step) AS label")
+    label = "concat(if(work_step RLIKE '^[0-9]', '', coalesce(work_id, '')), ' ', work_step)"
+    new_stage = f"if({_OPENS_STAGE}, struct(last_key - own_nodes AS key, {label} AS label), NULL)"
+    order = ["work_step", "id"]
+    return scan(
+        materialize(drawn_runs(latest).withColumn("own_nodes", own_nodes)),
+        JOB,
+        order if stage_order is None else [stage_order, *order],
+        {"before": previous("work_step")},
+        {"last_key": running_sum(F.expr(f"int({_OPENS_STAGE}) + own_nodes"))},
+        {"stage": running_max(F.expr(new_stage))},
+        *more_passes,
     )
 
 
-def _stage_contents(runs: DataFrame) -> DataFrame:
-    """For each run with SQL, its timing as statement 0 and then its statements."""
-    script = F.col("sql_code")
-    timing = F.format_string(TIMING_LABEL, F.coalesce(shortest_decimal("fun_time"), F.lit("nan")))
-    labels = F.array_prepend(script_catalog(script)["title"], timing)
-    tips = F.array_prepend(sql_text.statements(script)["raw_text"], F.lit(None))
-    return (
-        spread(runs.where(script.isNotNull()), ["id"])
-        .select(*JOB, "work_step", "id", F.posexplode(F.arrays_zip(labels.alias("label"), tips.alias("tip"))))
-        .selectExpr(*JOB, "work_step", "id", "pos AS statement_no", "col.*")
-        .withColumn("kind", F.expr("if(statement_no = 0, 'timing', 'statement')"))
-    )
+def _node(
+    key: Column | int, kind: str, label: Column | str, tip: Column | None = None, group: Column | None = None
+) -> Column:
+    fields = (F.lit(value) for value in [key, kind, label, tip, group])
+    return F.struct(*fields).cast("struct<node_key bigint, kind string, label string, tip string, group_key bigint>")

@@ -11,13 +11,12 @@ from tallyhouse.sources.json_folder import JsonFolder
 
 def flow_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes of each job's diagram: start, stages, timings, statements and end."""
-    log = read_input(spark, data_dir, "exec_log")
-    return diagrams.flow_nodes(latest_successes(log.select(*diagrams.RUN_COLUMNS)))
+    return diagrams.flow_nodes(_latest_runs(spark, data_dir))
 
 
 def flow_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links that chain each job's stages from start to end."""
-    return diagrams.flow_links(flow_nodes(spark, data_dir))
+    return diagrams.flow_links(_latest_runs(spark, data_dir))
 
 
 def job_flow_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,3 +24,7 @@ def job_flow_export(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = JsonFolder(spark, scratch_folder(spark, "flows"))
     jobs.export_flows(read_input(spark, data_dir, "exec_log"), folder)
     return diagrams.describe_documents(folder.read())
+
+
+def _latest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return latest_successes(read_input(spark, data_dir, "exec_log").select(*diagrams.RUN_COLUMNS))

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.spread import widen
 from tallyhouse.plans import DEFAULT_RUN_TIME
 from tallyhouse.plans.lineage import columns, dependencies, jobs, statements, traversals
 from tallyhouse.plans.volumes.alerts import row_count_alerts
@@ -14,7 +15,7 @@ from tallyhouse.sources.parquet_table import scratch_table
 
 def log_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged script cut into numbered statements, with and without comments."""
-    return statements.log_statements(read_input(spark, data_dir, "exec_log"))
+    return statements.log_statements(widen(read_input(spark, data_dir, "exec_log")))
 
 
 def statement_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

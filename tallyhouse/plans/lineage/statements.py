@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import sql_tables, sql_text
-from tallyhouse.functions.binding import let
+from tallyhouse.functions.binding import let, once
 from tallyhouse.functions.text import with_quotes_doubled
 from tallyhouse.operators.spread import per_distinct_text
 
@@ -76,17 +76,23 @@ def script_catalog(script: Column) -> Column:
     return F.transform(sql_text.statements(script), describe)
 
 
-def with_findings(runs: DataFrame, name: str, analysis: Callable[[Column], Column]) -> DataFrame:
-    """The runs that have SQL, with ``analysis`` of it as a column, computed once per distinct script."""
-    script = F.col("sql_code")
-    return per_distinct_text(runs.where(script.isNotNull()), script, "id", **{name: analysis(F.col("text"))})
+def with_findings(
+    runs: DataFrame, name: str, analysis: Callable[[Column], Column], script: Column | None = None
+) -> DataFrame:
+    """The runs that have SQL, with ``analysis`` of it as a column, computed once per distinct ``script``."""
+    findings = once(analysis(F.col("text"))).alias(name)
+    return per_distinct_text(
+        runs.where("sql_code IS NOT NULL"),
+        F.col("sql_code") if script is None else script,
+        "id",
+        lambda scripts: scripts.select("text_key", findings),
+    )
 
 
 def with_lineage(runs: DataFrame, name: str, keep: Callable[[Column], Column]) -> DataFrame:
-    """Like ``with_findings`` for what to ``keep`` of ``script_lineage``. Dates do not make a script new."""
-    script = F.col("sql_code")
-    lineage = let(script_lineage(F.col("text")), keep)
-    return per_distinct_text(runs.where(script.isNotNull()), sql_text.without_dates(script), "id", **{name: lineage})
+    """Like ``with_findings``, for what to ``keep`` of ``script_lineage``. Dates do not make a script new."""
+    undated = sql_text.without_dates(F.col("sql_code"))
+    return with_findings(runs, name, lambda script: let(script_lineage(script), keep), undated)
 
 
 def log_statements(log: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.operators.spread import widen
 from tallyhouse.plans.permits.backfill import backfill, conflicts, licence_offers, manual_permits
 from tallyhouse.plans.permits.matching import match_registry
 from tallyhouse.scratch import materialize
@@ -58,4 +59,4 @@ def _backfill_and_reject(
 
 def _add_and_match(backfilled: DataFrame, sources: DataFrame, registry: DataFrame) -> DataFrame:
     everything = backfilled.unionByName(manual_permits(sources), allowMissingColumns=True)
-    return match_registry(materialize(everything), registry)
+    return match_registry(widen(materialize(everything)), registry)

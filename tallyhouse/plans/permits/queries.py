@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.spread import widen
 from tallyhouse.plans.permits import backfill, jobs, match_model, matching, reports
 from tallyhouse.sources.inputs import read_inputs
 from tallyhouse.sources.parquet_table import scratch_table
@@ -11,13 +12,11 @@ from tallyhouse.sources.parquet_table import scratch_table
 # Hand matches of permits issued from this day on are held out, so that the model can be judged on them.
 FIRST_HELD_OUT_DAY = date(2022, 1, 1)
 
-_INPUTS = ["permits", "permit_sources", "project_registry"]
-
 
 def permit_code_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The permits after the whole repair: backfilled, joined by the manual ones and linked to the registry."""
     target = scratch_table(spark, "permits")
-    jobs.refresh_permits(*read_inputs(spark, data_dir, *_INPUTS), target, scratch_table(spark, "licence-rejects"))
+    jobs.refresh_permits(*_repair_inputs(spark, data_dir), target, scratch_table(spark, "licence-rejects"))
     return target.read()
 
 
@@ -47,7 +46,7 @@ def manual_permit_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def permit_registry_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The permits linked to the registry by name, address and planning permit."""
     target = scratch_table(spark, "permits")
-    jobs.match_permits(*read_inputs(spark, data_dir, "permits", "project_registry"), target)
+    jobs.match_permits(*map(widen, read_inputs(spark, data_dir, "permits", "project_registry")), target)
     return target.read()
 
 
@@ -63,7 +62,7 @@ def fuzzy_works_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registry_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each licence's likeliest registered works, by a model trained on the older hand matches."""
-    return match_model.predict_works(*read_inputs(spark, data_dir, *_INPUTS), FIRST_HELD_OUT_DAY)
+    return match_model.predict_works(*_repair_inputs(spark, data_dir), FIRST_HELD_OUT_DAY)
 
 
 def licence_code_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,4 +77,9 @@ def licence_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def permit_code_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many permits of each year the repair coded, and by which route."""
-    return reports.code_coverage(jobs.repaired_permits(*read_inputs(spark, data_dir, *_INPUTS)))
+    return reports.code_coverage(jobs.repaired_permits(*_repair_inputs(spark, data_dir)))
+
+
+def _repair_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    permits, sources, registry = read_inputs(spark, data_dir, "permits", "permit_sources", "project_registry")
+    return permits, sources, widen(registry)

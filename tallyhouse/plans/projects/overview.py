@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.binding import once
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.plans.certificates.fields import conform
 from tallyhouse.plans.certificates.scale import building_scale
@@ -19,10 +20,11 @@ def project_overview(
     Every subject is reduced to one row per project before they are joined, so none inflates another.
     """
     works = registry.where("project_code IS NOT NULL").select("project_code", "works_code").distinct()
-    permit_numbers = registry.selectExpr("project_code", "planning_permit AS certificate_no").distinct()
+    numbered = registry.where("planning_permit != ''")
+    permit_numbers = numbered.selectExpr("project_code", "planning_permit AS certificate_no").distinct()
+    prose = conform(certificates).select("scale_text", once(F.col("certificate_no")).alias("certificate_no"))
     floor_areas = (
-        building_scale(conform(certificates), keep=["certificate_no"])
-        .where("certificate_no != ''")
+        building_scale(prose, keep=["certificate_no"])
         .groupBy("certificate_no")
         .agg(F.expr("max(floor_area) AS floor_area"))
     )

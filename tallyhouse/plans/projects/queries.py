@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.spread import widen
 from tallyhouse.plans.permits.jobs import repaired_permits
 from tallyhouse.plans.projects import overview
 from tallyhouse.sources.inputs import read_inputs
@@ -10,5 +11,6 @@ from tallyhouse.sources.inputs import read_inputs
 def project_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Permits, approvals, staff and certified floor area, in one row per registered project."""
     permits, sources, registry = read_inputs(spark, data_dir, "permits", "permit_sources", "project_registry")
-    others = read_inputs(spark, data_dir, "approval_items", "staff_records", "certificates")
-    return overview.project_overview(registry, repaired_permits(permits, sources, registry), *others)
+    items, staff, certificates = read_inputs(spark, data_dir, "approval_items", "staff_records", "certificates")
+    repaired = repaired_permits(permits, sources, widen(registry))
+    return overview.project_overview(registry, repaired, items, staff, widen(certificates))

@@ -126,7 +126,7 @@ def script_versions(log: DataFrame) -> DataFrame:
         .withColumn("digest", digest("script"))
     )
     history = scan(
-        runs.drop("script"),
+        materialize(runs.drop("script")),
         STEP,
         RUN_ORDER,
         {"run_no": row_number(), "all_runs": key_sum(F.lit(1)), "before": previous("digest")},

@@ -3,7 +3,7 @@
 Each write puts its files in a new subfolder, and an index table says where every name's current file
 is. Readers therefore never see half an export, and no file is ever overwritten::
 
-    <folder>/files/<write id>/name=<name>-<digest>/*.json
+    <folder>/files/<write id>/shelf=<number>/name=<name>-<digest>/*.json
     <folder>/index
 """
 
@@ -18,14 +18,17 @@ from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.parquet_table import ParquetTable
 from tallyhouse.sources.table import empty_frame
 
+# Shelves keep folders small, and let Spark list the files with one task per shelf instead of one per name.
+_SHELVES = 64
+
 
 class JsonFolder:
     """JSON documents that are written from, and found by, a unique ``name``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._folder = Folder(spark, path)
-        self._index = ParquetTable(spark, f"{self._folder.path}/index")
+        self._files = Folder(spark, f"{path.rstrip('/')}/files")
+        self._index = ParquetTable(spark, f"{path.rstrip('/')}/index")
 
     def replace(self, documents: DataFrame) -> None:
         """Make the folder hold exactly ``documents``: rows of a ``name`` and a ``document`` struct."""
@@ -33,48 +36,51 @@ class JsonFolder:
 
     def update(self, names: DataFrame, documents: DataFrame) -> None:
         """Rewrite the files of ``names`` only. One of them that has no document loses its file."""
-        entries = self._write(documents)
-        others = self._index.create(entries.schema).read().join(names, "name", "left_anti")
-        self._index.replace(others.unionByName(entries))
+        self._index.merge(self._write(documents), lambda old, new: old.join(names, "name", "left_anti").union(new))
 
     def locate(self, name: str) -> str | None:
         """The path of a name's file, or None if it has none."""
         entry = self._index.read().where(F.col("name") == name).first()
         if entry is None:
             return None
-        folder = f"files/{entry.write_id}/name={entry.slug}"
-        (file,) = (found for found in self._folder.names(folder) if found.endswith(".json"))
-        return f"{self._folder.path}/{folder}/{file}"
+        (file,) = (found for found in self._files.names(entry.folder) if found.endswith(".json"))
+        return f"{self._files.path}/{entry.folder}/{file}"
 
     def read(self) -> DataFrame:
         """Every ``name`` with the text of its file as ``document``."""
-        index = self._index.read()
-        writes = [f"{self._folder.path}/files/{row.write_id}" for row in index.select("write_id").distinct().collect()]
+        writes = [f"{self._files.path}/{write_id}" for write_id in self._writes_in_use()]
         if not writes:
             return empty_frame(self.spark, "name string, document string")
         files = self.spark.read.text(writes, recursiveFileLookup=True).selectExpr(
-            "value AS document",
-            "split_part(_metadata.file_path, '/', -3) AS write_id",
-            "split_part(split_part(_metadata.file_path, '/', -2), '=', 2) AS slug",
+            "value AS document", "substring_index(substring_index(_metadata.file_path, '/', -4), '/', 3) AS folder"
         )
-        return files.join(index, ["write_id", "slug"]).select("name", "document")
+        return files.join(self._index.read(), "folder").select("name", "document")
+
+    def unused_folders(self) -> list[str]:
+        """Folders that hold no current file, for a retention policy to clear. Ask while nobody is writing."""
+        superseded = sorted(set(self._files.names(".")) - self._writes_in_use())
+        return [f"{self._files.path}/{write_id}" for write_id in superseded] + self._index.unused_folders()
+
+    def _writes_in_use(self) -> set[str]:
+        write_ids = self._index.read().selectExpr("substring_index(folder, '/', 1)").distinct()
+        return {write_id for (write_id,) in write_ids.collect()}
 
     def _write(self, documents: DataFrame) -> DataFrame:
         """Write the files and return their index entries."""
         write_id = uuid.uuid4().hex
-        documents = materialize(documents.withColumn("slug", _slug("name")))
+        placed = materialize(documents.withColumns({"shelf": F.pmod(F.xxhash64("name"), _SHELVES), "slug": _slug()}))
         (
-            documents.repartition(shuffle_partitions(self.spark), "slug")
-            .selectExpr("slug AS name", "document.*")
-            .write.partitionBy("name")
+            placed.repartition(shuffle_partitions(self.spark), "shelf")
+            .selectExpr("shelf", "slug AS name", "document.*")
+            .write.partitionBy("shelf", "name")
             # The index publishes the files, so tasks may move theirs into place without waiting for the job.
             .option("mapreduce.fileoutputcommitter.algorithm.version", 2)
-            .json(f"{self._folder.path}/files/{write_id}", ignoreNullFields=True, compression="none")
+            .json(f"{self._files.path}/{write_id}", ignoreNullFields=True, compression="none")
         )
-        return documents.select("name", "slug", F.lit(write_id).alias("write_id"))
+        return placed.select("name", F.format_string(f"{write_id}/shelf=%d/name=%s", "shelf", "slug").alias("folder"))
 
 
-def _slug(name: str) -> Column:
-    """A readable path segment that cannot leave its folder. The digest keeps similar names apart."""
-    readable = F.substring(F.regexp_replace(name, "[^A-Za-z0-9._-]", "_"), 1, 100)
-    return F.concat(readable, F.lit("-"), F.substring(F.sha2(name, 256), 1, 32))
+def _slug() -> Column:
+    """The name as a readable path segment that cannot leave its folder. A digest keeps similar ones apart."""
+    readable = F.substring(F.regexp_replace("name", "[^A-Za-z0-9._-]", "_"), 1, 100)
+    return F.concat(readable, F.lit("-"), F.substring(F.sha2("name", 256), 1, 32))

@@ -108,7 +108,6 @@ class ParquetTable(Table):
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         # An unnamed load gets a name too: an attempt can fail after its version was published.
         load = load or Load(uuid.uuid4().hex)
-        rows = fit_by_name(rows, self._version_for(rows.schema).columns)
 
         def attempt() -> None:
             version = self._version_for(rows.schema)
@@ -120,7 +119,7 @@ class ParquetTable(Table):
     def replace(self, rows: DataFrame, load: Load | None = None) -> None:
         version = self._version_for(rows.schema)
         if not version.has(load):
-            self._publish(version, self._write(version, fit_by_name(rows, version.columns)), load)
+            self._publish(version, self._write(version, rows), load)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], load: Load | None = None
@@ -139,7 +138,7 @@ class ParquetTable(Table):
             rows = materialize(rows)
             parts = {part for (part,) in rows.select(version.part).distinct().collect()}
             touched = {folder for folder in version.folders if _part_of(folder) in parts}
-        merged = fit_by_name(combine(self._read(version, sorted(touched)), rows), version.columns)
+        merged = combine(self._read(version, sorted(touched)), rows)
         kept = [folder for folder in version.folders if folder not in touched]
         self._publish(version, kept + self._write(version, merged), load)
 
@@ -169,7 +168,7 @@ class ParquetTable(Table):
         return self.spark.read.schema(version.columns).parquet(*(f"{self.path}/{name}" for name in folders))
 
     def _write(self, version: _Version, rows: DataFrame) -> list[str]:
-        folder = f"data/{uuid.uuid4().hex}"
+        rows, folder = fit_by_name(rows, version.columns), f"data/{uuid.uuid4().hex}"
         if not version.layout:
             rows.write.parquet(f"{self.path}/{folder}")
             return [folder]

@@ -49,11 +49,13 @@ class Retry:
             raise ValueError("a write needs at least one attempt")
 
     def run(self, write: Callable[[], None]) -> None:
-        """Call ``write`` until it succeeds; raise ``WriteFailed`` when the attempts run out."""
+        """Call ``write`` until it succeeds, or raise ``WriteFailed``. Rows that do not fit are not retried."""
         for attempt in range(1, self.attempts + 1):
             try:
                 write()
                 return
+            except SchemaMismatch:
+                raise
             except Exception as error:
                 if attempt == self.attempts:
                     raise WriteFailed(f"gave up after {attempt} attempts") from error

@@ -5,6 +5,7 @@ import math
 import os
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -47,6 +48,7 @@ def records(folder: str, table: str) -> list[dict]:
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 
 
+@cache
 def warehouse_database(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each table of a warehouse folder."""
     connection = duckdb.connect()

@@ -68,15 +68,16 @@ def test_phrases_and_length_limit_are_the_callers(spark):
 
 def test_a_file_that_breaks_the_decoder_is_set_aside_whole(spark):
     def inflate(content: bytes):
-        for page in content.split(b"|||"):
+        for page in filter(None, content.split(b"|||")):
             yield zlib.decompress(page).decode()
 
     one, two = zlib.compress("第一页".encode()), zlib.compress(b"")
-    files = files_of(spark, {"good": one + b"|||" + two, "torn": one + b"|||" + two[:3], "gone": None})
+    files = files_of(spark, {"good": one + b"|||" + two, "torn": one + b"|||" + two[:3], "blank": b"", "gone": None})
     stored, broken = scratch_table(spark, "pages"), scratch_table(spark, "broken")
     jobs.store_pages(pages.file_pages(pages.decode_files(files, inflate)), stored, broken)
     assert_same_rows(stored.read(), [("good", 1, "第一页"), ("good", 2, "")])
-    assert_same_rows(broken.read(), [("torn", None, "undecodable"), ("gone", None, "missing")])
+    reasons = [("torn", "undecodable"), ("blank", "undecodable"), ("gone", "missing")]
+    assert_same_rows(broken.read().drop("page_no"), reasons)
 
 
 def test_a_missing_package_fails_the_job_instead_of_every_file(spark):

@@ -138,17 +138,8 @@ def test_the_match_model_beats_matching_by_name(spark, sample_warehouse):
 
 
 def test_the_match_model_returns_every_licence_that_it_was_not_trained_on(spark, warehouse):
-    labelled = """
-        WITH labels AS (
-            SELECT licence, min(works_code) AS code FROM permit_sources WHERE source_name = 'override'
-            GROUP BY licence HAVING count(DISTINCT works_code) = 1 AND code IN (SELECT works_code FROM project_registry)
-        )
-        SELECT builders_license, code FROM permits LEFT JOIN labels ON licence = builders_license
-        WHERE builders_license IS NOT NULL
-        GROUP BY ALL HAVING code IS NULL OR (min(date_of_issue) < DATE '2022-01-01') IS NOT TRUE
-    """
     found = permits.registry_match_model(spark, warehouse)
-    expected = warehouse_database(warehouse).sql(labelled).fetchall()
+    expected = warehouse_database(warehouse).sql(expected_sql("untrained_licences")).fetchall()
     assert_same_rows(found.select("builders_license", "true_code"), expected)
     assert found.where("(works_code IS NULL) != (score IS NULL) OR score NOT BETWEEN 0 AND 1").isEmpty()
 

@@ -71,3 +71,5 @@ def test_a_rerun_replaces_the_earlier_files(spark, tmp_path):
     assert [row.name for row in folder.read().collect()] == ["kept"]
     assert folder.locate("retired") is None
     assert json.loads(Path(folder.locate("kept")).read_text())["nodeDataArray"][1]["text"] == "w1 new"
+    (superseded,) = (path for path in folder.unused_folders() if "/files/" in path)
+    assert not folder.locate("kept").startswith(superseded)

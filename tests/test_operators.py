@@ -110,7 +110,7 @@ def test_a_many_to_many_join_shares_out_a_key_that_multiplies(spark):
 def test_copies_of_one_text_are_spread_and_get_the_same_findings(spark):
     rows = spark.range(6000).selectExpr("id", "if(id < 4000, 'common', string(id div 2)) AS script")
     with settings(spark, TASKS | {COPIES_PER_TASK_SETTING: 100}):
-        found = per_distinct_text(rows, F.col("script"), "id", size=F.length("text"))
+        found = per_distinct_text(rows, F.col("script"), "id", lambda texts: texts.select("text_key", F.length("text")))
         assert largest_task_share(found) < 0.3
         assert_same_rows(found, rows.withColumn("size", F.length("script")))
 
