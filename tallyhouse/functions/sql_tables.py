@@ -24,16 +24,20 @@ def optional(*phrases: str) -> str:
     return f"(?:{keyword(*phrases)})*+"
 
 
+# A name is dotted parts, each a word or a masked quoted name.
 PART = rf'(?:(?:"[0-9A-F]*+"?)++|[a-z_\P{{ASCII}}]{WORD_CHARACTER}*+)'
 NAME = rf"{PART}(?:\s*+\.\s*+{PART})*+"
 
+# "WITH a (x) AS (...), b AS (...)" before the verb.
 _NAMED_QUERY = (
     rf"{PART}\s*+(?:{BRACKETS}\s*+)?{keyword('as')}{optional('not', 'materialized')}{BRACKETS}\s*+"
     rf"(?:{keyword('search')}.*?{keyword('set')}{PART}\s*+)?"
     rf"(?:{keyword('cycle')}.*?{keyword('using')}{PART}\s*+)?"
 )
-WITH_CLAUSE = rf"(?:{keyword('with recursive', 'with')}{_NAMED_QUERY}(?:,\s*+{_NAMED_QUERY})*+)?+"
+_UP_TO_VERB = rf"(?is)\A(?:{keyword('with recursive', 'with')}{_NAMED_QUERY}(?:,\s*+{_NAMED_QUERY})*+)?+"
+_VERB = rf"{_UP_TO_VERB}({'|'.join(VERBS)})(?!{WORD_CHARACTER})"
 
+# The words from each verb up to the name of its table.
 _TABLE_KINDS = optional(
     "or replace", "global", "local", "temporary", "temp", "unlogged", "recursive", "materialized", "foreign"
 )
@@ -42,22 +46,21 @@ _CHANGE_ROWS = keyword("insert into", "update", "delete from", "merge into") + o
 _CREATE_AS = f"{keyword('create')}{_TABLE_OR_VIEW}(?=.*?{keyword('as')})"
 _CHANGE_TABLE = f"{keyword('create', 'alter', 'drop')}{_TABLE_OR_VIEW}|{keyword('truncate')}{optional('table', 'only')}"
 
-# A name that is followed by brackets is a function.
-_TABLE = rf"{optional('only', 'lateral')}({NAME})(?!\s*+[;(])"
+# In a FROM clause, a name that is followed by brackets is a function.
+_UP_TO_TABLE = rf"{optional('only', 'lateral')}(?!{NAME}\s*+[;(])"
+_FIRST_FROM = f"{keyword('select')}(?>[^(]*?{keyword('from')}){_UP_TO_TABLE}"
 
-_VERB = rf"(?is)\A{WITH_CLAUSE}({'|'.join(VERBS)})(?!{WORD_CHARACTER})"
-_FIRST_FROM = f"{keyword('select')}(?>[^(]*?{keyword('from')})"
-_SUBJECT = rf"(?is)\A{WITH_CLAUSE}(?:{_CHANGE_ROWS}|{_CHANGE_TABLE}|{_FIRST_FROM}(?={_TABLE}))" + (
-    rf"{optional('only', 'lateral')}({NAME})"
-)
-WRITE_HEAD = rf"(?is)\A{WITH_CLAUSE}(?:{_CHANGE_ROWS}|{_CREATE_AS})({NAME})"
+_SUBJECT = f"{_UP_TO_VERB}(?:{_CHANGE_ROWS}|{_CHANGE_TABLE}|{_FIRST_FROM})({NAME})"
+WRITE_HEAD = f"{_UP_TO_VERB}(?:{_CHANGE_ROWS}|{_CREATE_AS})({NAME})"
 
+# A FROM clause runs up to the next clause, and within it a table follows a keyword or a comma.
 FROM_WITHOUT_TABLE = "(?i)" + keyword("is distinct from", "is not distinct from", "as from")
 _QUERY_CLAUSES = ["select", "where", "group by", "having", "window", "order by", "limit", "offset", "fetch", "for"]
 _WRITE_CLAUSES = ["returning", "on conflict", "when matched", "when not matched"]
 AFTER_FROM = keyword(*_QUERY_CLAUSES, *_WRITE_CLAUSES, "union", "intersect", "except")
 FROM_CLAUSE = rf"(?is)(?:{keyword('from')}|{keyword('using')}(?={PART}|;))(?:\W++|(?!{AFTER_FROM})\w++)*+"
 BEFORE_TABLE = rf"(?:{keyword('from', 'join', 'using')}|,\s*+)"
+_READ_TABLE = f"(?i){BEFORE_TABLE}{_UP_TO_TABLE}({NAME})"
 
 _IS_QUERY = "(?i)" + keyword("select", "update", "delete from", "merge into")
 _IS_JOIN = "(?i)" + keyword("join")
@@ -70,7 +73,7 @@ def verb(outer: Column) -> Column:
 
 def subject(outer: Column) -> Column:
     """The name parts of the first table that the statement changes or, for ``SELECT``, reads."""
-    return name_parts(F.regexp_extract(F.regexp_replace(outer, FROM_WITHOUT_TABLE, "= "), _SUBJECT, 2))
+    return name_parts(F.regexp_extract(F.regexp_replace(outer, FROM_WITHOUT_TABLE, "= "), _SUBJECT, 1))
 
 
 def written_table(outer: Column) -> Column:
@@ -91,9 +94,10 @@ def read_tables(statement: Column) -> Column:
             scope.rlike(_IS_JOIN), F.concat(F.lit("from "), scope)
         ),
     )
+    # The scopes are searched as one text, joined by a word that ends any open clause.
     queries = F.regexp_replace(F.concat_ws(" select ", outer, inner), FROM_WITHOUT_TABLE, "= ")
     clauses = F.array_join(F.regexp_extract_all(queries, F.lit(FROM_CLAUSE), 0), " ")
-    return F.transform(F.regexp_extract_all(clauses, F.lit(f"(?i){BEFORE_TABLE}{_TABLE}"), 1), name_parts)
+    return F.transform(F.regexp_extract_all(clauses, F.lit(_READ_TABLE), 1), name_parts)
 
 
 def name_parts(name: Column) -> Column:

@@ -16,7 +16,7 @@ from tallyhouse.operators.joins import skew_join
 from tallyhouse.scratch import materialize
 from tallyhouse.session import shuffle_partitions
 
-# An input of at most this many rows is light work for one task, whatever its keys.
+# A key is oversized if it has more rows than this and than an average task. Zero cuts every key.
 SPLIT_ABOVE_SETTING = "spark.tallyhouse.splitAboveRows"
 DEFAULT_SPLIT_ABOVE = 100_000
 
@@ -152,15 +152,17 @@ def _whole_key(value: Column | str, aggregate: Callable) -> Measure:
 
 
 def _find_cuts(rows: DataFrame, keys: Sequence[str], position: Column) -> tuple[DataFrame, int] | None:
-    """The sorted cuts of each oversized key and the length of the longest list, or None without any."""
+    """The sorted cuts of each large key and the length of the longest list, or None if no key is oversized."""
     spark = rows.sparkSession
     split_above = int(spark.conf.get(SPLIT_ABOVE_SETTING, str(DEFAULT_SPLIT_ABOVE)))
     total = rows.count()
     if total <= split_above:
         return None
 
-    slices = min(_SLICES_PER_TASK * shuffle_partitions(spark), MAX_CUTS)
-    slice_rows = max(total // slices, split_above // _SLICES_PER_TASK, 1)
+    tasks = shuffle_partitions(spark)
+    oversized = max(split_above, total // tasks) if split_above else 0
+    slice_rows = max(total // min(_SLICES_PER_TASK * tasks, MAX_CUTS), split_above // _SLICES_PER_TASK, 1)
+    # The probes only place the cuts. Their number depends on the tasks, not on the rows.
     stride = min(_PROBES_PER_SLICE, slice_rows)
     probes = rows.select(*keys, position.alias("_cut")).sample(fraction=stride / slice_rows, seed=0)
     probe_no = F.row_number().over(Window.partitionBy(*keys).orderBy("_cut"))
@@ -171,8 +173,8 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], position: Column) -> tuple[
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
     )
-    (most_cuts,) = cuts.agg(F.max(F.size("_cuts"))).first()
-    return (cuts, most_cuts) if most_cuts else None
+    (most_cuts,) = cuts.agg(F.expr("coalesce(max(size(_cuts)), 0)")).first()
+    return (cuts, most_cuts) if most_cuts * slice_rows > oversized else None
 
 
 def _assign_slices(

@@ -18,7 +18,7 @@ TITLE_EXCERPT_LENGTH = 35
 
 
 def script_lineage(script: Column) -> Column:
-    """For each statement of a script, a struct of its ``error`` and its ``edges``; at most one is set."""
+    """For each statement of a script, a struct of its ``clean_text`` and its ``error`` or ``edges``, if any."""
 
     def edges(statement: Column) -> Column:
         sources = F.filter(sql_tables.read_tables(statement), lambda parts: F.size(parts) > 1)
@@ -42,7 +42,11 @@ def script_lineage(script: Column) -> Column:
         scopes = sql_text.scopes(sql_text.masked(statement["clean_text"]))
         return let(
             sql_text.defect(statement["raw_text"], statement["clean_text"]),
-            lambda error: F.struct(error.alias("error"), F.when(error.isNull(), let(scopes, edges)).alias("edges")),
+            lambda error: F.struct(
+                statement["clean_text"].alias("clean_text"),
+                error.alias("error"),
+                F.when(error.isNull(), let(scopes, edges)).alias("edges"),
+            ),
         )
 
     return F.transform(sql_text.statements(script), analyse)
@@ -140,14 +144,12 @@ def lineage_errors(log: DataFrame) -> DataFrame:
 
 def lineage_rows(log: DataFrame) -> DataFrame:
     """Every edge with the run and statement that it came from, and a row for every unreadable statement."""
-    texts = sql_text.statements("sql_code")["clean_text"]
-    provenance = ["id", "function_name", "work_step", "work_id", "fun_time"]
     return (
-        with_lineage(log, "lineage", lambda lineage: lineage)
-        .select(*provenance, F.posexplode(F.arrays_zip(texts.alias("text"), "lineage")))
-        .where("col.lineage.error IS NOT NULL OR size(col.lineage.edges) > 0")
-        .select("*", with_quotes_doubled("col.text").alias("sql_code"))
-        .selectExpr("*", "inline_outer(col.lineage.edges)")
+        with_findings(log, "lineage", script_lineage)
+        .selectExpr("id", "function_name", "work_step", "work_id", "fun_time", "posexplode(lineage)")
+        .where("col.error IS NOT NULL OR size(col.edges) > 0")
+        .select("*", with_quotes_doubled("col.clean_text").alias("sql_code"))
+        .selectExpr("*", "inline_outer(col.edges)")
         .selectExpr(
             "id",
             "source_table",
@@ -159,7 +161,7 @@ def lineage_rows(log: DataFrame) -> DataFrame:
             "sql_code",
             "pos + 1 AS sql_row_number",
             "work_id",
-            "col.lineage.error AS error",
+            "col.error AS error",
             "fun_time AS execution_time",
         )
     )

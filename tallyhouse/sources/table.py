@@ -107,7 +107,7 @@ class Table(ABC):
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows with the given columns, in a form that the optimizer knows to be empty."""
     columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).limit(0).select().to(columns.toNullable())
+    return spark.range(0).where(F.lit(False)).select().to(columns.toNullable())
 
 
 def fit_by_name(rows: DataFrame, schema: StructType) -> DataFrame:

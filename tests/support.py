@@ -74,12 +74,17 @@ def assert_same_rows(actual: DataFrame | pa.Table | Iterable[tuple], expected) -
     assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """A query's physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def executed_plan(rows: DataFrame) -> str:
     """Run a query and give its physical plan as adaptive execution left it."""
     rows.collect()
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue().partition("== Initial Plan ==")[0]
+    return physical_plan(rows).partition("== Initial Plan ==")[0]
 
 
 def fail_once(

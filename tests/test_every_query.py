@@ -1,15 +1,47 @@
 """What holds for all queries."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.catalog import all_queries
+from tests.support import physical_plan
 
 QUERIES = all_queries()
 
 # A total and a list of phases are reported even when there is nothing in them.
 ROWS_WITHOUT_INPUT = {"user_activation_rollup": 7, "truncate_and_reload": 3}
 
+UNSCALABLE = {
+    "all pairs": "CartesianProduct|NestedLoopJoin",
+    "Python per row": "EvalPython|InPandas|InArrow",
+    "a window without keys": r"windowspecdefinition\((\w+#\d+L? (ASC|DESC)|specifiedwindowframe)",
+}
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan of every table and intermediate result that is written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str) -> None:
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_empty_tables_give_an_empty_result(spark, empty_warehouse, name):
-    assert len(QUERIES[name](spark, empty_warehouse).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_a_query_has_scalable_plans_and_copes_with_empty_tables(spark, empty_warehouse, written_plans, name):
+    result = QUERIES[name](spark, empty_warehouse)
+    plans = "\n".join([*written_plans, physical_plan(result)])
+    assert [flaw for flaw, pattern in UNSCALABLE.items() if re.search(pattern, plans)] == []
+    assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+
+
+@pytest.mark.parametrize("name", ["slowest_steps", "step_health", "runtime_regressions", "overlapping_writes"])
+def test_run_reports_filter_in_the_scan_and_leave_the_scripts_unread(spark, empty_warehouse, name):
+    scans = re.findall("FileScan.*", physical_plan(QUERIES[name](spark, empty_warehouse)))
+    assert scans and not any("sql_code" in scan or "PushedFilters: []" in scan for scan in scans)
