@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.binding import once
-from tallyhouse.functions.text import bigram_similarity, bigrams
+from tallyhouse.functions.text import bigrams
 from tallyhouse.operators.joins import many_to_many_join, skew_join
-from tallyhouse.operators.spread import spread, widen
+from tallyhouse.operators.spread import spread
 from tallyhouse.scratch import materialize
+from tallyhouse.session import shuffle_partitions
 
 
 def similar_texts(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
@@ -23,14 +24,15 @@ def similar_texts(left: DataFrame, right: DataFrame, threshold: Fraction) -> Dat
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     texts = left.toDF("text").withColumn("is_left", F.lit(True)).union(right.select("*", F.lit(False)))
-    tokens = widen(materialize(texts)).withColumn("token", F.explode(bigrams("text")))
+    tokens = spread(materialize(texts), ["text"]).withColumn("token", F.explode(bigrams("text")))
     costs = tokens.groupBy("token").agg(F.expr("double(count_if(is_left)) * count_if(NOT is_left) AS pairs"))
     ranked = (
         skew_join(tokens, costs, ["token"])
+        .repartition(shuffle_partitions(left.sparkSession), "text")
         .groupBy("text", "is_left")
         .agg(F.expr("sort_array(collect_list(struct(pairs, token))) AS tokens"))
     )
-    signatures = materialize(_signatures(spread(ranked, ["text"]), threshold))
+    signatures = materialize(_signatures(ranked, threshold))
 
     def side(is_left: bool, prefix: str) -> DataFrame:
         columns = (F.col(name).alias(f"{prefix}_{name}") for name in ["text", "size", "most_shared"])
@@ -41,12 +43,17 @@ def similar_texts(left: DataFrame, right: DataFrame, threshold: Fraction) -> Dat
         f"least(left_most_shared, right_most_shared) * {threshold.numerator + threshold.denominator}L"
         f" >= (left_size + right_size) * {threshold.numerator}L"
     )
-    return (
+    candidates = (
         many_to_many_join(side(True, "left"), side(False, "right"), ["signature"])
         .where(could_reach)
-        .select("left_text", "right_text", once(bigram_similarity("left_text", "right_text")).alias("similarity"))
-        .where(F.col("similarity") >= float(threshold))
+        .selectExpr("left_text", "right_text", "left_size + right_size AS sizes")
         .distinct()
+    )
+    shared = F.size(F.array_intersect(bigrams("left_text"), bigrams("right_text")))
+    return (
+        candidates.withColumn("shared", once(shared))
+        .selectExpr("left_text", "right_text", "shared / (sizes - shared) AS similarity")
+        .where(F.col("similarity") >= float(threshold))
         .toDF(*left.columns, *right.columns, "similarity")
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import compound_key, digest, digit_key, name_key
 from tallyhouse.operators.joins import skew_join, update_from
 from tallyhouse.operators.similarity import similar_texts
+from tallyhouse.scratch import materialize
 
 # Names up to these lengths are too common to identify anything without an address.
 SHORT_PROJECT_NAME = 3
@@ -114,7 +115,7 @@ def permit_number_match(permits: DataFrame, registry: DataFrame) -> DataFrame:
 
 def fuzzy_works_match(permits: DataFrame, registry: DataFrame, threshold: Fraction = Fraction(3, 4)) -> DataFrame:
     """Registered works whose name is like that of a permit which matches none, typos and all."""
-    registered = (
+    registered = materialize(
         registry.where("works_code IS NOT NULL")
         .groupBy(name_key("works_name").alias("registry_name"))
         .agg(F.expr("min(works_code) AS works_code"))

@@ -57,7 +57,7 @@ def permit_number_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuzzy_works_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registered works suggested for permit names with typos or added words."""
-    return matching.fuzzy_works_match(*read_inputs(spark, data_dir, "permits", "project_registry"))
+    return matching.fuzzy_works_match(*map(widen, read_inputs(spark, data_dir, "permits", "project_registry")))
 
 
 def registry_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,4 +82,4 @@ def permit_code_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _repair_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     permits, sources, registry = read_inputs(spark, data_dir, "permits", "permit_sources", "project_registry")
-    return permits, sources, widen(registry)
+    return widen(permits), sources, widen(registry)

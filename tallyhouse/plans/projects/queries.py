@@ -12,5 +12,5 @@ def project_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Permits, approvals, staff and certified floor area, in one row per registered project."""
     permits, sources, registry = read_inputs(spark, data_dir, "permits", "permit_sources", "project_registry")
     items, staff, certificates = read_inputs(spark, data_dir, "approval_items", "staff_records", "certificates")
-    repaired = repaired_permits(permits, sources, widen(registry))
+    repaired = repaired_permits(widen(permits), sources, widen(registry))
     return overview.project_overview(registry, repaired, items, staff, widen(certificates))
