@@ -13,7 +13,7 @@ import logging
 from collections.abc import Sequence
 
 from tallyhouse.commands import batch, streams, tables
-from tallyhouse.commands.invocation import Invocation, add_common_options
+from tallyhouse.commands.invocation import Invocation, UsageError, add_common_options
 from tallyhouse.scratch import scratch_scope
 from tallyhouse.session import build_session
 
@@ -35,8 +35,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. A failure raises, which gives the process a non-zero status."""
-    options = build_parser().parse_args(arguments)
+    parser = build_parser()
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     spark = build_session(f"tallyhouse {options.job}")
-    with scratch_scope(spark):
-        options.run(Invocation(spark, options))
+    try:
+        with scratch_scope(spark):
+            options.run(Invocation(spark, options))
+    except UsageError as error:
+        parser.error(str(error))

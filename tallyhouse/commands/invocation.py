@@ -22,6 +22,10 @@ DATABASE_PREFIX = "jdbc:"
 Option = Callable[[argparse.ArgumentParser], object]
 
 
+class UsageError(Exception):
+    """The options do not say enough to run the command, or ask for something that it cannot do."""
+
+
 def option(*flags: str, **settings) -> Option:
     """An option, given as for ``ArgumentParser.add_argument``."""
     return lambda parser: parser.add_argument(*flags, **settings)
@@ -71,7 +75,7 @@ class Invocation:
     def database(self) -> Database:
         """The database that ``jdbc:`` tables are in."""
         if self.options.database is None:
-            raise ValueError("a database table needs --database")
+            raise UsageError("a database table needs --database")
         return Database(**tomllib.loads(self.options.database.read_text(encoding="utf-8")))
 
     def location(self, table: str) -> str:
@@ -79,7 +83,7 @@ class Invocation:
         if named := getattr(self.options, table):
             return named
         if self.options.data is None:
-            raise ValueError(f"give {_flag(table)} or --data")
+            raise UsageError(f"give {_flag(table)} or --data")
         return input_path(self.options.data, table)
 
     def input(self, table: str) -> DataFrame:
@@ -111,13 +115,13 @@ class Invocation:
         """Like ``table``, for a job that merges by partition and so cannot write to a database."""
         table = self.table(name, layout)
         if not isinstance(table, ParquetTable):
-            raise ValueError(f"{_flag(name)} has to be a path")
+            raise UsageError(f"{_flag(name)} has to be a path")
         return table
 
     def _open(self, location: str, layout: str | None = None) -> Table:
         retry = Retry(self.options.attempts, self.options.wait_seconds)
         if location.startswith(CATALOG_PREFIX):
-            raise ValueError(f"{location} can only be read")
+            raise UsageError(f"{location} can only be read")
         if location.startswith(DATABASE_PREFIX):
             name, _, split_on = location.removeprefix(DATABASE_PREFIX).partition("#")
             return DatabaseTable(self.spark, self.database, name, split_on or None, retry)

@@ -3,7 +3,7 @@
 import inspect
 
 from tallyhouse.catalog import all_queries
-from tallyhouse.commands.invocation import LOAD_NAME, Commands, Invocation, option, writes
+from tallyhouse.commands.invocation import LOAD_NAME, Commands, Invocation, UsageError, option, writes
 from tallyhouse.sources.database import read_query
 from tallyhouse.sources.json_folder import JsonFolder
 from tallyhouse.sources.parquet_table import by_day
@@ -23,7 +23,7 @@ def query(job: Invocation) -> None:
             print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
         return
     if job.options.name not in queries or job.options.data is None:
-        raise ValueError("give --data and one of the names that 'tallyhouse query' lists")
+        raise UsageError("give --data and one of the names that 'tallyhouse query' lists")
     function = queries[job.options.name]
     offered = {"run_time": job.run_time, "database": job.options.database and job.database}
     taken = {name: value for name, value in offered.items() if name in inspect.signature(function).parameters}

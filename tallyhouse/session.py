@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next operator a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Loops and streams run the same stages again, but more of them than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording a Python call site for every column makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

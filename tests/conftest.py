@@ -21,10 +21,9 @@ def session(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
-        # Thousands of tiny jobs finish sooner without the optimising compiler and with more cached code.
+        # Thousands of tiny jobs finish sooner without the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.driver.memory": "4g",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         # Far from UTC and off the hour, so that any detour through the session's zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -83,6 +83,7 @@ def test_snapshots_are_stored_labelled_and_emptied(run, capsys):
     run("unused-folders --target {out}")
     (replaced,) = capsys.readouterr().out.split()
     assert replaced.endswith("2024-01-30")
+    assert_matches_sql(run("copy {out} --target {out} --replace"), "row_count_monitor_pass")
     assert run("truncate --target {out}").read().isEmpty()
 
 
@@ -114,3 +115,9 @@ def test_inputs_and_outputs_can_be_in_a_database_or_the_catalog(spark, run, tmp_
 def test_an_input_with_other_columns_is_refused(run):
     with pytest.raises(SchemaMismatch, match="lacks the columns"):
         run("load-lineage --exec-log {data}/row_rules.parquet --lineage {out}")
+
+
+def test_a_missing_input_is_a_usage_error(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["load-lineage", "--lineage", str(tmp_path)])
+    assert "give --exec-log or --data" in capsys.readouterr().err

@@ -85,6 +85,14 @@ def test_mostly_stable_tables_can_be_muted(snapshots, rules):
     assert set(VERDICTS) - set(verdicts(snapshots, rules, Watch(RUN_TIME, stable_share=0.75))) == {"stuck"}
 
 
+def test_nine_in_ten_at_the_maximum_is_stable_and_eight_in_nine_is_not(spark):
+    series = {"nine": [100] * 9 + [80], "eight": [100] * 8 + [80], "at_minimum": [80] * 9 + [100], "one": [5]}
+    counts = [(name, count) for name, values in series.items() for count in values]
+    rows = [(number, 1, *count, THIS_MORNING) for number, count in enumerate(counts)]
+    stable = alerts.stable_tables(frame(spark, schemas.ROW_SNAPSHOTS, rows), Watch(RUN_TIME, stable_share=0.9))
+    assert_same_rows(stable, [("nine", 10, 100, 9, 0.9, False), ("one", 1, 5, 1, 1.0, True)])
+
+
 def test_conflicting_rules_are_reported(spark, snapshots, rules, caplog):
     conflicts = scratch_table(spark, "conflicts")
     jobs.refresh_warnings(snapshots, rules, scratch_table(spark, "warnings"), Watch(RUN_TIME), conflicts)
