@@ -35,7 +35,7 @@ _PAGE_TABLES = [writes("pages", "the table that pages are appended to"), writes(
 
 @commands.add(*reads("row_snapshots", "row_rules"), *settings.WARNINGS)
 def refresh_warnings(job: Invocation) -> None:
-    """Find the tables that shrank, jumped or stopped changing."""
+    """Judge each table's newest row count against its rule."""
     snapshots, rules = job.inputs("row_snapshots", "row_rules")
     volumes.refresh_warnings(snapshots, rules, job.table("warnings"), settings.watch(job), job.table("conflicts"))
 
@@ -62,7 +62,7 @@ def load_lineage(job: Invocation) -> None:
 
 @commands.add(*reads("exec_log"), writes("quarantine", "the table of unreadable statements, which is replaced"))
 def quarantine_statements(job: Invocation) -> None:
-    """List the logged statements whose lineage cannot be read."""
+    """Set aside cut-off and dynamic SQL, which the lineage does not cover."""
     lineage.quarantine_statements(job.input("exec_log"), job.table("quarantine"))
 
 
@@ -107,7 +107,7 @@ def append_manual_permits(job: Invocation) -> None:
 
 @commands.add(*reads("permits", "project_registry"), _PERMIT_TARGET)
 def match_permits(job: Invocation) -> None:
-    """Link permits to the project registry by name."""
+    """Fill permit codes from registry entries with the same names."""
     permits.match_permits(*job.inputs("permits", "project_registry"), job.table("target"))
 
 
@@ -123,7 +123,7 @@ def load_activation(job: Invocation) -> None:
 
 @commands.add(*settings.FILES, *settings.DOCUMENTS, LOAD_NAME)
 def ingest_documents(job: Invocation) -> None:
-    """Load documents as clean text, without boilerplate or numbered notes."""
+    """Strip footers and notes from documents and store what is left."""
     tables = job.table("documents"), job.table("skipped")
     documents.ingest_documents(_files(job), *tables, settings.cleaning(job), job.options.decoder, job.load)
 

@@ -36,7 +36,7 @@ def _pace(interval: timedelta = timedelta(minutes=5)) -> list[Option]:
     *_pace(monitor.DEFAULT_REFRESH),
 )
 def stream_warnings(job: Invocation) -> None:
-    """Keep the warnings and labels current as snapshots arrive."""
+    """Run the monitor after every batch of new snapshot files."""
     monitor.watch_row_counts(
         _table_feed(job, "row_snapshots"),
         job.input("row_rules"),
@@ -103,7 +103,7 @@ def stream_failures(job: Invocation) -> None:
     *_pace(),
 )
 def stream_job_runs(job: Invocation) -> None:
-    """Stitch arriving step records into whole job runs."""
+    """Group step records into job runs by the pauses between them."""
     job_runs = job.parquet_table("job_runs", by_hash("function_name", job.options.buckets))
     job_log.stitch_job_runs(_table_feed(job, "exec_log"), job_runs, job.options.gap).awaitTermination()
 
@@ -126,7 +126,7 @@ def stream_decisions(job: Invocation) -> None:
 
 @commands.add(*settings.FILES, *settings.DOCUMENTS, *_pace())
 def stream_documents(job: Invocation) -> None:
-    """Clean and load documents as they land, each exactly once."""
+    """Watch a folder and ingest every new document once."""
     given = job.options
     if given.folder:
         feed = _feed(job, arriving_files(job.spark, given.folder, given.pattern, given.files_per_batch))

@@ -39,7 +39,7 @@ def attributes(text: Column | str) -> Column:
 
 
 def typed_values(found: Column) -> Column:
-    """Of ``attributes``, those that are a list, a floor count or a positive number, with ``kind`` and ``amount``."""
+    """Give ``attributes`` a ``kind`` (list, floors or number) and an ``amount``, dropping unreadable ones."""
 
     def typed(attribute: Column) -> Column:
         value, number_text = attribute["raw_value"], attribute["number_text"]

@@ -16,7 +16,7 @@ _INPUTS = ["approval_items", "approval_history", "flow_defs"]
 
 
 def latest_approval_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The status table: each item of each works with its stage, its step and its newest action."""
+    """Where every application stands now: its place in the flow and the last thing done to it."""
     table = scratch_table(spark, "approval-status")
     jobs.load_status(*read_inputs(spark, data_dir, *_INPUTS), table)
     return table.read()
@@ -45,12 +45,12 @@ def approval_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def works_stage_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each piece of building work has come in each approval stage."""
+    """Settled and pending items per works and stage, which shows what a site is still waiting for."""
     return reports.works_stage_progress(status.latest_status(*read_inputs(spark, data_dir, *_INPUTS)))
 
 
 def approval_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each office takes to move items from one status to the next."""
+    """Mean and median hours per office and change of status, which shows where applications wait."""
     return reports.approval_transitions(read_input(spark, data_dir, "approval_history"))
 
 

@@ -50,7 +50,7 @@ def latest_status(items: DataFrame, history: DataFrame, flow_defs: DataFrame) ->
 
 
 def rejected_rows(items: DataFrame, history: DataFrame, flow_defs: DataFrame) -> DataFrame:
-    """The input rows that the status table would drop or resolve arbitrarily, each with its ``problem``.
+    """The rows that ``latest_status`` cannot place, or can place in several ways, with their ``problem``.
 
     The offending row is kept whole, in ``item`` or in ``action``.
     """

@@ -26,12 +26,12 @@ def building_scale_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scale_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prose on building size as one row per attribute, with its number and unit."""
+    """The raw keys and values of the size descriptions, for checking how a text was read."""
     return scale.scale_attributes(_scale_texts(spark, data_dir))
 
 
 def scale_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each building attribute as a list, a floor count or a positive number."""
+    """The readable values of the size descriptions, typed and with Chinese numerals worked out."""
     return scale.scale_values(_scale_texts(spark, data_dir))
 
 

@@ -32,7 +32,7 @@ def scale_attributes(certificates: DataFrame) -> DataFrame:
 
 
 def scale_values(certificates: DataFrame) -> DataFrame:
-    """The attributes that are a list, a floor count or a positive number."""
+    """The attributes whose value can be used, with their kind and amount."""
     return certificates.select("id", F.inline(typed_values(attributes("scale_text"))))
 
 

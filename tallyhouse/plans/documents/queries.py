@@ -9,7 +9,7 @@ from tallyhouse.sources.parquet_table import scratch_table
 
 
 def file_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per page of every document, and an error row for each unreadable file."""
+    """The archive's raw page texts, with the reason in place of the pages where a file is broken."""
     return pages.file_pages(pages.decode_files(read_input(spark, data_dir, "permit_files")))
 
 
@@ -26,12 +26,12 @@ def page_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The date, permit number, title and remaining text of each page."""
+    """What identifies each permit page, set apart from the rest of its text."""
     return structure.page_fields(_pages(spark, data_dir))
 
 
 def document_project_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's registered project, found through the permit number printed in it."""
+    """The project under which to file each document, and how many others could claim it."""
     return structure.project_links(page_fields(spark, data_dir), read_input(spark, data_dir, "project_registry"))
 
 

@@ -47,7 +47,7 @@ def document_outcomes(decoded: DataFrame, cleaning: Cleaning = Cleaning()) -> Da
 
 
 def page_segments(pages: DataFrame, cleaning: Cleaning = Cleaning(), short_line: int = 12) -> DataFrame:
-    """Each cleaned page's wrapped lines rejoined into segments, with dates and permit numbers set apart."""
+    """Undo the line wrapping of each cleaned page. See ``page_text.line_segments`` for the rules."""
     segments = page_text.line_segments(cleaning.page("page_text"), short_line)
     return pages.select("filename", "page_no", F.posexplode(segments)).selectExpr(
         "filename", "page_no", "pos + 1 AS segment_no", "col AS segment_text"
@@ -55,7 +55,7 @@ def page_segments(pages: DataFrame, cleaning: Cleaning = Cleaning(), short_line:
 
 
 def page_fields(pages: DataFrame, short_piece: int = 7, min_segments: int = 3) -> DataFrame:
-    """The date, permit number, title and remaining text of each page that has enough text."""
+    """The fields of each page with at least ``min_segments`` segments, of which the first is the title."""
     return (
         pages.select("filename", "page_no", once(page_text.page_fields("page_text", short_piece)).alias("found"))
         .select("filename", "page_no", "found.*")

@@ -8,5 +8,5 @@ from tallyhouse.sources.json_folder import JsonFolder
 
 
 def export_flows(log: DataFrame, diagrams: JsonFolder, success_status: str = SUCCESS) -> None:
-    """Replace the folder's diagrams by one per job, showing what each step last ran successfully."""
+    """Draw every job anew from its steps' newest good runs, in place of the folder's diagrams."""
     diagrams.replace(flow_documents(flow_nodes(latest_successes(log.select(*RUN_COLUMNS), success_status))))

@@ -10,12 +10,12 @@ from tallyhouse.sources.json_folder import JsonFolder
 
 
 def flow_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nodes of each job's diagram: start, stages, timings, statements and end."""
+    """Every box of every job's diagram as a row, for viewers that do not read the JSON files."""
     return diagrams.flow_nodes(_latest_runs(spark, data_dir))
 
 
 def flow_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The links that chain each job's stages from start to end."""
+    """Every arrow of every job's diagram as a row, to go with ``flow_nodes``."""
     return diagrams.flow_links(_latest_runs(spark, data_dir))
 
 

@@ -14,7 +14,7 @@ from tallyhouse.sources.parquet_table import scratch_table
 
 
 def log_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every logged script cut into numbered statements, with and without comments."""
+    """The log's SQL with one statement per row, so that it can be searched without its comments."""
     return statements.log_statements(widen(read_input(spark, data_dir, "exec_log")))
 
 
@@ -53,17 +53,17 @@ def column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dependency graph: which table feeds which, how often and since when."""
+    """The edges along which successful runs have moved data, on which the graph reports build."""
     return dependencies.table_dependencies(read_input(spark, data_dir, "exec_log"))
 
 
 def job_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which jobs must run before which, because of a table that they share."""
+    """The ordering constraints that a schedule has to respect, as implied by the jobs' SQL."""
     return dependencies.job_dependencies(read_input(spark, data_dir, "exec_log"))
 
 
 def lineage_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs in which a step started or stopped feeding a table from a source."""
+    """Edges that appeared or vanished between a step's runs: the script changes that affect data flow."""
     return dependencies.lineage_drift(read_input(spark, data_dir, "exec_log"))
 
 
@@ -92,7 +92,7 @@ def alert_downstream_impact(
 
 
 def lineage_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of tables that feed each other in a circle."""
+    """Circular dependencies, in which no table can be rebuilt before the others."""
     return traversals.lineage_cycles(table_dependencies(spark, data_dir))
 
 

@@ -40,7 +40,7 @@ def alert_downstream_impact(alerts: DataFrame, dependencies: DataFrame) -> DataF
 
 
 def lineage_cycles(dependencies: DataFrame) -> DataFrame:
-    """The tables that feed each other in a circle, each with its group's name, size and edge count."""
+    """The members of every circular dependency, each with its group's name, size and edge count."""
     edges = _edges(dependencies)
     units = materialize(graph.strong_components(edges))
     # Every table of a circle has an edge that stays inside it, so the edges also count the tables.

@@ -24,7 +24,7 @@ RUN_OUTCOMES_TABLE = "run_outcomes"
 def history_append_retry(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """The approval history as appended to an empty table in two loads: closed months, then the rest."""
+    """A copy of the approval history made by two retry-safe appends: closed months, then the rest."""
     history = read_input(spark, data_dir, "approval_history")
     is_closed = (day_of("handled_at") < run_time.date().replace(day=1)).eqNullSafe(True)
     stored = scratch_table(spark, "approval-history")

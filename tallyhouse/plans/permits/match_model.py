@@ -1,4 +1,4 @@
-"""Learning from the hand-matched permits how to link the others to registered works.
+"""A model that imitates the clerks' hand matches, for the permits that nobody has looked at.
 
 Every combination of clues in ``LOOKUPS`` proposes one works per permit, so candidates grow with the
 permits and never with the size of a project. A logistic regression then weighs how alike the permit

@@ -44,7 +44,7 @@ def manual_permit_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def permit_registry_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The permits linked to the registry by name, address and planning permit."""
+    """The last stage of the repair alone: codes taken from registry entries that look the same."""
     target = scratch_table(spark, "permits")
     jobs.match_permits(*map(widen, read_inputs(spark, data_dir, "permits", "project_registry")), target)
     return target.read()
@@ -66,7 +66,7 @@ def registry_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def licence_code_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pairing of a licence with a works code that anything claims."""
+    """All candidate works codes of each licence, whichever permit or list they come from."""
     return reports.licence_code_pairs(*read_inputs(spark, data_dir, "permits", "permit_sources"))
 
 

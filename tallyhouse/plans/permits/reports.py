@@ -10,7 +10,7 @@ from tallyhouse.scratch import materialize
 
 
 def licence_code_pairs(permits: DataFrame, sources: DataFrame) -> DataFrame:
-    """Every pairing of a licence with a works code that a permit or a list claims, once each."""
+    """The distinct claims that a licence belongs to a works, from the permits and all lists."""
     own_claims = permits.selectExpr("builders_license", "explode(array(sub_prj_code_auto, sub_prj_code_force))")
     pairs = sources.select("licence", "works_code").union(own_claims).dropna().distinct()
     return pairs.withColumn("project_code", project_code_of("works_code"))

@@ -9,7 +9,7 @@ from tallyhouse.sources.inputs import read_inputs
 
 
 def project_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Permits, approvals, staff and certified floor area, in one row per registered project."""
+    """Every project's key figures from all subjects side by side, as a dashboard needs them."""
     permits, sources, registry = read_inputs(spark, data_dir, "permits", "permit_sources", "project_registry")
     items, staff, certificates = read_inputs(spark, data_dir, "approval_items", "staff_records", "certificates")
     repaired = repaired_permits(widen(permits), sources, widen(registry))

@@ -36,5 +36,5 @@ def placed_runs(log: DataFrame) -> DataFrame:
 
 
 def latest_successes(log: DataFrame, success_status: str = SUCCESS) -> DataFrame:
-    """The newest successful run of every step. A later failure does not hide it."""
+    """Each step's last good run. Failures are dropped first, so they cannot displace it."""
     return latest_per_key(log.where(succeeded(success_status)), STEP, RUN_ORDER)

@@ -23,7 +23,7 @@ def slowest_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_failure_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each job's three most frequent failure messages."""
+    """What each job usually fails with: its top three errors, with numbers masked."""
     return steps.top_failure_messages(read_input(spark, data_dir, "exec_log"))
 
 
@@ -43,7 +43,7 @@ def approx_runtime_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overlapping_writes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs that worked on the same table at the same time."""
+    """Runs that shared a table with another run while it lasted, and so may have raced with it."""
     return steps.overlapping_writes(read_input(spark, data_dir, "exec_log"))
 
 

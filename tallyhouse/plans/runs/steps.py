@@ -26,7 +26,7 @@ QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
 def latest_successful_steps(log: DataFrame) -> DataFrame:
-    """The newest successful run of every step, numbered within its job in order of logging."""
+    """Each step's last good run, with ``step_no`` giving the order in which its job logged them."""
     details = ["id", "work_step", "work_table", "tab_counts", "begin_time", "end_time", "fun_time", "sql_code"]
     latest = materialize(latest_successes(log.select(*STEP, *details, "sql_status")))
     numbered = scan(latest, JOB, ["id"], {"step_no": row_number()})

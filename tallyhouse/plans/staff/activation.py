@@ -1,4 +1,4 @@
-"""The activation table: enrolled and active people per project and company, per company and in total."""
+"""The activation table, which sets the uptake of exams and training against head counts at three grains."""
 
 from datetime import datetime
 

@@ -72,7 +72,7 @@ def untrained_staff(records: DataFrame, run_time: datetime, valid_for: timedelta
 
 
 def approx_active_staff(records: DataFrame, last_day: date, sketch_bits: int = 14) -> DataFrame:
-    """Estimated distinct active people per company, per project and overall, this week and this month.
+    """Roughly how many people sat an exam or trained this week and this month, at three grains.
 
     Each group keeps a HyperLogLog sketch of at most ``2 ** sketch_bits`` bytes. Its standard error is
     0.8% at the default size, and small groups are counted all but exactly.

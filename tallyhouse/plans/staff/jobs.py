@@ -18,6 +18,6 @@ ACTIVATION_SCHEMA = """
 def load_activation(
     records: DataFrame, activation: Table, run_time: datetime, actor: str = DEFAULT_ACTOR
 ) -> None:
-    """Insert one run's rows into the activation table by column name, once per run time."""
+    """Append one run's counts, matching columns by name. A run time that is already loaded is skipped."""
     rows = activation_rows(records, run_time, actor)
     activation.create(ACTIVATION_SCHEMA).append(rows, Load(f"activation at {run_time.isoformat()}"))

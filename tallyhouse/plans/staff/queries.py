@@ -13,7 +13,7 @@ from tallyhouse.sources.parquet_table import scratch_table
 def user_activation_rollup(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """The seven-day activation table: enrolled and active people per project, per company and in total."""
+    """One run's rows of the activation table, which tracks the uptake of exams and training."""
     table = scratch_table(spark, "activation")
     jobs.load_activation(read_input(spark, data_dir, "staff_records"), table, run_time)
     return table.read()
@@ -22,17 +22,17 @@ def user_activation_rollup(
 def daily_staff_activity(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Each company's staff who sat an exam or trained on each of the last seven days."""
+    """This week's exams and training by company and true date, which the activation table ignores."""
     return activity.daily_activity(read_input(spark, data_dir, "staff_records"), run_time.date())
 
 
 def untrained_staff(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
-    """People on live projects who have had no training in the past fortnight."""
+    """Who is posted to a running project and overdue for training, so that they can be called in."""
     return activity.untrained_staff(read_input(spark, data_dir, "staff_records"), run_time)
 
 
 def approx_active_staff(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Estimated distinct active people per company, per project and overall, for the week and the month."""
+    """Weekly and monthly head counts of active staff, from sketches of a fixed size."""
     return activity.approx_active_staff(read_input(spark, data_dir, "staff_records"), run_time.date())

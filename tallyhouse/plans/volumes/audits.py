@@ -34,7 +34,7 @@ def rule_coverage(snapshots: DataFrame, rules: DataFrame, watch: Watch) -> DataF
 
 
 def missing_snapshot_days(snapshots: DataFrame, rules: DataFrame, last_day: date, days: int = 7) -> DataFrame:
-    """The days on which a table with a rule was not counted, and when it had last been seen."""
+    """Gaps in the counting of tables that have a rule, each with the time of the last count before it."""
     # All earlier history folds into the day before the period, which leaves days + 1 times per table.
     day_before = first_of_days(last_day, days + 1)
     sightings = (

@@ -15,7 +15,7 @@ MUTING_SHARE = 0.9
 
 
 def row_count_alerts(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
-    """The warnings table: which tables shrank, jumped or stopped changing this week."""
+    """The monitor's verdict on every watched table, which is where a broken load first shows."""
     snapshots, rules = read_inputs(spark, data_dir, "row_snapshots", "row_rules")
     warnings = scratch_table(spark, "warnings")
     jobs.refresh_warnings(snapshots, rules, warnings, Watch(run_time), scratch_table(spark, "rule-conflicts"))
@@ -69,7 +69,7 @@ def learned_alert_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unwatched tables, rules without a table, conflicting rules and missing thresholds."""
+    """Whether the rules really protect each table, and if not, what is wrong with them."""
     snapshots, rules = read_inputs(spark, data_dir, "row_snapshots", "row_rules")
     return audits.rule_coverage(snapshots, rules, Watch(DEFAULT_RUN_TIME))
 
@@ -77,18 +77,18 @@ def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_snapshot_days(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Days of the past week on which a table with a rule was not counted."""
+    """This week's gaps in the counting, during which the monitor was blind to a table."""
     snapshots, rules = read_inputs(spark, data_dir, "row_snapshots", "row_rules")
     return audits.missing_snapshot_days(snapshots, rules, run_time.date())
 
 
 def alert_last_writer(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
-    """Each warning with the job step that last ran against its table."""
+    """Where to start on a warning: the run that touched its table last, and how that ended."""
     snapshots, rules, log = read_inputs(spark, data_dir, "row_snapshots", "row_rules", "exec_log")
     watch = Watch(run_time)
     return audits.alert_last_writer(alerts.row_count_alerts(snapshots, rules, watch), log, watch)
 
 
 def logged_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each counted size beside the size that the last successful job step reported."""
+    """Counts set against the jobs' own figures. A difference means that something else changed the table."""
     return audits.logged_count_check(*read_inputs(spark, data_dir, "row_snapshots", "exec_log"))

@@ -14,7 +14,7 @@ from tallyhouse.scratch import materialize
 
 
 def snapshot_trends(snapshots: DataFrame) -> DataFrame:
-    """Every usable snapshot with its size rank, the table's lowest count so far and its last change."""
+    """Each usable snapshot in the context of its table: rank by size, running minimum and last step."""
     counts = _with_changes(snapshots)
     # Smaller counts go first within one instant, so that each row has seen the least of its ties.
     counts = scan(counts, TABLE, ["create_time", "row_count", "id"], {"lowest_so_far": running_min("row_count")})

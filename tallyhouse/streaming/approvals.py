@@ -1,4 +1,4 @@
-"""Daily decision counts from a feed that delivers actions late and more than once."""
+"""Daily decision counts. The feed is unreliable: an action may turn up weeks late, or twice."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -83,7 +83,7 @@ def count_failures(feed: Feed, windows: ParquetTable, length: timedelta = DEFAUL
 
 
 def failing_windows(windows: DataFrame) -> DataFrame:
-    """The stored windows that hold a failure, with an ``alarm`` where at least half of the runs failed."""
+    """The stored windows that hold a failure. ``alarm`` is raised unless successes outnumber failures."""
     return windows.where("failures > 0").withColumn("alarm", F.expr("2 * failures >= runs"))
 
 
