@@ -37,10 +37,12 @@ def skew_join(
 
 
 def pairs_per_key(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Per key, the ``pairs`` that a join would give and whether ``left_is_larger``, without joining."""
+    """Per key, its ``input_rows``, the ``pairs`` that a join would give and whether ``left_is_larger``."""
     sides = left.selectExpr(*on, "1 AS _left").union(right.selectExpr(*on, "0 AS _left"))
     return sides.groupBy(*on).agg(
-        F.expr("double(sum(_left)) * sum(1 - _left) AS pairs"), F.expr("avg(_left) >= 0.5 AS left_is_larger")
+        F.expr("count(*) AS input_rows"),
+        F.expr("double(sum(_left)) * sum(1 - _left) AS pairs"),
+        F.expr("avg(_left) >= 0.5 AS left_is_larger"),
     )
 
 
@@ -62,12 +64,10 @@ def many_to_many_join(
         most_pairs = sizes.agg(F.max("pairs")).first()[0] or 0
     if most_pairs <= pairs_per_task:
         return skew_join(left, right, on)
+    # Adaptive execution leaves the shuffle below alone, so a hot key without partners is shared here too.
+    shares = f"least(ceil(greatest(pairs, input_rows) / {pairs_per_task}), {_SHARES_PER_TASK * tasks})"
     heavy_keys = materialize(
-        sizes.where(F.col("pairs") > pairs_per_task).selectExpr(
-            *on,
-            f"least(ceil(pairs / {pairs_per_task}), {_SHARES_PER_TASK * tasks}) AS _shares",
-            "left_is_larger AS _deal_left",
-        )
+        sizes.selectExpr(*on, f"{shares} AS _shares", "left_is_larger AS _deal_left").where("_shares > 1")
     )
 
     def shared_out(rows: DataFrame, is_dealt: Column) -> DataFrame:

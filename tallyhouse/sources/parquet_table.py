@@ -189,6 +189,8 @@ class ParquetTable(Table):
         """The current version, or the empty one that a new table with these columns starts from."""
         if self.exists():
             return self._existing_version()
+        if set(self._folder.names(".")) - {"data", "versions"}:
+            raise ValueError(f"{self.path} holds other files, which a table created there would hide")
         return _Version(0, columns.toNullable().jsonValue(), self._layout)
 
     def _existing_version(self) -> _Version:

@@ -49,12 +49,12 @@ class Retry:
             raise ValueError("a write needs at least one attempt")
 
     def run(self, write: Callable[[], None]) -> None:
-        """Call ``write`` until it succeeds, or raise ``WriteFailed``. Rows that do not fit are not retried."""
+        """Call ``write`` until it succeeds, or raise ``WriteFailed``. A wrong argument is not retried."""
         for attempt in range(1, self.attempts + 1):
             try:
                 write()
                 return
-            except SchemaMismatch:
+            except ValueError:
                 raise
             except Exception as error:
                 if attempt == self.attempts:

@@ -126,6 +126,12 @@ def test_files_of_a_failed_attempt_stay_invisible_and_are_listed(spark, tmp_path
     assert not any(unused in path for path in table.read().inputFiles())
 
 
+def test_a_table_is_not_created_on_top_of_plain_files(spark, tmp_path, notes):
+    notes((1, "plain")).write.parquet(str(tmp_path / "taken"))
+    with pytest.raises(ValueError, match="holds other files"):
+        ParquetTable(spark, str(tmp_path / "taken")).append(notes((2, "new")))
+
+
 def test_a_second_writer_is_refused_instead_of_overwritten(spark, tmp_path, notes):
     table = ParquetTable(spark, str(tmp_path)).create(SCHEMA)
 
