@@ -1,4 +1,4 @@
-"""Finding the queries by name."""
+"""Finding the warehouse queries by name."""
 
 import importlib
 import inspect
@@ -7,14 +7,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import tallyhouse
+from tallyhouse import plans, streaming
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of a ``queries`` module. Each takes a session and a warehouse folder."""
     modules = [
         importlib.import_module(found.name)
-        for found in pkgutil.walk_packages(tallyhouse.__path__, "tallyhouse.")
+        for package in (plans, streaming)
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
         if found.name.endswith(".queries")
     ]
     return {
