@@ -118,11 +118,14 @@ def _joined_chunks(body: bytes) -> bytes:
 
 def _inflated(body: bytes) -> bytes:
     for window_bits in (32 + zlib.MAX_WBITS, -zlib.MAX_WBITS):
+        stream = zlib.decompressobj(window_bits)
         try:
-            inflated = zlib.decompressobj(window_bits).decompress(body, MAX_INFLATED_BYTES + 1)
+            inflated = stream.decompress(body, MAX_INFLATED_BYTES + 1)
         except zlib.error:
             continue
         if len(inflated) > MAX_INFLATED_BYTES:
             raise BadRecord("body inflates beyond the limit")
-        return inflated
+        # Crawlers cut long bodies short, so a stream need not reach its end.
+        if inflated or stream.eof or not body:
+            return inflated
     raise BadRecord("body cannot be inflated")
