@@ -20,7 +20,7 @@ def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(read_table(spark, data_dir, "documents"), recipe.SHARDS).selectExpr(
         "doc_id",
         "coalesce(octet_length(text), 0) + 8L AS size",
-        "crc32(binary(text)) AS text_crc32",
+        "crc32(binary(coalesce(text, ''))) AS text_crc32",
         "'rows' AS law",
         "shard",
         "slot",

@@ -28,8 +28,8 @@ def test_hits_equal_those_of_a_sliding_window(spark, automaton_bytes):
     draw = random.Random(0)
 
     def text(words: int) -> str:
-        pieces = (draw.choice(["a", "A", "ab", "é", "É", "b1"]) + draw.choice([" ", ", ", "_", "\n"]) for _ in range(words))
-        return "".join(pieces)
+        drawn = draw.choices(["a", "A", "ab", "é", "É", "b1"], k=words)
+        return "".join(word + draw.choice([" ", ", ", "_", "\n"]) for word in drawn)
 
     items = [(number, text(draw.randint(2, 7))) for number in range(12)]
     items += [items[0], (12, items[1][1]), (13, None), (14, "?!"), (None, "one"), (15, VERY_LONG[-49:])]
@@ -42,10 +42,12 @@ def test_hits_equal_those_of_a_sliding_window(spark, automaton_bytes):
 
 def test_passages_point_into_the_original_text(spark):
     text = "𠀀 Über: WHICH  river,\nflows by Ulm? Well... the Danube!"
-    items = frame(spark, "item_id string, question string, answer string", [("q", "Which river flows by Ulm", "The Danube")])
+    item = ("q", "Which river flows by Ulm", "The Danube")
+    items = frame(spark, "item_id string, question string, answer string", [item])
     found = find_contamination(documents_of(spark, [text]), items, fields=["question", "answer"], window=3)
     (row,) = found.withColumn("rest", without_passages("text", "passages")).collect()
-    assert [text[passage.start : passage.end] for passage in row.passages] == ["WHICH  river,\nflows by Ulm", "the Danube"]
+    quoted = [text[passage.start : passage.end] for passage in row.passages]
+    assert quoted == ["WHICH  river,\nflows by Ulm", "the Danube"]
     assert [(passage.first_word, passage.end_word) for passage in row.passages] == [(2, 7), (8, 10)]
     assert row.rest == "𠀀 Über: ? Well... !"
 

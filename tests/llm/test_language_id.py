@@ -33,10 +33,10 @@ def test_forward_backward_equals_a_sum_over_all_labellings():
     scores, transitions = random_numbers.normal(size=(11, 3)), random_numbers.normal(size=(3, 3))
     marginals, steps, log_partition = np.zeros((11, 3)), np.zeros((3, 3)), 0.0
     for start, length in zip(np.cumsum(lengths) - lengths, lengths):
-        weights = {
-            labels: math.exp(sum(scores[at] for at in enumerate(labels, start)) + sum(map(transitions.item, pairwise(labels))))
-            for labels in product(range(3), repeat=length)
-        }
+        weights = {}
+        for labels in product(range(3), repeat=length):
+            emitted = sum(scores[at] for at in enumerate(labels, start))
+            weights[labels] = math.exp(emitted + sum(transitions[step] for step in pairwise(labels)))
         total = sum(weights.values())
         log_partition += math.log(total)
         for labels, weight in weights.items():

@@ -44,8 +44,9 @@ class DictionaryTree:
 
     def describe(self, text: str | None) -> tuple:
         tokens = [END, *words_of(text), END]
+        places = range(1, len(tokens))
         scores = [
-            sum(math.log10(self.chance(tuple(tokens[max(at - depth, 0) : at]), tokens[at])) for at in range(1, len(tokens)))
+            sum(math.log10(self.chance(tuple(tokens[max(at - depth, 0) : at]), tokens[at])) for at in places)
             for depth in (0, SETTINGS.max_depth)
         ]
         return len(tokens) - 1, sum(token in self.counts for token in tokens[1:]), *scores

@@ -48,7 +48,8 @@ def hard_texts() -> list[str | None]:
         [["exact", "copy"]] * 20,
     ]
     texts = [" ".join(words) for group in groups for words in group]
-    texts += [*ODD_TEXTS, *ODD_TEXTS, "ONE\n", "EXACT\tcopy", "copy exact", "é É\u00a0é \u3000 İ 𠀀 \x00", VERY_LONG[9_000:]]
+    texts += ODD_TEXTS * 2
+    texts += ["ONE\n", "EXACT\tcopy", "copy exact", "é É\u00a0é \u3000 İ 𠀀 \x00", VERY_LONG[9_000:]]
     draw.shuffle(texts)
     return texts
 
@@ -63,7 +64,8 @@ def test_classes_equal_those_of_all_pairs(spark, hard_texts, block_size, broadca
 def test_large_groups_are_settled_without_comparing_their_members(spark, monkeypatch):
     draw = random.Random(1)
     original, passage = prose(draw, 100), prose(draw, 70)
-    texts = [original, *(edited(draw, original, 2) for _ in range(600)), *(passage + prose(draw, 25) for _ in range(600))]
+    texts = [original, *(edited(draw, original, 2) for _ in range(600))]
+    texts += [passage + prose(draw, 25) for _ in range(600)]
     compared, deal = [], near_duplicates._deal_into_blocks
 
     def recording(members, block_size):
@@ -90,7 +92,7 @@ def test_the_posterior_keeps_pairs_at_the_threshold_and_drops_distant_ones(share
 def test_the_bounds_are_those_of_the_beta_posterior():
     likeness, similarity = Likeness(miss_probability=1e-3), np.linspace(0, 1, 200_001)
     for batches, least in enumerate(likeness.least_matches(), 1):
-        densities = [similarity**matches * (1 - similarity) ** (16 * batches - matches) for matches in (least - 1, least)]
+        densities = [similarity**same * (1 - similarity) ** (16 * batches - same) for same in (least - 1, least)]
         dropped, kept = (density[similarity >= 0.75].sum() / density.sum() for density in densities)
         assert dropped < 1e-3 <= kept
 

@@ -43,7 +43,8 @@ def test_the_language_model_matches_unigram_sql_at_its_root_and_beats_it(spark,
     database, ids = corpus_database(corpus), pd.DataFrame(records(corpus, "documents"))[["doc_id"]]
     database.register("folds", ids.assign(held_out=remainders(ids.doc_id, 7) == 2))
     found = queries.language_model_scores(spark, corpus).toArrow()
-    assert_same_rows(found.drop_columns(["score", "mean_depth"]), database.sql(expected_sql("unigram_scores")).fetchall())
+    expected = database.sql(expected_sql("unigram_scores")).fetchall()
+    assert_same_rows(found.drop_columns(["score", "mean_depth"]), expected)
     unseen = found.to_pandas().query("held_out")
     assert unseen.base_score.sum() < unseen.score.sum() and (unseen.score < 0).all()
 
