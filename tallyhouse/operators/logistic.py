@@ -15,16 +15,10 @@ def fit_probability(
 ) -> Column | None:
     """The fitted chance that a boolean ``label`` is true, or None unless both outcomes have examples.
 
-    Examples that agree to one decimal are pooled into a weighted cell first. The solver's passes
-    then go over the cells, whose number hardly grows with the data.
+    Examples that are exactly equal are pooled into one with a weight, which leaves the fit as it is.
     """
-    cells = materialize(
-        examples.selectExpr(
-            *(f"round(double({name}), 1) AS {name}" for name in features), f"double({label}) AS label"
-        )
-        .groupBy(*features, "label")
-        .agg(F.expr("count(*) AS weight"))
-    )
+    exact = examples.selectExpr(*(f"double({name}) AS {name}" for name in features), f"double({label}) AS label")
+    cells = materialize(exact.groupBy(*features, "label").agg(F.expr("count(*) AS weight")))
     if not cells.agg(F.expr("min(label) < max(label)")).first()[0]:
         return None
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(cells)

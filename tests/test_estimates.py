@@ -7,16 +7,19 @@ from collections import Counter, defaultdict
 from datetime import date, datetime
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.logistic import fit_probability
 from tallyhouse.plans.documents import queries as documents
 from tallyhouse.plans.documents.structure import boilerplate_lines
 from tallyhouse.plans.expected import expected_sql
 from tallyhouse.plans.permits import queries as permits
-from tallyhouse.plans.permits.match_model import predict_works
+from tallyhouse.plans.permits.match_model import candidate_works, predict_works
 from tallyhouse.plans.runs import queries as runs
 from tallyhouse.plans.runs.failure_model import score_runs
 from tallyhouse.plans.staff import queries as staff
+from tallyhouse.sources import schemas
 from tallyhouse.sources.inputs import read_input, read_inputs
 from tests.brute_force import bigram_set
 from tests.support import assert_same_rows, frame, records, warehouse_database
@@ -137,6 +140,22 @@ def test_the_match_model_beats_matching_by_name(spark, sample_warehouse):
     assert sum(row.works_code == row.true_code for row in held_out) > baseline
 
 
+@pytest.mark.parametrize("block_size", [50, 3])
+def test_a_works_is_proposed_although_others_in_its_block_have_smaller_codes(spark, block_size):
+    names = [f"{place} hall" for place in ["north", "south", "east", "west", "garden", "river", "market", "quay"]]
+    registry = frame(spark, schemas.PROJECT_REGISTRY, [("p", "Park", f"w{n}", name) for n, name in enumerate(names)])
+    asked = frame(spark, schemas.PERMITS, [{"builders_license": "a", "prj_name": "Park", "sub_prj_name": "quai hall"}])
+    proposed = candidate_works(asked, registry, block_size).collect()
+    assert max(proposed, key=lambda row: row.like_name).works_code == "w7"
+    assert len(proposed) == (len(names) if block_size >= len(names) else 2)
+
+
+def test_a_model_can_learn_from_small_differences(spark):
+    examples = spark.range(100).selectExpr("id % 2 / 100 AS feature", "id % 2 = 1 AS label")
+    chance = fit_probability(examples, ["feature"], "label")
+    assert examples.where(F.abs(chance - F.col("label").cast("int")) > 0.1).isEmpty()
+
+
 def test_the_match_model_returns_every_licence_that_it_was_not_trained_on(spark, warehouse):
     found = permits.registry_match_model(spark, warehouse)
     expected = warehouse_database(warehouse).sql(expected_sql("untrained_licences")).fetchall()
