@@ -3,12 +3,9 @@
 Every loop runs until nothing changes, with no limit on depth, and writes its state to the shared
 folder after each pass. Whatever reaches a node is combined before the shuffle, so a hub is never
 gathered in one task. The edges are read many times, so materialize them first.
-
-Most dependency graphs have only a few paths per edge, and listing them all is then the quickest way
-to any answer. That is tried first, under a budget that is checked before each join. A graph whose
-hubs or long chains would break it is handled by a method that does not list pairs.
 """
 
+import math
 from collections.abc import Mapping
 from functools import reduce
 from itertools import count
@@ -16,12 +13,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import many_to_many_join, pairs_per_key, skew_join
+from tallyhouse.operators.joins import many_to_many_join, skew_join
 from tallyhouse.scratch import materialize
 
-PATHS_PER_EDGE_SETTING = "spark.tallyhouse.pathsPerEdge"
-DEFAULT_PATHS_PER_EDGE = 50
-
 # Writing the state costs more than a step along the edges, so a pass takes several.
 _STEPS_PER_PASS = 4
 
@@ -36,30 +30,48 @@ def nodes_of(edges: DataFrame) -> DataFrame:
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """One row (``src``, ``dst``, ``hops``) per pair of different nodes with a path between them."""
-    return _double_paths(edges, budget=float("inf"))
+    return shortest_paths_from(edges, edges.select("src").distinct())
 
 
 def shortest_paths_from(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """The rows of ``shortest_paths`` whose ``src`` is in ``starts``."""
-    if (paths := _paths_if_few(edges)) is not None:
-        return skew_join(paths, starts, ["src"], "left_semi")
-    steps = _single_steps(edges)
-    paths = materialize(skew_join(steps, starts, ["src"], "left_semi"))
-    for depth in count(1):
-        frontier = paths.where(F.col("hops") == depth).selectExpr("src", "dst AS via")
-        if frontier.isEmpty():
+    """The rows of ``shortest_paths`` whose ``src`` is among the distinct ``starts``.
+
+    Each pass extends only the paths that the one before it found, by one edge.
+    """
+    steps = materialize(edges.where("src != dst").selectExpr("src AS via", "dst").distinct())
+    (most_edges,) = steps.groupBy("via").count().agg(F.max("count")).first()
+    frontier = materialize(skew_join(steps.toDF("src", "via"), starts, ["src"], "left_semi"))
+    paths = frontier.selectExpr("src", "via AS dst", "1 AS hops")
+    for hops in count(2):
+        if not (frontier_size := frontier.count()):
             return paths
-        continued = many_to_many_join(frontier, steps.withColumnRenamed("src", "via"), ["via"])
-        paths = _with_longer(paths, continued, depth)
+        reached = many_to_many_join(frontier, steps, ["via"], frontier_size * most_edges)
+        longer = paths.union(reached.selectExpr("src", "dst", str(hops)))
+        paths = materialize(longer.groupBy("src", "dst").agg(F.expr("min(hops) AS hops")))
+        frontier = paths.where(F.col("hops") == hops).selectExpr("src", "dst AS via")
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
-    """Every ``node`` with its ``component``, the smallest of the nodes that it reaches and is reached by."""
-    if (paths := _paths_if_few(edges)) is None:
-        return _strong_components_by_labels(edges)
-    mutual = paths.join(paths.selectExpr("dst AS src", "src AS dst"), ["src", "dst"], "left_semi")
-    candidates = nodes_of(edges).selectExpr("node", "node AS component").union(mutual.select("src", "dst"))
-    return candidates.groupBy("node").agg(F.expr("min(component) AS component"))
+    """Every ``node`` with its ``component``, the smallest of the nodes that it reaches and is reached by.
+
+    Edges that are plainly on no cycle are trimmed first. The other nodes are ranked in several random
+    orders, and each learns its first ancestor and its first descendant in every one. Where the two agree,
+    that node is the root of a finished component. Nodes of one component learn the same, so an edge between
+    nodes that differ is on no cycle and goes. The little that is left is trimmed and labelled again.
+    """
+    numbers = materialize(nodes_of(edges).withColumn("id", F.monotonically_increasing_id()))
+    remaining = skew_join(edges, numbers.toDF("src", "a"), ["src"])
+    remaining = skew_join(remaining, numbers.toDF("dst", "b"), ["dst"]).select("a", "b")
+    finished = [numbers.where("false").selectExpr("id", "CAST(NULL AS array<bigint>) AS root")]
+    for attempt in count():
+        remaining, size = _trimmed(remaining)
+        if not size:
+            return _named_after_smallest(numbers.join(reduce(DataFrame.union, finished), "id", "left"))
+        labels = _first_relatives(remaining, attempt)
+        finished.append(labels.where("root IS NOT NULL").drop("kind"))
+        unfinished = labels.where("root IS NULL").drop("root")
+        alike = skew_join(remaining, unfinished.toDF("a", "kind"), ["a"])
+        remaining = skew_join(alike, unfinished.toDF("b", "kind"), ["b", "kind"]).select("a", "b")
 
 
 def longest_path_depths(edges: DataFrame) -> DataFrame:
@@ -98,75 +110,40 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return _named_after_smallest(materialize(roots.toDF("node", "root")))
 
 
-def _single_steps(edges: DataFrame) -> DataFrame:
-    return edges.where("src != dst").selectExpr("src", "dst", "1 AS hops").distinct()
-
-
-def _paths_if_few(edges: DataFrame) -> DataFrame | None:
-    paths_per_edge = int(edges.sparkSession.conf.get(PATHS_PER_EDGE_SETTING, str(DEFAULT_PATHS_PER_EDGE)))
-    return _double_paths(edges, budget=paths_per_edge * edges.count())
-
-
-def _double_paths(edges: DataFrame, budget: float) -> DataFrame | None:
-    """All shortest paths, or None if a join would give more rows than ``budget``.
+def _trimmed(edges: DataFrame) -> tuple[DataFrame, int]:
+    """Edges from ``a`` to ``b``, less those at a node that lacks a way in or a way out, and their number.
 
-    The longest paths found so far are continued by all the others, which doubles the depth per pass.
+    That is repeated while it removes a quarter of the edges, so all passes together cost a few times the first.
     """
-    paths, depth = _single_steps(edges), 1
-    while True:
-        longest = paths.where(F.col("hops") == depth).selectExpr("src", "dst AS via")
-        onward = paths.withColumnRenamed("src", "via")
-        sizes = pairs_per_key(longest, onward, ["via"]).agg(F.sum("pairs"), F.max("pairs"))
-        total, most_per_key = sizes.first()
-        if not total:
-            return paths
-        if total > budget:
-            return None
-        paths = _with_longer(paths, many_to_many_join(longest, onward, ["via"], most_per_key), depth)
-        depth *= 2
-
-
-def _with_longer(paths: DataFrame, continued: DataFrame, depth: int) -> DataFrame:
-    longer = continued.where("src != dst").selectExpr("src", "dst", f"hops + {depth} AS hops")
-    return materialize(paths.union(longer).groupBy("src", "dst").agg(F.expr("min(hops) AS hops")))
-
-
-def _strong_components_by_labels(edges: DataFrame) -> DataFrame:
-    """Strong components in space proportional to the edges.
-
-    The nodes are ranked in several random orders, and each learns its first ancestor and its first
-    descendant in every one. Where the two agree, that node is the root of a finished component. Nodes
-    of one component learn the same, so an edge between nodes that differ is on no cycle and goes. The
-    little that is left is labelled again.
-    """
-    numbers = materialize(nodes_of(edges).withColumn("id", F.monotonically_increasing_id()))
-    remaining = skew_join(edges, numbers.toDF("src", "a"), ["src"])
-    remaining = skew_join(remaining, numbers.toDF("dst", "b"), ["dst"])
-    finished = []
-    for attempt in count():
-        # Both directions are labelled in one go, on an even and an odd copy of the graph.
-        both_ways = remaining.selectExpr("stack(2, 2 * a, 2 * b, 2 * b + 1, 2 * a + 1) AS (src, dst)")
-        # This hash permutes the 64-bit numbers, so no two nodes share a rank.
-        ranks = {f"rank_{order}": f"xxhash64({attempt}, {order}, node div 2)" for order in range(_RANDOM_ORDERS)}
-        firsts = f"array({', '.join(ranks)})"
-        agreements = f"transform(ancestors, (rank, i) -> if(rank = descendants[i], array({attempt}, i, rank), NULL))"
-        labels = materialize(
-            _spread_minimums(both_ways, ranks, edge_length=0)
-            .groupBy(F.expr("node div 2 AS id"))
-            .agg(
-                F.expr(f"max({firsts}) FILTER (WHERE node & 1 = 0) AS ancestors"),
-                F.expr(f"max({firsts}) FILTER (WHERE node & 1 = 1) AS descendants"),
-            )
-            .selectExpr("id", "xxhash64(ancestors, descendants) AS kind", f"array_min({agreements}) AS root")
+    edges = materialize(edges)
+    before, size = math.inf, edges.count()
+    while 0 < size <= 0.75 * before:
+        ends = edges.selectExpr("stack(2, a, true, b, false) AS (node, leaves)")
+        inner = ends.groupBy("node").agg(F.expr("min(leaves) < max(leaves) AS is_inner")).where("is_inner")
+        for end in ("a", "b"):
+            edges = skew_join(edges, inner.selectExpr(f"node AS {end}"), [end], "left_semi")
+        edges = materialize(edges)
+        before, size = size, edges.count()
+    return edges, size
+
+
+def _first_relatives(edges: DataFrame, attempt: int) -> DataFrame:
+    """Per node ``id``, a digest (``kind``) of its first ancestors and descendants, and any ``root`` among them."""
+    # Both directions are labelled in one go, on an even and an odd copy of the graph.
+    both_ways = edges.selectExpr("stack(2, 2 * a, 2 * b, 2 * b + 1, 2 * a + 1) AS (src, dst)")
+    # This hash permutes the 64-bit numbers, so no two nodes share a rank.
+    ranks = {f"rank_{order}": f"xxhash64({attempt}, {order}, node div 2)" for order in range(_RANDOM_ORDERS)}
+    firsts = f"array({', '.join(ranks)})"
+    agreements = f"transform(ancestors, (rank, i) -> if(rank = descendants[i], array({attempt}, i, rank), NULL))"
+    return materialize(
+        _spread_minimums(both_ways, ranks, edge_length=0)
+        .groupBy(F.expr("node div 2 AS id"))
+        .agg(
+            F.expr(f"max({firsts}) FILTER (WHERE node & 1 = 0) AS ancestors"),
+            F.expr(f"max({firsts}) FILTER (WHERE node & 1 = 1) AS descendants"),
         )
-        finished.append(labels.where("root IS NOT NULL").drop("kind"))
-        unfinished = labels.where("root IS NULL").drop("root")
-        alike = skew_join(remaining, unfinished.toDF("a", "kind"), ["a"])
-        alike = materialize(skew_join(alike, unfinished.toDF("b", "kind"), ["b", "kind"]).select("a", "b"))
-        # An edge that nothing leads into is on no cycle either.
-        remaining = skew_join(alike, alike.selectExpr("b AS a").distinct(), ["a"], "left_semi")
-        if remaining.isEmpty():
-            return _named_after_smallest(numbers.join(reduce(DataFrame.union, finished), "id", "left"))
+        .selectExpr("id", "xxhash64(ancestors, descendants) AS kind", f"array_min({agreements}) AS root")
+    )
 
 
 def _named_after_smallest(members: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def skew_join(
     return left.join(right.withColumnsRenamed(renamed), F.expr(same_key), how).drop(*renamed.values())
 
 
-def pairs_per_key(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+def _pairs_per_key(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Per key, its ``input_rows``, the ``pairs`` that a join would give and whether ``left_is_larger``."""
     sides = left.selectExpr(*on, "1 AS _left").union(right.selectExpr(*on, "0 AS _left"))
     return sides.groupBy(*on).agg(
@@ -47,40 +47,45 @@ def pairs_per_key(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataF
 
 
 def many_to_many_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], most_pairs: float | None = None
+    left: DataFrame, right: DataFrame, on: Sequence[str], most_pairs: float | None = None, how: str = "inner"
 ) -> DataFrame:
-    """An inner join of distinct rows in which a key may be frequent on both sides.
+    """An ``inner`` or ``left`` join in which a key may be frequent on both sides.
 
     Adaptive execution goes by a partition's input, so it misses a key whose few megabytes multiply
     into billions of rows. Such a key's larger side is dealt out over several tasks here, each with a
-    copy of the smaller side. Unless the caller knows the ``most_pairs`` of any key, both inputs are
-    counted right away, so materialize expensive ones.
+    copy of the smaller side. Unless the caller knows that the ``most_pairs`` of any key are few, both
+    inputs are counted right away, so materialize expensive ones.
     """
     spark = left.sparkSession
     tasks = shuffle_partitions(spark)
     pairs_per_task = int(spark.conf.get(PAIRS_PER_TASK_SETTING, str(DEFAULT_PAIRS_PER_TASK)))
-    sizes = pairs_per_key(left, right, on)
-    if most_pairs is None:
+    right = right.dropna(subset=list(on))
+    sizes = _pairs_per_key(left, right, on)
+    if most_pairs is None or most_pairs > pairs_per_task:
         most_pairs = sizes.agg(F.max("pairs")).first()[0] or 0
     if most_pairs <= pairs_per_task:
-        return skew_join(left, right, on)
+        return skew_join(left, right, on, how)
     # Adaptive execution leaves the shuffle below alone, so a hot key without partners is shared here too.
     shares = f"least(ceil(greatest(pairs, input_rows) / {pairs_per_task}), {_SHARES_PER_TASK * tasks})"
     heavy_keys = materialize(
         sizes.selectExpr(*on, f"{shares} AS _shares", "left_is_larger AS _deal_left").where("_shares > 1")
     )
 
-    def shared_out(rows: DataFrame, is_dealt: Column) -> DataFrame:
-        shares = F.coalesce("_shares", F.lit(1))
-        own = F.when(is_dealt, F.array(F.pmod(F.xxhash64(*rows.columns), shares)))
-        return (
-            skew_join(rows, heavy_keys, on, "left")
-            .select(*rows.columns, F.explode(own.otherwise(F.sequence(F.lit(0), shares - 1))).alias("_share"))
-            .repartition(tasks, *on, "_share")
-        )
+    def shared_out(rows: DataFrame, is_dealt: Column, marker: str) -> DataFrame:
+        # Equal rows are dealt by serial numbers, which hold only once they are written down.
+        heavy = skew_join(rows, heavy_keys, on, nulls_match=True)
+        numbered = materialize(heavy.withColumn("_serial", F.monotonically_increasing_id()))
+        own = F.when(is_dealt, F.expr("array(pmod(xxhash64(_serial), _shares))"))
+        shares = F.explode(own.otherwise(F.expr("sequence(0, _shares - 1)"))).alias("_share")
+        light = skew_join(rows, heavy_keys, on, "left_anti", nulls_match=True).selectExpr("*", "0L", "true")
+        shared = numbered.select(*rows.columns, shares, is_dealt.alias(marker)).union(light)
+        return shared.repartition(tasks, *on, "_share")
 
     deal_left = F.col("_deal_left")
-    pairs = shared_out(left, deal_left).join(shared_out(right, ~deal_left).hint("merge"), [*on, "_share"])
+    partners = shared_out(right, ~deal_left, "_partner").hint("merge")
+    # A left row is copied only if it has partners, though not every share need hold one.
+    pairs = shared_out(left, deal_left, "_is_single").join(partners, [*on, "_share"], how)
+    pairs = pairs.where("_is_single OR _partner IS NOT NULL")
     return pairs.select(*left.columns, *(name for name in right.columns if name not in on))
 
 

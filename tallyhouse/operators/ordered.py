@@ -1,9 +1,9 @@
 """Window calculations that stay parallel when one key holds most of the rows.
 
-A plain window sends all rows of a key to one task. ``scan`` cuts an oversized key into slices of
-consecutive rows and runs the window in each slice. One summary row per slice then tells every slice
-what the others hold. The cuts only balance the work: any cuts give the result of the plain window,
-which is what runs when no key is oversized.
+A plain window sends all rows of a key to one task. ``scan`` sets the rows of oversized keys aside,
+cuts them into slices of consecutive rows and runs the window in each slice. One summary row per slice
+then tells every slice what the others hold. All other keys go through the plain window. The split only
+balances the work: any choice of keys and slices gives the same result.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -16,15 +16,15 @@ from tallyhouse.operators.joins import skew_join
 from tallyhouse.scratch import materialize
 from tallyhouse.session import shuffle_partitions
 
-# A key is oversized if it has more rows than this and than an average task. Zero cuts every key.
+# A key is oversized if it has more rows than this and than an average task. Zero, for tests, cuts all that repeat.
 SPLIT_ABOVE_SETTING = "spark.tallyhouse.splitAboveRows"
 DEFAULT_SPLIT_ABOVE = 100_000
 
-# The cuts and the slice summaries are broadcast. This bounds both.
-MAX_CUTS = 100_000
+# Keys are sized from a sample in which one that is just oversized has about this many rows.
+_PROBES_PER_OVERSIZED_KEY = 100
 
-_SLICES_PER_TASK = 8
-_PROBES_PER_SLICE = 16
+Scan = Callable[..., DataFrame]
+"""A function that is called like ``scan``."""
 
 
 @dataclass(frozen=True)
@@ -111,24 +111,19 @@ def scan(
     like any other. ``order`` must break all ties. The input is counted and, if large, probed right
     away, so materialize one that is expensive to compute.
     """
-    position = F.struct(*order)
-    cuts = _find_cuts(rows, keys, position)
-    if cuts is None:
-        ordered = Window.partitionBy(*keys).orderBy(*order)
-        for measures in passes:
-            rows = rows.withColumns({name: measure.within(ordered) for name, measure in measures.items()})
-        return rows
-
-    rows = _assign_slices(rows, keys, position, *cuts)
-    ordered = Window.partitionBy(*keys, "_is_cut", "_slice").orderBy(*order)
-    for measures in passes:
-        carried = _carry_between_slices(rows.where("_is_cut"), keys, position, measures)
-        rows = rows.withColumns({name: measure.within(ordered) for name, measure in measures.items()})
-        rows = skew_join(rows, F.broadcast(carried), [*keys, "_slice"], "left", nulls_match=True)
-        rows = rows.withColumns(
-            {name: measure.combined(F.col("_carried")[name], F.col(name)) for name, measure in measures.items()}
-        ).drop("_carried")
-    return rows.drop("_is_cut", "_slice")
+    return per_key(rows, keys, lambda some, scan_some: scan_some(some, keys, order, *passes))
+
+
+def per_key(rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, Scan], DataFrame]) -> DataFrame:
+    """Run a calculation with several scans over the same ``keys``, and size the keys only once.
+
+    ``compute`` gets all rows of some keys and the function to scan them with. It must treat each key on its own.
+    """
+    oversized = _oversized_keys(rows, keys)
+    if oversized is None:
+        return compute(rows, _scan_whole)
+    hot, others = (skew_join(rows, oversized, keys, how, nulls_match=True) for how in ("left_semi", "left_anti"))
+    return compute(others, _scan_whole).unionByName(compute(hot, _scan_in_slices))
 
 
 def _running(value: Column | str, aggregate: Callable, combined: Callable) -> Measure:
@@ -151,42 +146,44 @@ def _whole_key(value: Column | str, aggregate: Callable) -> Measure:
     )
 
 
-def _find_cuts(rows: DataFrame, keys: Sequence[str], position: Column) -> tuple[DataFrame, int] | None:
-    """The sorted cuts of each large key and the length of the longest list, or None if no key is oversized."""
+def _oversized_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys with more rows than an average task, which are fewer than the tasks, or None if there are none."""
     spark = rows.sparkSession
     split_above = int(spark.conf.get(SPLIT_ABOVE_SETTING, str(DEFAULT_SPLIT_ABOVE)))
     total = rows.count()
     if total <= split_above:
         return None
+    most = max(split_above, total // shuffle_partitions(spark)) if split_above else 1
+    fraction = min(1.0, _PROBES_PER_OVERSIZED_KEY / most)
+    probes = rows.select(*keys).sample(fraction=fraction, seed=0).groupBy(*keys).agg(F.count("*").alias("_probes"))
+    oversized = materialize(probes.where(F.col("_probes") > most * fraction).drop("_probes"))
+    return None if oversized.isEmpty() else oversized
 
-    tasks = shuffle_partitions(spark)
-    oversized = max(split_above, total // tasks) if split_above else 0
-    slice_rows = max(total // min(_SLICES_PER_TASK * tasks, MAX_CUTS), split_above // _SLICES_PER_TASK, 1)
-    # The probes only place the cuts. Their number depends on the tasks, not on the rows.
-    stride = min(_PROBES_PER_SLICE, slice_rows)
-    probes = rows.select(*keys, position.alias("_cut")).sample(fraction=stride / slice_rows, seed=0)
-    probe_no = F.row_number().over(Window.partitionBy(*keys).orderBy("_cut"))
-    cuts = materialize(
-        probes.withColumn("_ends_slice", probe_no % stride == 0)
-        .where("_ends_slice")
-        .limit(MAX_CUTS)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
-    )
-    (most_cuts,) = cuts.agg(F.expr("coalesce(max(size(_cuts)), 0)")).first()
-    return (cuts, most_cuts) if most_cuts * slice_rows > oversized else None
+
+def _scan_whole(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *passes: Mapping[str, Measure]
+) -> DataFrame:
+    ordered = Window.partitionBy(*keys).orderBy(*order)
+    for measures in passes:
+        rows = rows.withColumns({name: measure.within(ordered) for name, measure in measures.items()})
+    return rows
 
 
-def _assign_slices(
-    rows: DataFrame, keys: Sequence[str], position: Column, cuts: DataFrame, most_cuts: int
+def _scan_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *passes: Mapping[str, Measure]
 ) -> DataFrame:
-    """Number each row's slice by a binary search of its key's cuts, unrolled into projections."""
-    rows = skew_join(rows, F.broadcast(cuts), keys, "left", nulls_match=True)
-    rows = rows.withColumns({"_is_cut": F.col("_cuts").isNotNull(), "_position": position, "_slice": F.lit(0)})
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = f"_slice + {1 << bit}"
-        rows = rows.withColumn("_slice", F.expr(f"if(get(_cuts, {further} - 1) < _position, {further}, _slice)"))
-    return rows.drop("_cuts", "_position")
+    # The ranges come from a sample, so they hold only once they are written down.
+    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+    rows = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+    for measures in passes:
+        # There is at most one row per task and one more per oversized key.
+        carried = F.broadcast(_carry_between_slices(rows, keys, F.struct(*order), measures))
+        rows = _scan_whole(rows, [*keys, "_slice"], order, measures)
+        rows = skew_join(rows, carried, [*keys, "_slice"], "left", nulls_match=True)
+        rows = rows.withColumns(
+            {name: measure.combined(F.col("_carried")[name], F.col(name)) for name, measure in measures.items()}
+        ).drop("_carried")
+    return rows.drop("_slice")
 
 
 def _carry_between_slices(
@@ -205,4 +202,4 @@ def _carry_between_slices(
     )
     slices = Window.partitionBy(*keys).orderBy("_slice")
     carried = (measure.carried(F.col(name), slices).alias(name) for name, measure in measures.items())
-    return materialize(summaries.select(*keys, "_slice", F.struct(*carried).alias("_carried")))
+    return summaries.coalesce(1).select(*keys, "_slice", F.struct(*carried).alias("_carried"))

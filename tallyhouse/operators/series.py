@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.ordered import key_max, key_sum, previous, row_number, running_max, running_sum, scan
+from tallyhouse.operators.ordered import Scan, key_max, key_sum, previous, row_number, running_max, running_sum, scan
 
 
 def with_stretches(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
@@ -40,7 +40,9 @@ def with_stretches(rows: DataFrame, keys: Sequence[str], order: Sequence[str], v
     )
 
 
-def with_dense_rank(rows: DataFrame, keys: Sequence[str], value: Column, row_id: str, name: str) -> DataFrame:
+def with_dense_rank(
+    rows: DataFrame, keys: Sequence[str], value: Column, row_id: str, name: str, scan: Scan = scan
+) -> DataFrame:
     """Add 1 plus the number of different smaller values of the key. ``row_id`` lets copies be split."""
     is_new = ~F.col("_before").eqNullSafe(F.struct("_value"))
     return scan(
@@ -59,6 +61,7 @@ def with_median(
     name: str,
     tiebreak: Sequence[str] = (),
     weight: str | None = None,
+    scan: Scan = scan,
 ) -> DataFrame:
     """Add the key's exact median of a never-null ``value``, the mean of the middle two if need be.
 

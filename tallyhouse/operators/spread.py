@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.binding import once
 from tallyhouse.functions.text import digest
+from tallyhouse.scratch import materialize
 from tallyhouse.session import shuffle_partitions
 
 # A text with more copies than this is shared between tasks.
 COPIES_PER_TASK_SETTING = "spark.tallyhouse.copiesPerTask"
 DEFAULT_COPIES_PER_TASK = 20_000
 
-# The list of such texts is broadcast, at 40 bytes each. Any beyond it are left to adaptive execution.
+# The list of such texts is broadcast, at 40 bytes each. Each must also have one in this many of all rows.
 MAX_SHARED_TEXTS = 500_000
 
 
@@ -44,16 +45,15 @@ def per_distinct_text(
     with their ``text_key``. The rows fetch these by a digest, so a text is not shuffled once per copy.
     The copies of a very frequent text are salted by ``row_id``, and its findings repeated for each salt.
     """
-    copies_per_task = int(rows.sparkSession.conf.get(COPIES_PER_TASK_SETTING, str(DEFAULT_COPIES_PER_TASK)))
-    texts = (
-        rows.groupBy(text.alias("text"))
-        .agg(F.expr(f"ceil(count(*) / {copies_per_task}) AS _salts"))
-        .select("text", once(F.struct(digest("text").alias("_digest"), "_salts")).alias("text_key"))
-    )
-    findings = analyse(spread(texts, ["text_key"])).selectExpr(
+    texts = materialize(rows.groupBy(text.alias("text")).count().withColumn("_digest", digest("text")))
+    total = texts.agg(F.sum("count")).first()[0] or 0
+    least = int(rows.sparkSession.conf.get(COPIES_PER_TASK_SETTING, str(DEFAULT_COPIES_PER_TASK)))
+    texts = texts.withColumn("_salts", F.ceil(F.col("count") / max(least, total / MAX_SHARED_TEXTS)))
+    keyed = spread(texts, ["_digest"]).selectExpr("text", "struct(_digest, _salts) AS text_key")
+    findings = analyse(keyed).selectExpr(
         "* EXCEPT (text_key)", "text_key._digest", "explode(sequence(0, text_key._salts - 1)) AS _salt"
     )
-    frequent = texts.select("text_key.*").where("_salts > 1").limit(MAX_SHARED_TEXTS)
+    frequent = texts.select("_digest", "_salts").where("_salts > 1")
     salted = (
         rows.withColumn("_digest", once(digest(text)))
         .join(F.broadcast(frequent), "_digest", "left")

@@ -10,6 +10,7 @@ from tallyhouse.functions import page_text
 from tallyhouse.functions.binding import once
 from tallyhouse.functions.text import digit_key
 from tallyhouse.operators.joins import skew_join
+from tallyhouse.scratch import materialize
 
 # The footer and the issuer's name on every page. The footer holds the name, so it has to go first.
 DEFAULT_PHRASES = ("注:本副本由云岫市规划档案馆出具，仅限窗口核验", "云岫市规划档案馆")
@@ -17,9 +18,6 @@ DEFAULT_PHRASES = ("注:本副本由云岫市规划档案馆出具，仅限窗
 LOADED = "loaded"
 TOO_SHORT = "too_short"
 
-# The least frequency that Spark's frequent-items summary can be asked for.
-_FINEST_SUPPORT = 1e-4
-
 
 @dataclass(frozen=True)
 class Cleaning:
@@ -90,17 +88,12 @@ def project_links(fields: DataFrame, registry: DataFrame) -> DataFrame:
 def boilerplate_lines(pages: DataFrame, min_share: float = 0.015) -> DataFrame:
     """The lines that stand on at least ``min_share`` of all pages, as candidates for ``Cleaning.phrases``.
 
-    Most lines are unique, and counting them all would shuffle the whole archive. A frequent-items
-    summary of fixed size names the only lines that can qualify, and just those are counted. Where
-    pages are so long that the summary could miss one, every line is counted after all.
+    Most lines are unique, and counting their texts would shuffle the whole archive. So their hashes are
+    counted first, and only the lines with a frequent hash are counted as text.
     """
     lines_of_page = F.expr(r"array_distinct(regexp_extract_all(replace(page_text, ' '), '[^\r\n]+', 0))")
-    page_total, line_total = pages.agg(F.count("*"), F.sum(F.array_size(lines_of_page))).first()
-    lines = pages.select(F.explode(lines_of_page).alias("line_text"))
-    needed = min_share * page_total
-    support = min(needed / (2 * line_total), 0.5) if line_total else 0
-    if support >= _FINEST_SUPPORT:
-        candidates = lines.freqItems(["line_text"], support).selectExpr("explode(line_text_freqItems) AS line_text")
-        lines = lines.join(F.broadcast(candidates), "line_text", "left_semi")
-    counts = lines.groupBy("line_text").agg(F.expr("count(*) AS page_estimate"))
-    return counts.where(F.col("page_estimate") >= needed)
+    lines = pages.select(F.explode(lines_of_page).alias("line_text")).withColumn("hash", F.xxhash64("line_text"))
+    is_frequent = F.col("count") >= min_share * pages.count()
+    hashes = materialize(lines.groupBy("hash").count().where(is_frequent))
+    counts = skew_join(lines, hashes, ["hash"], "left_semi").groupBy("line_text").count()
+    return counts.where(is_frequent).withColumnRenamed("count", "page_estimate")

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import skew_join, update_from
+from tallyhouse.operators.joins import many_to_many_join, update_from
 from tallyhouse.plans.permits.codes import MARKER, PROJECT_CODE_LENGTH, project_code_of
 
 
@@ -114,7 +114,7 @@ def manual_permits(sources: DataFrame) -> DataFrame:
     """
     manual = sources.where(F.col("source_name").isin(*MANUAL_LISTS)).drop("date_of_issue", "contract_price")
     details = sources.where(F.col("source_name") == DETAILS_LIST).select("licence", "date_of_issue", "contract_price")
-    return skew_join(manual, details, ["licence"], "left").selectExpr(
+    return many_to_many_join(manual, details, ["licence"], how="left").selectExpr(
         "licence AS builders_license",
         f"left(works_code, {PROJECT_CODE_LENGTH}) AS prj_code_auto",
         "works_code AS sub_prj_code_auto",

@@ -7,18 +7,21 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import percent_change
 from tallyhouse.functions.times import day_of, moment
-from tallyhouse.operators.ordered import previous, running_min, scan
+from tallyhouse.operators.ordered import Scan, per_key, previous, running_min
 from tallyhouse.operators.series import with_dense_rank, with_median, with_stretches
 from tallyhouse.plans.volumes.snapshots import SNAPSHOT_ORDER, TABLE, usable
-from tallyhouse.scratch import materialize
 
 
 def snapshot_trends(snapshots: DataFrame) -> DataFrame:
     """Each usable snapshot in the context of its table: rank by size, running minimum and last step."""
-    counts = _with_changes(snapshots)
-    # Smaller counts go first within one instant, so that each row has seen the least of its ties.
-    counts = scan(counts, TABLE, ["create_time", "row_count", "id"], {"lowest_so_far": running_min("row_count")})
-    return with_dense_rank(counts, TABLE, -F.col("row_count"), "id", "size_rank").selectExpr(
+
+    def trends(counts: DataFrame, scan: Scan) -> DataFrame:
+        counts = _with_changes(counts, scan)
+        # Smaller counts go first within one instant, so that each row has seen the least of its ties.
+        counts = scan(counts, TABLE, ["create_time", "row_count", "id"], {"lowest_so_far": running_min("row_count")})
+        return with_dense_rank(counts, TABLE, -F.col("row_count"), "id", "size_rank", scan)
+
+    return per_key(_counts(snapshots), TABLE, trends).selectExpr(
         "id",
         "table_name",
         "create_time",
@@ -80,14 +83,16 @@ def learned_alert_rules(
 
     Medians keep the incidents in a table's history from widening its own thresholds.
     """
-    changes = materialize(
-        _with_changes(snapshots).where("previous_count > 0").select("table_name", "id", "change_percent")
-    )
-    changes = with_median(changes, TABLE, "change_percent", "typical", tiebreak=["id"])
-    distances = changes.withColumn("distance", F.expr("abs(change_percent - typical)"))
+
+    def deviations(counts: DataFrame, scan: Scan) -> DataFrame:
+        changes = _with_changes(counts, scan).where("previous_count > 0").select("table_name", "id", "change_percent")
+        changes = with_median(changes, TABLE, "change_percent", "typical", tiebreak=["id"], scan=scan)
+        distances = changes.withColumn("distance", F.expr("abs(change_percent - typical)"))
+        return with_median(distances, TABLE, "distance", "spread", tiebreak=["id"], scan=scan)
+
     typical, margin = F.max("typical"), F.max("spread") * spreads
     return (
-        with_median(distances, TABLE, "distance", "spread", tiebreak=["id"])
+        per_key(_counts(snapshots), TABLE, deviations)
         .groupBy("table_name")
         .agg(
             F.expr("count(*) AS changes"),
@@ -98,8 +103,11 @@ def learned_alert_rules(
     )
 
 
-def _with_changes(snapshots: DataFrame) -> DataFrame:
-    counts = usable(snapshots).select("id", "table_name", "create_time", "row_count")
+def _counts(snapshots: DataFrame) -> DataFrame:
+    return usable(snapshots).select("id", "table_name", "create_time", "row_count")
+
+
+def _with_changes(counts: DataFrame, scan: Scan) -> DataFrame:
     before = F.col("before.row_count")
     return (
         scan(counts, TABLE, SNAPSHOT_ORDER, {"before": previous("row_count")})

@@ -1,18 +1,18 @@
 """The session and the warehouses that all tests share."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
-from tallyhouse.operators.graph import PATHS_PER_EDGE_SETTING
 from tallyhouse.operators.joins import PAIRS_PER_TASK_SETTING
 from tallyhouse.operators.ordered import SPLIT_ABOVE_SETTING
 from tallyhouse.operators.spread import COPIES_PER_TASK_SETTING
 from tallyhouse.scratch import scratch_scope
 from tallyhouse.session import build_session
 from tests.awkward_rows import awkward_tables
-from tests.support import data_dir, settings, write_warehouse
+from tests.support import data_dir, plan_flaws, settings, write_warehouse
 
 
 @pytest.fixture(scope="session")
@@ -41,7 +41,7 @@ def spark(session: SparkSession) -> Iterator[SparkSession]:
 @pytest.fixture
 def split_everything(spark: SparkSession) -> Iterator[None]:
     """Make the operators treat even tiny keys as hot, so that their splitting code runs."""
-    limits = {SPLIT_ABOVE_SETTING: 0, PAIRS_PER_TASK_SETTING: 2, COPIES_PER_TASK_SETTING: 3, PATHS_PER_EDGE_SETTING: 0}
+    limits = {SPLIT_ABOVE_SETTING: 0, PAIRS_PER_TASK_SETTING: 2, COPIES_PER_TASK_SETTING: 3}
     with settings(spark, limits):
         yield
 
@@ -67,9 +67,30 @@ def empty_warehouse(session: SparkSession, tmp_path_factory: pytest.TempPathFact
     return write_warehouse(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def scalable_plans(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Fail the test if any rows that it writes or fetches have a plan that would not scale."""
+
+    def check_before(owner: type, method: str, rows_of: Callable) -> None:
+        action = getattr(owner, method)
+
+        def checked(target, *arguments, **options):
+            assert plan_flaws(rows_of(target)) == []
+            return action(target, *arguments, **options)
+
+        monkeypatch.setattr(owner, method, checked)
+
+    check_before(DataFrameWriter, "parquet", lambda writer: writer._df)
+    check_before(DataFrame, "toArrow", lambda rows: rows)
+    check_before(DataFrame, "collect", lambda rows: rows)
+
+
 @pytest.fixture(params=["sample", "awkward"])
-def warehouse(request: pytest.FixtureRequest) -> str:
-    """The sample data as it would run anywhere, and awkward rows with every key treated as hot."""
+def warehouse(request: pytest.FixtureRequest, scalable_plans: None) -> str:
+    """The sample data as it would run anywhere, and awkward rows with every key treated as hot.
+
+    Every plan that runs on either is checked.
+    """
     if request.param == "awkward":
         request.getfixturevalue("split_everything")
     return request.getfixturevalue(f"{request.param}_warehouse")

@@ -3,6 +3,7 @@
 import io
 import math
 import os
+import re
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from functools import cache
@@ -18,9 +19,18 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.sources import schemas
 
+# The warehouse jobs may run Python only to list, read and write single files.
+UNSCALABLE = {
+    "all pairs": "CartesianProduct|NestedLoopJoin",
+    "Python per row": r"EvalPython|InPandas|InArrow (?!(listing|read|write)\()",
+    "a window without keys": r"windowspecdefinition\((\w+#\d+L? (ASC|DESC)|specifiedwindowframe)",
+}
+
 
 def data_dir(scale: str) -> str:
     """A warehouse folder of the test data."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -81,6 +91,12 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def plan_flaws(rows: DataFrame) -> list[str]:
+    """What in a query's plan would not scale."""
+    plan = physical_plan(rows)
+    return [flaw for flaw, pattern in UNSCALABLE.items() if re.search(pattern, plan)]
+
+
 def executed_plan(rows: DataFrame) -> str:
     """Run a query and give its physical plan as adaptive execution left it."""
     rows.collect()

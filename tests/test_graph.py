@@ -1,7 +1,7 @@
 """Graph algorithms against brute force, on shapes that are hard for them."""
 
 import random
-from itertools import pairwise
+from itertools import pairwise, permutations
 
 import pytest
 
@@ -12,13 +12,14 @@ from tests.support import assert_same_rows, frame
 
 @pytest.fixture(scope="module")
 def edges() -> list[tuple[str, str]]:
-    """A long ring that leads into a long chain, a hub on a cycle, and a random tangle."""
+    """A long ring that leads into a long chain, a hub on a cycle, a dense cycle group and a random tangle."""
     draw = random.Random(7)
     names = [f"n{number}" for number in draw.sample(range(1000), 260)]
     ring, chain, spokes, tangle = names[:40], names[40:140], names[140:200], names[200:]
     hub = [(spoke, "hub") for spoke in spokes[:31]] + [("hub", spoke) for spoke in spokes[29:]]
+    dense = [*permutations([f"d{number}" for number in range(25)], 2), (spokes[-1], "d0")]
     random_edges = {tuple(draw.sample(tangle, 2)) for _ in range(80)}
-    return [*pairwise([*ring, ring[0], *chain]), *hub, *sorted(random_edges)]
+    return [*pairwise([*ring, ring[0], *chain]), *hub, *dense, *sorted(random_edges)]
 
 
 @pytest.fixture
@@ -38,7 +39,6 @@ def test_shortest_paths_from_some_nodes(spark, edge_table, edges):
     assert_same_rows(graph.shortest_paths_from(edge_table, frame(spark, "src string", zip(starts))), expected)
 
 
-@pytest.mark.usefixtures("either_plan")
 def test_strong_components(edge_table, edges):
     assert_same_rows(graph.strong_components(edge_table), brute_force.units(edges).items())
 

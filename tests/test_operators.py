@@ -14,6 +14,8 @@ from tallyhouse.operators.joins import PAIRS_PER_TASK_SETTING, many_to_many_join
 from tallyhouse.operators.ranking import latest_per_key, top_per_key, top_rows
 from tallyhouse.operators.similarity import similar_texts
 from tallyhouse.operators.spread import COPIES_PER_TASK_SETTING, per_distinct_text, widen
+from tallyhouse.plans.permits.backfill import manual_permits
+from tallyhouse.sources import schemas
 from tests.brute_force import bigram_set
 from tests.support import assert_same_rows, executed_plan, frame, settings
 
@@ -107,6 +109,20 @@ def test_a_many_to_many_join_shares_out_a_key_that_multiplies(spark):
         assert_same_rows(many_to_many_join(right, left, ["key"]), right.join(left, "key"))
 
 
+@pytest.mark.usefixtures("split_everything")
+def test_a_split_left_join_keeps_unmatched_and_repeated_rows(spark):
+    left = frame(spark, "key int", zip([1] * 9 + [2] * 2 + [3] * 5 + [None] * 5 + [4, 5]))
+    right = frame(spark, "key int, tag int", [(key, 0) for key in [1] * 2 + [2] * 7 + [None] * 6 + [4, 6]])
+    assert_same_rows(many_to_many_join(left, right, ["key"], how="left"), left.join(right, "key", "left"))
+
+
+def test_a_licence_that_is_hot_on_both_sides_is_spread_over_tasks(spark):
+    sources = frame(spark, schemas.PERMIT_SOURCES, [("manual_1", "hot")] * 300 + [("details", "hot")] * 100)
+    with settings(spark, TASKS | {PAIRS_PER_TASK_SETTING: 1000}):
+        permits = manual_permits(sources)
+        assert permits.count() == 30_000 and largest_task_share(permits) < 0.35
+
+
 def test_copies_of_one_text_are_spread_and_get_the_same_findings(spark):
     rows = spark.range(6000).selectExpr("id", "if(id < 4000, 'common', string(id div 2)) AS script")
     with settings(spark, TASKS | {COPIES_PER_TASK_SETTING: 100}):
