@@ -30,6 +30,9 @@ _UP_TO_DATE = rf"\G((?:{_PLAIN}|;|{_QUOTED_NAME}|{_COMMENT}|(?!{DATE_LITERAL})(?
 _ALL_CLOSED = rf"\A(?:{_PLAIN}|{_CLOSED})*+\z"
 _ALL_BUT_BRACKETS = rf"""(?:[^()'"$]++|{_LITERAL}|{_QUOTED_NAME}|\$)++"""
 _DYNAMIC = rf"(?i)\A(?:(?:execute|do)(?!{WORD_CHARACTER})|(?:{_PLAIN}|'[^']*+'|{_QUOTED_NAME})*+\$\$)"
+_SPACED_DOT = rf"""("|(?<!{WORD_CHARACTER})(?!\d){WORD_CHARACTER}++)\s*+\.\s*+(?=["*]|(?!\d){WORD_CHARACTER})"""
+_ONLY_IN_BRACKETS = rf"""(?i)(?<!{WORD_CHARACTER}|\.)(only)\s*+\(\s*+((?:{WORD_CHARACTER}|[".])++)\s*+\)"""
+_MAY_NEED_TIDYING = r"(?i)\.\s|\s\.|only\s*+\("
 _INNERMOST = r"\(([^()]*+)\)"
 
 # How ``scopes`` shows a bracketed part in the text around it. No statement can hold a bare semicolon.
@@ -80,11 +83,17 @@ def defect(raw_text: Column, clean_text: Column) -> Column:
 def masked(clean_text: Column) -> Column:
     """A statement in which nothing quoted can be mistaken for SQL.
 
-    Literals are emptied, and the inside of each quoted name is written in hexadecimal.
+    Literals are emptied, and the inside of each quoted name is written in hexadecimal. Names lose
+    any white space around their dots, and the brackets that may surround them after ``ONLY``.
     """
+
+    def tidied(code: Column) -> Column:
+        tidy = F.regexp_replace(F.regexp_replace(code, _SPACED_DOT, "$1."), _ONLY_IN_BRACKETS, "$1 $2 ")
+        return F.when(code.rlike(_MAY_NEED_TIDYING), tidy).otherwise(code)
+
     pieces = F.split(F.regexp_replace(clean_text, _UP_TO_LITERAL, "$1''"), '"')
     encoded = F.transform(pieces, lambda piece, index: F.when(index % 2 == 1, F.hex(piece)).otherwise(piece))
-    return F.array_join(encoded, '"')
+    return let(F.array_join(encoded, '"'), tidied)
 
 
 def unmasked_name(part: Column) -> Column:

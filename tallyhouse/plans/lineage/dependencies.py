@@ -14,12 +14,13 @@ from tallyhouse.operators.joins import many_to_many_join, skew_join
 from tallyhouse.operators.ordered import previous, scan
 from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.operators.spread import spread
-from tallyhouse.plans.lineage.statements import script_lineage, table_pairs, with_lineage
+from tallyhouse.plans.lineage.statements import script_lineage, table_pairs, with_lineage, written_tables
 from tallyhouse.plans.runs.log import RUN_ORDER, STEP, latest_successes, placed_runs, succeeded
 from tallyhouse.plans.volumes.snapshots import SNAPSHOT_ORDER, TABLE, usable
 from tallyhouse.scratch import materialize
 
 EDGE = ["source_table", "target_table"]
+EDGE_TOTALS = {"run_count": "sum(run_count)", "first_seen": "min(first_seen)", "last_seen": "max(last_seen)"}
 
 
 def edges_per_job(log: DataFrame) -> DataFrame:
@@ -27,28 +28,13 @@ def edges_per_job(log: DataFrame) -> DataFrame:
 
     Edges from a table to itself and into tables without a schema, mostly temporary ones, are left out.
     """
-    scripts = (
-        log.where(succeeded() & F.col("sql_code").isNotNull())
-        .groupBy("function_name", without_dates(F.col("sql_code")).alias("sql_code"))
-        .agg(
-            F.expr("count(*) AS run_count"),
-            F.expr("min(begin_time) AS first_seen"),
-            F.expr("max(begin_time) AS last_seen"),
-        )
-    )
-    edges = _explode_pairs(scripts).where(
-        (F.col("source_table") != F.col("target_table")) & ~F.col("target_table").startswith(f"{DEFAULT_SCHEMA}.")
-    )
-    return add_up_edges(edges)
+    return _job_edges(_successful_scripts(log))
 
 
 def add_up_edges(job_edges: DataFrame) -> DataFrame:
     """Combine tallies of the same edge and job that come from different runs."""
-    return job_edges.groupBy(*EDGE, "function_name").agg(
-        F.expr("sum(run_count) AS run_count"),
-        F.expr("min(first_seen) AS first_seen"),
-        F.expr("max(last_seen) AS last_seen"),
-    )
+    totals = (F.expr(total).alias(name) for name, total in EDGE_TOTALS.items())
+    return job_edges.groupBy(*EDGE, "function_name").agg(*totals)
 
 
 def condense(job_edges: DataFrame) -> DataFrame:
@@ -149,13 +135,20 @@ def table_usage(snapshots: DataFrame, dependencies: DataFrame) -> DataFrame:
     )
 
 
-def stale_tables(dependencies: DataFrame, tolerance: timedelta = timedelta(days=1)) -> DataFrame:
+def stale_tables(log: DataFrame, tolerance: timedelta = timedelta(days=1)) -> DataFrame:
     """The edges whose source was written more than ``tolerance`` after it last fed the target.
 
     Such a target keeps a plausible row count, so the monitor alone would not notice that it is behind.
+    Every successful statement that changes the source's rows counts as a write, also one that reads no table.
     """
-    edges = materialize(dependencies.selectExpr(*EDGE, "last_seen AS last_fed"))
-    writes = edges.groupBy(F.col("target_table").alias("source_table")).agg(F.expr("max(last_fed) AS source_written"))
+    scripts = materialize(_successful_scripts(log))
+    edges = condense(_job_edges(scripts)).selectExpr(*EDGE, "last_seen AS last_fed")
+    writes = (
+        spread(scripts, ["sql_code"])
+        .select(F.explode(written_tables(F.col("sql_code"))).alias("source_table"), "last_seen")
+        .groupBy("source_table")
+        .agg(F.expr("max(last_seen) AS source_written"))
+    )
     behind = seconds_between(F.col("last_fed"), F.col("source_written")).cast("double")
     return (
         skew_join(edges, writes, ["source_table"])
@@ -164,6 +157,26 @@ def stale_tables(dependencies: DataFrame, tolerance: timedelta = timedelta(days=
     )
 
 
+def _successful_scripts(log: DataFrame) -> DataFrame:
+    """How often and when each job ran each of its scripts with success. Dates do not make a script new."""
+    return (
+        log.where(succeeded() & F.col("sql_code").isNotNull())
+        .groupBy("function_name", without_dates(F.col("sql_code")).alias("sql_code"))
+        .agg(
+            F.expr("count(*) AS run_count"),
+            F.expr("min(begin_time) AS first_seen"),
+            F.expr("max(begin_time) AS last_seen"),
+        )
+    )
+
+
+def _job_edges(scripts: DataFrame) -> DataFrame:
+    edges = _explode_pairs(scripts).where(
+        (F.col("source_table") != F.col("target_table")) & ~F.col("target_table").startswith(f"{DEFAULT_SCHEMA}.")
+    )
+    return add_up_edges(edges)
+
+
 def _explode_pairs(scripts: DataFrame) -> DataFrame:
     """Replace each job's distinct ``sql_code`` by one row per pair of source and target in it."""
     pairs = let(script_lineage(F.col("sql_code")), table_pairs)

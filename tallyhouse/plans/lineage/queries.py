@@ -49,7 +49,7 @@ def script_lineage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source columns of every column that a logged statement writes."""
-    return columns.column_lineage(read_input(spark, data_dir, "exec_log"))
+    return columns.column_lineage(*read_inputs(spark, data_dir, "exec_log", "table_columns"))
 
 
 def table_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def table_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tables that were last fed from a source more than a day before that source was last written."""
-    return dependencies.stale_tables(table_dependencies(spark, data_dir))
+    return dependencies.stale_tables(read_input(spark, data_dir, "exec_log"))
 
 
 def upstream_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,6 +58,17 @@ def table_pairs(lineage: Column) -> Column:
     return F.array_distinct(F.transform(edges, lambda edge: edge.dropFields("source_model", "target_model")))
 
 
+def written_tables(script: Column) -> Column:
+    """The distinct tables whose rows a script's readable statements change, whatever they read."""
+
+    def target(statement: Column) -> Column:
+        outer = sql_text.scopes(sql_text.masked(statement["clean_text"]))["outer"]
+        name = let(sql_tables.written_table(outer), lambda parts: sql_tables.qualified(parts)["name"])
+        return F.when(sql_text.defect(statement["raw_text"], statement["clean_text"]).isNull(), name)
+
+    return F.array_distinct(F.array_compact(F.transform(sql_text.statements(script), target)))
+
+
 def script_catalog(script: Column) -> Column:
     """For each statement of a script, a struct of ``verb``, ``schema_name``, ``table_name`` and ``title``."""
 

@@ -57,6 +57,8 @@ CERTIFICATES = """
     entries array<struct<field_name: string, field_value: string>>
 """
 
+TABLE_COLUMNS = "table_name string, column_names array<string>"
+
 BY_TABLE = {
     "row_snapshots": ROW_SNAPSHOTS,
     "row_rules": ROW_RULES,
@@ -70,4 +72,5 @@ BY_TABLE = {
     "staff_records": STAFF_RECORDS,
     "permit_files": PERMIT_FILES,
     "certificates": CERTIFICATES,
+    "table_columns": TABLE_COLUMNS,
 }

@@ -24,6 +24,7 @@ class Statement:
     verb: str | None = None
     schema: str | None = None
     table: str | None = None
+    target: str | None = None
     edges: set[tuple[str, str]] = field(default_factory=set)
 
     def title(self, number: int) -> str:
@@ -93,7 +94,7 @@ def _analysed(raw: str, clean: str, unclosed: bool) -> Statement:
         return statement
     statement.schema, statement.table = [None, *_parts(tree[at])][-2:]
     if not statement.error and (verb in ("insert", "update", "delete", "merge") or verb == "create" and "as" in words):
-        target = f"{statement.schema or '<default>'}.{statement.table}".lower()
+        statement.target = target = f"{statement.schema or '<default>'}.{statement.table}".lower()
         statement.edges = {(source, target) for source in _sources([*tree[:at], "target", *tree[at + 1 :]], True)}
     return statement
 

@@ -1,16 +1,20 @@
 """The lineage queries against a brute-force reading of the same log."""
 
+import re
 from collections import Counter, defaultdict
+from datetime import datetime
 from itertools import pairwise
 
 import pytest
 
 from tallyhouse.plans.expected import expected_sql
 from tallyhouse.plans.lineage import queries
+from tallyhouse.plans.lineage.dependencies import stale_tables
+from tallyhouse.sources import schemas
 from tests import brute_force
 from tests.brute_force import script_edges, statements
 from tests.expected_from_log import dependency_rows, latest_runs, successes
-from tests.support import assert_same_rows, records, warehouse_database
+from tests.support import assert_same_rows, frame, records, warehouse_database
 
 
 @pytest.fixture
@@ -125,7 +129,8 @@ def test_table_usage(spark, warehouse, graph):
 
 def test_stale_tables(spark, warehouse, log):
     dated = [(source, target, last_seen) for source, target, *_, last_seen in dependency_rows(log) if last_seen]
-    written = {target: last_seen for _, target, last_seen in sorted(dated, key=lambda edge: edge[2])}
+    in_order = sorted((run for run in successes(log) if run["begin_time"]), key=lambda run: run["begin_time"])
+    written = {found.target: run["begin_time"] for run in in_order for found in statements(run["sql_code"])}
     expected = [
         (source, target, fed, written[source], hours)
         for source, target, fed in dated
@@ -135,6 +140,19 @@ def test_stale_tables(spark, warehouse, log):
     assert_same_rows(queries.stale_tables(spark, warehouse), expected)
 
 
+def test_a_source_counts_as_written_whatever_it_was_loaded_from(spark):
+    fed, written = datetime(2024, 1, 1), datetime(2024, 1, 3)
+    scripts = [
+        (fed, "insert into dw.t select * from s.literal, s.staged, s.copied, s.untouched"),
+        (written, "insert into s.literal values (1)"),
+        (written, "insert into s.staged select * from temporary_rows"),
+        (written, "insert into s.copied select * from s.other"),
+    ]
+    runs = [{"id": 0, "begin_time": at, "sql_code": script, "sql_status": "成功"} for at, script in scripts]
+    expected = [(source, "dw.t", fed, written, 48.0) for source in ["s.literal", "s.staged", "s.copied"]]
+    assert_same_rows(stale_tables(frame(spark, schemas.EXEC_LOG, runs)), expected)
+
+
 def test_upstream_tables(spark, warehouse, graph):
     fed = {target for _, target in graph}
     expected = [
@@ -175,8 +193,18 @@ def test_rebuild_order(spark, warehouse, graph):
     assert_same_rows(queries.rebuild_order(spark, warehouse), expected)
 
 
-def test_column_lineage_stays_within_the_table_lineage(spark, warehouse, logged):
-    table_edges = {(run["id"], number, *edge) for run, number, found in logged for edge in found.edges}
+def test_column_lineage_stays_within_the_table_lineage_and_passes_temporary_tables(spark, warehouse, log):
+    table_edges, fed_through_temporary = set(), set()
+    for run in log:
+        behind = defaultdict(set)
+        for number, found in enumerate(statements(run["sql_code"]), start=1):
+            named = re.findall(r"(?i)\b(?:from|join)\s+(\w+)", found.clean_text) if found.target else []
+            inherited = {source for name in named for source in behind[f"<default>.{name.lower()}"]}
+            sources = inherited | {source for source, _ in found.edges}
+            behind[found.target] |= sources
+            table_edges |= {(run["id"], number, source, found.target) for source in sources}
+            fed_through_temporary |= {(run["id"], number)} if inherited else set()
     columns = queries.column_lineage(spark, warehouse).select("id", "statement_no", "source_table", "target_table")
     column_edges = set(map(tuple, columns.distinct().collect()))
     assert column_edges and column_edges <= table_edges
+    assert fed_through_temporary <= {edge[:2] for edge in column_edges}

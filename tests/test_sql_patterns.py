@@ -61,6 +61,8 @@ CATALOG = {
     "insert into dw.t (a, b": ("insert", "dw", "t"),
     "grant select on dw.t to readers": (None, None, None),
     "with a as (select 1": (None, None, None),
+    "update only (dw.t) set a = 1": ("update", "dw", "t"),
+    "select * from ONLY ( a . window )": ("select", "a", "window"),
     "selection": (None, None, None),
 }
 
@@ -86,6 +88,10 @@ LINEAGE = {
     "create materialized view dw.v (a) as select 1 from a.x with no data": "dw.v: a.x",
     "insert into dw.t " + "select * from (" * 300 + "select 1 from a.x" + ") s" * 300: "dw.t: a.x",
     "insert into dw.t select 1 from a.x where i in (" + "f('x'), " * 20_000 + "(select 1 from a.y))": "dw.t: a.x a.y",
+    "insert into dw.t select * from only (a.x)": "dw.t: a.x",
+    "update only (dw.t) set a = 1 from a . window w": "dw.t: a.window",
+    "insert into dw.t select x. from, y.b from a.x x, a.y y": "dw.t: a.x a.y",
+    "insert into dw.t select .5, 1. from a.x": "dw.t: a.x",
     "delete from dw.t where a = 1": None,
     "create table dw.t partition of a.x for values from (1) to (2)": None,
     "select * into dw.t from a.x": None,
@@ -116,10 +122,45 @@ COLUMNS = {
     "with w as (select a, b from s.x) update dw.t set (p, q) = (select b, a from w)": "p=x.b q=x.a",
     "merge into dw.t using s.x u on true when matched then update set p = u.a"
     " when not matched then insert (q, r) values (u.b, lower(u.c))": "p=x.a q=x.b r<x.c",
+    "insert into dw.t (p) select sum(a) filter (where b > 0) from s.x": "p<x.a",
+    "insert into dw.t (p, q) select a::timestamp without time zone, b::double precision from s.x": "p<x.a q<x.b",
+    "insert into dw.t select a + interval '1' day as p, cast(b as character varying) q from s.x": "p<x.a q<x.b",
+    "insert into dw.t (p) select sum(a) over (order by range range between 1 preceding and current row) from s.x": (
+        "p<x.a p<x.range"
+    ),
+    "insert into dw.t (p, q) select x.a, y.b from (s.x x join s.y y on x.i = y.i)": "p=x.a q=y.b",
+    "insert into dw.t (p, q) values (1, (select max(a) from s.x)), ((select b from s.y), 2)": "p=y.b q<x.a",
+    "insert into dw.t (p, q, r) select u.v, v, a from s.x x, lateral unnest(x.arr) u(v)": "p<x.arr q<x.arr r=x.a",
+    "insert into dw.t as t (p) select a from s.x on conflict (p) do update set q = t.r + excluded.p": (
+        "p=x.a q<t.r q<x.a"
+    ),
     "insert into dw.t values (1)": "",
     "delete from dw.t using s.x": "",
 }
 
+# Scripts that pass columns through temporary tables, with what reaches dw.t.
+SCRIPTS = {
+    "create temp table w as select a, b + 1 as c from s.x; insert into dw.t select w.* from w": "a=x.a c<x.b",
+    "create temp table w as select a, b from s.x; insert into dw.t (p, q) select * from w": "p=x.a q=x.b",
+    "create table w as select * from s.x; create table v as select -a as m from w; insert into dw.t select m from v": (
+        "m<x.a"
+    ),
+    "insert into w (m) select a from s.x; truncate w; insert into w (m) select b from s.x;"
+    " insert into dw.t select m from w; insert into w (m) select c from s.x": "m=x.b",
+    "insert into dw.t select a from unknown": "",
+}
+
+CATALOGUE = {"dw.t": ["p", "q", "r"], "s.x": ["a", "b"], "s.y": ["c"], "s.z": []}
+
+CATALOGUED = {
+    "insert into dw.t select * from s.x": "p=x.a q=x.b",
+    "insert into dw.t select c, x.* from s.x, s.y": "p=y.c q=x.a r=x.b",
+    "insert into dw.t (r, p) select * from s.x": "p=x.b r=x.a",
+    "insert into dw.t (p) select d from s.x, s.z": "p=z.d?",
+    "create temp table w as select b, a from s.x; insert into dw.t select * from w": "p=x.b q=x.a",
+    "create table dw.t as select * from s.x": "a=x.a b=x.b",
+}
+
 
 @pytest.fixture
 def findings(spark):
@@ -159,10 +200,14 @@ def test_sources_are_found_at_any_depth_and_nowhere_else(findings):
     assert {script: summary(rows) for script, rows in found.items()} == LINEAGE
 
 
-def test_written_columns_are_traced_to_their_sources(findings):
+@pytest.mark.parametrize(("catalogue", "expected"), [({}, COLUMNS | SCRIPTS), (CATALOGUE, CATALOGUED)])
+def test_written_columns_are_traced_to_their_sources(spark, findings, catalogue, expected):
     def notation(row):
         source = f"{row.source_table.partition('.')[2]}.{row.source_column}{'' if row.is_certain else '?'}"
         return f"{row.target_column}{'=' if row.is_copy else '<'}{source}"
 
-    found = findings(column_lineage, COLUMNS)
-    assert {script: " ".join(sorted(map(notation, rows))) for script, rows in found.items()} == COLUMNS
+    def summary(rows):
+        return " ".join(sorted(notation(row) for row in rows if row.target_table == "dw.t"))
+
+    found = findings(lambda log: column_lineage(log, frame(spark, schemas.TABLE_COLUMNS, catalogue.items())), expected)
+    assert {script: summary(rows) for script, rows in found.items()} == expected
