@@ -1,7 +1,5 @@
 """Commands for the batch jobs."""
 
-import pkgutil
-
 from pyspark.sql import DataFrame
 
 from tallyhouse.commands import settings
@@ -10,15 +8,17 @@ from tallyhouse.plans.approvals import jobs as approvals
 from tallyhouse.plans.certificates import jobs as certificates
 from tallyhouse.plans.certificates.fields import DEFAULT_COLUMNS
 from tallyhouse.plans.certificates.scale import building_scale
-from tallyhouse.plans.documents import decoders, pages
 from tallyhouse.plans.documents import jobs as documents
+from tallyhouse.plans.documents import pages
 from tallyhouse.plans.flows import jobs as flows
 from tallyhouse.plans.lineage import jobs as lineage
 from tallyhouse.plans.permits import jobs as permits
 from tallyhouse.plans.staff import jobs as staff
 from tallyhouse.plans.staff.activation import DEFAULT_ACTOR
 from tallyhouse.plans.volumes import jobs as volumes
+from tallyhouse.plans.volumes.collection import collect_row_counts
 from tallyhouse.sources.files import scan_files
+from tallyhouse.sources.inputs import input_path
 from tallyhouse.sources.json_folder import JsonFolder
 
 commands = Commands()
@@ -33,18 +33,31 @@ _BACKFILL = [
 _PAGE_TABLES = [writes("pages", "the table that pages are appended to"), writes("broken", "the table of failures")]
 
 
+@commands.add(
+    option("tables", nargs="+", metavar="NAME[=TABLE]", help="a table to count; default: NAME.parquet in --data"),
+    writes("snapshots", "the history that the counts are appended to"),
+)
+def collect_counts(job: Invocation) -> None:
+    """Count tables and append a snapshot of each to the history that the monitor reads."""
+    given = (text.partition("=") for text in job.options.tables)
+    locations = {name: location or input_path(job.options.data or ".", name) for name, _, location in given}
+    history = job.table("snapshots", volumes.SNAPSHOT_LAYOUT)
+    if unreadable := collect_row_counts(list(locations), lambda name: job.read(locations[name]), history, job.run_time):
+        raise SystemExit(f"all tables were counted except {', '.join(unreadable)}")
+
+
 @commands.add(*reads("row_snapshots", "row_rules"), *settings.WARNINGS)
 def refresh_warnings(job: Invocation) -> None:
     """Judge each table's newest row count against its rule."""
     snapshots, rules = job.inputs("row_snapshots", "row_rules")
-    volumes.refresh_warnings(snapshots, rules, job.table("warnings"), settings.watch(job), job.table("conflicts"))
+    volumes.refresh_warnings(snapshots, rules, job.table("warnings"), settings.watch(job), settings.conflicts(job))
 
 
 @commands.add(writes("snapshots", "the stored snapshots to label"), *reads("row_rules"), *settings.WARNINGS)
 def monitor_pass(job: Invocation) -> None:
     """Refresh the warnings, then write them onto today's snapshots."""
     snapshots, warnings = job.table("snapshots"), job.table("warnings")
-    volumes.monitor_pass(snapshots, job.input("row_rules"), warnings, settings.watch(job), job.table("conflicts"))
+    volumes.monitor_pass(snapshots, job.input("row_rules"), warnings, settings.watch(job), settings.conflicts(job))
 
 
 @commands.add(*reads("exec_log"), *settings.DIAGRAMS)
@@ -78,11 +91,10 @@ def quarantine_approvals(job: Invocation) -> None:
     approvals.quarantine_rejects(*job.inputs(*_APPROVAL_INPUTS), job.table("quarantine"))
 
 
-@commands.add(*reads("approval_history"), writes("newest", "the table of newest actions"), settings.BUCKETS, LOAD_NAME)
+@commands.add(*reads("approval_history"), writes("newest", "the table of newest actions"), LOAD_NAME)
 def merge_actions(job: Invocation) -> None:
     """Merge a load of approval actions into the table of each item's newest."""
-    newest = job.parquet_table("newest", approvals.action_layout(job.options.buckets))
-    approvals.merge_actions(job.input("approval_history"), newest, job.load)
+    approvals.merge_actions(job.input("approval_history"), job.parquet_table("newest"), job.load)
 
 
 @commands.add(*reads(*_PERMIT_INPUTS), _PERMIT_TARGET, *_BACKFILL, LOAD_NAME)
@@ -135,19 +147,6 @@ def extract_pages(job: Invocation) -> None:
     documents.store_pages(found, job.table("pages"), job.table("broken"), job.load)
 
 
-@commands.add(
-    *settings.FILES,
-    option("--renderer", metavar="MODULE:FUNCTION", type=pkgutil.resolve_name, default=decoders.pdf_images),
-    option("--recogniser", metavar="MODULE:FUNCTION", type=pkgutil.resolve_name, default=decoders.chinese_text),
-    *_PAGE_TABLES,
-    LOAD_NAME,
-)
-def recognise_pages(job: Invocation) -> None:
-    """Render scanned files to images and recognise the text of every page."""
-    found = pages.recognise_pages(_files(job), job.options.renderer, job.options.recogniser)
-    documents.store_pages(found, job.table("pages"), job.table("broken"), job.load)
-
-
 @commands.add(
     *reads("certificates"),
     writes("target", "the table that certificates are appended to"),

@@ -101,7 +101,7 @@ class Invocation:
         """The rows at any kind of location."""
         if location.startswith(CATALOG_PREFIX):
             return self.spark.table(location.removeprefix(CATALOG_PREFIX))
-        table = self._open(location)
+        table = self.open(location)
         if isinstance(table, ParquetTable) and not table.exists():
             return self.spark.read.parquet(location)
         return table.read()
@@ -109,7 +109,7 @@ class Invocation:
     def table(self, name: str, layout: str | None = None) -> Table | None:
         """The table that an option names, if it was given. ``layout`` applies to a new Parquet table."""
         location = getattr(self.options, name)
-        return self._open(location, layout) if location else None
+        return self.open(location, layout) if location else None
 
     def parquet_table(self, name: str, layout: str | None = None) -> ParquetTable:
         """Like ``table``, for a job that merges by partition and so cannot write to a database."""
@@ -118,7 +118,8 @@ class Invocation:
             raise UsageError(f"{_flag(name)} has to be a path")
         return table
 
-    def _open(self, location: str, layout: str | None = None) -> Table:
+    def open(self, location: str, layout: str | None = None) -> Table:
+        """The table at a path or in the database."""
         retry = Retry(self.options.attempts, self.options.wait_seconds)
         if location.startswith(CATALOG_PREFIX):
             raise UsageError(f"{location} can only be read")

@@ -7,10 +7,11 @@ from tallyhouse.plans.documents.structure import Cleaning
 from tallyhouse.plans.runs.log import SUCCESS
 from tallyhouse.plans.volumes.snapshots import Watch
 from tallyhouse.sources.parquet_table import DEFAULT_BUCKETS
+from tallyhouse.sources.table import Table
 
 WARNINGS = [
     writes("warnings", "the warnings table, which is replaced"),
-    writes("conflicts", "where to list tables with conflicting rules; default: the log", required=False),
+    writes("conflicts", "the list of tables with conflicting rules; default: WARNINGS_conflicts", required=False),
     option("--lookback-days", type=int, default=Watch.lookback_days, help="a snapshot's greatest age in whole days"),
     option("--excluded-prefix", default=Watch.excluded_prefix, help="tables named like this are not watched"),
     option("--stable-share", type=float, default=Watch.stable_share, help="mute tables this often at their maximum"),
@@ -32,7 +33,7 @@ DECODER = option(
     "--decoder",
     metavar="MODULE:FUNCTION",
     type=pkgutil.resolve_name,
-    help="turns a file's bytes into page texts, such as tallyhouse.plans.documents.decoders:pdf_text",
+    help="turns a file's bytes into page texts; default: UTF-8 with form feeds between pages",
 )
 
 DOCUMENTS = [
@@ -52,6 +53,11 @@ def watch(job: Invocation) -> Watch:
     return Watch(job.run_time, given.lookback_days, given.excluded_prefix, given.stable_share, given.tolerated_repeats)
 
 
+def conflicts(job: Invocation) -> Table:
+    """The table that the options of ``WARNINGS`` have conflicting rules listed in."""
+    return job.open(job.options.conflicts or f"{job.options.warnings.partition('#')[0].rstrip('/')}_conflicts")
+
+
 def cleaning(job: Invocation) -> Cleaning:
     """The cleaning that the options of ``DOCUMENTS`` ask for."""
     return Cleaning(phrases=job.options.phrase or Cleaning.phrases, longer_than=job.options.longer_than)

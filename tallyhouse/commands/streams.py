@@ -2,8 +2,6 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
-
 from tallyhouse.commands import settings
 from tallyhouse.commands.invocation import Commands, Invocation, Option, option, reads, writes
 from tallyhouse.plans.volumes.jobs import SNAPSHOT_LAYOUT
@@ -11,7 +9,7 @@ from tallyhouse.sources import schemas
 from tallyhouse.sources.json_folder import JsonFolder
 from tallyhouse.sources.parquet_table import by_day, by_hash
 from tallyhouse.streaming import approvals, documents, job_log, monitor
-from tallyhouse.streaming.feeds import DEFAULT_FILES_PER_BATCH, Feed, arriving_files, arriving_rows
+from tallyhouse.streaming.feeds import DEFAULT_FILES_PER_BATCH, Feed, arriving_rows, folder_feed
 
 commands = Commands()
 
@@ -25,7 +23,7 @@ def _pace(interval: timedelta = timedelta(minutes=5)) -> list[Option]:
         option("--checkpoint", metavar="FOLDER", required=True, help="where the job keeps its place in the feed"),
         option("--every", metavar="MINUTES", type=_minutes, default=interval, help="default: %(default)s"),
         option("--catch-up", action="store_true", help="process what has arrived and stop"),
-        option("--files-per-batch", type=int, default=DEFAULT_FILES_PER_BATCH),
+        option("--files-per-batch", type=int, default=DEFAULT_FILES_PER_BATCH, help="Parquet files per batch"),
     ]
 
 
@@ -43,7 +41,7 @@ def stream_warnings(job: Invocation) -> None:
         job.table("snapshots", SNAPSHOT_LAYOUT),
         job.table("warnings"),
         lambda: settings.watch(job),
-        job.table("conflicts"),
+        settings.conflicts(job),
     ).awaitTermination()
 
 
@@ -74,11 +72,10 @@ def stream_flows(job: Invocation) -> None:
 )
 def stream_dependencies(job: Invocation) -> None:
     """Keep the table dependency graph current as log rows arrive."""
-    layout = by_hash("target_table", job.options.buckets)
     job_log.track_dependencies(
         _table_feed(job, "exec_log"),
-        job.parquet_table("job_edges", layout),
-        job.table("dependencies", layout),
+        job.parquet_table("job_edges", by_hash("target_table", job.options.buckets)),
+        job.parquet_table("dependencies"),
         job.table("quarantine"),
     ).awaitTermination()
 
@@ -99,12 +96,11 @@ def stream_failures(job: Invocation) -> None:
     *reads("exec_log"),
     writes("job_runs", "the table of whole job runs"),
     option("--gap", metavar="MINUTES", type=_minutes, default=job_log.DEFAULT_RUN_GAP, help="default: %(default)s"),
-    settings.BUCKETS,
     *_pace(),
 )
 def stream_job_runs(job: Invocation) -> None:
     """Group step records into job runs by the pauses between them."""
-    job_runs = job.parquet_table("job_runs", by_hash("function_name", job.options.buckets))
+    job_runs = job.parquet_table("job_runs", job_log.JOB_RUN_LAYOUT)
     job_log.stitch_job_runs(_table_feed(job, "exec_log"), job_runs, job.options.gap).awaitTermination()
 
 
@@ -119,8 +115,8 @@ def stream_decisions(job: Invocation) -> None:
     approvals.count_decisions(
         _table_feed(job, "approval_history"),
         job.input("approval_items"),
-        job.parquet_table("counts"),
-        job.table("counted"),
+        job.parquet_table("counts", approvals.DECISION_LAYOUT),
+        job.parquet_table("counted", approvals.DECISION_LAYOUT),
     ).awaitTermination()
 
 
@@ -129,7 +125,7 @@ def stream_documents(job: Invocation) -> None:
     """Watch a folder and ingest every new document once."""
     given = job.options
     if given.folder:
-        feed = _feed(job, arriving_files(job.spark, given.folder, given.pattern, given.files_per_batch))
+        feed = folder_feed(job.spark, given.folder, given.checkpoint, _interval(job), given.pattern)
     else:
         feed = _table_feed(job, "permit_files")
     tables = job.table("documents"), job.table("skipped")
@@ -138,8 +134,8 @@ def stream_documents(job: Invocation) -> None:
 
 def _table_feed(job: Invocation, table: str) -> Feed:
     rows = arriving_rows(job.spark, job.location(table), schemas.BY_TABLE[table], job.options.files_per_batch)
-    return _feed(job, rows)
+    return Feed(rows, job.options.checkpoint, _interval(job))
 
 
-def _feed(job: Invocation, rows: DataFrame) -> Feed:
-    return Feed(rows, job.options.checkpoint, None if job.options.catch_up else job.options.every)
+def _interval(job: Invocation) -> timedelta | None:
+    return None if job.options.catch_up else job.options.every

@@ -58,17 +58,27 @@ def truncate(job: Invocation) -> None:
     job.table("target").truncate()
 
 
-@commands.add(
-    writes("target", "a Parquet table or, with --is-diagrams, a folder of diagrams"),
-    option("--is-diagrams", action="store_true"),
-)
+@commands.add(writes("target", "the Parquet table to maintain"))
+def compact(job: Invocation) -> None:
+    """Merge the small files of a table, and list the folders that it no longer uses."""
+    job.parquet_table("target").maintain()
+    unused_folders(job)
+
+
+@commands.add(writes("target", "a Parquet table"))
 def unused_folders(job: Invocation) -> None:
     """List the folders whose contents have been replaced."""
-    target = JsonFolder(job.spark, job.options.target) if job.options.is_diagrams else job.parquet_table("target")
-    for folder in target.unused_folders():
+    for folder in job.parquet_table("target").unused_folders():
         print(folder)
 
 
+@commands.add(option("--diagrams", metavar="FOLDER", required=True))
+def retired_flows(job: Invocation) -> None:
+    """List the diagram files that earlier runs wrote for jobs that have none now."""
+    for (path,) in JsonFolder(job.spark, job.options.diagrams).retired_files().toLocalIterator():
+        print(path)
+
+
 @commands.add(option("job_name"), option("--diagrams", metavar="FOLDER", required=True))
 def locate_flow(job: Invocation) -> None:
     """Print the path of a job's current flow diagram."""

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.plans.approvals.status import latest_actions, latest_status, rejected_rows
-from tallyhouse.sources.parquet_table import DEFAULT_BUCKETS, ParquetTable, by_hash
+from tallyhouse.plans.approvals.status import ACTION_COLUMNS, ACTION_ORDER, latest_status, rejected_rows
+from tallyhouse.sources.parquet_table import ParquetTable, Rollup
 from tallyhouse.sources.table import Load, Table, fit_by_position
 
 STATUS_SCHEMA = """
@@ -15,10 +15,7 @@ STATUS_SCHEMA = """
     flow_code string, flow_version string, step_code string, step_version string
 """
 
-
-def action_layout(buckets: int = DEFAULT_BUCKETS) -> str:
-    """The layout of the table of newest actions. A merge rewrites only the buckets of its items."""
-    return by_hash("item_id", buckets)
+_NEWEST_ACTION = Rollup.latest(["item_id"], ACTION_COLUMNS, ACTION_ORDER)
 
 
 def load_status(items: DataFrame, history: DataFrame, flow_defs: DataFrame, status: Table) -> None:
@@ -36,8 +33,8 @@ def quarantine_rejects(items: DataFrame, history: DataFrame, flow_defs: DataFram
 
 
 def merge_actions(new_actions: DataFrame, newest: ParquetTable, load: Load | None = None) -> None:
-    """Merge a load of actions into the table of each item's newest one.
+    """Merge a load of actions into the table of each item's newest one, without reading the table.
 
     Loads may come in any order and more than once. Naming a ``load`` only saves the work of a repeat.
     """
-    newest.merge(latest_actions(new_actions), lambda stored, new: latest_actions(stored.union(new)), load)
+    newest.accumulate(new_actions.where("item_id IS NOT NULL").select("item_id", *ACTION_COLUMNS), _NEWEST_ACTION, load)

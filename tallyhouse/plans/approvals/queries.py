@@ -31,7 +31,7 @@ def latest_action_merge(
     last_month = (this_month - timedelta(days=1)).replace(day=1)
     handled_on = day_of("handled_at")
     load_name = F.when(handled_on < last_month, "archive").when(handled_on < this_month, "last").otherwise("since")
-    newest = scratch_table(spark, "newest-actions", jobs.action_layout())
+    newest = scratch_table(spark, "newest-actions")
     for name in ["archive", "last", "since"]:
         jobs.merge_actions(history.where(load_name == name), newest, Load(name))
     return newest.read()

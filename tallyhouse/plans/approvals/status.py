@@ -15,12 +15,13 @@ ACTION_COLUMNS = ["serial_no", "status", "status_name", "office", "handler", "ha
 
 # The statuses that close an item.
 DECISIONS = ["approved", "refused", "withdrawn"]
+ACTION_ORDER = ["handled_at IS NULL", "handled_at", "serial_no"]
 
 
 def latest_actions(history: DataFrame) -> DataFrame:
     """The newest action of every item. One without a time counts as newer than any dated one."""
     actions = history.where("item_id IS NOT NULL").select("item_id", *ACTION_COLUMNS)
-    return latest_per_key(actions, ["item_id"], [F.isnull("handled_at"), "handled_at", "serial_no"])
+    return latest_per_key(actions, ["item_id"], [F.expr(term) for term in ACTION_ORDER])
 
 
 def item_departments(items: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def ingest_documents(
 
 
 def store_pages(page_rows: DataFrame, pages: Table, broken: Table, load: Load | None = None) -> None:
-    """Append the pages of ``file_pages`` or ``recognise_pages`` to one table and their errors to another."""
+    """Append the pages of ``file_pages`` to one table and their errors to another."""
     page_rows = materialize(page_rows)
     broken.append(page_rows.where("error IS NOT NULL").drop("page_text"), load)
     pages.append(page_rows.where("page_text IS NOT NULL").drop("error"), load)

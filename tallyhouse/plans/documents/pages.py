@@ -7,26 +7,19 @@ from itertools import islice
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
-
-from tallyhouse.session import shuffle_partitions
+from pyspark.sql.pandas.types import from_arrow_schema
 
 MISSING = "missing"
 UNDECODABLE = "undecodable"
-UNRECOGNISED = "unrecognised"
 
-# Small, because a row can hold the image of a page.
-_ROWS_PER_BATCH = 64
+_DECODED = pa.schema({"filename": pa.string(), "pages": pa.list_(pa.string()), "error": pa.string()})
+
+# Small, because a file can have hundreds of pages.
+_FILES_PER_BATCH = 64
 
 PageDecoder = Callable[[bytes], Iterable[str]]
 """Gives the text of each page of a file, or raises if the file is broken."""
 
-PageRenderer = Callable[[bytes], Iterable[bytes]]
-"""Gives an image of each page of a file, or raises if the file is broken."""
-
-TextRecogniser = Callable[[bytes], str]
-"""Gives the text on the image of a page."""
-
 
 def decode_files(files: DataFrame, decoder: PageDecoder | None = None) -> DataFrame:
     """One row per file: its ``filename`` and either its ``pages`` or an ``error``.
@@ -40,12 +33,7 @@ def decode_files(files: DataFrame, decoder: PageDecoder | None = None) -> DataFr
             F.when(F.is_valid_utf8(text), F.split(text, "\f")).alias("pages"),
             F.when(text.isNull(), MISSING).when(~F.is_valid_utf8(text), UNDECODABLE).alias("error"),
         )
-
-    def decode(file: dict) -> Iterator[dict]:
-        if pages := list(decoder(file["content"])):
-            yield {"pages": pages}
-
-    return _apply_to_content(files, ["filename"], decode, {"pages": pa.list_(pa.string())}, UNDECODABLE)
+    return _decode_with(files, decoder)
 
 
 def file_pages(decoded: DataFrame) -> DataFrame:
@@ -60,59 +48,24 @@ def readable_pages(decoded: DataFrame) -> DataFrame:
     return file_pages(decoded).where("page_no IS NOT NULL").drop("error")
 
 
-def recognise_pages(files: DataFrame, render: PageRenderer, recognise: TextRecogniser) -> DataFrame:
-    """Rows like those of ``file_pages`` for scanned files, with each page's text on one line.
-
-    Recognition costs far more than rendering, so the images are dealt out evenly in between, and a
-    file of hundreds of pages is read by many tasks.
-    """
+def _decode_with(files: DataFrame, decoder: PageDecoder) -> DataFrame:
+    """Run a caller's decoder on each file. One for which it raises or finds no page is undecodable."""
 
-    def images(file: dict) -> Iterator[dict]:
-        for page_no, image in enumerate(render(file["content"]), start=1):
-            yield {"page_no": page_no, "content": image}
-
-    def text(page: dict) -> Iterator[dict]:
-        yield {"page_text": recognise(page["content"]).replace("\n", "")}
-
-    page, image_columns = ["filename", "page_no"], {"page_no": pa.int32(), "content": pa.binary()}
-    rendered = _apply_to_content(files, ["filename"], images, image_columns, UNDECODABLE)
-    dealt_out = rendered.repartition(shuffle_partitions(files.sparkSession), *page)
-    return _apply_to_content(dealt_out, page, text, {"page_text": pa.string()}, UNRECOGNISED)
-
-
-def _apply_to_content(
-    rows: DataFrame,
-    keys: list[str],
-    convert: Callable[[dict], Iterator[dict]],
-    outputs: dict[str, pa.DataType],
-    failure: str,
-) -> DataFrame:
-    """Run a caller's code on each row's ``content``, with an error row where it raises or gives nothing."""
-    inputs = rows.select(*keys, "content", *({"error"} & set(rows.columns)))
-    schema = pa.schema([*to_arrow_schema(rows.select(*keys).schema), *outputs.items(), ("error", pa.string())])
-
-    def results(row: dict) -> Iterator[dict]:
-        if row["content"] is None:
-            yield {"error": row.get("error") or MISSING}
-            return
+    def outcome(filename: str, content: bytes | None) -> dict:
+        if content is None:
+            return {"error": MISSING}
         try:
-            converted = convert(row)
-            yield next(converted, {"error": failure})
-            yield from converted
+            pages = list(decoder(content))
         except (ImportError, MemoryError):
             raise
         except Exception as error:
-            logging.getLogger(__name__).warning("Cannot read %s: %r", row["filename"], error)
-            yield {"error": failure}
-
-    def convert_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        converted = (
-            {key: row[key] for key in keys} | result
-            for batch in batches
-            for row in batch.to_pylist()
-            for result in results(row)
-        )
-        while chunk := list(islice(converted, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(chunk, schema)
+            logging.getLogger(__name__).warning("Cannot read %s: %r", filename, error)
+            pages = []
+        return {"pages": pages} if pages else {"error": UNDECODABLE}
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoded = ({"filename": file["filename"]} | outcome(**file) for batch in batches for file in batch.to_pylist())
+        while some := list(islice(decoded, _FILES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, _DECODED)
 
-    return inputs.mapInArrow(convert_batches, from_arrow_schema(schema))
+    return files.select("filename", "content").mapInArrow(decode, from_arrow_schema(_DECODED))

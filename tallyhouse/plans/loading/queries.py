@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import day_of
+from tallyhouse.operators.joins import skew_join
 from tallyhouse.plans import DEFAULT_RUN_TIME
 from tallyhouse.plans.runs.log import FAILURE
 from tallyhouse.plans.volumes.snapshots import Watch
@@ -47,6 +48,26 @@ def truncate_and_reload(
     return reduce(DataFrame.unionByName, phases)
 
 
+def history_compaction(spark: SparkSession, data_dir: str, loads: int = 5) -> DataFrame:
+    """Per day, the rows and files of a much reloaded copy of the snapshots, before and after its maintenance."""
+    snapshots, stored = read_input(spark, data_dir, "row_snapshots"), scratch_table(spark, "snapshots")
+    stored.append(snapshots)
+    stored.replace(snapshots)
+    stored.truncate()
+    for load in range(loads):
+        stored.append(snapshots.where(F.pmod(F.xxhash64("id"), F.lit(loads)) == load), Load("reload", load))
+
+    day = day_of("create_time").alias("day")
+    before = materialize(stored.stored_rows().groupBy(day).agg(F.expr("count(DISTINCT file) AS files_before")))
+    stored.maintain()
+    on_disk = [F.expr("count(*) AS stored_rows"), F.expr("count(DISTINCT file) AS files_after")]
+    shown = [F.expr("count(*) AS row_total"), F.expr("min(id) AS first_id"), F.expr("max(id) AS last_id")]
+    days = stored.read().groupBy(day).agg(*shown)
+    for measured in (stored.stored_rows().groupBy(day).agg(*on_disk), before):
+        days = skew_join(days, measured, ["day"], nulls_match=True)
+    return days.select("day", "row_total", "first_id", "last_id", "stored_rows", "files_before", "files_after")
+
+
 def database_round_trip(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """The failed runs, read in parallel from a database table that all run outcomes were written to.
 

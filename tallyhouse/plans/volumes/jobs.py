@@ -1,6 +1,5 @@
 """The monitor as a job that keeps stored tables current."""
 
-import logging
 from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame
@@ -11,32 +10,16 @@ from tallyhouse.plans.volumes.snapshots import Watch
 from tallyhouse.sources.parquet_table import by_day
 from tallyhouse.sources.table import Table
 
-logger = logging.getLogger(__name__)
-
 # With this layout a pass reads only the days of its lookback and rewrites only the current one.
 SNAPSHOT_LAYOUT = by_day("create_time")
 
-_CONFLICTS_IN_LOG = 20
-
 
-def refresh_warnings(
-    snapshots: DataFrame, rules: DataFrame, warnings: Table, watch: Watch, conflicts: Table | None = None
-) -> None:
-    """Replace the warnings table, and report the tables that have conflicting rules."""
-    report_conflicts(rules, conflicts)
+def refresh_warnings(snapshots: DataFrame, rules: DataFrame, warnings: Table, watch: Watch, conflicts: Table) -> None:
+    """Replace the warnings, and the list of all tables that go unwatched because their rules conflict."""
+    conflicts.replace(conflicting_rules(rules))
     warnings.replace(row_count_alerts(snapshots, rules, watch))
 
 
-def report_conflicts(rules: DataFrame, conflicts: Table | None) -> None:
-    """List the tables with conflicting rules in ``conflicts``, or without it name the first in the log."""
-    found = conflicting_rules(rules)
-    if conflicts is not None:
-        conflicts.replace(found)
-    elif first := found.orderBy("table_name").take(_CONFLICTS_IN_LOG):
-        names = ", ".join(row.table_name for row in first)
-        logger.warning("Tables that go unwatched because their rules conflict include: %s", names)
-
-
 def todays_snapshots(snapshots: Table, watch: Watch) -> DataFrame:
     """The stored snapshots of the run's day, which are the only ones that a pass may change."""
     today = watch.run_time.date()
@@ -44,13 +27,16 @@ def todays_snapshots(snapshots: Table, watch: Watch) -> DataFrame:
     return snapshots.read_after("create_time", before_today).where(day_of("create_time") == today)
 
 
-def monitor_pass(
-    snapshots: Table, rules: DataFrame, warnings: Table, watch: Watch, conflicts: Table | None = None
-) -> None:
+def monitor_pass(snapshots: Table, rules: DataFrame, warnings: Table, watch: Watch, conflicts: Table) -> None:
     """Refresh the warnings, then label today's snapshots.
 
     Labels play no part in the warnings, so a pass that stopped between its two writes is completed
     by running it again, and a second pass changes nothing.
     """
     refresh_warnings(snapshots.read_after("create_time", watch.start), rules, warnings, watch, conflicts)
-    snapshots.upsert(label_snapshots(todays_snapshots(snapshots, watch), warnings.read(), watch), ["id"])
+    store_labels(snapshots, todays_snapshots(snapshots, watch), warnings, watch)
+
+
+def store_labels(snapshots: Table, todays: DataFrame, warnings: Table, watch: Watch) -> None:
+    """Put all of today's snapshots back, labelled by the warnings."""
+    snapshots.revise_day(label_snapshots(todays, warnings.read(), watch), ["id"], "create_time", watch.run_time.date())

@@ -3,16 +3,23 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import moment
 from tallyhouse.plans import DEFAULT_RUN_TIME
 from tallyhouse.plans.volumes import alerts, audits, jobs, trends
+from tallyhouse.plans.volumes.collection import collect_row_counts
 from tallyhouse.plans.volumes.snapshots import Watch
+from tallyhouse.sources import schemas
 from tallyhouse.sources.inputs import read_input, read_inputs
 from tallyhouse.sources.parquet_table import scratch_table
 
 BACKTEST_DAYS = 29
 MUTING_SHARE = 0.9
 
+# The catalogue describes the warehouse and is no part of it.
+COUNTED_TABLES = [table for table in schemas.BY_TABLE if table != "table_columns"]
+
 
 def row_count_alerts(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """The monitor's verdict on every watched table, which is where a broken load first shows."""
@@ -34,6 +41,16 @@ def row_count_monitor_pass(
     return stored.read()
 
 
+def row_count_collection(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """The snapshots that one counting run over the warehouse's own tables adds to a stored copy of the history."""
+    history, snapshots = scratch_table(spark, "snapshots"), read_input(spark, data_dir, "row_snapshots")
+    history.append(snapshots)
+    collect_row_counts(COUNTED_TABLES, lambda table: read_input(spark, data_dir, table), history, run_time)
+    added = history.read().where(F.col("create_time") == moment(run_time)).join(snapshots, "id", "left_anti")
+    history_rows = F.lit(history.read().count()).cast("long").alias("history_rows")
+    return added.select("table_name", "id", "row_count", "create_time", history_rows)
+
+
 def stable_tables(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Candidates for muting: tables at their weekly maximum in nine snapshots of ten."""
     snapshots = read_input(spark, data_dir, "row_snapshots")

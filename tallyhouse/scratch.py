@@ -21,9 +21,9 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if named := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
         return named.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    return _single_machine_folder()
+    return _single_machine_folder().name
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -60,5 +60,6 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @functools.cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="tallyhouse-")
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    """A stand-in for the shared folder in a local session, which is removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="tallyhouse-", ignore_cleanup_errors=True)

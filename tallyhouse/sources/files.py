@@ -1,51 +1,87 @@
-"""A folder of files as a table of ``filename``, ``modified_at`` and ``content``.
+"""A folder of files as a table of ``filename``, ``modified_at`` (in UTC), ``content`` and ``read_error``.
 
-As everywhere in Spark, names that start with a dot or an underscore are hidden.
+The folder is listed into a stored table of names, and the files are then read by as many tasks as there are.
 """
 
-from urllib.parse import unquote
+from collections.abc import Iterator
+from fnmatch import fnmatchcase
+from itertools import islice
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from tallyhouse.operators.spread import spread
+from tallyhouse.scratch import materialize
 from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.task_files import TaskFolder
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_FILES = pa.schema(
+    {"filename": pa.string(), "modified_at": pa.timestamp("us"), "content": pa.binary(), "read_error": pa.string()}
+)
+
+_ROWS_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 16 << 20
 
 
 def scan_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """One row per file directly in ``folder`` whose name matches the glob ``pattern``."""
-    files = read_files(spark, spark.read, folder, pattern)
-    # Spark lists an empty file but gives no row for it, so those are added by name, without a time.
-    listing = [(address, unquote(address.rpartition("/")[2])) for address in files.inputFiles()]
-    empty_files = (
-        spark.createDataFrame(listing, "address string, filename string")
-        .where(F.col("address").rlike(_directly_in(spark, folder)))
-        .join(files, "filename", "left_anti")
-        .select("filename", F.lit(b"").alias("content"))
-    )
-    return files.unionByName(empty_files, allowMissingColumns=True)
-
-
-def read_files(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str, pattern: str
-) -> DataFrame:
-    """The files with content directly in ``folder``, through a batch or a streaming reader."""
-    # Asking for a recursive listing is what stops Spark from taking subfolders for partitions.
-    reader = reader.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    return (
-        reader.schema(_BINARY_FILE_SCHEMA)
-        .load(folder)
-        .where(F.col("_metadata.file_path").rlike(_directly_in(spark, folder)))
-        .selectExpr(
-            "substring_index(path, '/', -1) AS filename",
-            "CAST(modificationTime AS timestamp_ntz) AS modified_at",
-            "content",
-        )
-    )
-
-
-def _directly_in(spark: SparkSession, folder: str) -> str:
-    """A pattern for the addresses that are one level deeper than the folder."""
-    return f"^[^/]*(//[^/]*)?(/[^/]+){{{Folder(spark, folder).depth() + 1}}}$"
+    """One row per file directly in ``folder`` whose name matches the glob ``pattern``.
+
+    Empty files count, and so do names that start with a dot or an underscore.
+    """
+    return read_files(list_files(spark, folder, pattern), folder)
+
+
+def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The ``filename`` of each row that ``scan_files`` would give now. Bytes that are no UTF-8 show as ``?``."""
+    address = Folder(spark, folder).address
+
+    def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = (name.encode(errors="replace") for name in TaskFolder(address).names() if fnmatchcase(name, pattern))
+        while some := list(islice(names, _ROWS_PER_BATCH)):
+            yield pa.record_batch({"filename": pa.array(some, pa.string())})
+
+    return materialize(spark.range(1, numPartitions=1).mapInArrow(listing, "filename string"))
+
+
+def read_files(names: DataFrame, folder: str) -> DataFrame:
+    """The file of each ``filename``. One that cannot be read has a ``read_error`` in place of its content."""
+    address = Folder(names.sparkSession, folder).address
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, rows, size = TaskFolder(address), [], 0
+        for name in (name for batch in batches for name in batch["filename"].to_pylist()):
+            try:
+                modified_at, content = files.read(name)
+                rows.append({"filename": name, "modified_at": modified_at, "content": content})
+                size += len(content)
+            except OSError as error:
+                rows.append({"filename": name, "read_error": str(error)})
+            if size >= _BYTES_PER_BATCH or len(rows) >= _ROWS_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(rows, _FILES)
+                rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, _FILES)
+
+    columns = from_arrow_schema(_FILES, prefer_timestamp_ntz=True)
+    return spread(names.select("filename"), ["filename"]).mapInArrow(read, columns)
+
+
+def write_files(files: DataFrame, folder: str) -> DataFrame:
+    """Write each ``content`` under its distinct ``filename``, right away.
+
+    Gives the other columns back, with whether each file ``is_new``. A name must not hold a slash.
+    """
+    address = Folder(files.sparkSession, folder).create().address
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        target = TaskFolder(address)
+        for batch in batches:
+            is_new = []
+            for name, content in zip(batch["filename"].to_pylist(), batch["content"]):
+                if "/" in name:
+                    raise ValueError(f"{name} would not be directly in the folder")
+                is_new.append(not target.contains(name))
+                target.write(name, content.as_py())
+            yield batch.drop_columns("content").append_column("is_new", pa.array(is_new, pa.bool_()))
+
+    return materialize(files.mapInArrow(write, files.selectExpr("* EXCEPT (content)", "true AS is_new").schema))

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +15,22 @@ class Folder:
         self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made: set[str] = set()
+
+    @property
+    def address(self) -> str:
+        """The folder's path in full, with the scheme of its file system."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
+    @property
+    def made(self) -> list[str]:
+        """The names that ``fresh_name`` gave out and that have not been removed."""
+        return sorted(self._made)
+
+    def create(self) -> Self:
+        """Make the folder, unless it exists."""
+        self._files.mkdirs(self._hadoop_path(self.path))
+        return self
 
     def names(self, subfolder: str) -> list[str]:
         """The names directly in a subfolder, sorted; none if it does not exist."""
@@ -21,9 +38,9 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._resolve(subfolder)))
 
-    def depth(self) -> int:
-        """How many levels the folder lies below the root of its file system."""
-        return self._files.makeQualified(self._hadoop_path(self.path)).depth()
+    def size_of(self, name: str) -> int:
+        """The bytes in a subfolder."""
+        return self._files.getContentSummary(self._resolve(name)).getLength()
 
     def contains(self, name: str) -> bool:
         """Whether a file or folder of that name exists."""
@@ -48,16 +65,29 @@ class Folder:
         if self.contains(name) or not self._files.rename(draft, self._resolve(name)):
             raise FileExistsError(f"{self.path}/{name} was written by someone else")
 
+    def fresh_name(self, prefix: str) -> str:
+        """A name that nothing has used, for a subfolder that the caller is about to make."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        self._made.add(name)
+        return name
+
+    def remove_own(self, name: str) -> None:
+        """Remove a subfolder that ``fresh_name`` named, or one directly in it. Nothing else can be removed."""
+        parent, _, child = name.rpartition("/")
+        if name not in self._made and (parent not in self._made or child == ".."):
+            raise PermissionError(f"{self.path}/{name} was not made in this run")
+        self._files.delete(self._resolve(name), True)
+        self._made.discard(name)
+
     @contextmanager
     def temporary_subfolder(self, prefix: str) -> Iterator[str]:
         """Make a subfolder with a fresh name, and remove it, and nothing else, at the end of the block."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        made = self._resolve(name)
-        self._files.mkdirs(made)
+        name = self.fresh_name(f"{prefix}-")
+        self._files.mkdirs(self._resolve(name))
         try:
             yield f"{self.path}/{name}"
         finally:
-            self._files.delete(made, True)
+            self.remove_own(name)
 
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -1,86 +1,110 @@
-"""A folder with one JSON file per name.
+"""A folder with one JSON file per name, at a path that follows from the name::
 
-Each write puts its files in a new subfolder, and an index table says where every name's current file
-is. Readers therefore never see half an export, and no file is ever overwritten::
-
-    <folder>/files/<write id>/shelf=<number>/name=<name>-<digest>/*.json
+    <folder>/files/<name>-<digest>.json
     <folder>/index
+
+A viewer needs no job to find a file, and every task writes its own. A new document takes the place of the
+old one whole. The index table says which names are current, and which run created each file.
 """
 
+import hashlib
+import re
 import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.scratch import materialize
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.sources.files import read_files, write_files
 from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.parquet_table import ParquetTable
-from tallyhouse.sources.table import empty_frame
+from tallyhouse.sources.parquet_table import ParquetTable, Rollup
+from tallyhouse.sources.task_files import TaskFolder
+
+# A file name is the start of the name, made harmless, and a digest that keeps similar names apart.
+_UNSAFE = "[^A-Za-z0-9._-]"
+_READABLE_LENGTH = 100
+_DIGEST_LENGTH = 32
 
-# Shelves keep folders small, and let Spark list the files with one task per shelf instead of one per name.
-_SHELVES = 64
+_INDEX = "name string, is_current boolean, created_by string, revision bigint"
+_NEWEST_ENTRY = Rollup.latest(["name"], ["is_current", "created_by", "revision"], ["revision"])
 
 
 class JsonFolder:
-    """JSON documents that are written from, and found by, a unique ``name``."""
+    """JSON documents that are written from, and found by, a unique ``name``.
+
+    When a name loses its document, its file is removed if it was created through this object. A file from another
+    run is never removed: ``retired_files`` lists it.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._files = Folder(spark, f"{path.rstrip('/')}/files")
         self._index = ParquetTable(spark, f"{path.rstrip('/')}/index")
+        self._run = uuid.uuid4().hex
 
     def replace(self, documents: DataFrame) -> None:
-        """Make the folder hold exactly ``documents``: rows of a ``name`` and a ``document`` struct."""
-        self._index.replace(self._write(documents))
+        """Make ``documents``, rows of a ``name`` and a ``document`` struct, the only current ones."""
+        self._write(documents, self._index.create(_INDEX).read())
 
     def update(self, names: DataFrame, documents: DataFrame) -> None:
-        """Rewrite the files of ``names`` only. One of them that has no document loses its file."""
-        self._index.merge(self._write(documents), lambda old, new: old.join(names, "name", "left_anti").union(new))
+        """Rewrite the files of ``names`` only. One of them that has no document is retired."""
+        self._write(documents, self._index.create(_INDEX).read_matching(names))
 
     def locate(self, name: str) -> str | None:
-        """The path of a name's file, or None if it has none."""
-        entry = self._index.read().where(F.col("name") == name).first()
-        if entry is None:
-            return None
-        (file,) = (found for found in self._files.names(entry.folder) if found.endswith(".json"))
-        return f"{self._files.path}/{entry.folder}/{file}"
+        """The path of a name's file, or None if there is no such file."""
+        file = file_name(name)
+        return f"{self._files.path}/{file}" if self._files.contains(file) else None
 
     def read(self) -> DataFrame:
-        """Every ``name`` with the text of its file as ``document``."""
-        writes = [f"{self._files.path}/{write_id}" for write_id in self._writes_in_use()]
-        if not writes:
-            return empty_frame(self.spark, "name string, document string")
-        files = self.spark.read.text(writes, recursiveFileLookup=True).selectExpr(
-            "value AS document", "substring_index(substring_index(_metadata.file_path, '/', -4), '/', 3) AS folder"
+        """Every current ``name`` with the text of its file as ``document``."""
+        names = self._index.read().where("is_current").select("name", _file_name().alias("filename"))
+        text = "coalesce(string(content), raise_error(concat(filename, ': ', read_error))) AS document"
+        return read_files(names, self._files.path).join(names, "filename").selectExpr("name", text)
+
+    def retired_files(self) -> DataFrame:
+        """The ``path`` of each file that was left behind by a name that is not current, for a retention policy."""
+        retired = self._index.read().where("NOT is_current AND created_by IS NOT NULL")
+        return retired.select(F.concat(F.lit(f"{self._files.path}/"), _file_name()).alias("path"))
+
+    def reclaim(self) -> None:
+        """Remove the superseded parts of the index that were written through this object."""
+        self._index.reclaim()
+
+    def _write(self, documents: DataFrame, entries: DataFrame) -> None:
+        """Write the files, and retire the names among the index ``entries`` that got none."""
+        content = F.to_json("document", {"ignoreNullFields": "true"}).cast("binary").alias("content")
+        written = write_files(documents.select("name", _file_name().alias("filename"), content), self._files.path)
+        is_own = F.col("created_by") == self._run
+        self._remove(entries.where(is_own).join(written, "name", "left_anti"))
+        creator = (
+            F.when(F.col("is_new"), self._run)
+            .when(F.col("is_new").isNotNull() | ~is_own, F.coalesce("created_by", F.lit("unknown")))
         )
-        return files.join(self._index.read(), "folder").select("name", "document")
-
-    def unused_folders(self) -> list[str]:
-        """Folders that hold no current file, for a retention policy to clear. Ask while nobody is writing."""
-        superseded = sorted(set(self._files.names(".")) - self._writes_in_use())
-        return [f"{self._files.path}/{write_id}" for write_id in superseded] + self._index.unused_folders()
-
-    def _writes_in_use(self) -> set[str]:
-        write_ids = self._index.read().selectExpr("substring_index(folder, '/', 1)").distinct()
-        return {write_id for (write_id,) in write_ids.collect()}
-
-    def _write(self, documents: DataFrame) -> DataFrame:
-        """Write the files and return their index entries."""
-        write_id = uuid.uuid4().hex
-        placed = materialize(documents.withColumns({"shelf": F.pmod(F.xxhash64("name"), _SHELVES), "slug": _slug()}))
-        (
-            placed.repartition(shuffle_partitions(self.spark), "shelf")
-            .selectExpr("shelf", "slug AS name", "document.*")
-            .write.partitionBy("shelf", "name")
-            # The index publishes the files, so tasks may move theirs into place without waiting for the job.
-            .option("mapreduce.fileoutputcommitter.algorithm.version", 2)
-            .json(f"{self._files.path}/{write_id}", ignoreNullFields=True, compression="none")
+        changes = written.join(entries.where("created_by IS NOT NULL"), "name", "full").select(
+            "name",
+            F.col("is_new").isNotNull().alias("is_current"),
+            creator.alias("created_by"),
+            F.lit(self._index.revision).cast("long").alias("revision"),
         )
-        return placed.select("name", F.format_string(f"{write_id}/shelf=%d/name=%s", "shelf", "slug").alias("folder"))
+        self._index.accumulate(changes, _NEWEST_ENTRY)
+
+    def _remove(self, own: DataFrame) -> None:
+        address = self._files.address
+
+        def remove(rows: Iterator[Row]) -> None:
+            files = TaskFolder(address)
+            for (name,) in rows:
+                files.remove(name)
+
+        own.select(_file_name()).foreachPartition(remove)
+
+
+def file_name(name: str) -> str:
+    """The name of the file that holds a name's document."""
+    digest = hashlib.sha256(name.encode()).hexdigest()
+    return f"{re.sub(_UNSAFE, '_', name)[:_READABLE_LENGTH]}-{digest[:_DIGEST_LENGTH]}.json"
 
 
-def _slug() -> Column:
-    """The name as a readable path segment that cannot leave its folder. A digest keeps similar ones apart."""
-    readable = F.substring(F.regexp_replace("name", "[^A-Za-z0-9._-]", "_"), 1, 100)
-    return F.concat(readable, F.lit("-"), F.substring(F.sha2("name", 256), 1, 32))
+def _file_name() -> Column:
+    readable = F.substring(F.regexp_replace("name", _UNSAFE, "_"), 1, _READABLE_LENGTH)
+    return F.concat(readable, F.lit("-"), F.substring(F.sha2("name", 256), 1, _DIGEST_LENGTH), F.lit(".json"))

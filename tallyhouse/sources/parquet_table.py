@@ -7,15 +7,16 @@ that make up the table::
     <table>/data/<write id>/[table_part=<value>/]*.parquet
     <table>/versions/<number>.json
 
-Nothing is overwritten or deleted, so a failed job leaves the old contents and a running reader keeps
-its version. A table takes one writer at a time.
+No write overwrites or deletes anything, so a failed job leaves the old contents and a running reader
+keeps its version. A table takes one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
-from datetime import datetime
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from datetime import date, datetime
+from itertools import accumulate, groupby
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +32,12 @@ from tallyhouse.sources.table import Load, Retry, Table, empty_frame, fit_by_nam
 PART = "table_part"
 DEFAULT_BUCKETS = 8
 
+# After an append, the folders of a partition are merged once this many are of a similar size.
+FOLDERS_PER_MERGE = 8
+
+# A folder of this size gains nothing from being merged, unless the table has a rollup.
+_LARGE_FOLDER_BYTES = 1 << 30
+
 
 def by_day(column: str) -> str:
     """A layout with one partition per calendar day of a time column."""
@@ -42,6 +49,27 @@ def by_hash(column: str, buckets: int = DEFAULT_BUCKETS) -> str:
     return f"pmod(xxhash64({column}), {buckets})"
 
 
+@dataclass(frozen=True)
+class Rollup:
+    """How the rows with equal ``keys`` become one: an SQL aggregate for each of the other columns.
+
+    It must not matter in what order rows are combined, or that some of them have been combined before.
+    """
+
+    keys: Sequence[str]
+    aggregates: Mapping[str, str]
+
+    @classmethod
+    def latest(cls, keys: Sequence[str], columns: Sequence[str], order: Sequence[str]) -> Self:
+        """Keep the row that comes last in ascending ``order``, which must break all ties between different rows."""
+        rank = f"struct({', '.join(order)})"
+        return cls(keys, {name: f"max_by(`{name}`, {rank})" for name in columns if name not in keys})
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        combined = (F.expr(aggregate).alias(name) for name, aggregate in self.aggregates.items())
+        return rows.groupBy(*self.keys).agg(*combined).select(*rows.columns)
+
+
 @dataclass(frozen=True)
 class _Version:
     number: int
@@ -49,6 +77,8 @@ class _Version:
     layout: str | None
     folders: list[str] = field(default_factory=list)
     loads: dict[str, int] = field(default_factory=dict)
+    rollup: dict | None = None
+    last_append: str | None = None
 
     @property
     def columns(self) -> StructType:
@@ -65,8 +95,8 @@ class _Version:
 class ParquetTable(Table):
     """A table in a folder.
 
-    ``layout`` (``by_day`` or ``by_hash``) partitions a new table, so that a merge rewrites only the
-    partitions that it touches. An existing table keeps the layout that it was created with.
+    ``layout`` (``by_day`` or ``by_hash``) partitions a new table, so that a job reads and rewrites only
+    the partitions that concern it. An existing table keeps the layout that it was created with.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: str | None = None, retry: Retry = Retry()):
@@ -84,6 +114,11 @@ class ParquetTable(Table):
     def schema(self) -> StructType:
         return self._existing_version().columns
 
+    @property
+    def revision(self) -> int:
+        """A number that every write raises."""
+        return self._existing_version().number
+
     def exists(self) -> bool:
         """Whether the table has been created."""
         return self._folder.contains(_version_file(1))
@@ -105,16 +140,24 @@ class ParquetTable(Table):
             folders = [folder for folder in folders if _part_of(folder) >= start.date().isoformat()]
         return self._read(version, folders).where(F.col(column) > moment(start))
 
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that agree with a row of ``keys``, which must have the layout's column and is read twice.
+
+        Only their partitions are scanned, and only they go through a rollup.
+        """
+        version = self._existing_version()
+        return self._read(version, self._folders_holding(version, keys), keys)
+
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
-        # An unnamed load gets a name too: an attempt can fail after its version was published.
-        load = load or Load(uuid.uuid4().hex)
+        self._append(rows, load, None)
 
-        def attempt() -> None:
-            version = self._version_for(rows.schema)
-            if not version.has(load):
-                self._publish(version, version.folders + self._write(version, rows), load)
+    def accumulate(self, rows: DataFrame, rollup: Rollup, load: Load | None = None) -> None:
+        """Merge rows into the table by ``rollup``, at the cost of an append.
 
-        self._retry.run(attempt)
+        The rows are stored beside the earlier ones, and are combined with them on reading or when files are merged.
+        The layout may depend on key columns only. A ``load`` that the table already has is skipped.
+        """
+        self._append(rollup(rows), load, asdict(rollup))
 
     def replace(self, rows: DataFrame, load: Load | None = None) -> None:
         version = self._version_for(rows.schema)
@@ -126,21 +169,17 @@ class ParquetTable(Table):
     ) -> None:
         """Replace the partitions that ``rows`` fall in by ``combine(stored rows, rows)``.
 
-        Rows that ``combine`` has to see together must share a partition, so the layout may depend on
-        key columns only. A ``load`` that the table already has is skipped.
+        This suits a daily layout, where a load touches few partitions. Rows that ``combine`` has to see
+        together must be in those. A ``load`` that the table already has is skipped.
         """
         version = self._version_for(rows.schema)
         if version.has(load):
             return
         rows = fit_by_name(rows, version.columns)
-        touched = set(version.folders)
         if version.layout and version.folders:
             rows = materialize(rows)
-            parts = {part for (part,) in rows.select(version.part).distinct().collect()}
-            touched = {folder for folder in version.folders if _part_of(folder) in parts}
-        merged = combine(self._read(version, sorted(touched)), rows)
-        kept = [folder for folder in version.folders if folder not in touched]
-        self._publish(version, kept + self._write(version, merged), load)
+        touched = self._folders_holding(version, rows)
+        self._exchange(version, touched, combine(self._read(version, touched), rows), load)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         def prefer_new(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -148,27 +187,95 @@ class ParquetTable(Table):
 
         self.merge(rows, prefer_new)
 
+    def revise_day(self, rows: DataFrame, keys: Sequence[str], column: str, day: date) -> None:
+        version = self._existing_version()
+        if version.layout == by_day(column):
+            self._exchange(version, [name for name in version.folders if _part_of(name) == day.isoformat()], rows)
+        else:
+            self.upsert(rows, keys)
+
     def truncate(self) -> None:
         self._publish(self._existing_version(), [])
 
+    def maintain(self) -> None:
+        """Merge the small folders of each partition into one with few files, and ``reclaim``. No row changes."""
+        self._merge_folders(len, least=2)
+        self.reclaim()
+
+    def reclaim(self) -> None:
+        """Remove what was written through this object and is no longer part of the table.
+
+        DataFrames of earlier versions stop working. What other runs wrote is never removed: ``unused_folders``
+        lists it.
+        """
+        if self._folder.made and self.exists():
+            for folder in self._unused_among(self._folder.made):
+                self._folder.remove_own(folder)
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced contents and failed attempts, for a retention policy to clear.
 
         Ask while nobody is writing: a write in progress looks like a failed one.
         """
-        version = self._existing_version()
-        found = [f"data/{name}" for name in self._folder.names("data")]
-        if version.layout:
-            found = [part for folder in found for part in self._partitions_in(folder) or [folder]]
-        return [f"{self.path}/{folder}" for folder in sorted(set(found) - set(version.folders))]
+        writes = [f"data/{name}" for name in self._folder.names("data")]
+        return [f"{self.path}/{folder}" for folder in self._unused_among(writes)]
+
+    def stored_rows(self) -> DataFrame:
+        """The rows of every data file that still exists, in use or not, each with its ``file``."""
+        if not self._folder.contains("data"):
+            return self.read().withColumn("file", F.lit(""))
+        files = self.spark.read.schema(self.schema).parquet(f"{self.path}/data", recursiveFileLookup=True)
+        return files.withColumn("file", F.col("_metadata.file_path"))
 
-    def _read(self, version: _Version, folders: Sequence[str]) -> DataFrame:
+    def _append(self, rows: DataFrame, load: Load | None, rollup: dict | None) -> None:
+        # An attempt can fail after its version was published, so even an unnamed load has to be recognised.
+        append_id = uuid.uuid4().hex
+
+        def attempt() -> None:
+            version = self._version_for(rows.schema)
+            if not version.has(load) and version.last_append != append_id:
+                version = replace(version, rollup=rollup or version.rollup, last_append=append_id)
+                self._publish(version, version.folders + self._write(version, rows), load)
+            self._merge_folders(_similar_sizes, least=FOLDERS_PER_MERGE)
+
+        self._retry.run(attempt)
+
+    def _merge_folders(self, how_many: Callable[[list[int]], int], least: int) -> None:
+        """Rewrite the smallest folders of each partition as one, if ``how_many`` picks at ``least`` of them."""
+        version, chosen = self._existing_version(), []
+        for _, in_partition in groupby(sorted(version.folders, key=_part_of), _part_of):
+            if len(folders := list(in_partition)) >= least:
+                sized = sorted((self._folder.size_of(name), name) for name in folders)
+                count = how_many([size for size, _ in sized if version.rollup or size < _LARGE_FOLDER_BYTES])
+                chosen += [name for _, name in sized[:count] if count >= least]
+        if chosen:
+            self._exchange(version, chosen, self._read(version, chosen).hint("rebalance"))
+
+    def _folders_holding(self, version: _Version, rows: DataFrame) -> list[str]:
+        """The folders of the partitions that ``rows`` fall in."""
+        if not (version.layout and version.folders):
+            return version.folders
+        parts = {part for (part,) in rows.select(version.part).distinct().collect()}
+        return [folder for folder in version.folders if _part_of(folder) in parts]
+
+    def _unused_among(self, writes: Sequence[str]) -> list[str]:
+        """Of the folders of some writes, those that the table does not use: whole if possible, else by partition."""
+        used = set(self._existing_version().folders)
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        found = (self._partitions_in(write) if write in partly_used else [write] for write in writes)
+        return sorted(folder for folders in found for folder in folders if folder not in used)
+
+    def _read(self, version: _Version, folders: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, version.columns)
-        return self.spark.read.schema(version.columns).parquet(*(f"{self.path}/{name}" for name in folders))
+        rows = self.spark.read.schema(version.columns).parquet(*(f"{self.path}/{name}" for name in folders))
+        if keys is not None:
+            rows = skew_join(rows, keys, keys.columns, "left_semi", nulls_match=True)
+        is_combined = len(set(map(_part_of, folders))) == len(folders)
+        return Rollup(**version.rollup)(rows) if version.rollup and not is_combined else rows
 
     def _write(self, version: _Version, rows: DataFrame) -> list[str]:
-        rows, folder = fit_by_name(rows, version.columns), f"data/{uuid.uuid4().hex}"
+        rows, folder = fit_by_name(rows, version.columns), self._folder.fresh_name("data/")
         if not version.layout:
             rows.write.parquet(f"{self.path}/{folder}")
             return [folder]
@@ -177,12 +284,16 @@ class ParquetTable(Table):
         parts.write.partitionBy(PART).parquet(f"{self.path}/{folder}")
         return self._partitions_in(folder)
 
+    def _exchange(self, version: _Version, old: Sequence[str], rows: DataFrame, load: Load | None = None) -> None:
+        """Put ``rows`` in the place of some folders."""
+        self._publish(version, sorted(set(version.folders) - set(old)) + self._write(version, rows), load)
+
     def _partitions_in(self, folder: str) -> list[str]:
         return [f"{folder}/{name}" for name in self._folder.names(folder) if name.startswith(f"{PART}=")]
 
     def _publish(self, base: _Version, folders: list[str], load: Load | None = None) -> None:
         loads = base.loads | ({load.name: load.sequence} if load else {})
-        version = _Version(base.number + 1, base.schema, base.layout, folders, loads)
+        version = replace(base, number=base.number + 1, folders=folders, loads=loads)
         self._folder.publish_text(_version_file(version.number), json.dumps(asdict(version), indent=1))
 
     def _version_for(self, columns: StructType) -> _Version:
@@ -214,9 +325,18 @@ def scratch_table(spark: SparkSession, purpose: str, layout: str | None = None)
     return ParquetTable(spark, scratch_folder(spark, purpose), layout)
 
 
+def _similar_sizes(sizes: list[int]) -> int:
+    """How many of some ascending sizes can be merged so that even the largest of them doubles.
+
+    A row is then rewritten only a logarithmic number of times, however many loads follow it.
+    """
+    doubled = (count for count, total in enumerate(accumulate(sizes), 1) if total >= 2 * sizes[count - 1])
+    return max(doubled, default=0)
+
+
 def _version_file(number: int) -> str:
     return f"versions/{number:010d}.json"
 
 
 def _part_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    return folder.partition("=")[2]

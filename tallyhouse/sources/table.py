@@ -5,7 +5,7 @@ import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,6 +103,13 @@ class Table(ABC):
         """The rows whose time ``column`` is after ``start``."""
         return self.read().where(F.col(column) > moment(start))
 
+    def revise_day(self, rows: DataFrame, keys: Sequence[str], column: str, day: date) -> None:
+        """Upsert ``rows``, which are new versions of all stored rows whose time ``column`` is on ``day``."""
+        self.upsert(rows, keys)
+
+    def reclaim(self) -> None:
+        """Free the storage of replaced rows, unless the table's home sees to that, as a database does."""
+
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows with the given columns, in a form that the optimizer knows to be empty."""

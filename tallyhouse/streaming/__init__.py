@@ -2,6 +2,6 @@
 
 None of them may drop a late row, which rules out watermarks, and without a watermark Spark's state
 store would hold all history on the executors. So the state is the stored table itself: each batch is
-reduced first and then merged into the partitions that it touches. Every write records the batch's
-number together with the rows, so a batch that is replayed after a stop counts once.
+reduced first and then either appended, for the table to combine, or merged into the days that it touches.
+Every write records the batch's number together with the rows, so a replayed batch counts once.
 """

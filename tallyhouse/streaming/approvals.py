@@ -8,39 +8,35 @@ from tallyhouse.functions.times import day_of
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.plans.approvals.status import DECISIONS, item_departments
 from tallyhouse.scratch import materialize
-from tallyhouse.sources.parquet_table import ParquetTable
-from tallyhouse.sources.table import Load, Table
+from tallyhouse.sources.parquet_table import ParquetTable, Rollup, by_day
+from tallyhouse.sources.table import Load
 from tallyhouse.streaming.feeds import Feed
 
-_GROUP = ["department", "decision_day"]
+# The copies of an action share its day, so a batch has to look only at the days that it brings.
+DECISION_LAYOUT = by_day("decision_day")
 
+_TOTALS = Rollup(["department", "decision_day"], {status: f"sum({status})" for status in DECISIONS})
 
-def count_decisions(feed: Feed, items: DataFrame, counts: ParquetTable, counted: Table) -> StreamingQuery:
+
+def count_decisions(feed: Feed, items: DataFrame, counts: ParquetTable, counted: ParquetTable) -> StreamingQuery:
     """Keep each department's approvals, refusals and withdrawals per day.
 
     ``counted`` lists the serial numbers that are in the counts, so a copy is recognised however much
     later it comes. It is written last: a batch that is replayed still finds the same actions new.
     """
     departments = materialize(item_departments(items))
-    counted.create("serial_no bigint")
-
-    def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return stored.union(new).groupBy(*_GROUP).agg(*(F.sum(status).alias(status) for status in DECISIONS))
+    identity = counted.create("serial_no bigint, decision_day date").schema.names
 
     def handle(batch: DataFrame, load: Load) -> None:
-        decisions = batch.where(F.col("status").isin(DECISIONS) & F.col("handled_at").isNotNull()).select(
-            "serial_no", "item_id", "status", day_of("handled_at").alias("decision_day")
-        )
-        # Serial numbers count up, so this bound lets the scan skip most of the list.
-        (oldest,) = decisions.agg(F.min("serial_no")).first()
-        candidates = counted.read().where(F.col("serial_no") >= F.lit(oldest))
-        fresh = materialize(decisions.distinct().join(candidates, "serial_no", "left_anti"))
-        tallies = (
-            skew_join(fresh, departments, ["item_id"], "left")
-            .groupBy(*_GROUP)
-            .agg(*(F.count_if(F.col("status") == status).alias(status) for status in DECISIONS))
+        decisions = materialize(
+            batch.where(F.col("status").isin(DECISIONS) & F.col("handled_at").isNotNull())
+            .select("serial_no", "item_id", "status", day_of("handled_at").alias("decision_day"))
+            .distinct()
         )
-        counts.merge(tallies, add_up, load)
-        counted.append(fresh.select("serial_no"), load)
+        fresh = decisions.join(counted.read_matching(decisions.select(*identity)), "serial_no", "left_anti")
+        ones = ((F.col("status") == status).cast("long").alias(status) for status in DECISIONS)
+        tallies = skew_join(fresh, departments, ["item_id"], "left").select(*_TOTALS.keys, *ones)
+        counts.accumulate(tallies, _TOTALS, load)
+        counted.append(fresh.select(*identity), load)
 
-    return feed.follow(handle)
+    return feed.follow(handle, counts, counted)

@@ -19,7 +19,8 @@ def ingest_arrivals(
     decoder: PageDecoder | None = None,
 ) -> StreamingQuery:
     """Put every arriving file exactly once into ``documents``, cleaned, or into ``skipped``, with the reason."""
-    return feed.follow(lambda files, load: ingest_documents(files, documents, skipped, cleaning, decoder, load))
+    tables = documents, skipped
+    return feed.follow(lambda files, load: ingest_documents(files, *tables, cleaning, decoder, load), *tables)
 
 
 def ingest_ledger(documents: Table, skipped: Table) -> DataFrame:

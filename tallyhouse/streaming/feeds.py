@@ -5,11 +5,14 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.scratch import scratch_scope
-from tallyhouse.sources.files import read_files
-from tallyhouse.sources.table import Load
+from tallyhouse.sources.files import list_files, read_files
+from tallyhouse.sources.json_folder import JsonFolder
+from tallyhouse.sources.parquet_table import ParquetTable
+from tallyhouse.sources.table import Load, Table
 
 DEFAULT_FILES_PER_BATCH = 10_000
 
@@ -23,15 +26,24 @@ class Feed:
     """A folder on shared storage. It belongs with the job's tables: keep them all or start them all anew."""
     interval: timedelta | None = None
     """The time between batches. Without one, the job catches up with what has arrived and stops."""
+    fetch: Callable[[Load], DataFrame] | None = None
+    """Gives the rows of each batch, where ``rows`` only beats the time."""
 
-    def follow(self, handle: Callable[[DataFrame, Load], None]) -> StreamingQuery:
-        """Start calling ``handle`` with each batch and the load that identifies it across restarts."""
+    def follow(self, handle: Callable[[DataFrame, Load], None], *outputs: Table | JsonFolder) -> StreamingQuery:
+        """Start calling ``handle`` with each batch and the load that identifies it across restarts.
+
+        What a batch supersedes in the ``outputs`` is reclaimed when the next one starts, which leaves their
+        readers one interval to finish.
+        """
 
         def run_batch(batch: DataFrame, batch_no: int) -> None:
             spark = batch.sparkSession
             feed_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            load = Load(f"feed {feed_id or self.checkpoint}", batch_no)
+            for output in outputs:
+                output.reclaim()
             with scratch_scope(spark):
-                handle(batch, Load(f"feed {feed_id or self.checkpoint}", batch_no))
+                handle(self.fetch(load) if self.fetch else batch, load)
 
         writer = self.rows.writeStream.foreachBatch(run_batch).option("checkpointLocation", self.checkpoint)
         if self.interval is None:
@@ -44,17 +56,26 @@ def arriving_rows(
 ) -> DataFrame:
     """The rows of the Parquet files that land in a folder, or of a single file."""
     parent, separator, name = path.rstrip("/").rpartition("/")
+    # By default Spark ignores a file that is a week older than the newest one that it has seen.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # The file source refuses a plain path to a file, but takes a pattern that matches just that.
-    return _reader(spark, files_per_batch).schema(schema).parquet(f"{parent}{separator}{{{name}}}")
+    return reader.schema(schema).parquet(f"{parent}{separator}{{{name}}}")
 
 
-def arriving_files(
-    spark: SparkSession, folder: str, pattern: str = "*", files_per_batch: int = DEFAULT_FILES_PER_BATCH
-) -> DataFrame:
-    """The files that land in a folder, as rows like those of ``scan_files``. Empty files give none."""
-    return read_files(spark, _reader(spark, files_per_batch), folder, pattern)
+def folder_feed(
+    spark: SparkSession, folder: str, checkpoint: str, interval: timedelta | None = None, pattern: str = "*"
+) -> Feed:
+    """The files that land in a folder, each once, as the rows that ``scan_files`` gives for them.
 
+    Spark's file source passes over empty and hidden files. So each batch lists the folder, and first notes
+    beside the checkpoint which of the names are its own. A batch that is replayed reads the same files.
+    """
+    claims = ParquetTable(spark, f"{checkpoint.rstrip('/')}/claimed-files").create("filename string, batch_no bigint")
 
-def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
-    # By default Spark ignores a file that is a week older than the newest one that it has seen.
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    def fetch(load: Load) -> DataFrame:
+        unclaimed = list_files(spark, folder, pattern).join(claims.read(), "filename", "left_anti")
+        claims.append(unclaimed.withColumn("batch_no", F.lit(load.sequence)), load)
+        claims.reclaim()
+        return read_files(claims.read().where(F.col("batch_no") == load.sequence), folder)
+
+    return Feed(spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1), checkpoint, interval, fetch)

@@ -7,56 +7,63 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.joins import skew_join
-from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.plans.flows.diagrams import RUN_COLUMNS, flow_documents, flow_nodes
-from tallyhouse.plans.lineage.dependencies import EDGE, add_up_edges, condense, edges_per_job
+from tallyhouse.plans.lineage.dependencies import EDGE, EDGE_TOTALS, condense, edges_per_job
 from tallyhouse.plans.lineage.statements import lineage_errors
 from tallyhouse.plans.runs.log import JOB, RUN_ORDER, STEP, SUCCESS, failed, finished_runs, latest_successes
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.json_folder import JsonFolder
-from tallyhouse.sources.parquet_table import ParquetTable
+from tallyhouse.sources.parquet_table import ParquetTable, Rollup, by_day
 from tallyhouse.sources.table import Load, Table
 from tallyhouse.streaming.feeds import Feed
 
 DEFAULT_WINDOW = timedelta(hours=3)
 DEFAULT_RUN_GAP = timedelta(minutes=30)
 
+# With this layout a batch reads only the runs that ended since its oldest record, and rewrites only its days.
+JOB_RUN_LAYOUT = by_day("last_step_at")
+
+_NEWEST_RUN = Rollup.latest(STEP, [*RUN_COLUMNS, "batch_no"], [*RUN_ORDER, "-batch_no"])
+_JOB_EDGE_TOTALS = Rollup([*EDGE, *JOB], EDGE_TOTALS)
+_DEPENDENCY_TOTALS = Rollup(EDGE, EDGE_TOTALS | {"job_count": "sum(job_count)"})
+
 
 def refresh_flows(
     feed: Feed, latest_runs: ParquetTable, diagrams: JsonFolder, success_status: str = SUCCESS
 ) -> StreamingQuery:
     """Keep each step's newest successful run, and redraw the jobs in which one was replaced."""
 
-    def keep_newest(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return latest_per_key(stored.union(new), STEP, [*RUN_ORDER, -F.col("batch_no")])
-
     def handle(batch: DataFrame, load: Load) -> None:
-        arrived = latest_successes(batch.select(*RUN_COLUMNS), success_status)
-        latest_runs.merge(arrived.withColumn("batch_no", F.lit(load.sequence).cast("long")), keep_newest, load)
+        arrived = materialize(latest_successes(batch.select(*RUN_COLUMNS), success_status))
+        latest_runs.accumulate(arrived.withColumn("batch_no", F.lit(load.sequence).cast("long")), _NEWEST_RUN, load)
         # The stored batch numbers tell which jobs changed, also when the merge was done before a stop.
-        kept = latest_runs.read()
+        kept = materialize(latest_runs.read_matching(arrived.select(*JOB).distinct()))
         changed = kept.where(F.col("batch_no") == load.sequence).select(*JOB).distinct()
         diagrams.update(changed.toDF("name"), flow_documents(flow_nodes(skew_join(kept, changed, JOB, "left_semi"))))
 
-    return feed.follow(handle)
+    return feed.follow(handle, latest_runs, diagrams)
 
 
 def track_dependencies(
-    feed: Feed, job_edges: ParquetTable, dependencies: Table, quarantine: Table
+    feed: Feed, job_edges: ParquetTable, dependencies: ParquetTable, quarantine: Table
 ) -> StreamingQuery:
     """Keep the dependency graph current, reading each script only in the batch that brings it.
 
-    ``job_edges`` keeps the tallies per job, without which a job could not be counted just once.
+    ``job_edges`` keeps the tallies per job, without which a job could not be counted just once. It is written
+    last: a batch that is replayed still finds the same jobs new to an edge.
     """
+    keys = _JOB_EDGE_TOTALS.keys
 
     def handle(batch: DataFrame, load: Load) -> None:
         quarantine.append(lineage_errors(batch), load)
         arrived = materialize(edges_per_job(batch))
-        job_edges.merge(arrived, lambda stored, new: add_up_edges(stored.union(new)), load)
-        touched = skew_join(job_edges.read(), arrived.select(*EDGE).distinct(), EDGE, "left_semi")
-        dependencies.upsert(condense(touched), EDGE)
+        known = job_edges.create(arrived.schema).read_matching(arrived.select(*keys))
+        marked = skew_join(arrived, known.selectExpr(*keys, "true AS is_known"), keys, "left", nulls_match=True)
+        only_new_jobs = marked.withColumn("function_name", F.expr("if(is_known, NULL, function_name)"))
+        dependencies.accumulate(condense(only_new_jobs), _DEPENDENCY_TOTALS, load)
+        job_edges.accumulate(arrived, _JOB_EDGE_TOTALS, load)
 
-    return feed.follow(handle)
+    return feed.follow(handle, job_edges, dependencies, quarantine)
 
 
 def count_failures(feed: Feed, windows: ParquetTable, length: timedelta = DEFAULT_WINDOW) -> StreamingQuery:
@@ -79,7 +86,7 @@ def count_failures(feed: Feed, windows: ParquetTable, length: timedelta = DEFAUL
         )
         windows.merge(add_up(tallies), lambda stored, new: add_up(stored.union(new)), load)
 
-    return feed.follow(handle)
+    return feed.follow(handle, windows)
 
 
 def failing_windows(windows: DataFrame) -> DataFrame:
@@ -90,13 +97,14 @@ def failing_windows(windows: DataFrame) -> DataFrame:
 def stitch_job_runs(feed: Feed, job_runs: ParquetTable, gap: timedelta = DEFAULT_RUN_GAP) -> StreamingQuery:
     """Keep a table of whole job runs: a job's step records that follow each other within ``gap``.
 
-    A late record can close the gap between two stored runs, which then become one.
+    A late record can close the gap between two stored runs, which then become one. Only the runs that
+    share a job and a day with a new record are looked at again.
     """
 
     def handle(batch: DataFrame, load: Load) -> None:
         # Records within one window as long as the gap always belong together. However busy a job is,
         # it leaves one fragment per window to be sorted.
-        fragments = (
+        fragments = materialize(
             batch.dropna(subset=[*JOB, "begin_time"])
             .groupBy("function_name", _window_of(gap))
             .agg(
@@ -107,9 +115,30 @@ def stitch_job_runs(feed: Feed, job_runs: ParquetTable, gap: timedelta = DEFAULT
             )
             .drop("window")
         )
-        job_runs.merge(fragments, lambda stored, new: _join_fragments(stored.union(new), gap), load)
+        nearby = _runs_near(fragments, job_runs.create(fragments.schema), gap)
+        joined = materialize(_join_fragments(nearby.union(fragments), gap))
+
+        def exchange(stored: DataFrame, _: DataFrame) -> DataFrame:
+            return stored.join(nearby, [*JOB, "started_at"], "left_anti").union(joined)
+
+        job_runs.merge(nearby.union(joined), exchange, load)
+
+    return feed.follow(handle, job_runs)
+
+
+def _runs_near(fragments: DataFrame, job_runs: ParquetTable, gap: timedelta) -> DataFrame:
+    """The stored runs that come within ``gap`` of a day on which their job has a fragment."""
+
+    def by_days(runs: DataFrame, margin: timedelta) -> DataFrame:
+        days = F.sequence((F.col("started_at") - margin).cast("date"), (F.col("last_step_at") + margin).cast("date"))
+        return runs.withColumn("day", F.explode(days))
 
-    return feed.follow(handle)
+    (oldest,) = fragments.agg(F.min("started_at")).first()
+    if oldest is None:
+        return fragments
+    recent = job_runs.read_after("last_step_at", oldest - gap - timedelta.resolution)
+    busy_days = by_days(fragments, timedelta(0)).select(*JOB, "day").distinct()
+    return skew_join(by_days(recent, gap), busy_days, busy_days.columns, "left_semi").drop("day").distinct()
 
 
 def _window_of(length: timedelta) -> Column:

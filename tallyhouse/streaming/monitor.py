@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.plans.volumes.alerts import label_snapshots, row_count_alerts
-from tallyhouse.plans.volumes.jobs import report_conflicts, todays_snapshots
+from tallyhouse.plans.volumes.alerts import conflicting_rules, row_count_alerts
+from tallyhouse.plans.volumes.jobs import store_labels, todays_snapshots
 from tallyhouse.plans.volumes.snapshots import Watch
 from tallyhouse.sources.table import Load, Table
 from tallyhouse.streaming.feeds import Feed
@@ -25,7 +25,7 @@ def watch_row_counts(
     snapshots: Table,
     warnings: Table,
     current_watch: Callable[[], Watch],
-    conflicts: Table | None = None,
+    conflicts: Table,
 ) -> StreamingQuery:
     """Store arriving snapshots, and after each batch refresh the warnings and label today's snapshots.
 
@@ -34,13 +34,13 @@ def watch_row_counts(
     labels do not depend on the batches. ``current_watch`` is asked once per batch and so can follow
     the clock.
     """
-    report_conflicts(rules, conflicts)
+    conflicts.replace(conflicting_rules(rules))
 
     def handle(batch: DataFrame, load: Load) -> None:
         watch = current_watch()
         snapshots.append(batch.withColumn(ARRIVED_WITH, F.col("warning_type")), load)
         warnings.replace(row_count_alerts(snapshots.read_after("create_time", watch.start), rules, watch))
         unlabelled = todays_snapshots(snapshots, watch).withColumn("warning_type", F.col(ARRIVED_WITH))
-        snapshots.upsert(label_snapshots(unlabelled, warnings.read(), watch), ["id"])
+        store_labels(snapshots, unlabelled, warnings, watch)
 
-    return feed.follow(handle)
+    return feed.follow(handle, snapshots, warnings)

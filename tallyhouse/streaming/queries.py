@@ -48,7 +48,7 @@ def stream_flow_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_table_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dependency graph, kept current while the log arrives."""
-    dependencies = scratch_table(spark, "dependencies", by_hash("target_table"))
+    dependencies = scratch_table(spark, "dependencies")
     job_log.track_dependencies(
         _feed(spark, data_dir, "exec_log"),
         scratch_table(spark, "job-edges", by_hash("target_table")),
@@ -67,19 +67,19 @@ def stream_job_failure_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_job_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole job runs, stitched together from step records while the log arrives."""
-    job_runs = scratch_table(spark, "job-runs", by_hash("function_name"))
+    job_runs = scratch_table(spark, "job-runs", job_log.JOB_RUN_LAYOUT)
     job_log.stitch_job_runs(_feed(spark, data_dir, "exec_log"), job_runs).awaitTermination()
     return job_runs.read()
 
 
 def stream_approval_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's decisions per day, kept current while the actions arrive."""
-    counts = scratch_table(spark, "decision-counts")
+    counts = scratch_table(spark, "decision-counts", approvals.DECISION_LAYOUT)
     approvals.count_decisions(
         _feed(spark, data_dir, "approval_history"),
         read_input(spark, data_dir, "approval_items"),
         counts,
-        scratch_table(spark, "counted-actions"),
+        scratch_table(spark, "counted-actions", approvals.DECISION_LAYOUT),
     ).awaitTermination()
     return counts.read()
 

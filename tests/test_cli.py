@@ -12,16 +12,17 @@ from tallyhouse.sources.embedded import embedded_database
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.parquet_table import ParquetTable
 from tallyhouse.sources.table import SchemaMismatch
-from tests.support import assert_same_rows, data_dir, warehouse_database
+from tests.support import assert_same_rows, data_dir, warehouse_database, write_warehouse
 
 # For each command: its options, of which the first names the main table, and the SQL that it must match.
 JOBS = {
+    "collect-counts": ("--snapshots {out} permits rules={data}/row_rules.parquet", None),
     "refresh-warnings": ("--warnings {out} --conflicts {out}2", "row_count_alerts"),
     "load-lineage": ("--lineage {out}", None),
     "quarantine-statements": ("--quarantine {out}", None),
     "load-approval-status": ("--status {out}", "latest_approval_status"),
     "quarantine-approvals": ("--quarantine {out}", None),
-    "merge-actions": ("--newest {out} --buckets 2", "latest_action_merge"),
+    "merge-actions": ("--newest {out}", "latest_action_merge"),
     "refresh-permits": ("--target {out} --rejects {out}2", "permit_code_refresh"),
     "backfill-permits": ("--target {out} --rejects {out}2", "permit_code_backfill"),
     "append-manual-permits": ("--target {out} --load-name january", "manual_permits"),
@@ -29,14 +30,10 @@ JOBS = {
     "load-activation": ("--activation {out} --actor nightly", None),
     "ingest-documents": ("--documents {out} --skipped {out}2", "document_ingest"),
     "extract-pages": ("--pages {out} --broken {out}2", None),
-    "recognise-pages": (
-        "--pages {out} --broken {out}2 --renderer builtins:bytes.split --recogniser builtins:bytes.hex",
-        None,
-    ),
     "load-certificates": ("--target {out} --column id --column certificate_no=证书编号", "certificate_load"),
     "load-building-scale": ("--target {out} --alias parking=车位", "building_scale_table"),
     "stream-warnings": ("--warnings {out} --snapshots {out}2 {feed}", "row_count_alerts"),
-    "stream-flows": ("--latest-runs {out} --diagrams {out}2 {feed}", None),
+    "stream-flows": ("--latest-runs {out} --diagrams {out}2 --buckets 2 {feed}", None),
     "stream-dependencies": ("--dependencies {out} --job-edges {out}2 --quarantine {out}3 {feed}", None),
     "stream-failures": ("--windows {out} --window 60 {feed}", None),
     "stream-job-runs": ("--job-runs {out} {feed}", "stream_job_runs"),
@@ -84,6 +81,7 @@ def test_snapshots_are_stored_labelled_and_emptied(run, capsys):
     (replaced,) = capsys.readouterr().out.split()
     assert replaced.endswith("2024-01-30")
     assert_matches_sql(run("copy {out} --target {out} --replace"), "row_count_monitor_pass")
+    assert_matches_sql(run("compact --target {out}"), "row_count_monitor_pass")
     assert run("truncate --target {out}").read().isEmpty()
 
 
@@ -91,6 +89,15 @@ def test_an_exported_diagram_is_found_by_its_jobs_name(run, capsys):
     run("export-flows --diagrams {out}")
     run("locate-flow ops.p_sync_gate_events --diagrams {out}")
     assert json.loads(Path(capsys.readouterr().out.strip()).read_bytes())["class"] == "GraphLinksModel"
+    run("export-flows --diagrams {out} --success-status never")
+    run("retired-flows --diagrams {out}")
+    assert "/ops.p_sync_gate_events-" in capsys.readouterr().out
+
+
+def test_all_conflicting_rules_are_reported_by_default(spark, tmp_path):
+    rules = [(f"table_{number}", threshold) for number in range(25) for threshold in (1.0, 2.0)]
+    main(["refresh-warnings", "--data", write_warehouse(tmp_path, {"row_rules": rules}), "--warnings", f"{tmp_path}/w"])
+    assert_same_rows(ParquetTable(spark, f"{tmp_path}/w_conflicts").read(), {(name, 2) for name, _ in rules})
 
 
 def test_queries_are_listed_and_run(run, capsys):

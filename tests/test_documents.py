@@ -57,6 +57,15 @@ def test_one_folder_is_read_without_its_subfolders(spark, tmp_path):
     assert scan_files(spark, str(tmp_path), "*.doc").isEmpty()
 
 
+def test_hidden_files_are_read_and_unreadable_ones_reported(spark, tmp_path):
+    names = ["_a.txt", ".b.txt", ".b.txt.crc", "_SUCCESS", "c:d [1].gz", "副本"]
+    for name in names:
+        (tmp_path / name).write_text(name)
+    (tmp_path / "dangling").symlink_to(tmp_path / "nowhere")
+    found = scan_files(spark, str(tmp_path)).selectExpr("filename", "string(content)", "read_error")
+    assert_same_rows(found, [*((name, name, None) for name in names), ("dangling", None, "not a regular file")])
+
+
 def test_phrases_and_length_limit_are_the_callers(spark):
     files = files_of(spark, {"kept": b"DRAFT ab\fc d", "short": b"DRAFT abc", "broken": b"\xff", "gone": None})
     documents, skipped = scratch_table(spark, "documents"), scratch_table(spark, "skipped")
@@ -86,23 +95,3 @@ def test_a_missing_package_fails_the_job_instead_of_every_file(spark):
 
     with pytest.raises(PythonException, match="no decoder here"):
         pages.decode_files(files_of(spark, {"a": b"x"}), needs_a_package).collect()
-
-
-def test_recognition_loses_only_the_pages_that_it_cannot_read(spark):
-    def render(content: bytes):
-        return zlib.decompress(content).split(b"\f")
-
-    def recognise(image: bytes) -> str:
-        return image.decode()
-
-    files = files_of(spark, {"scan": zlib.compress("规划\n许可\f".encode() + b"\xff\fend"), "torn": b"?", "gone": None})
-    assert_same_rows(
-        pages.recognise_pages(files, render, recognise),
-        [
-            ("scan", 1, "规划许可", None),
-            ("scan", 2, None, "unrecognised"),
-            ("scan", 3, "end", None),
-            ("torn", None, None, "undecodable"),
-            ("gone", None, None, "missing"),
-        ],
-    )

@@ -3,42 +3,35 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from tallyhouse.catalog import all_queries
 from tests.support import physical_plan
 
 QUERIES = all_queries()
 
-# A total and a list of phases are reported even when there is nothing in them.
-ROWS_WITHOUT_INPUT = {"user_activation_rollup": 7, "truncate_and_reload": 3}
+# A total and the lists of phases and tables are reported even when there is nothing in them.
+ROWS_WITHOUT_INPUT = {"user_activation_rollup": 7, "truncate_and_reload": 3, "row_count_collection": 12}
 
-UNSCALABLE = {
-    "all pairs": "CartesianProduct|NestedLoopJoin",
-    "Python per row": "EvalPython|InPandas|InArrow",
-    "a window without keys": r"windowspecdefinition\((\w+#\d+L? (ASC|DESC)|specifiedwindowframe)",
-}
+# The results of all other queries are tested on ``warehouse``, which checks their plans on rows, split and whole.
+TESTED_ELSEWHERE_ON_THE_SAMPLE_ONLY = ["step_failure_model", "stream_flow_refresh", "stream_table_dependencies"]
 
 
-@pytest.fixture
-def written_plans(monkeypatch) -> list[str]:
-    """The plan of every table and intermediate result that is written during the test."""
-    plans, write = [], DataFrameWriter.parquet
+@pytest.mark.usefixtures("scalable_plans")
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_a_query_has_scalable_plans_and_copes_with_empty_tables(spark, empty_warehouse, name):
+    assert len(QUERIES[name](spark, empty_warehouse).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
 
-    def record(writer: DataFrameWriter, path: str) -> None:
-        plans.append(physical_plan(writer._df))
-        write(writer, path)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", record)
-    return plans
+@pytest.mark.usefixtures("scalable_plans", "split_everything")
+@pytest.mark.parametrize("name", TESTED_ELSEWHERE_ON_THE_SAMPLE_ONLY)
+def test_a_query_has_scalable_plans_when_it_splits_awkward_rows(spark, awkward_warehouse, name):
+    assert QUERIES[name](spark, awkward_warehouse).collect()
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_a_query_has_scalable_plans_and_copes_with_empty_tables(spark, empty_warehouse, written_plans, name):
-    result = QUERIES[name](spark, empty_warehouse)
-    plans = "\n".join([*written_plans, physical_plan(result)])
-    assert [flaw for flaw, pattern in UNSCALABLE.items() if re.search(pattern, plans)] == []
-    assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+@pytest.mark.usefixtures("scalable_plans")
+def test_the_plan_check_notices_a_cross_join(spark):
+    with pytest.raises(AssertionError, match="all pairs"):
+        spark.range(2).crossJoin(spark.range(2)).collect()
 
 
 @pytest.mark.parametrize("name", ["slowest_steps", "step_health", "runtime_regressions", "overlapping_writes"])

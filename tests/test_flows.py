@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.plans.flows import diagrams, queries
 from tallyhouse.plans.flows.jobs import export_flows
 from tallyhouse.sources import schemas
-from tallyhouse.sources.json_folder import JsonFolder
+from tallyhouse.sources.json_folder import JsonFolder, file_name
 from tests.expected_from_log import diagram_document, diagram_links, diagram_nodes, drawn_runs
 from tests.support import assert_same_rows, frame, records
 
@@ -71,5 +71,18 @@ def test_a_rerun_replaces_the_earlier_files(spark, tmp_path):
     assert [row.name for row in folder.read().collect()] == ["kept"]
     assert folder.locate("retired") is None
     assert json.loads(Path(folder.locate("kept")).read_text())["nodeDataArray"][1]["text"] == "w1 new"
-    (superseded,) = (path for path in folder.unused_folders() if "/files/" in path)
-    assert not folder.locate("kept").startswith(superseded)
+    assert list((tmp_path / "files").iterdir()) == [tmp_path / "files" / file_name("kept")]
+    assert folder.retired_files().isEmpty()
+
+
+def test_files_that_this_run_did_not_create_are_overwritten_but_never_removed(spark, tmp_path):
+    both = log_of(spark, {"function_name": "kept"}, {"function_name": "retired"})
+    export_flows(both, JsonFolder(spark, str(tmp_path)))
+    (tmp_path / "files" / "notes.json").write_text("{}")
+    later_run = JsonFolder(spark, str(tmp_path))
+    export_flows(both, later_run)
+    export_flows(log_of(spark, {"function_name": "kept", "work_step": "new"}), later_run)
+    on_disk = {path.name for path in (tmp_path / "files").iterdir()}
+    assert on_disk == {file_name("kept"), file_name("retired"), "notes.json"}
+    assert_same_rows(later_run.read().select("name", F.col("document").contains("w1 new")), [("kept", True)])
+    assert_same_rows(later_run.retired_files(), [(later_run.locate("retired"),)])

@@ -7,6 +7,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tallyhouse.plans.volumes import alerts, jobs
+from tallyhouse.plans.volumes.collection import collect_row_counts
 from tallyhouse.plans.volumes.snapshots import Watch
 from tallyhouse.sources import schemas
 from tallyhouse.sources.database import DatabaseTable
@@ -93,43 +94,58 @@ def test_nine_in_ten_at_the_maximum_is_stable_and_eight_in_nine_is_not(spark):
     assert_same_rows(stable, [("nine", 10, 100, 9, 0.9, False), ("one", 1, 5, 1, 1.0, True)])
 
 
-def test_conflicting_rules_are_reported(spark, snapshots, rules, caplog):
-    conflicts = scratch_table(spark, "conflicts")
+@pytest.fixture
+def conflicts(spark):
+    return scratch_table(spark, "conflicts")
+
+
+def test_conflicting_rules_are_reported(spark, snapshots, rules, conflicts):
     jobs.refresh_warnings(snapshots, rules, scratch_table(spark, "warnings"), Watch(RUN_TIME), conflicts)
     assert_same_rows(conflicts.read(), [("two_rules", 2)])
-    jobs.report_conflicts(rules, None)
-    assert "two_rules" in caplog.text
 
 
-def test_a_pass_that_stopped_between_its_writes_is_completed_by_the_next(spark, snapshots, rules, monkeypatch):
+def test_a_pass_that_stopped_midway_is_completed_by_the_next(spark, snapshots, rules, conflicts, monkeypatch):
     stored, warnings = scratch_table(spark, "snapshots", jobs.SNAPSHOT_LAYOUT), scratch_table(spark, "warnings")
     stored.append(snapshots)
-    fail_once(monkeypatch, stored, "upsert", ConnectionError())
+    fail_once(monkeypatch, stored, "revise_day", ConnectionError())
     with pytest.raises(ConnectionError):
-        jobs.monitor_pass(stored, rules, warnings, Watch(RUN_TIME))
+        jobs.monitor_pass(stored, rules, warnings, Watch(RUN_TIME), conflicts)
     assert warnings.read().count() == len(VERDICTS)
     assert_same_rows(stored.read(), snapshots)
 
-    jobs.monitor_pass(stored, rules, warnings, Watch(RUN_TIME))
+    jobs.monitor_pass(stored, rules, warnings, Watch(RUN_TIME), conflicts)
     assert_same_rows(labels(stored), LABELS)
     completed = tuples(stored.read())
-    jobs.monitor_pass(stored, rules, warnings, Watch(RUN_TIME))
+    jobs.monitor_pass(stored, rules, warnings, Watch(RUN_TIME), conflicts)
     assert_same_rows(stored.read(), completed)
 
 
-def test_a_pass_runs_on_database_tables(spark, snapshots, rules):
+def test_an_unreadable_table_is_reported_and_counted_by_a_later_run(spark, tmp_path):
+    history = scratch_table(spark, "snapshots")
+
+    def collect() -> list[str]:
+        return collect_row_counts(["a", "b"], lambda name: spark.read.parquet(str(tmp_path / name)), history, RUN_TIME)
+
+    spark.range(0).write.parquet(str(tmp_path / "b"))
+    assert collect() == ["a"]
+    spark.range(3).write.parquet(str(tmp_path / "a"))
+    assert collect() == collect() == []
+    assert_same_rows(history.read().select("id", "table_name", "row_count"), [(1, "b", 0), (2, "a", 3)])
+
+
+def test_a_pass_runs_on_database_tables(spark, snapshots, rules, conflicts):
     with embedded_database(spark) as database:
         stored, warnings = DatabaseTable(spark, database, "snapshots", "id"), DatabaseTable(spark, database, "warnings")
         stored.append(snapshots)
 
         # Unlike PostgreSQL, Derby has no infinity for growth from zero. The pass must then change nothing.
         with pytest.raises(Py4JJavaError, match="outside the range"):
-            jobs.monitor_pass(stored, rules, warnings, Watch(RUN_TIME))
+            jobs.monitor_pass(stored, rules, warnings, Watch(RUN_TIME), conflicts)
         assert warnings.read().isEmpty() and labels(stored).isEmpty()
 
-        jobs.monitor_pass(stored, rules, scratch_table(spark, "warnings"), Watch(RUN_TIME))
+        jobs.monitor_pass(stored, rules, scratch_table(spark, "warnings"), Watch(RUN_TIME), conflicts)
         assert_same_rows(labels(stored), LABELS)
         assert_same_rows(stored.read().drop("warning_type"), snapshots.drop("warning_type"))
 
-        jobs.monitor_pass(stored, rules.where("table_name != 'from_zero'"), warnings, Watch(RUN_TIME))
+        jobs.monitor_pass(stored, rules.where("table_name != 'from_zero'"), warnings, Watch(RUN_TIME), conflicts)
         assert {row.table_name for row in warnings.read().collect()} == VERDICTS.keys() - {"from_zero"}

@@ -21,7 +21,7 @@ from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.json_folder import JsonFolder
 from tallyhouse.sources.parquet_table import ParquetTable, by_day, by_hash
 from tallyhouse.streaming import approvals, documents, job_log, monitor, queries
-from tallyhouse.streaming.feeds import Feed, arriving_files, arriving_rows
+from tallyhouse.streaming.feeds import Feed, arriving_rows, folder_feed
 from tests.awkward_rows import RUN_TIME
 from tests.expected_from_log import dependency_rows, diagram_document, drawn_runs
 from tests.support import arrow_table, assert_same_rows, fail_once, records, warehouse_database
@@ -75,11 +75,11 @@ def site(spark, tmp_path, awkward_warehouse, monkeypatch) -> Site:
 
 def test_warnings_and_labels(spark, site):
     snapshots, warnings = site.table("snapshots", SNAPSHOT_LAYOUT), site.table("warnings")
-    rules = read_input(spark, site.warehouse, "row_rules")
+    rules, conflicts = read_input(spark, site.warehouse, "row_rules"), site.table("conflicts")
     site.run_with_a_stop(
         "row_snapshots",
-        lambda feed: monitor.watch_row_counts(feed, rules, snapshots, warnings, lambda: Watch(RUN_TIME)),
-        (snapshots, "upsert"),
+        lambda feed: monitor.watch_row_counts(feed, rules, snapshots, warnings, lambda: Watch(RUN_TIME), conflicts),
+        (snapshots, "revise_day"),
     )
     assert_same_rows(warnings.read(), site.expected("row_count_alerts"))
     assert_same_rows(snapshots.read().drop(monitor.ARRIVED_WITH), site.expected("row_count_monitor_pass"))
@@ -105,18 +105,18 @@ def test_only_changed_jobs_are_redrawn(spark, site):
         running.processAllAvailable()
     finally:
         running.stop()
-    before = {job: diagrams.locate(job) for job in jobs}
+    before = {job: os.stat(diagrams.locate(job)).st_mtime_ns for job in jobs}
 
     later = [run(4, "newer", 6), run(5, "late", 4), run(6, "failed", 6, status="失败"), run(7, "untitled", 6, None)]
     site.land("exec_log", later)
     job_log.refresh_flows(site.feed("exec_log"), latest, diagrams).awaitTermination()
-    assert [job for job in jobs if diagrams.locate(job) == before[job]] == ["late", "failed"]
+    assert [job for job in jobs[:3] if os.stat(diagrams.locate(job)).st_mtime_ns == before[job]] == ["late", "failed"]
     assert diagrams.locate("untitled") is None
 
 
 def test_dependencies(spark, site):
     tables = site.table("job_edges", by_hash("target_table")), site.table("edges"), site.table("quarantine")
-    site.run_with_a_stop("exec_log", lambda feed: job_log.track_dependencies(feed, *tables), (tables[1], "upsert"))
+    site.run_with_a_stop("exec_log", lambda feed: job_log.track_dependencies(feed, *tables), (tables[0], "accumulate"))
     assert_same_rows(tables[1].read(), dependency_rows(records(site.warehouse, "exec_log")))
     assert_same_rows(tables[2].read(), lineage_errors(read_input(spark, site.warehouse, "exec_log")))
 
@@ -128,14 +128,14 @@ def test_failure_windows(site):
 
 
 def test_job_runs(site):
-    runs = site.table("runs", by_hash("function_name"))
+    runs = site.table("runs", job_log.JOB_RUN_LAYOUT)
     site.run_with_a_stop("exec_log", lambda feed: job_log.stitch_job_runs(feed, runs), (runs, "merge"))
     assert_same_rows(runs.read(), site.expected("stream_job_runs"))
 
 
 def test_decisions(spark, site):
     items = read_input(spark, site.warehouse, "approval_items")
-    counts, counted = site.table("counts"), site.table("counted")
+    counts, counted = (site.table(name, approvals.DECISION_LAYOUT) for name in ("counts", "counted"))
     site.run_with_a_stop(
         "approval_history", lambda feed: approvals.count_decisions(feed, items, counts, counted), (counted, "append")
     )
@@ -155,11 +155,53 @@ def test_a_file_is_loaded_however_old_it_is_when_it_lands(spark, site):
     for name, year in [("new.txt", 2024), ("old.txt", 1999)]:
         (site.landing / name).write_text("文" * 21, encoding="utf-8")
         os.utime(site.landing / name, (datetime(year, 1, 1).timestamp(),) * 2)
-        feed = Feed(arriving_files(spark, str(site.landing)), str(site.folder / "checkpoint"))
+        feed = folder_feed(spark, str(site.landing), str(site.folder / "checkpoint"))
         documents.ingest_arrivals(feed, loaded, skipped).awaitTermination()
     assert_same_rows(loaded.read().select("filename"), [("new.txt",), ("old.txt",)])
 
 
+def test_hidden_and_empty_files_reach_the_ledger_once_across_a_stop(spark, site, monkeypatch):
+    loaded, skipped = site.table("documents"), site.table("skipped")
+
+    def catch_up() -> None:
+        feed = folder_feed(spark, str(site.landing), str(site.folder / "checkpoint"))
+        documents.ingest_arrivals(feed, loaded, skipped).awaitTermination()
+
+    (site.landing / "_a.txt").write_text("a" * 21)
+    (site.landing / "empty.txt").touch()
+    fail_once(monkeypatch, loaded, "append", ConnectionError("stopped"))
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        catch_up()
+    (site.landing / ".b.txt").write_text("b" * 21)
+    catch_up()
+    outcomes = documents.ingest_ledger(loaded, skipped).select("filename", "outcome")
+    assert_same_rows(outcomes, [("_a.txt", "loaded"), (".b.txt", "loaded"), ("empty.txt", "too_short")])
+
+
+@pytest.mark.parametrize("job", ["flows", "dependencies", "runs", "decisions"])
+def test_a_small_batch_leaves_most_stored_files_alone(spark, tmp_path, sample_warehouse, monkeypatch, job):
+    site = Site(spark, tmp_path, sample_warehouse, monkeypatch)
+    items, diagrams = read_input(spark, site.warehouse, "approval_items"), JsonFolder(spark, str(tmp_path / "flows"))
+    source, layouts, start = {
+        "flows": ("exec_log", [by_hash("function_name")], lambda *given: job_log.refresh_flows(*given, diagrams)),
+        "dependencies": ("exec_log", [by_hash("target_table"), None, None], job_log.track_dependencies),
+        "runs": ("exec_log", [job_log.JOB_RUN_LAYOUT], job_log.stitch_job_runs),
+        "decisions": (
+            "approval_history",
+            [approvals.DECISION_LAYOUT] * 2,
+            lambda feed, *tables: approvals.count_decisions(feed, items, *tables),
+        ),
+    }[job]
+    tables = [site.table(f"table{number}", layout) for number, layout in enumerate(layouts)]
+    in_arrival_order = sorted(records(site.warehouse, source), key=lambda row: next(iter(row.values())))
+    files = []
+    for rows in (in_arrival_order[:-45], in_arrival_order[-45:]):
+        site.land(source, rows)
+        start(site.feed(source), *tables).awaitTermination()
+        files.append({file for table in tables for file in table.read().inputFiles()})
+    assert files[1] - files[0] and len(files[0] - files[1]) <= 0.25 * len(files[0])
+
+
 def test_the_flow_query_lists_the_runs_that_it_drew(spark, sample_warehouse):
     expected = []
     for job, runs in drawn_runs(records(sample_warehouse, "exec_log")).items():

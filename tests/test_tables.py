@@ -11,13 +11,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.plans.approvals.jobs import merge_actions
+from tallyhouse.plans.loading.queries import history_compaction
 from tallyhouse.scratch import materialize, scratch_scope, shared_folder
 from tallyhouse.sources.database import Database, DatabaseTable, read_query
 from tallyhouse.sources.embedded import embedded_database
 from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.parquet_table import ParquetTable, by_day
+from tallyhouse.sources.inputs import read_input
+from tallyhouse.sources.parquet_table import FOLDERS_PER_MERGE, ParquetTable, Rollup, by_day, by_hash
 from tallyhouse.sources.table import Load, Retry, SchemaMismatch, WriteFailed, fit_by_position
-from tests.support import assert_same_rows, fail_once, frame
+from tests.support import assert_same_rows, fail_once, frame, warehouse_database
 
 SCHEMA = "id bigint, note string"
 THREE_QUICK_ATTEMPTS = Retry(attempts=3, wait_seconds=0)
@@ -156,6 +159,57 @@ def test_a_daily_table_reads_and_rewrites_only_the_days_concerned(spark, tmp_pat
     assert not any("2024-01-01" in path for path in recent.inputFiles())
 
 
+def test_small_merges_are_combined_with_each_other_and_never_rewrite_the_bulk(spark, tmp_path):
+    table, totals = ParquetTable(spark, str(tmp_path), by_hash("key", 2)), Rollup(["key"], {"times": "sum(times)"})
+    table.accumulate(spark.range(50_000).selectExpr("nullif(id, 0) AS key", "1L AS times"), totals)
+    bulk = set(table.read().inputFiles())
+    for _ in range(FOLDERS_PER_MERGE + 1):
+        table.accumulate(spark.range(10).selectExpr("nullif(id, 0) AS key", "1L AS times"), totals)
+    reader = ParquetTable(spark, str(tmp_path))
+    assert bulk < set(reader.read().inputFiles()) and len(reader.read().inputFiles()) == 3 * len(bulk)
+    assert_same_rows(reader.read().groupBy("times").count(), [(1, 49_990), (FOLDERS_PER_MERGE + 2, 10)])
+    one_key = reader.read_matching(frame(spark, "key bigint", [(None,)]))
+    assert len(one_key.inputFiles()) == 3
+    assert_same_rows(one_key, [(None, FOLDERS_PER_MERGE + 2)])
+
+
+def test_maintenance_frees_what_this_run_wrote_and_nothing_else(spark, tmp_path, notes, monkeypatch):
+    ParquetTable(spark, str(tmp_path), by_hash("id", 2)).append(notes((0, "earlier run")))
+    (tmp_path / "data" / "_foreign").write_text("not the table's")
+    table = ParquetTable(spark, str(tmp_path))
+    table.replace(notes(*((number, "old") for number in range(1, 5))))
+    table.upsert(notes((1, "new")), ["id"])
+    table.append(notes((1, "more")))
+    current = [(1, "new"), (1, "more"), (2, "old"), (3, "old"), (4, "old")]
+
+    fail_once(monkeypatch, Folder, "publish_text", ConnectionError())
+    with pytest.raises(ConnectionError):
+        table.maintain()
+    assert_same_rows(table.read(), current)
+    table.maintain()
+    assert_same_rows(table.read(), current)
+    assert len(table.read().inputFiles()) == 2
+    assert_same_rows(table.stored_rows().drop("file"), [*current, (0, "earlier run")])
+    assert (tmp_path / "data" / "_foreign").exists()
+    with pytest.raises(PermissionError):
+        Folder(spark, str(tmp_path)).remove_own("data")
+
+
+def test_a_maintained_history_stores_each_row_once_in_fewer_files(spark, warehouse):
+    found = history_compaction(spark, warehouse).toArrow()
+    per_day = "SELECT create_time::DATE, count(*), min(id), max(id), count(*), 1 FROM row_snapshots GROUP BY 1"
+    assert_same_rows(found.drop_columns("files_before"), warehouse_database(warehouse).sql(per_day).fetchall())
+    assert min(found["files_before"].to_pylist()) >= 3
+
+
+def test_a_small_load_of_actions_leaves_the_stored_files_alone(spark, tmp_path, sample_warehouse):
+    history, newest = read_input(spark, sample_warehouse, "approval_history"), ParquetTable(spark, str(tmp_path))
+    merge_actions(history, newest)
+    before = set(newest.read().inputFiles())
+    merge_actions(history.limit(45), newest)
+    assert before < set(newest.read().inputFiles())
+
+
 def test_values_survive_a_database_and_a_split_read(spark, database):
     schema = "id bigint, note string, at timestamp_ntz, day date, price decimal(18,2)"
     rows = [
