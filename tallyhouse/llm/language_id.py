@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.binding import once
@@ -21,13 +21,15 @@ from tallyhouse.llm.crf import forward_backward, minimize
 from tallyhouse.llm.frames import share, with_fields
 from tallyhouse.llm.word_features import WordFeatures, letters_of
 from tallyhouse.llm.words import words
-from tallyhouse.operators.ranking import top_per_key
+from tallyhouse.scratch import materialize
 
 UNDETERMINED = "und"
 
 # The model is broadcast, at 1 MB per language.
 MAX_LANGUAGES = 256
 
+_GRADES_PER_DOUBLING = 16
+
 _RESULT = "lang_pred string, score double, segments array<struct<first_word: int, end_word: int, lang: string>>"
 
 
@@ -36,11 +38,11 @@ class TaggerSettings:
     """How a tagger is trained."""
 
     runs_per_language: int = 1_000
-    """The bound on the sample that the field is fitted on."""
+    """The bound, up to sampling error, on the sample that the field is fitted on."""
     run_words: int = 12
     runs_per_chain: int = 4
     lexicon_words: int = 1_000
-    """A language's lexicon is this many of its most frequent words."""
+    """A language's lexicon is at most this many of its most frequent words."""
     l2: float = 1.0
     iterations: int = 40
     seed: int = 0
@@ -132,8 +134,8 @@ def _tag(texts: pa.Array, tagger: Tagger) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def _frequent_words(labelled: DataFrame, count: int) -> DataFrame:
-    """The ``count`` most frequent of each ``lang``'s values of ``word``."""
+def _frequent_words(labelled: DataFrame, most: int) -> DataFrame:
+    """Each ``lang``'s most frequent values of ``word``: up to ``most``, and all or none of those that tie."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,20 +149,26 @@ def _frequent_words(labelled: DataFrame, count: int) -> DataFrame:
                 yield from pa.table(columns, ["lang", "word", "count"]).to_batches()
 
     counts = labelled.mapInArrow(tally, "lang string, word string, count bigint").where("word != ''")
-    totals = counts.groupBy("lang", "word").agg(F.sum("count").alias("count"))
-    return top_per_key(totals, ["lang"], [F.desc("count"), "word"], count)
+    # Counts that are within a few percent share a grade, so a language has only some hundred grades to rank.
+    grade = F.floor(_GRADES_PER_DOUBLING * F.log2(F.sum("count"))).alias("grade")
+    graded = materialize(counts.groupBy("lang", "word").agg(grade))
+    so_far = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("grade")))
+    grades = graded.groupBy("lang", "grade").count().coalesce(1).withColumn("so_far", so_far)
+    return graded.join(F.broadcast(grades.where(F.col("so_far") <= most)), ["lang", "grade"], "left_semi")
 
 
 def _sample_runs(labelled: DataFrame, sizes: dict[str, int], settings: TaggerSettings) -> DataFrame:
-    """Per ``lang``, runs of words from anywhere in about as many texts, each ``run`` with a random ``lot``."""
-    seed, width = F.lit(settings.seed), settings.run_words
-    texts_of_language = F.create_map(*(F.lit(value) for entry in sizes.items() for value in entry))[F.col("lang")]
-    is_drawn = F.pmod(F.xxhash64(seed, "text"), texts_of_language) < settings.runs_per_language
-    drawn = labelled.where(is_drawn).select("lang", once(words("text")).alias("words"))
-    cut = f"transform(sequence(1, size(words), {width}), start -> array_join(slice(words, start, {width}), ' '))"
-    runs = drawn.selectExpr("lang", f"explode({cut}) AS run").where(F.col("run").rlike(r"\p{L}")).distinct()
-    runs = runs.withColumn("lot", F.xxhash64(seed, "run"))
-    return top_per_key(runs, ["lang"], ["lot"], settings.runs_per_language).withColumn("lot", F.xxhash64("lot", "lang"))
+    """Per ``lang``, runs of words from anywhere in as many texts as there are, each ``run`` with a random ``lot``."""
+    seed, width, wanted = settings.seed, settings.run_words, settings.runs_per_language
+    texts = F.create_map(*(F.lit(value) for entry in sizes.items() for value in entry))[F.col("lang")]
+    drawn = labelled.withColumn("texts", texts).where(f"pmod(xxhash64({seed}, text), texts) < {wanted}")
+    starts = f"transform(sequence(1, size(words), {width}), at -> struct(xxhash64({seed}, size(words), at), at))"
+    runs = (
+        drawn.withColumn("words", once(words("text")))
+        .withColumn("at", F.expr(f"explode(slice(sort_array({starts}).at, 1, int(greatest({wanted} div texts, 1))))"))
+        .selectExpr("lang", f"array_join(slice(words, at, {width}), ' ') AS run")
+    )
+    return runs.distinct().withColumn("lot", F.xxhash64(F.lit(seed), "lang", "run"))
 
 
 def _fit_field(runs: pa.Table, languages: list[str], lexicons: list[pa.Array], settings: TaggerSettings) -> Tagger:
