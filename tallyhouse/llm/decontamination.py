@@ -44,7 +44,8 @@ def find_contamination(
     original text (both from 0, end excluded) and the item's id as a string. ``item_ids`` are sorted.
 
     Null and wordless texts neither hit nor are hit. Repeated items count once, and items that share a window
-    are all named. An item with a null id hits words without being named. Each row is judged on its own.
+    are all named. An item with a null id hits words without being named. Each row is judged on its own and to
+    its end. An empty benchmark hits nothing, columns named like the results are replaced, and no rows give none.
 
     An automaton takes some 400 times the bytes of its items and is broadcast. A benchmark of more than
     ``automaton_bytes`` is therefore split, and the documents are scanned once per part, with the same result.

@@ -33,7 +33,7 @@ class Sketcher:
 
         A text with fewer words than a shingle is one shingle, and repeated shingles count once. If no hash is
         below the threshold the least one stands in, so that short texts still differ. Only a null text or one
-        without words has an empty sketch.
+        without words has an empty sketch. Nothing but the text matters, so equal texts have equal sketches.
         """
 
         def shingles(hashed: Column) -> Column:

@@ -82,7 +82,8 @@ def identify_languages(documents: DataFrame, tagger: Tagger) -> DataFrame:
     The score is the expected share of the text's words in that language; a tie goes to the language that sorts
     first. A segment is a range of words (from 0, end excluded) with their ``lang``. Words without a letter are
     counted in these ranges but get no label of their own. A null text or one without letters is ``und``, with
-    score 0 and no segments.
+    score 0 and no segments. Each row is judged by its text alone, columns named like the results are replaced, and
+    no rows give none.
     """
     shared = share(documents.sparkSession, tagger)
     piece_bytes = PIECE_BYTES * 8 // max(8, len(tagger.languages))

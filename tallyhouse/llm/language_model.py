@@ -83,7 +83,7 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is log10 of the whole text's probability, with each token predicted by the longest state that ends
     before it, and ``base_score`` is that under the root alone. ``n_known`` counts the tokens seen in training.
     A null or empty text is its end token, and rows with null or repeated ids are each scored by their own text.
-    A model that saw nothing knows no token and scores zero.
+    A model that saw nothing knows no token and scores zero. Other columns are ignored, and no rows give none.
     """
     shared = share(documents.sparkSession, (model.frequent_words, model.frequent_counts, model.tree))
 

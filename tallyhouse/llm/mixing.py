@@ -41,6 +41,7 @@ def mix(
     A null source is a source like any other. Repeated weights add up, and a source without a positive
     weight is left out. A null or negative size counts as zero, and such a document is drawn like any
     other. Rows that share an id are taken equally often; rows with a null id are told apart by their size.
+    A document is never cut, however long. Columns named like the results are replaced, and no rows give none.
     """
     size = F.greatest((word_count("text") if size is None else size).cast("long"), F.lit(0))
     identity = ["doc_id", F.when(F.col("doc_id").isNull(), size)]

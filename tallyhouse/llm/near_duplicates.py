@@ -41,8 +41,9 @@ def near_duplicate_classes(documents: DataFrame, likeness: Likeness = Likeness()
 
     A class is all that is reachable through links. It is named after its smallest id, and exactly one of its
     rows is kept, which has that id. A null or wordless text has no shingles and is a class of its own. Rows are
-    judged by their texts even if ids repeat, and a null id comes after all others. ``block_size`` only says
-    how many members of a bucket a task compares with as many others.
+    judged by their texts even if ids repeat, and a null id comes after all others. Texts of any length are read whole,
+    other columns are ignored, and no rows give none. ``block_size`` only says how many members of a bucket a task
+    compares with as many others.
     """
     return _classify(documents, likeness, block_size).drop("text_hash")
 

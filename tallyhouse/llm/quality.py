@@ -78,7 +78,8 @@ def with_quality(documents: DataFrame, model: QualityModel, score_at_cut: float
     """Add each whole ``text``'s ``merit``, a ``score`` from 0 to 1 that rises with it, and whether it is ``accepted``.
 
     A merit exactly at the cut scores ``score_at_cut`` and is accepted, so ties are never split. A null text is
-    measured as an empty one.
+    measured as an empty one. Each row is judged by its text alone, columns named like the results are replaced, and
+    no rows give none.
     """
     merit = _merit(model.weights, measures("text"))
     odds = F.col("merit") - model.cut + math.log(score_at_cut / (1 - score_at_cut))
@@ -92,8 +93,8 @@ def with_quality(documents: DataFrame, model: QualityModel, score_at_cut: float
 def preference_pairs(labelled: DataFrame, seed: int = 0) -> DataFrame:
     """Pairs of ids (``winner``, ``loser``) from distinct ids with a ``quality``, at most two per document.
 
-    The documents queue up at random, and each meets the closest better and the closest worse one ahead of it
-    among its group's best and worst.
+    The documents queue up at random in groups. Each loses to the closest one ahead of it with the group's best
+    grade, and beats the closest with the worst, unless it has that grade itself.
     """
     groups = math.ceil(labelled.count() / _PAIRING_GROUP) or 1
     lot = F.xxhash64(F.lit(seed), "doc_id")

@@ -27,10 +27,11 @@ MAX_MATRIX_SIDE = 1024
 def assign_shards(rows: DataFrame, shards: int, id_column: str = "doc_id", seed: int = 0) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, both gapless from 0.
 
-    Shard sizes are at most one apart, and the larger shards come first. With fewer rows than shards the
-    last shards stay empty. Every row gets a place of its own, whether its id is null, repeats or belongs
-    to a row that repeats as a whole; no text is looked at otherwise. The result depends on the rows, the
-    seed and the number of shuffle partitions, but not on the rows' order or files.
+    Shard sizes are at most one apart, and the larger shards come first. With fewer rows than shards, or none,
+    the last shards stay empty. Every row gets a place of its own, whether its id is null, repeats or belongs to
+    a row that repeats as a whole. All other values, texts of any length included, pass through as they are, but
+    columns named like the results are replaced. The places depend on the rows, the seed and the number of
+    shuffle partitions, and not on the rows' order or files.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -89,7 +89,8 @@ def judge_urls(urls: DataFrame, rules: Sequence[Rule], model: UrlModel, block_ab
     """The rows of ``with_rules`` with the model's ``block_chance``, which gives the verdict if no rule does.
 
     A null URL is scored as an empty one, and equal URLs get equal verdicts. A chance of exactly
-    ``block_above`` allows, so a model that had no examples blocks nothing.
+    ``block_above`` allows, so a model that had no examples blocks nothing. URLs of any length are read whole,
+    columns named like the results are replaced, and no rows give none.
     """
     features = unused_name(urls, "features")
     described = _with_features(with_rules(urls, rules), model.suffixes, model.blocked_share, features)

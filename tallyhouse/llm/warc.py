@@ -86,7 +86,8 @@ def build_derivatives(records: DataFrame) -> DataFrame:
 
     Only HTML and plain text are converted; an empty page gives an empty conversion. A response whose body cannot be
     decoded gives its metadata with an ``error``. A null or unreadable record gives one row of the type ``error``,
-    which is no record. Repeated responses give repeated rows with the same ids.
+    which is no record. Repeated responses give repeated rows with the same ids. Pages of any length are converted
+    whole, other columns are ignored, and no rows give none.
     """
 
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

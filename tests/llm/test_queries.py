@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from tallyhouse.llm import queries
+from tallyhouse.llm.__main__ import main
 from tallyhouse.plans.expected import expected_sql
 from tests.llm.corpora import corpus_database, write_corpus
 from tests.support import assert_same_rows, data_dir, records
@@ -76,6 +77,11 @@ def test_held_out_documents_get_their_quality(spark, corpus):
     assert (found.quality == found.predicted)[found.held_out].mean() > 0.98
 
 
+def test_the_command_line_writes_a_result(spark, corpus, tmp_path):
+    main(["shard_layout", "--data", corpus, "--output", str(tmp_path / "layout.parquet")])
+    assert len(records(str(tmp_path), "layout")) == len(records(corpus, "documents"))
+
+
 def test_every_page_gets_a_verdict(spark, corpus):
     found = queries.url_verdicts(spark, corpus).toPandas()
     assert sorted(found.page_id) == [row["page_id"] for row in records(corpus, "pages")]
