@@ -13,7 +13,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import many_to_many_join, skew_join
+from tallyhouse.operators.joins import many_to_many_join, pairs_per_task, skew_join
 from tallyhouse.scratch import materialize
 
 # Writing the state costs more than a step along the edges, so a pass takes several.
@@ -36,19 +36,23 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 def shortest_paths_from(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """The rows of ``shortest_paths`` whose ``src`` is among the distinct ``starts``.
 
-    Each pass extends only the paths that the one before it found, by one edge.
+    Each pass extends only the longest paths of the one before it, one edge at a time. Where a hub
+    could multiply them, every step is stored, because the next join then has to size its keys.
     """
     steps = materialize(edges.where("src != dst").selectExpr("src AS via", "dst").distinct())
-    (most_edges,) = steps.groupBy("via").count().agg(F.max("count")).first()
-    frontier = materialize(skew_join(steps.toDF("src", "via"), starts, ["src"], "left_semi"))
-    paths = frontier.selectExpr("src", "via AS dst", "1 AS hops")
-    for hops in count(2):
-        if not (frontier_size := frontier.count()):
+    most_pairs = starts.count() * (steps.groupBy("via").count().agg(F.max("count")).first()[0] or 0)
+    paths = skew_join(steps.selectExpr("via AS src", "dst", "1 AS hops"), starts, ["src"], "left_semi")
+    for depth in count(1, _STEPS_PER_PASS):
+        frontier = paths.where(F.col("hops") == depth).select("src", "dst")
+        if frontier.isEmpty():
             return paths
-        reached = many_to_many_join(frontier, steps, ["via"], frontier_size * most_edges)
-        longer = paths.union(reached.selectExpr("src", "dst", str(hops)))
-        paths = materialize(longer.groupBy("src", "dst").agg(F.expr("min(hops) AS hops")))
-        frontier = paths.where(F.col("hops") == hops).selectExpr("src", "dst AS via")
+        for hops in range(depth + 1, depth + _STEPS_PER_PASS + 1):
+            reached = many_to_many_join(frontier.toDF("src", "via"), steps, ["via"], most_pairs)
+            frontier = reached.where("src != dst").select("src", "dst").distinct()
+            if most_pairs > pairs_per_task(edges.sparkSession):
+                frontier = materialize(frontier)
+            paths = paths.union(frontier.withColumn("hops", F.lit(hops)))
+        paths = materialize(paths.groupBy("src", "dst").agg(F.expr("min(hops) AS hops")))
 
 
 def strong_components(edges: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.scratch import materialize
@@ -36,6 +36,11 @@ def skew_join(
     return left.join(right.withColumnsRenamed(renamed), F.expr(same_key), how).drop(*renamed.values())
 
 
+def pairs_per_task(spark: SparkSession) -> int:
+    """The most rows that one key of a many-to-many join may give in one task."""
+    return int(spark.conf.get(PAIRS_PER_TASK_SETTING, str(DEFAULT_PAIRS_PER_TASK)))
+
+
 def _pairs_per_key(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Per key, its ``input_rows``, the ``pairs`` that a join would give and whether ``left_is_larger``."""
     sides = left.selectExpr(*on, "1 AS _left").union(right.selectExpr(*on, "0 AS _left"))
@@ -56,17 +61,15 @@ def many_to_many_join(
     copy of the smaller side. Unless the caller knows that the ``most_pairs`` of any key are few, both
     inputs are counted right away, so materialize expensive ones.
     """
-    spark = left.sparkSession
-    tasks = shuffle_partitions(spark)
-    pairs_per_task = int(spark.conf.get(PAIRS_PER_TASK_SETTING, str(DEFAULT_PAIRS_PER_TASK)))
+    tasks, per_task = shuffle_partitions(left.sparkSession), pairs_per_task(left.sparkSession)
     right = right.dropna(subset=list(on))
     sizes = _pairs_per_key(left, right, on)
-    if most_pairs is None or most_pairs > pairs_per_task:
+    if most_pairs is None or most_pairs > per_task:
         most_pairs = sizes.agg(F.max("pairs")).first()[0] or 0
-    if most_pairs <= pairs_per_task:
+    if most_pairs <= per_task:
         return skew_join(left, right, on, how)
     # Adaptive execution leaves the shuffle below alone, so a hot key without partners is shared here too.
-    shares = f"least(ceil(greatest(pairs, input_rows) / {pairs_per_task}), {_SHARES_PER_TASK * tasks})"
+    shares = f"least(ceil(greatest(pairs, input_rows) / {per_task}), {_SHARES_PER_TASK * tasks})"
     heavy_keys = materialize(
         sizes.selectExpr(*on, f"{shares} AS _shares", "left_is_larger AS _deal_left").where("_shares > 1")
     )

@@ -97,7 +97,7 @@ def candidate_works(permits: DataFrame, registry: DataFrame, block_size: int = B
         hints = F.flatten(F.array_compact(F.array(plain, F.when(is_large, bigrams(description)))))
         return skew_join(rows, blocks, _BLOCK).withColumn("hint", F.explode(hints))
 
-    hinted = with_hints(listed, F.col("works_code") == F.col("first_code"))
+    hinted = materialize(with_hints(listed, F.col("works_code") == F.col("first_code")))
     telling = hinted.groupBy(*_BLOCK, "hint").count().where(F.col("count") <= block_size)
     index = skew_join(hinted, telling, [*_BLOCK, "hint"], "left_semi")
     index = index.selectExpr(*_BLOCK, "hint", "struct(works_code, clues) AS works")
