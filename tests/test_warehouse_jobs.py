@@ -20,8 +20,8 @@ from tallyhouse.plans.staff.jobs import ACTIVATION_SCHEMA, load_activation
 from tallyhouse.sources import schemas
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.inputs import read_input, read_inputs
-from tallyhouse.sources.parquet_table import scratch_table
-from tallyhouse.sources.table import Load, SchemaMismatch
+from tallyhouse.sources.parquet_table import ParquetTable, scratch_table
+from tallyhouse.sources.table import Load, Retry, SchemaMismatch, WriteFailed
 from tests.support import assert_same_rows, fail_once, frame, warehouse_database
 
 RUN_TIME = datetime(2024, 1, 30, 12)
@@ -43,13 +43,13 @@ def test_the_status_table_is_filled_by_position(spark, awkward_warehouse):
         approvals.load_status(*inputs, unfit)
 
 
-def test_merged_loads_may_repeat_stop_and_come_in_any_order(spark, awkward_warehouse, monkeypatch):
+def test_merged_loads_may_repeat_stop_and_come_in_any_order(spark, awkward_warehouse, tmp_path, monkeypatch):
     history = read_input(spark, awkward_warehouse, "approval_history")
     first, second, third = (history.where(F.col("serial_no") % 3 == part) for part in range(3))
-    newest = scratch_table(spark, "newest", approvals.action_layout())
+    newest = ParquetTable(spark, str(tmp_path), retry=Retry(attempts=1))
     approvals.merge_actions(third, newest)
     fail_once(monkeypatch, Folder, "publish_text", ConnectionError())
-    with pytest.raises(ConnectionError):
+    with pytest.raises(WriteFailed):
         approvals.merge_actions(first, newest, Load("first"))
     approvals.merge_actions(first, newest, Load("first"))
     for load in [third, second]:
