@@ -83,6 +83,7 @@ def test_warnings_and_labels(spark, site):
     )
     assert_same_rows(warnings.read(), site.expected("row_count_alerts"))
     assert_same_rows(snapshots.read().drop(monitor.ARRIVED_WITH), site.expected("row_count_monitor_pass"))
+    assert len(warnings.unused_folders()) == 1
 
 
 def test_flow_diagrams(spark, site):
