@@ -202,4 +202,4 @@ def _carry_between_slices(
     )
     slices = Window.partitionBy(*keys).orderBy("_slice")
     carried = (measure.carried(F.col(name), slices).alias(name) for name, measure in measures.items())
-    return summaries.coalesce(1).select(*keys, "_slice", F.struct(*carried).alias("_carried"))
+    return summaries.select(*keys, "_slice", F.struct(*carried).alias("_carried"))

@@ -134,6 +134,7 @@ COLUMNS = {
     "insert into dw.t as t (p) select a from s.x on conflict (p) do update set q = t.r + excluded.p": (
         "p=x.a q<t.r q<x.a"
     ),
+    "with r as (select x.a, r.* from r, s.x) insert into dw.t select * from r": "a=x.a",
     "insert into dw.t values (1)": "",
     "delete from dw.t using s.x": "",
 }
