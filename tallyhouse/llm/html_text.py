@@ -22,6 +22,7 @@ _FLAGS = re.IGNORECASE | re.DOTALL | re.ASCII
 _MARKUP = re.compile(f"<(?:{_COMMENT}|{_HIDDEN_ELEMENT}|{_DECLARATION}|{_TAG})", _FLAGS)
 _BLOCK = re.compile(f"/?(?:{'|'.join(_BLOCKS)})", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s=/>]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|([^\s>]*+)))?""")
+_OVERLONG_ENTITY = re.compile("&#[0-9]{100,};?")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", _FLAGS)
 
 # The attribute that holds the address, for the elements that link to something.
@@ -75,8 +76,13 @@ def read_page(source: str) -> Page:
 
 
 def _attributes(source: str) -> dict[str, str]:
-    return {name.lower(): html.unescape("".join(value)) for name, *value in reversed(_ATTRIBUTE.findall(source))}
+    return {name.lower(): _unescaped("".join(value)) for name, *value in reversed(_ATTRIBUTE.findall(source))}
 
 
 def _tidy(text: str) -> str:
-    return " ".join(html.unescape(text).split())
+    return " ".join(_unescaped(text).split())
+
+
+def _unescaped(text: str) -> str:
+    # Python refuses to read a number with thousands of digits.
+    return html.unescape(_OVERLONG_ENTITY.sub("\ufffd", text)) if "&" in text else text

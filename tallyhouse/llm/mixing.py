@@ -76,7 +76,7 @@ def capped_targets(sizes: DataFrame, weights: DataFrame, budget: float, max_copi
     summed = weights.groupBy("source").agg(F.sum(F.col("weight").cast("double")).alias("weight"))
     weighed = skew_join(sizes, summed, ["source"], "left", nulls_match=True)
     cap = f"{max_copies} * source_size AS cap"
-    sources = store(weighed.selectExpr("source", "source_size", "greatest(weight, 0) AS weight", cap))
+    sources = store(weighed.selectExpr("source", "source_size", "greatest(nanvl(weight, 0), 0) AS weight", cap))
     level, capped_before = 0.0, None
     while True:
         is_capped = F.col("weight") * level >= F.col("cap")

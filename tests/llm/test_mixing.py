@@ -24,6 +24,7 @@ def test_weights_cycle_in_code_point_order_with_null_last(spark):
 def test_what_capped_sources_cannot_take_is_shared_until_none_is_above(spark):
     sizes = [("tiny", 10), ("small", 100), ("big", 500), (None, 290), ("empty", 0), ("unweighed", 100)]
     weights = [("tiny", 6.0), ("small", 2.0), ("big", 0.5), ("big", 0.5), (None, 2.0), ("empty", 1.0), ("absent", 9.0)]
+    weights += [("unweighed", float("nan")), ("unweighed", None)]
     sources = frame(spark, "source string, source_size bigint", sizes)
     targets = capped_targets(sources, frame(spark, WEIGHTS, weights), budget=1, max_copies=3)
     expected = {"tiny": 30.0, "small": 300.0, "big": 670 / 3, None: 1_340 / 3, "empty": 0.0, "unweighed": 0.0}

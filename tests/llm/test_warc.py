@@ -7,6 +7,8 @@ import json
 import time
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tallyhouse.llm.html_text import read_page
 from tallyhouse.llm.warc import build_derivatives, read_records, write_derivatives
@@ -127,6 +129,11 @@ def test_a_damaged_archive_keeps_its_sound_records(spark):
     assert_same_rows(found, zip(["metadata", "conversion", "error"] * 2))
 
 
+@given(st.lists(st.sampled_from([*"<>/='\" &;!-aé\n", "<a href", "<title>", "<script", "&#" + "9" * 5_000])))
+def test_no_markup_is_too_broken_to_read(pieces):
+    assert all(line == line.strip() != "" for line in read_page("".join(pieces)).text.splitlines())
+
+
 @pytest.mark.parametrize("opening", ["<a ", "<a b='", "<!--", "<script>", "<", "<a b= ", "<script></script "])
 def test_unclosed_markup_takes_linear_time(opening):
     started = time.process_time()
