@@ -4,6 +4,7 @@ Spark's own readers hide some files and its writers choose the names, so neither
 counts or has to be found by its name.
 """
 
+import io
 import os
 import sys
 import uuid
@@ -16,6 +17,9 @@ from pyspark import cloudpickle
 # This code travels with the tasks, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# On an object store, each refill of a stream's buffer is a request.
+_BUFFER_BYTES = 4 << 20
+
 
 class TaskFolder:
     """The files directly in the folder at a full address, as ``Folder.address`` gives it."""
@@ -48,6 +52,10 @@ class TaskFolder:
         with self._files.open_input_stream(about.path, compression=None) as stream:
             return about.mtime, stream.readall()
 
+    def open(self, name: str) -> io.BufferedReader:
+        """A file as a seekable stream, for one that is too large to ``read``."""
+        return io.BufferedReader(self._files.open_input_file(f"{self._path}/{name}"), _BUFFER_BYTES)
+
     def write(self, name: str, content: bytes) -> None:
         """Give a file new content. On a mount or an object store, readers see the old or the new one whole."""
         path = f"{self._path}/{name}"
