@@ -4,18 +4,16 @@ Each response gives a ``metadata`` record, whose JSON block keeps all its WARC a
 page's title and links, and a ``conversion`` record with its text. Both name the response in ``WARC-Refers-To``.
 Their own ids follow from the response, so a retried task or a second run writes the same records.
 
-Records are rows, so any number of them can be filtered, joined and written like a table. Nothing is shuffled.
+Records are rows, so any number of them can be filtered, joined and written like a table. None is shuffled.
 """
 
-import gzip
 import io
 import json
 import uuid
-import zlib
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -31,8 +29,13 @@ from tallyhouse.llm.warc_format import (
     parse_record,
     split_archive,
 )
+from tallyhouse.operators.spread import spread
+from tallyhouse.sources.files import list_files
+from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.task_files import TaskFolder
 
 _RECORDS = pa.schema({"record": pa.binary()})
+_FILED_RECORDS = pa.schema({"filename": pa.string(), "record": pa.binary()})
 _DERIVATIVES = pa.schema(
     {
         "record_type": pa.string(),
@@ -57,23 +60,35 @@ _HTML_TYPES = ("", "text/html", "application/xhtml+xml")
 _BATCH_BYTES = 4 << 20
 
 
-def read_records(files: DataFrame) -> DataFrame:
-    """One binary ``record`` per record in the ``content`` of plain or gzipped archives.
+def read_archives(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """Every binary ``record``, with its ``filename``, of the plain or gzipped archives directly in ``folder``.
 
-    A null or empty file has none. Where a file is damaged, one unreadable record stands for its remainder.
+    The files are dealt out over the tasks and streamed, so a task holds one batch of records however large its
+    archives are. An empty file or folder has no records. An unreadable record stands for a damaged stretch, and
+    the sound records after it are kept. A file that cannot be opened fails its task, which Spark then retries.
     """
+    address = Folder(spark, folder).address
+
+    def records(names: Iterable[str]) -> Iterator[dict]:
+        files = TaskFolder(address)
+        for name in names:
+            with files.open(name) as file:
+                yield from ({"filename": name, "record": record} for record in split_archive(file))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = (name for batch in batches for name in batch["filename"].to_pylist())
+        return _batched(records(names), _FILED_RECORDS, "record")
 
-    def records(content: bytes) -> Iterator[dict]:
-        stream = io.BytesIO(content)
-        try:
-            for record in split_archive(gzip.GzipFile(fileobj=stream) if content[:2] == b"\x1f\x8b" else stream):
-                yield {"record": record}
-        except (EOFError, gzip.BadGzipFile, zlib.error):
-            yield {"record": b""}
+    return spread(list_files(spark, folder, pattern), ["filename"]).mapInArrow(read, from_arrow_schema(_FILED_RECORDS))
+
+
+def read_records(files: DataFrame) -> DataFrame:
+    """Each ``record`` as in ``read_archives``, of small archives that a table holds as ``content``. Null has none."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        contents = (content.as_py() or b"" for batch in batches for content in batch["content"])
-        return _batched((row for content in contents for row in records(content)), _RECORDS, "record")
+        contents = (io.BytesIO(content.as_py() or b"") for batch in batches for content in batch["content"])
+        records = (record for content in contents for record in split_archive(io.BufferedReader(content)))
+        return _batched(({"record": record} for record in records), _RECORDS, "record")
 
     return files.select("content").mapInArrow(split, from_arrow_schema(_RECORDS))
 

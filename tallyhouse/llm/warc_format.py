@@ -2,17 +2,23 @@
 
 import base64
 import hashlib
+import io
 import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import BinaryIO
 
 RECORD_END = "\r\n\r\n"
 
 # A body that inflates to more than this is taken for a compression bomb.
 MAX_INFLATED_BYTES = 256 << 20
 
+# A block that claims more than this would not fit into a row, and is reported as damage.
+MAX_BLOCK_BYTES = 1 << 30
+
+_READ_BYTES = 32 << 10
+_GZIP_START = b"\x1f\x8b\x08"
+
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9A-Fa-f]+)[^\n]*\n")
@@ -56,16 +62,20 @@ def parse_record(data: bytes) -> Message:
     return Message(record.first_line, record.fields, record.body[:length])
 
 
-def split_archive(stream: BinaryIO) -> Iterator[bytes]:
-    """The records of an archive. Whatever follows a damaged header comes as one last piece."""
-    while line := stream.readline():
-        if not line.strip():
-            continue
-        head = [line]
-        while head[-1].strip():
-            head.append(stream.readline())
-        length = _block_length(Message.parse(b"".join(head)))
-        yield b"".join(head) + stream.read(-1 if length is None else length)
+def split_archive(file: io.BufferedReader) -> Iterator[bytes]:
+    """The records of a plain or gzipped archive, one at a time.
+
+    A damaged stretch comes as a piece that is no record. Reading goes on at the next record or gzip member.
+    """
+    if not file.peek(len(_GZIP_START)).startswith(_GZIP_START):
+        yield from _split_plain(file)
+    while file.peek(1):
+        members = _GzipMembers(file)
+        try:
+            yield from _split_plain(io.BufferedReader(members, _READ_BYTES))
+        except (EOFError, zlib.error):
+            yield b""
+            _seek_gzip_start(file, members.start + 1)
 
 
 def format_head(fields: dict[str, str | None], block: bytes) -> str:
@@ -102,6 +112,57 @@ def decoded_body(response: Message) -> bytes:
     return body
 
 
+class _GzipMembers(io.RawIOBase):
+    """The content of consecutive gzip members. Unlike ``GzipFile`` it knows the ``start`` of the current one."""
+
+    def __init__(self, file: io.BufferedReader):
+        self._file, self._inflater, self.start = file, None, file.tell()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while True:
+            at, data = self._file.tell(), self._file.read(_READ_BYTES)
+            if self._inflater is None or self._inflater.eof:
+                if not data:
+                    return 0
+                self._inflater, self.start = zlib.decompressobj(16 + zlib.MAX_WBITS), at
+            inflated = self._inflater.decompress(data, len(buffer))
+            self._file.seek(-len(self._inflater.unused_data or self._inflater.unconsumed_tail), io.SEEK_CUR)
+            if inflated:
+                buffer[: len(inflated)] = inflated
+                return len(inflated)
+            if not data:
+                raise EOFError("gzip member is cut off")
+
+
+def _seek_gzip_start(file: io.BufferedReader, at: int) -> None:
+    """Move to the first gzip member from ``at`` on, or to the end."""
+    file.seek(at)
+    seen = b""
+    while data := file.read(_READ_BYTES):
+        seen = seen[1 - len(_GZIP_START) :] + data
+        if (found := seen.find(_GZIP_START)) >= 0:
+            file.seek(found - len(seen), io.SEEK_CUR)
+            return
+
+
+def _split_plain(stream: io.BufferedReader) -> Iterator[bytes]:
+    in_damage = False
+    while line := stream.readline(_READ_BYTES):
+        if line.startswith(b"WARC/"):
+            head = [line]
+            while head[-1].strip():
+                head.append(stream.readline())
+            length = _block_length(Message.parse(b"".join(head)))
+            in_damage = length is None or length > MAX_BLOCK_BYTES
+            yield b"".join(head) + (b"" if in_damage else stream.read(length))
+        elif line.strip() and not in_damage:
+            in_damage = True
+            yield line
+
+
 def _block_length(record: Message) -> int | None:
     stated = record.by_name().get("content-length", "")
     return int(stated) if re.fullmatch("[0-9]{1,10}", stated) else None

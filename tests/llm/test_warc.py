@@ -3,16 +3,19 @@
 import base64
 import gzip
 import hashlib
+import io
 import json
+import random
 import time
+import tracemalloc
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tallyhouse.llm.html_text import read_page
-from tallyhouse.llm.warc import build_derivatives, read_records, write_derivatives
-from tallyhouse.llm.warc_format import parse_record
+from tallyhouse.llm.warc import build_derivatives, read_archives, read_records, write_derivatives
+from tallyhouse.llm.warc_format import parse_record, split_archive
 from tests.llm.corpora import VERY_LONG, with_clutter
 from tests.support import assert_same_rows, frame
 
@@ -41,6 +44,10 @@ def derive(spark, *records: bytes | None):
     return build_derivatives(with_clutter(frame(spark, "record binary", zip(records)), "block record_type"))
 
 
+def pieces_of(archive: bytes) -> list[bytes]:
+    return list(split_archive(io.BufferedReader(io.BytesIO(archive))))
+
+
 def test_both_records_link_to_the_response_and_keep_what_it_said(spark):
     source = record("tea", PAGE.encode(), "Content-Type: text/html\r\nVia: one\r\nVia: two,\r\n three")
     metadata, conversion = derive(spark, source).collect()
@@ -129,6 +136,62 @@ def test_a_damaged_archive_keeps_its_sound_records(spark):
     assert_same_rows(found, zip(["metadata", "conversion", "error"] * 2))
 
 
+def test_a_folder_of_archives_is_streamed(spark, tmp_path):
+    sources = [record(f"r{size}", random.Random(size).randbytes(size)) for size in (0, 70_000, 5 << 20, 9)]
+    archives = {
+        "_plain.warc": b"".join(sources),
+        "by record.warc.gz": b"".join(map(gzip.compress, sources)),
+        "whole.warc.gz": gzip.compress(b"".join(sources)),
+    }
+    for name, content in {**archives, "empty.warc": b"", "notes.txt": b"no archive"}.items():
+        (tmp_path / name).write_bytes(content)
+    found = read_archives(spark, str(tmp_path), "*.warc*").selectExpr("filename", "md5(record)")
+    assert_same_rows(found, [(name, hashlib.md5(source[:-4]).hexdigest()) for name in archives for source in sources])
+    assert read_archives(spark, str(tmp_path), "*.none").isEmpty()
+
+
+def test_an_archive_is_never_held_whole():
+    archive = io.BufferedReader(io.BytesIO(gzip.compress(record("big", b"a" * (1 << 20))) * 100))
+    tracemalloc.start()
+    try:
+        assert sum(1 for _ in split_archive(archive)) == 100
+        assert tracemalloc.get_traced_memory()[1] < 8 << 20
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize(
+    "damage",
+    [
+        b"noise\nover\n\nlines\n",
+        record("lost", b"a\n\nb").replace(b"Content-Length", b"Content-Lungth"),
+        record("lost", b"a").replace(b"Content-Length: ", b"Content-Length: 99999999"),
+    ],
+)
+def test_the_records_after_damage_are_kept(damage):
+    first, last = record("first", b"a"), record("last", b"z")
+    before, _, after = pieces_of(first + damage + last)
+    assert (before, after) == (first[:-4], last[:-4])
+
+
+def test_a_gzip_member_that_is_cut_or_altered_anywhere_costs_no_other_record():
+    sources = [record(name, PAGE.encode()) for name in ("first", "middle", "last")]
+    first, middle, last = (gzip.compress(source, mtime=0) for source in sources)
+    for at in range(1, len(middle)):
+        for damaged in (middle[:at], middle[:at] + bytes([middle[at] ^ 0xFF]) + middle[at + 1 :]):
+            before, *reported, after = pieces_of(first + damaged + last)
+            assert (before, after) == (sources[0][:-4], sources[2][:-4])
+            assert reported in ([b""], [sources[1][:-4]])
+
+
+@given(st.integers(1, 400))
+def test_gzip_members_need_not_end_where_records_do(size):
+    sources = [record(name, PAGE.encode()) for name in "abc"]
+    plain = b"".join(sources)
+    archive = b"".join(gzip.compress(plain[at : at + size]) for at in range(0, len(plain), size))
+    assert pieces_of(archive) == [source[:-4] for source in sources]
+
+
 @given(st.lists(st.sampled_from([*"<>/='\" &;!-aé\n", "<a href", "<title>", "<script", "&#" + "9" * 5_000])))
 def test_no_markup_is_too_broken_to_read(pieces):
     assert all(line == line.strip() != "" for line in read_page("".join(pieces)).text.splitlines())
