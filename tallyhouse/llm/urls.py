@@ -18,14 +18,15 @@ from tallyhouse.llm.frames import Stored, look_up, store, unused_name, with_fiel
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
-# The suffixes that statistics are kept for, each with the part of the URL and the pattern that it comes from.
-_SUFFIXES = {
+# Statistics are kept for three suffixes and the path's first folder. Each has its part of the URL and its pattern.
+_AFFIXES = {
     "top_level": ("host", r"(?:^|\.)([^.]*+)\z"),
     "domain": ("host", r"(?:^|\.)([^.]*+\.[^.]*+)\z"),
     "extension": ("path", r"\.([^./]*+)\z"),
+    "section": ("path", r"\A/([^/]*+)/"),
 }
 
-# A suffix's share of blocked URLs is drawn towards that of all URLs as if by this many more examples.
+# An affix's share of blocked URLs is drawn towards that of all URLs as if by this many more examples.
 _PRIOR_EXAMPLES = 10
 
 
@@ -43,10 +44,10 @@ class UrlModel:
     """What ``fit_url_model`` learned."""
 
     trees: Sequence[Node]
-    suffixes: Stored
-    """Per hashed ``suffix``, the smoothed ``share`` of its labelled URLs that were blocked."""
+    affixes: Stored
+    """Per hashed ``affix``, the smoothed ``share`` of its labelled URLs that were blocked."""
     blocked_share: float
-    """The same for all labelled URLs, which stands in for an unknown suffix."""
+    """The same for all labelled URLs, which stands in for an unknown affix."""
 
 
 def with_rules(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -74,15 +75,15 @@ def fit_url_model(labelled: DataFrame, boosting: Boosting = Boosting()) -> UrlMo
     examples = with_rules(labelled.select("url", "blocked").where("blocked IS NOT NULL"), [])
     (blocked_share,) = examples.selectExpr("(count_if(blocked) + 1) / (count(*) + 2)").first()
     smoothed = (F.count_if("blocked") + _PRIOR_EXAMPLES * blocked_share) / (F.count("*") + _PRIOR_EXAMPLES)
-    suffixes = store(
-        examples.select(F.explode(F.array(*map(_suffix, _SUFFIXES))).alias("suffix"), "blocked")
-        .groupBy("suffix")
+    affixes = store(
+        examples.select(F.explode(F.array(*map(_affix, _AFFIXES))).alias("affix"), "blocked")
+        .groupBy("affix")
         .agg(F.count("*").alias("seen"), smoothed.alias("share"))
-        # The share of a rarer suffix would mostly tell each example its own label.
+        # The share of a rarer affix would mostly tell each example its own label.
         .where(F.col("seen") >= _PRIOR_EXAMPLES)
     )
-    described = _with_features(examples, suffixes, blocked_share, "features").select("features.*", "blocked")
-    return UrlModel(fit_trees(described, described.columns[:-1], "blocked", boosting), suffixes, blocked_share)
+    described = _with_features(examples, affixes, blocked_share, "features").select("features.*", "blocked")
+    return UrlModel(fit_trees(described, described.columns[:-1], "blocked", boosting), affixes, blocked_share)
 
 
 def judge_urls(urls: DataFrame, rules: Sequence[Rule], model: UrlModel, block_above: float = 0.5) -> DataFrame:
@@ -93,7 +94,7 @@ def judge_urls(urls: DataFrame, rules: Sequence[Rule], model: UrlModel, block_ab
     columns named like the results are replaced, and no rows give none.
     """
     features = unused_name(urls, "features")
-    described = _with_features(with_rules(urls, rules), model.suffixes, model.blocked_share, features)
+    described = _with_features(with_rules(urls, rules), model.affixes, model.blocked_share, features)
     scored = described.withColumn("block_chance", probability(model.trees, F.col(features))).drop(features)
     learned = F.when(F.col("block_chance") > block_above, "block").otherwise("allow")
     return scored.withColumn("verdict", F.coalesce("verdict", learned))
@@ -137,18 +138,18 @@ def _lexical_features() -> dict[str, Column]:
     }
 
 
-def _suffix(kind: str) -> Column:
-    part, pattern = _SUFFIXES[kind]
+def _affix(kind: str) -> Column:
+    part, pattern = _AFFIXES[kind]
     return F.xxhash64(F.lit(kind), F.regexp_extract(part, pattern, 1))
 
 
-def _with_features(parsed: DataFrame, suffixes: Stored, blocked_share: float, name: str) -> DataFrame:
+def _with_features(parsed: DataFrame, affixes: Stored, blocked_share: float, name: str) -> DataFrame:
     """``parsed`` with a struct of all features in the column ``name``."""
     features, working = _lexical_features(), []
-    for kind in _SUFFIXES:
+    for kind in _AFFIXES:
         key, share = unused_name(parsed, f"{kind}_key"), unused_name(parsed, f"{kind}_share")
-        known = suffixes.select(f"suffix AS {key}", f"share AS {share}")
-        parsed = look_up(parsed.withColumn(key, _suffix(kind)), known, [key], "left")
+        known = affixes.select(f"affix AS {key}", f"share AS {share}")
+        parsed = look_up(parsed.withColumn(key, _affix(kind)), known, [key], "left")
         features[f"{kind}_blocked"] = 100 * F.coalesce(share, F.lit(blocked_share))
         working += [key, share]
     packed = F.struct(*(value.cast("int").alias(feature) for feature, value in features.items()))

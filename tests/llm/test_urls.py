@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.boosting import Boosting, fit_trees, probability
 from tallyhouse.llm.recipe import URL_RULES
+from tallyhouse.llm.tables import read_table
 from tallyhouse.llm.urls import Rule, entropy, fit_url_model, judge_urls, with_rules
 from tests.llm.corpora import runs_python, with_clutter
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, data_dir, frame
 
 LABELLED = "url string, blocked boolean"
 
@@ -69,6 +70,14 @@ def test_unseen_urls_are_judged_by_their_spelling_unless_a_rule_fits(spark):
     assert not runs_python(judged)
 
 
+def test_the_verdicts_of_held_out_pages_are_learned_from_the_others(spark):
+    ruled = with_rules(read_table(spark, data_dir("sf0.1"), "pages"), URL_RULES).where("rule IS NOT NULL")
+    labelled = ruled.selectExpr("url", "verdict = 'block' AS blocked", "crc32(binary(url)) % 4 = 0 AS held_out")
+    judged = judge_urls(labelled.where("held_out"), [], fit_url_model(labelled.where("NOT held_out")))
+    (accuracy,) = judged.selectExpr("avg(int((verdict = 'block') = blocked))").first()
+    assert accuracy > 0.95
+
+
 def test_a_model_without_examples_blocks_nothing(spark):
     urls = [None, None, "", "http://a.example/" + "x/" * 100_000]
     rows = with_clutter(frame(spark, "url string", zip(urls)), "host verdict _features _domain_key suffix")
