@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import sql_text
+from tallyhouse.functions.binding import let
 from tallyhouse.functions.numbers import shortest_decimal
 from tallyhouse.operators.ordered import Measure, key_sum, previous, running_max, running_sum, scan
 from tallyhouse.operators.spread import spread
-from tallyhouse.plans.lineage.statements import script_catalog
+from tallyhouse.plans.lineage.statements import catalog_entries
 from tallyhouse.plans.runs.log import JOB
 from tallyhouse.scratch import materialize
+from tallyhouse.session import shuffle_partitions
 
 # The fixed nodes of every diagram, and the wording of a timing.
 START_KEY, START_LABEL = 0, "Start"
@@ -48,8 +50,9 @@ def flow_nodes(latest: DataFrame, stage_order: Column | None = None) -> DataFram
     """
     script = F.expr("coalesce(sql_code, '')")
     timing = F.format_string(TIMING_LABEL, F.coalesce(shortest_decimal("fun_time"), F.lit("nan")))
-    statements = F.arrays_zip(
-        script_catalog(script)["title"].alias("title"), sql_text.statements(script)["raw_text"].alias("raw_text")
+    statements = let(
+        sql_text.statements(script),
+        lambda split: F.arrays_zip(catalog_entries(split)["title"].alias("title"), split["raw_text"].alias("raw_text")),
     )
     stage_key, timing_key = F.col("stage.key"), F.expr("last_key - own_nodes + 1")
     statement_nodes = F.transform(
@@ -127,8 +130,10 @@ def flow_documents(nodes: DataFrame) -> DataFrame:
         F.col("nodes").alias("nodeDataArray"),
         F.expr(links).alias("linkDataArray"),
     )
+    # Collecting shrinks nothing before the shuffle, and adaptive execution would merge the tasks that write files.
     return (
-        nodes.groupBy(F.col("function_name").alias("name"))
+        nodes.repartition(shuffle_partitions(nodes.sparkSession), "function_name")
+        .groupBy(F.col("function_name").alias("name"))
         .agg(in_order.alias("nodes"))
         .withColumn("chain", F.expr("filter(nodes, node -> node.group IS NULL).key"))
         .select("name", document.alias("document"))

@@ -71,6 +71,11 @@ def written_tables(script: Column) -> Column:
 
 def script_catalog(script: Column) -> Column:
     """For each statement of a script, a struct of ``verb``, ``schema_name``, ``table_name`` and ``title``."""
+    return catalog_entries(sql_text.statements(script))
+
+
+def catalog_entries(statements: Column) -> Column:
+    """``script_catalog`` for a script that is already split into ``statements``."""
 
     def head(outer: Column) -> Column:
         return F.struct(sql_tables.verb(outer).alias("verb"), sql_tables.subject(outer).alias("parts"))
@@ -88,7 +93,7 @@ def script_catalog(script: Column) -> Column:
         outer = sql_text.scopes(sql_text.masked(statement["clean_text"]))["outer"]
         return let(let(outer, head), lambda found: entry(found, statement["clean_text"], index + 1))
 
-    return F.transform(sql_text.statements(script), describe)
+    return F.transform(statements, describe)
 
 
 def with_findings(
