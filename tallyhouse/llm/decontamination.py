@@ -1,22 +1,31 @@
 """Finding benchmark passages in documents with an Aho-Corasick automaton.
 
-Questions and answers are normalised to lower-case words and cut into overlapping windows, which all go
-into one automaton. A document is normalised in the same way and read once, whatever the number of
-windows, and what is found is mapped back to offsets in its original text. Nothing is shuffled.
+Questions and answers are normalised to lower-case words and all go into one automaton. A document is
+normalised in the same way and read once, whatever the number of items, and what is found is mapped back to
+offsets in its original text. Nothing is shuffled.
+
+An item's overlapping windows would put each of its words into the automaton many times. So it goes in once,
+cut into tiles of half a window. Every window holds a whole tile, and where the automaton finds one, the few
+windows around it are checked against the items' own.
 """
 
 import math
 import re
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from tallyhouse.functions.text import digest
 from tallyhouse.llm.frames import share, unused_name, with_fields
+from tallyhouse.operators.joins import skew_join
 from tallyhouse.scratch import materialize
 
 # Everything in ASCII but letters and digits separates words.
@@ -34,7 +43,7 @@ def find_contamination(
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
     window: int = 10,
-    automaton_bytes: int = 400_000,
+    automaton_bytes: int = 4_000_000,
 ) -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``item_ids`` and ``passages`` to documents with a ``text``.
 
@@ -47,29 +56,32 @@ def find_contamination(
     are all named. An item with a null id hits words without being named. Each row is judged on its own and to
     its end. An empty benchmark hits nothing, columns named like the results are replaced, and no rows give none.
 
-    An automaton takes some 400 times the bytes of its items and is broadcast. A benchmark of more than
-    ``automaton_bytes`` is therefore split, and the documents are scanned once per part, with the same result.
+    An automaton takes some 40 times the bytes of its items and is broadcast. Whatever a benchmark has beyond
+    ``automaton_bytes`` therefore goes into further automata. Each takes one more scan, of which only the hits are
+    stored, and the words and items that are hit stay the same.
     """
+    if window < 1:
+        raise ValueError("a window needs a word")
     items = benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*fields)).alias("text"))
     parts = max(1, math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / automaton_bytes))
-    found, earlier = unused_name(documents, "found"), unused_name(documents, "earlier")
-    for part in range(parts):
-        own_items = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).distinct()
-        findings = _scan(documents, build_automaton(own_items.collect(), window))
-        if part:
-            stored = materialize(documents).withColumnRenamed(found, earlier).withColumn(found, findings)
-            passages = F.concat(F.col(earlier)["passages"], F.col(found)["passages"])
-            documents = stored.withColumn(found, F.col(found).withField("passages", passages)).drop(earlier)
-        else:
-            documents = documents.withColumn(found, findings)
-    passages = F.sort_array(F.col(found)["passages"])
+    part_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
+    scans = (_scan(items.where(part_of_item == part), window) for part in range(parts))
+
+    found = unused_name(documents, "found")
+    scanned, passages = documents.withColumn(found, next(scans)), F.col(found)["passages"]
+    key, further = unused_name(documents, "key"), unused_name(documents, "further")
+    if parts > 1:
+        hits = _passages_per_text(documents, scans).toDF(key, further)
+        scanned = skew_join(scanned.withColumn(key, digest("text")), hits, [key], "left")
+        passages = F.concat(passages, F.coalesce(further, F.array()))
+    passages = F.sort_array(passages)
     result = F.struct(
         F.col(found)["n_words"].alias("n_words"),
         _covered_words(passages).alias("n_hit"),
         F.sort_array(F.array_distinct(F.array_compact(passages["item_id"]))).alias("item_ids"),
         passages.alias("passages"),
     )
-    return with_fields(documents, result).drop(found)
+    return with_fields(scanned, result).drop(found, key, further)
 
 
 def without_passages(text: Column | str, passages: Column | str) -> Column:
@@ -84,24 +96,64 @@ def without_passages(text: Column | str, passages: Column | str) -> Column:
     return F.aggregate(passages, nothing, skip, lambda kept: F.concat(kept["text"], F.substr(text, kept["at"] + 1)))
 
 
-def build_automaton(items: Iterable[tuple[str | None, str | None]], window: int) -> ahocorasick.Automaton | None:
-    """An automaton from each window to its number of words and its items' ids, or None without windows."""
-    owners = defaultdict(set)
-    for item_id, text in items:
-        words = _normal_words(text.encode() if text else b"")
-        for first in range(max(len(words) - window + 1, bool(words))):
-            owners[_spaced(words[first : first + window])].add(item_id)
-    if not owners:
-        return None
-    automaton = ahocorasick.Automaton()
-    for pattern, item_ids in owners.items():
-        automaton.add_word(pattern, (pattern.count(" ") - 1, tuple(item_ids)))
-    automaton.make_automaton()
-    return automaton
-
-
-def _scan(documents: DataFrame, automaton: ahocorasick.Automaton | None) -> Column:
-    shared = share(documents.sparkSession, automaton)
+@dataclass(frozen=True)
+class _Matcher:
+    """What a task needs to find the windows of some items."""
+
+    window: int
+    automaton: ahocorasick.Automaton
+    """From each tile, and each item that is shorter than a window, to its number of words."""
+    hashes: np.ndarray
+    """The ascending 64-bit hashes of the windows, once for each item that has one."""
+    item_ids: np.ndarray
+    """The item behind each hash."""
+
+    @classmethod
+    def of(cls, items: Iterable[tuple[str | None, str | None]], window: int) -> "_Matcher":
+        automaton, hashes, item_ids = ahocorasick.Automaton(ahocorasick.STORE_INTS), [], []
+        for item_id, text in items:
+            if not (words := _normal_words((text or "").encode())):
+                continue
+            width, tile = (window, _tile_words(window)) if len(words) >= window else (len(words), len(words))
+            for first in range(0, len(words) - tile + 1, tile):
+                automaton.add_word(_spaced(words[first : first + tile]), tile)
+            own = {_hash(words[first : first + width]) for first in range(len(words) - width + 1)}
+            hashes += own
+            item_ids += [item_id] * len(own)
+        automaton.make_automaton()
+        hashes = np.array(hashes, np.uint64)
+        order = hashes.argsort()
+        return cls(window, automaton, hashes[order], np.array(item_ids, object)[order])
+
+    def occurrences(self, words: list[bytes]) -> Iterator[tuple[int, int, str | None]]:
+        """The word range and the item of every occurrence of a window, from the start of a text to its end."""
+        if not (ranges := sorted(set(self._candidates(words)))):
+            return
+        hashes = np.array([_hash(words[first:end]) for first, end in ranges], np.uint64)
+        lows, highs = (self.hashes.searchsorted(hashes, side).tolist() for side in ("left", "right"))
+        for (first, end), low, high in zip(ranges, lows, highs):
+            for item_id in self.item_ids[low:high]:
+                yield first, end, item_id
+
+    def _candidates(self, words: list[bytes]) -> Iterator[tuple[int, int]]:
+        """The word range of each match, which may be a short item, and of each window around a tile."""
+        normal, end, counted_to = _spaced(words), -1, 0
+        for last_char, length in self.automaton.iter(normal) if len(self.automaton) else ():
+            end += normal.count(" ", counted_to, last_char + 1)
+            counted_to = last_char + 1
+            yield end - length, end
+            if length == _tile_words(self.window):
+                for first in range(max(end - self.window, 0), min(end - length, len(words) - self.window) + 1):
+                    yield first, first + self.window
+
+
+def _tile_words(window: int) -> int:
+    """The length of the longest tiles of which a window holds a whole one wherever it starts."""
+    return (window + 1) // 2
+
+
+def _scan(items: DataFrame, window: int) -> Column:
+    shared = share(items.sparkSession, _Matcher.of(items.distinct().collect(), window))
 
     @F.arrow_udf(from_arrow_type(_FINDINGS))
     def scan(texts: pa.Array) -> pa.Array:
@@ -112,21 +164,23 @@ def _scan(documents: DataFrame, automaton: ahocorasick.Automaton | None) -> Colu
     return scan.asNondeterministic()("text")
 
 
-def _findings(text: bytes, automaton: ahocorasick.Automaton | None) -> tuple[int, list[tuple]]:
+def _passages_per_text(documents: DataFrame, scans: Iterable[Column]) -> DataFrame:
+    """The digest of each text that some scans hit, with the passages from all of them. One scan runs at a time."""
+    found = (documents.select(digest("text").alias("digest"), scan["passages"].alias("passages")) for scan in scans)
+    hits = reduce(DataFrame.union, (materialize(own.where("size(passages) > 0").distinct()) for own in found))
+    return materialize(hits.groupBy("digest").agg(F.flatten(F.collect_list("passages")).alias("passages")))
+
+
+def _findings(text: bytes, matcher: _Matcher) -> tuple[int, list[tuple]]:
     words = _normal_words(text)
-    normal = _spaced(words)
     stretches, latest = [], {}
-    end_word, counted_to = -1, 0
-    for last_char, (length, item_ids) in automaton.iter(normal) if automaton else ():
-        end_word += normal.count(" ", counted_to, last_char + 1)
-        counted_to = last_char + 1
-        for item_id in item_ids:
-            stretch = latest.get(item_id)
-            if stretch and end_word - length <= stretch[1]:
-                stretch[:2] = min(stretch[0], end_word - length), end_word
-            else:
-                latest[item_id] = [end_word - length, end_word, item_id]
-                stretches.append(latest[item_id])
+    for first, end, item_id in matcher.occurrences(words):
+        stretch = latest.get(item_id)
+        if stretch and first <= stretch[1]:
+            stretch[1] = max(stretch[1], end)
+        else:
+            latest[item_id] = [first, end, item_id]
+            stretches.append(latest[item_id])
     spans = [word.span() for word in _WORD.finditer(text.decode(errors="replace"))] if stretches else []
     return len(words), [(first, end, spans[first][0], spans[end - 1][1], item_id) for first, end, item_id in stretches]
 
@@ -135,6 +189,10 @@ def _normal_words(text: bytes) -> list[bytes]:
     return text.translate(_NORMAL_BYTES).split()
 
 
+def _hash(words: list[bytes]) -> int:
+    return xxhash.xxh3_64_intdigest(b" ".join(words))
+
+
 def _spaced(words: list[bytes]) -> str:
     """Words with one space around each, so that only whole words match, and with one character per byte."""
     return (b" " + b" ".join(words) + b" ").decode("latin-1")

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from tallyhouse.llm.decontamination import find_contamination, without_passages
-from tests.llm.corpora import ODD_TEXTS, VERY_LONG, documents_of, with_clutter, words_of
+from tests.llm.corpora import ODD_TEXTS, VERY_LONG, documents_of, prose, with_clutter, words_of
 from tests.support import assert_same_rows, frame
 
 BENCHMARK = "item_id bigint, text string"
@@ -40,6 +40,17 @@ def test_hits_equal_those_of_a_sliding_window(spark, automaton_bytes):
     assert_same_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), expected)
 
 
+@pytest.mark.parametrize("window", [1, 2, 5, 10])
+def test_a_quotation_is_hit_wherever_it_starts_unless_it_is_shorter_than_a_window(spark, window):
+    item = prose(random.Random(0), 23)
+    items = [(0, " ".join(item)), (1, " ".join(item[5:10])), (2, " ".join(item[:window]))]
+    quotations = [" ".join(item[first:end]) for end in range(len(item) + 1) for first in range(end)]
+    texts = [*quotations, *(f"before {quotation} after" for quotation in quotations)]
+    found = find_contamination(documents_of(spark, texts), frame(spark, BENCHMARK, items), window=window)
+    expected = [(number, *sliding_search(text, items, window)) for number, text in enumerate(texts)]
+    assert_same_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), expected)
+
+
 def test_passages_point_into_the_original_text(spark):
     text = "𠀀 Über: WHICH  river,\nflows by Ulm? Well... the Danube!"
     item = ("q", "Which river flows by Ulm", "The Danube")
