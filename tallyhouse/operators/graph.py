@@ -79,9 +79,31 @@ def strong_components(edges: DataFrame) -> DataFrame:
 
 
 def longest_path_depths(edges: DataFrame) -> DataFrame:
-    """Every ``node`` with its ``depth``, the edges on the longest path into it. There must be no cycle."""
-    heights = _spread_minimums(edges, {"height": "0L"}, edge_length=-1)
-    return heights.selectExpr("node", "int(-height) AS depth")
+    """Every ``node`` with its ``depth``, the edges on the longest path into it. There must be no cycle.
+
+    Each node remembers a ``far`` ancestor on the longest path that it knows, ``span`` edges away, and begins a
+    pass by jumping to it. So the known paths double in every pass, even where shortcuts lead into every node.
+    """
+    links = _links(edges).selectExpr("*", "int(src != node) AS length")
+    fresh = "struct(depth + length AS depth, length AS span, src AS far)"
+    extended = "struct(depth + length AS depth, span + length AS span, far)"
+
+    def best_of(offers: DataFrame, offer: str) -> DataFrame:
+        changed = F.expr("max(depth + length) > max(depth) FILTER (WHERE src = node) AS changed")
+        return offers.groupBy("node").agg(F.expr(f"max({offer}) AS best"), changed).select("node", "best.*", "changed")
+
+    def sent_along(routes: DataFrame, state: DataFrame) -> DataFrame:
+        return skew_join(routes, state.selectExpr("node AS src", "depth", "span", "far"), ["src"])
+
+    state = best_of(links.withColumn("depth", F.lit(0)), fresh)
+    while True:
+        routes = links.selectExpr("*", "false AS is_jump").union(state.selectExpr("far", "node", "span", "true"))
+        state = best_of(sent_along(routes, state), f"if(is_jump, {extended}, {fresh})")
+        for _ in range(_STEPS_PER_PASS - 1):
+            state = best_of(sent_along(links, state), extended)
+        state = materialize(state)
+        if state.where("changed").isEmpty():
+            return state.select("node", "depth")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -140,7 +162,7 @@ def _first_relatives(edges: DataFrame, attempt: int) -> DataFrame:
     firsts = f"array({', '.join(ranks)})"
     agreements = f"transform(ancestors, (rank, i) -> if(rank = descendants[i], array({attempt}, i, rank), NULL))"
     return materialize(
-        _spread_minimums(both_ways, ranks, edge_length=0)
+        _spread_minimums(both_ways, ranks)
         .groupBy(F.expr("node div 2 AS id"))
         .agg(
             F.expr(f"max({firsts}) FILTER (WHERE node & 1 = 0) AS ancestors"),
@@ -156,29 +178,33 @@ def _named_after_smallest(members: DataFrame) -> DataFrame:
     return skew_join(members, names, ["root"], "left").selectExpr("node", "coalesce(name, node) AS component")
 
 
-def _spread_minimums(edges: DataFrame, starts: Mapping[str, str], edge_length: int) -> DataFrame:
+def _links(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with every ``src`` that it listens to: its parents and itself."""
+    loops = nodes_of(edges).selectExpr("node AS src", "node")
+    return materialize(edges.selectExpr("src", "dst AS node").union(loops))
+
+
+def _spread_minimums(edges: DataFrame, starts: Mapping[str, str]) -> DataFrame:
     """For each ``node`` and each of ``starts``, the least of its own value and those of its ancestors.
 
-    ``starts`` are SQL expressions over ``node``. A value changes by ``edge_length``, which must not be
-    positive, on every edge that it travels. Besides its edges each node listens to one ``far``
+    ``starts`` are SQL expressions over ``node``. Besides its edges each node listens to one ``far``
     ancestor, twice as far away in every pass, so chains and rings settle in a few passes.
     """
-    links = edges.selectExpr("src", "dst AS node", f"{edge_length}L AS length")
-    links = materialize(links.union(nodes_of(edges).selectExpr("node AS src", "node", "0L AS length")))
+    links = _links(edges)
     state = (
         links.groupBy("node")
-        .agg(F.expr("coalesce(min(src) FILTER (WHERE src != node), node) AS far"), F.expr("min(length) AS span"))
+        .agg(F.expr("coalesce(min(src) FILTER (WHERE src != node), node) AS far"))
         .selectExpr("*", *(f"{start} AS {name}" for name, start in starts.items()))
     )
-    least = [F.expr(f"min({name} + length) AS {name}") for name in starts]
-    changed = " OR ".join(f"min({name} + length) < min({name}) FILTER (WHERE src = node)" for name in starts)
+    least = [F.min(name).alias(name) for name in starts]
+    changed = " OR ".join(f"min({name}) < min({name}) FILTER (WHERE src = node)" for name in starts)
     while True:
-        far_links = state.selectExpr("far AS src", "node", "span AS length")
+        far_links = state.selectExpr("far AS src", "node")
         values = state
         for step_links in [links.union(far_links), *[links] * (_STEPS_PER_PASS - 1)]:
             offers = skew_join(step_links, values.selectExpr("node AS src", *starts), ["src"])
             values = offers.groupBy("node").agg(*least, F.expr(changed).alias("changed"))
-        further = skew_join(far_links, state.selectExpr("node AS src", "far", "span"), ["src"])
-        state = materialize(values.join(further.selectExpr("node", "far", "length + span AS span"), "node"))
+        further = skew_join(far_links, state.selectExpr("node AS src", "far"), ["src"])
+        state = materialize(values.join(further.select("node", "far"), "node"))
         if state.where("changed").isEmpty():
             return state.select("node", *starts)

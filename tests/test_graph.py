@@ -2,6 +2,7 @@
 
 import random
 from itertools import pairwise, permutations
+from unittest.mock import patch
 
 import pytest
 
@@ -50,6 +51,15 @@ def test_longest_path_depths(spark, edges):
     assert_same_rows(depths, brute_force.waves(acyclic).items())
 
 
+def test_a_chain_with_a_shortcut_into_every_node_takes_few_passes(spark):
+    chain = [f"n{number}" for number in random.Random(0).sample(range(1000), 300)]
+    edges = [*pairwise(chain), *((hub, node) for hub in ("a hub", "the other hub") for node in chain)]
+    with patch.object(graph, "materialize", wraps=graph.materialize) as writes:
+        depths = graph.longest_path_depths(frame(spark, "src string, dst string", edges))
+    assert_same_rows(depths, [("a hub", 0), ("the other hub", 0), *zip(chain, range(1, 301))])
+    assert writes.call_count <= 10
+
+
 def test_connected_components(edge_table, edges):
     expected = brute_force.units([*edges, *((b, a) for a, b in edges)])
     assert_same_rows(graph.connected_components(edge_table), expected.items())
