@@ -28,7 +28,10 @@ def skew_join(
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Columns keep their order.
     """
-    renamed = {key: f"_right_{key}" for key in on}
+    prefix = "_right_"
+    while any(name.lower().startswith(prefix) for name in left.columns + right.columns):
+        prefix = f"_{prefix}"
+    renamed = {key: prefix + key for key in on}
     if not nulls_match:
         has_key = " AND ".join(f"`{key}` IS NOT NULL" for key in on)
         right = right.where(has_key)

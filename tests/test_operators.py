@@ -168,3 +168,9 @@ def test_no_similar_pair_is_missed(spark, threshold):
     ]
     actual = similar_texts(frame(spark, "one string", zip(left)), frame(spark, "other string", zip(right)), threshold)
     assert_same_rows(actual, expected)
+
+
+def test_a_join_keeps_columns_that_are_named_like_its_working_columns(spark):
+    left = frame(spark, "key int, _right_key string", [(1, "left")])
+    right = frame(spark, "key int, __RIGHT_key string", [(1, "right")])
+    assert_same_rows(skew_join(left, right, ["key"]), [(1, "left", "right")])
