@@ -17,6 +17,9 @@ from tallyhouse.scratch import materialize
 BROADCAST_ROWS_SETTING = "spark.tallyhouse.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 200_000
 
+# A sieve is broadcast. It has at most this many rows of 64 bits each, however many values it is to let through.
+_SIEVE_ROWS = 1 << 17
+
 
 @dataclass(frozen=True)
 class Stored:
@@ -46,6 +49,25 @@ def look_up(rows: DataFrame, table: Stored, on: Sequence[str], how: str = "inner
     return skew_join(rows, side, on, how, nulls_match=True)
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Every row whose value of ``column`` occurs in ``wanted``, and some others, without shuffling the rows.
+
+    This spares costly work on rows that a later join would drop. Each wanted value sets one bit by its hash, so
+    a million of them let through a ninth of the other rows as well.
+    """
+
+    def bit_of(value: Column) -> tuple[Column, Column]:
+        hashed = F.xxhash64(value)
+        place = F.shiftrightunsigned(hashed, 58).cast("int")
+        return F.pmod(hashed, F.lit(_SIEVE_ROWS)), F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+    number, bits = unused_name(rows, "number"), unused_name(rows, "bits")
+    wanted_number, wanted_bit = bit_of(F.col(column).try_cast(rows.schema[column].dataType))
+    mesh = wanted.groupBy(wanted_number.alias(number)).agg(F.bit_or(wanted_bit).alias(bits))
+    own_number, own_bit = bit_of(F.col(column))
+    return rows.join(F.broadcast(mesh), (own_number == mesh[number]) & (own_bit.bitwiseAND(mesh[bits]) != 0), "semi")
+
+
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Send a model of bounded size to each executor once, together with the code of its classes."""
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Words, lists, pieces
+from tallyhouse.llm.frames import sieve
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.logistic import sigmoid
 from tallyhouse.scratch import materialize
@@ -63,13 +64,16 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, reject_share: flo
     labelled documents' merits at the share of them that the labels reject. Labels with a null, with no document
     or with a contradicting label are ignored. If no two grades differ, all merits are zero and nothing is rejected.
     """
-    measured = materialize(documents.select("doc_id", measures("text").alias("measures")))
     grades = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("highest"))
-    one_per_id = measured.groupBy("doc_id").agg(F.min("measures").alias("measures"))
+    # Labels are few, so most of the corpus need not be measured in order to learn.
+    candidates = sieve(documents.select("doc_id", "text"), labels, "doc_id").withColumn("measures", measures("text"))
+    one_per_id = candidates.groupBy("doc_id").agg(F.min("measures").alias("measures"))
     labelled = materialize(one_per_id.join(grades.where("quality = highest").drop("highest"), "doc_id"))
     weights = fit_weights(labelled, preference_pairs(labelled))
     if reject_share is None:
         measured, (reject_share,) = labelled, labelled.agg(F.avg((F.col("quality") <= 0).cast("int"))).first()
+    else:
+        measured = documents.select(measures("text").alias("measures"))
     merits = measured.select(_merit(weights, F.col("measures")).alias("merit"))
     return QualityModel(weights, quantile(merits, reject_share or 0.0))
 
