@@ -12,6 +12,7 @@ Only a narrow ticket per row takes part in this. The rows themselves fetch their
 import math
 
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -102,17 +103,42 @@ def _draw_without_replacement(urn: np.ndarray, size: int, random: np.random.Gene
 def _issue_tickets(rows: DataFrame, id_column: str, ticket: str) -> tuple[DataFrame, DataFrame]:
     """The rows with a column that tells them all apart, and a table of that ``ticket`` and its ``lot``."""
     ids = rows.select(F.col(id_column).alias("ticket"))
-    if ids.groupBy("ticket").count().where("count > 1 OR ticket IS NULL").isEmpty():
+    if _tells_apart(rows, F.col(id_column)):
         return rows.withColumn(ticket, F.col(id_column)), ids.withColumn("lot", F.col("ticket"))
-    # Serial numbers hold only once they are written down. They differ between runs, so the lot is made of
-    # the row's content and its number among equal rows, which are interchangeable.
-    numbered = materialize(rows.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("ticket")))
+    # Serial numbers differ between runs, so the lot is made of the row's content and its number among
+    # equal rows, which are interchangeable.
+    numbered = _numbered(rows)
     contents = materialize(numbered.selectExpr("ticket", "xxhash64(string(row)) AS content"))
     copies = scan(contents, ["content"], ["ticket"], {"copy": row_number()})
     tickets = copies.selectExpr("ticket", "xxhash64(content, copy) AS lot")
     return numbered.select("row.*", F.col("ticket").alias(ticket)), tickets
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Each ``row`` as a struct, with a serial number as its ``ticket`` that is the same whenever it is read.
+
+    Rows that come straight from Parquet have one in their place in the files. Any others must be written down.
+    """
+    row, place = F.struct("*").alias("row"), _place_in_files(rows)
+    if place is not None and _tells_apart(rows, place):
+        return rows.select(row, place.alias("ticket"))
+    return materialize(rows.select(row, F.monotonically_increasing_id().alias("ticket")))
+
+
+def _place_in_files(rows: DataFrame) -> Column | None:
+    """A number for the Parquet file and the position that each row was read from, if Spark knows them."""
+    try:
+        origin = rows.metadataColumn("_metadata")
+        known = rows.select(origin).schema[0].dataType.names
+    except AnalysisException:
+        return None
+    return F.xxhash64(origin["file_path"]).bitwiseXOR(origin["row_index"]) if "row_index" in known else None
+
+
+def _tells_apart(rows: DataFrame, value: Column) -> bool:
+    return rows.groupBy(value.alias("value")).count().where("count > 1 OR value IS NULL").isEmpty()
+
+
 def _place_of_rank(total: int, shards: int) -> Column:
     """The shard and slot of ``rank``, when consecutive ranks fill one shard after the other."""
     size, larger_shards = divmod(total, shards)

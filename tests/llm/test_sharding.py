@@ -70,3 +70,19 @@ def test_files_hold_consecutive_slots(spark, tmp_path):
     write_shards(assign_shards(documents_of(spark, "abcdefghij"), 2), str(tmp_path / "shards"), rows_per_file=3)
     files = sorted(tmp_path.rglob("*.parquet"))
     assert [pq.ParquetFile(file).read()["slot"].to_pylist() for file in files] == [[0, 1, 2], [3, 4]] * 2
+
+
+@pytest.mark.parametrize("stored_as", ["parquet", "json"])
+def test_repeated_rows_get_the_same_places_from_files_as_from_memory(spark, tmp_path, stored_as):
+    rows = spark.range(90, numPartitions=3).selectExpr("nullif(id % 7, 0) AS doc_id", "string(id % 2) AS _metadata")
+    rows.write.save(str(tmp_path / "rows"), stored_as)
+    stored = spark.read.load(str(tmp_path / "rows"), stored_as, rows.schema)
+    assert_same_rows(assign_shards(stored, 4), assign_shards(rows, 4))
+
+
+def test_rows_that_were_multiplied_after_reading_each_get_a_place(spark, tmp_path):
+    spark.range(20).toDF("doc_id").write.parquet(str(tmp_path / "rows"))
+    doubled = spark.read.parquet(str(tmp_path / "rows")).selectExpr("doc_id", "explode(array('a', 'a')) AS text")
+    placed = assign_shards(doubled, 4)
+    assert_same_rows(placed.select("doc_id", "text"), doubled)
+    assert_same_rows(placed.select("shard", "slot"), [divmod(rank, 10) for rank in range(40)])
