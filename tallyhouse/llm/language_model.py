@@ -1,29 +1,36 @@
 """Scoring texts with a probabilistic suffix tree that is learned from the corpus.
 
 The tokens of a text are its words, with A-Z in lower case, and then one end token. The root predicts a token
-with add-one smoothing over the whole vocabulary, which stays a distributed table. Longer contexts are found one
-depth per pass: a run can be frequent only if its shorter runs are, and each task sums its counts before the
-shuffle. Frequent means a least share of all tokens, so a depth never has more runs than one over that share.
-That bound is what lets the tree be broadcast. Only a text's rare words are joined to the vocabulary, and by
-being rare they cannot skew that join. Words are compared by 64-bit hashes.
+with add-one smoothing over the whole vocabulary. Longer contexts are found one depth per pass, since a run can be
+frequent only if its shorter runs are. Frequent means a fixed count, however large the corpus, so neither the
+vocabulary nor the tree has a bound, and both stay distributed tables. Scoring broadcasts their commonest entries
+and joins a text's other words and runs to the rest. Words and runs are compared by 64-bit hashes.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import Words, find, hashes, lists, offsets, pieces
-from tallyhouse.llm.frames import share
-from tallyhouse.llm.suffix_tree import Runs, SuffixTree
+from tallyhouse.llm.batches import find, lists, pieces
+from tallyhouse.llm.frames import DEFAULT_BROADCAST_ROWS, share
+from tallyhouse.llm.suffix_tree import WEIGHTS, SuffixTree
+from tallyhouse.llm.word_runs import KeySieve, Tokens, count_runs, count_words
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.scratch import materialize
 
-# Logarithms are summed across tasks as whole multiples of this, so that equal texts get equal scores.
+# At most this many of a model's weights are broadcast, at 29 bytes each. The others are joined.
+HEAD_ROWS_SETTING = "spark.tallyhouse.modelHeadRows"
+DEFAULT_HEAD_ROWS = 1_000_000
+
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Weights are summed across tasks as whole multiples of this, so that equal texts get equal scores.
 _UNIT = 2.0**-32
 
 
@@ -33,10 +40,8 @@ class TreeSettings:
 
     max_depth: int = 3
     """The most words in a context."""
-    min_share: float = 1e-6
-    """The share of all tokens at which a run is frequent."""
     min_count: int = 4
-    """A run with fewer occurrences is never frequent, as it would mostly be chance."""
+    """The occurrences at which a run is frequent. Fewer would mostly be chance."""
     smoothing: float = 20.0
     """The weight of a suffix's prediction, in occurrences of the longer context."""
 
@@ -47,12 +52,9 @@ class LanguageModel:
 
     tokens: int
     distinct_tokens: int
-    frequent_words: np.ndarray
-    """The ascending hashes of the frequent tokens."""
-    frequent_counts: np.ndarray
-    rare_words: DataFrame
-    """The hash (``key``) and ``count`` of every other token."""
-    tree: SuffixTree
+    longest_run: int
+    weights: DataFrame
+    """The vocabulary and the tree, as ``SuffixTree.weights`` gives them."""
 
 
 def fit_language_model(documents: DataFrame, settings: TreeSettings = TreeSettings()) -> LanguageModel:
@@ -62,19 +64,19 @@ def fit_language_model(documents: DataFrame, settings: TreeSettings = TreeSettin
     token among all, which keeps coincidences out of the tree.
     """
     texts = documents.select("text")
-    vocabulary = materialize(_count(texts, lambda tokens: tokens.hashes[tokens.codes[~tokens.is_start]]))
-    tokens, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    is_frequent = F.col("count") >= max(settings.min_count, math.ceil(settings.min_share * tokens))
-    words, word_counts = _collect(vocabulary.where(is_frequent))
+    with _releasing_shuffles(documents.sparkSession):
+        vocabulary = materialize(count_words(texts))
+        tokens, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+        common = vocabulary.where(_is_common(vocabulary, DEFAULT_BROADCAST_ROWS)).toArrow()
+        common_words = common.sort_by([("count", "descending")])["key"].to_numpy()
 
-    tree = SuffixTree(len(words))
-    runs = Runs(word_counts, (word_counts + 1) / (tokens + distinct + 1), np.zeros(len(words), np.int64))
-    for _ in range(settings.max_depth):
-        keys, counts = _collect(_count_candidates(texts, words, tree).where(is_frequent))
-        if not len(keys):
-            break
-        tree, runs = tree.grown(runs, keys, counts, settings.smoothing, penalty=math.log(tokens))
-    return LanguageModel(tokens, distinct, words, word_counts, vocabulary.where(~is_frequent), tree)
+        tree = SuffixTree.root(vocabulary, tokens + distinct + 1, settings.min_count)
+        for depth in range(1, settings.max_depth + 1):
+            if not tree.chances.size:
+                break
+            frequent = count_runs(texts, depth + 1, settings.min_count, tree.runs, common_words, tokens)
+            tree = tree.grown(frequent, settings.smoothing, penalty=math.log(tokens))
+        return LanguageModel(tokens, distinct, len(tree.states) + 1, materialize(tree.weights()))
 
 
 def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -85,97 +87,74 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     A null or empty text is its end token, and rows with null or repeated ids are each scored by their own text.
     A model that saw nothing knows no token and scores zero. Other columns are ignored, and no rows give none.
     """
-    shared = share(documents.sparkSession, (model.frequent_words, model.frequent_counts, model.tree))
+    spark = documents.sparkSession
+    is_common = _is_common(model.weights, int(spark.conf.get(HEAD_ROWS_SETTING, str(DEFAULT_HEAD_ROWS))))
+    head = model.weights.where(is_common).drop("count").toArrow().sort_by("key")
+    keys, weights = head["key"].to_numpy(), {name: head[name].to_numpy() for name in WEIGHTS}
+    shared = share(spark, (model.longest_run, KeySieve.of(model.weights), keys, weights))
 
-    @F.arrow_udf("n_tokens bigint, log_counts double, gain double, depths double, rare array<bigint>")
+    @F.arrow_udf(f"n_tokens bigint, {', '.join(f'{name} double' for name in WEIGHTS)}, rare array<bigint>")
     def walk(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_walk(_Tokens.of(texts[piece]), *shared.value) for piece in pieces(texts)])
+        return pa.concat_arrays([_walk(Tokens.of(texts[piece]), *shared.value) for piece in pieces(texts)])
 
     walked = documents.select("doc_id", walk("text").alias("walk")).select("doc_id", "walk.*")
-    rows = materialize(walked.selectExpr("*", "monotonically_increasing_id() AS row", "size(rare) AS n_rare"))
+    rows = materialize(walked.selectExpr("*", "monotonically_increasing_id() AS row"))
     rare_sums = (
-        skew_join(rows.selectExpr("row", "explode(rare) AS key"), model.rare_words, ["key"])
+        skew_join(rows.selectExpr("row", "explode(rare) AS key"), model.weights.where(~is_common), ["key"])
         .groupBy("row")
-        .agg(F.count("*").alias("rare_known"), F.expr(f"sum(bigint(rint(log10(count + 1) / {_UNIT!r}D))) AS rare_logs"))
+        .agg(*(F.expr(f"sum(bigint(rint({name} / {_UNIT!r}D))) AS rare_{name}") for name in WEIGHTS))
     )
-    log_total = math.log10(model.tokens + model.distinct_tokens + 1)
-    base_score = F.col("log_counts") + F.coalesce("rare_logs", F.lit(0)) * _UNIT - F.col("n_tokens") * log_total
+    sums = {name: F.col(name) + F.coalesce(f"rare_{name}", F.lit(0)) * _UNIT for name in WEIGHTS}
+    base_score = sums["log_count"] - F.col("n_tokens") * math.log10(model.tokens + model.distinct_tokens + 1)
     return rows.join(rare_sums, "row", "left").select(
         "doc_id",
         "n_tokens",
-        F.expr("n_tokens - n_rare + coalesce(rare_known, 0) AS n_known"),
+        sums["known"].cast("long").alias("n_known"),
         base_score.alias("base_score"),
-        (base_score + F.col("gain")).alias("score"),
-        F.expr("depths / n_tokens AS mean_depth"),
+        (base_score + sums["gain"]).alias("score"),
+        (sums["depth"] / F.col("n_tokens")).alias("mean_depth"),
     )
 
 
-@dataclass(frozen=True)
-class _Tokens:
-    """The tokens of some texts, laid end to end, with the end token before each text as well."""
-
-    hashes: np.ndarray
-    codes: np.ndarray
-    owners: np.ndarray
-    is_start: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> "_Tokens":
-        words = Words.of(texts)
-        owners = np.repeat(np.arange(len(texts)), words.counts + 2)
-        codes = np.full(len(owners), len(words.vocabulary))
-        codes[np.arange(len(words.codes)) + 2 * words.owners() + 1] = words.codes
-        is_start = np.zeros(len(owners), bool)
-        is_start[offsets(words.counts + 2)[:-1]] = True
-        # No word is empty, so the empty string can stand for the end.
-        hashed = np.concatenate([hashes(words.vocabulary), hashes(pa.array([""]))])
-        return cls(hashed.view(np.int64), codes, owners, is_start)
-
-    def symbols(self, frequent_words: np.ndarray) -> np.ndarray:
-        return find(frequent_words, self.hashes)[self.codes]
-
-
-def _walk(tokens: _Tokens, words: np.ndarray, word_counts: np.ndarray, tree: SuffixTree) -> pa.StructArray:
-    symbols = tokens.symbols(words)
-    gains, depths = tree.predict(symbols, tokens.is_start)
-    is_token = ~tokens.is_start
-    is_frequent, is_rare = is_token & (symbols >= 0), is_token & (symbols < 0)
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each step's shuffle as the step ends. Its result is stored by then, so none is read again."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def _is_common(table: DataFrame, room: int) -> Column:
+    """A condition on ``count`` that picks a table's commonest rows, and no more than there is ``room`` for."""
+    bands = table.groupBy(F.floor(8 * F.log2("count"))).agg(F.max("count"), F.count("*")).collect()
+    for _, highest, size in sorted(bands, reverse=True):
+        room -= size
+        if room < 0:
+            return F.col("count") > highest
+    return F.col("count") > 0
+
+
+def _walk(
+    tokens: Tokens, longest_run: int, sieve: KeySieve, head: np.ndarray, weights: dict[str, np.ndarray]
+) -> pa.StructArray:
+    """Per text, the summed weights of its runs in the ``head``, and the keys of any others that the model may have."""
+    runs = list(tokens.runs(longest_run))
+    wanted = np.stack([is_whole & ~tokens.is_start & sieve.passes(keys) for keys, is_whole in runs], axis=1)
+    keys, owners = np.stack([keys for keys, _ in runs], axis=1)[wanted], tokens.owners[np.nonzero(wanted)[0]]
+    distinct = pa.array(keys).dictionary_encode()
+    at = find(head, distinct.dictionary.to_numpy())[distinct.indices.to_numpy()]
+    is_rare = at < 0
+    common_owners, places = owners[~is_rare], at[~is_rare]
 
     def per_text(chosen: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
-        return np.bincount(tokens.owners[chosen], values, minlength=tokens.owners[-1] + 1)
+        return np.bincount(chosen, values, minlength=tokens.owners[-1] + 1)
 
     fields = {
-        "n_tokens": per_text(is_token),
-        "log_counts": per_text(is_frequent, np.log10(word_counts[symbols[is_frequent]] + 1)).astype(float),
-        "gain": per_text(is_token, gains[is_token]),
-        "depths": per_text(is_token, depths[is_token]),
-        "rare": lists(per_text(is_rare), tokens.hashes[tokens.codes[is_rare]]),
+        "n_tokens": per_text(tokens.owners[~tokens.is_start]),
+        **{name: per_text(common_owners, values[places]).astype(float) for name, values in weights.items()},
+        "rare": lists(per_text(owners[is_rare]), keys[is_rare]),
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
-
-
-def _count_candidates(texts: DataFrame, words: np.ndarray, tree: SuffixTree) -> DataFrame:
-    shared = share(texts.sparkSession, (words, tree))
-
-    def candidates(tokens: _Tokens) -> np.ndarray:
-        words, tree = shared.value
-        return tree.candidates(tokens.symbols(words), tokens.is_start)
-
-    return _count(texts, candidates)
-
-
-def _count(texts: DataFrame, keys_of: Callable[[_Tokens], np.ndarray]) -> DataFrame:
-    """The ``count`` of each ``key`` that ``keys_of`` finds in any text."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if found := [keys_of(_Tokens.of(batch["text"][piece])) for piece in pieces(batch["text"])]:
-                yield pa.record_batch(list(np.unique(np.concatenate(found), return_counts=True)), ["key", "count"])
-
-    return texts.mapInArrow(tally, "key bigint, count bigint").groupBy("key").agg(F.sum("count").alias("count"))
-
-
-def _collect(frequent: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The keys, ascending, and the counts of a table that ``min_share`` bounds."""
-    table = frequent.toArrow().sort_by("key")
-    return table["key"].to_numpy(), table["count"].to_numpy()

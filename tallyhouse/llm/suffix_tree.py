@@ -1,116 +1,105 @@
-"""A probabilistic suffix tree over words, held as one set of sorted arrays per depth.
+"""A probabilistic suffix tree over words, held as distributed tables.
 
 A node is a context: the words just before a position. It stands for the longest state there only if its
 next-word distribution diverges enough from that of its suffix, the context without its oldest word. Otherwise
 it predicts as the suffix does (Ron, Singer and Tishby, "The power of amnesia", 1996).
 
-A run of words is known by its place in its level. Its key is the place of the run without its last word, times
-the number of frequent words, plus the place of that word. So keys are exact, whatever the depth.
+Each state is stored as its difference from its suffix. So the tree comes down to weights on runs of words, and
+a text's score is the sum of the weights of all the runs in it.
 """
 
-import math
-from collections.abc import Iterator
+import sys
 from dataclasses import dataclass
 
-import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import find
+from tallyhouse.llm.frames import Stored, look_up, store
+from tallyhouse.operators.joins import skew_join
 
-
-@dataclass(frozen=True)
-class Level:
-    """The frequent runs of one length, and what the contexts one word shorter add to their suffixes."""
-
-    keys: np.ndarray
-    gains: np.ndarray
-    """Per run, log10 of how much likelier its context makes its last word than the context's suffix does."""
-    escapes: np.ndarray
-    """Per context, the same for any word that does not make a frequent run with it."""
-    is_state: np.ndarray
-    """Per context, whether it passed the divergence test. The gains and escape of any other are zero."""
-
-
-@dataclass(frozen=True)
-class Runs:
-    """What growing the next level needs to know about each run of the deepest one."""
-
-    counts: np.ndarray
-    chances: np.ndarray
-    """The tree's chance of the run's last word after the others."""
-    suffixes: np.ndarray
-    """The place of the run without its first word, one level up."""
+WEIGHTS = {"known": "tinyint", "log_count": "double", "gain": "double", "depth": "int"}
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """The contexts. The root's distribution is not held here, since the vocabulary has no bound.
-
-    Texts come as ``symbols``: each word's place among the ``width`` frequent words, or -1. A boundary symbol stands
-    before and after each text, and ``is_start`` marks those before, which are not predicted.
-    """
-
-    width: int
-    levels: tuple[Level, ...] = ()
-
-    def candidates(self, symbols: np.ndarray, is_start: np.ndarray) -> np.ndarray:
-        """The key of every occurrence of a run that could be frequent on the next level."""
-        runs = symbols
-        for _, _, runs in self._walk(symbols, is_start):
-            pass
-        return self._extend(runs, symbols, is_start)[1]
-
-    def predict(self, symbols: np.ndarray, is_start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per position, log10 of its chance in the longest state over that at the root, and that state's depth."""
-        gains, depths = np.zeros(len(symbols)), np.zeros(len(symbols))
-        for depth, (level, shorter, runs) in enumerate(self._walk(symbols, is_start), 1):
-            at = np.flatnonzero((shorter[:-1] >= 0) & ~is_start[1:]) + 1
-            at = at[level.is_state[shorter[at - 1]]]
-            known, escaped = at[runs[at] >= 0], at[runs[at] < 0]
-            gains[known] += level.gains[runs[known]]
-            gains[escaped] += level.escapes[shorter[escaped - 1]]
-            depths[at] = depth
-        return gains, depths
-
-    def grown(
-        self, shorter: Runs, keys: np.ndarray, counts: np.ndarray, smoothing: float, penalty: float
-    ) -> tuple["SuffixTree", Runs]:
-        """The tree with a level for the frequent runs with these ascending ``keys``, and their ``Runs``.
+    """The contexts down to some depth. Words and runs are known by their keys, as ``word_runs`` counts them."""
+
+    vocabulary: DataFrame
+    runs: DataFrame
+    """The ``key``, ``count`` and ``suffixes`` of the longest frequent runs, which are the next level's contexts."""
+    chances: Stored
+    """Per ``key`` of those runs, the tree's ``chance`` of the last word after the others."""
+    states: tuple[DataFrame, ...] = ()
+    """Per level, the states. ``gain`` is log10 of how much likelier than its suffix one makes an infrequent word."""
+    successors: tuple[DataFrame, ...] = ()
+    """Per level, the frequent runs that extend a state, with the ``gain`` that they add to the state's."""
+
+    @classmethod
+    def root(cls, vocabulary: DataFrame, total: int, min_count: int) -> "SuffixTree":
+        """The tree without contexts, in which a word's chance is its count plus one, over ``total``."""
+        words = store(vocabulary.where(F.col("count") >= min_count))
+        runs = words.rows.withColumn("suffixes", F.array().cast("array<bigint>"))
+        return cls(vocabulary, runs, words.select("key", f"(count + 1) / {total}D AS chance"))
+
+    def grown(self, frequent: DataFrame, smoothing: float, penalty: float) -> "SuffixTree":
+        """The tree with a level for the ``frequent`` runs of one more word.
 
         A context's distribution is its counts plus ``smoothing`` occurrences spread as its suffix predicts, with
         all infrequent next words pooled. It becomes a state if its count times its Kullback-Leibler divergence
         from the suffix exceeds ``penalty`` for each frequent next word.
         """
-        contexts, suffixes = np.divmod(keys, self.width)
-        if self.levels:
-            suffixes = find(self.levels[-1].keys, shorter.suffixes[contexts] * self.width + suffixes)
-
-        def per_context(values: np.ndarray | None) -> np.ndarray:
-            return np.bincount(contexts, values, minlength=len(shorter.counts))
-
-        inherited = shorter.chances[suffixes]
-        smoothed = (counts + smoothing * inherited) / (shorter.counts[contexts] + smoothing)
-        other_counts, other_inherited = shorter.counts - per_context(counts), 1 - per_context(inherited)
-        other_inherited = np.maximum(other_inherited, np.finfo(float).eps)
-        other_smoothed = (other_counts + smoothing * other_inherited) / (shorter.counts + smoothing)
-
-        gains, escapes = np.log10(smoothed / inherited), np.log10(other_smoothed / other_inherited)
-        divergence = math.log(10) * (per_context(counts * gains) + other_counts * escapes)
-        is_state = divergence > penalty * np.maximum(per_context(None), 1)
-        level = Level(keys, gains * is_state[contexts], escapes * is_state, is_state)
-        runs = Runs(counts, np.where(is_state[contexts], smoothed, inherited), suffixes)
-        return SuffixTree(self.width, (*self.levels, level)), runs
-
-    def _walk(self, symbols: np.ndarray, is_start: np.ndarray) -> Iterator[tuple[Level, np.ndarray, np.ndarray]]:
-        """Each level, with the run that ends at each position on the level before and on this one, or -1."""
-        shorter = symbols
-        for level in self.levels:
-            at, keys = self._extend(shorter, symbols, is_start)
-            runs = np.full(len(symbols), -1)
-            runs[at] = find(level.keys, keys)
-            yield level, shorter, runs
-            shorter = runs
-
-    def _extend(self, runs: np.ndarray, symbols: np.ndarray, is_start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where two frequent runs overlap in all but one word each, and the key of the run that they make."""
-        at = np.flatnonzero((runs[:-1] >= 0) & (runs[1:] >= 0) & ~is_start[1:]) + 1
-        return at, runs[at - 1] * self.width + symbols[at]
+        suffix_chances = self.chances.select("key AS suffix", "chance AS inherited")
+        frequent = frequent.withColumn("suffix", F.col("suffixes")[0])
+        runs = store(look_up(frequent, suffix_chances, ["suffix"]).drop("suffix"))
+
+        count, inherited, total = F.col("count"), F.col("inherited"), F.col("total")
+        # A lift, over the context's smoothed total, is the ratio of its chance to the suffix's.
+        lift, smoothed_total = count / inherited + smoothing, total + smoothing
+        contexts = runs.rows.groupBy(F.col("context").alias("key")).agg(
+            F.count("*").alias("singled_out"),
+            F.sum(count).alias("their_count"),
+            F.sum(inherited).alias("their_chance"),
+            F.sum(count * F.log(lift)).alias("their_logs"),
+        )
+        others = total - F.col("their_count")
+        other_lift = others / F.greatest(1 - F.col("their_chance"), F.lit(sys.float_info.epsilon)) + smoothing
+        divergence = F.col("their_logs") + others * F.log(other_lift) - total * F.log(smoothed_total)
+        states = store(
+            contexts.join(self.runs.withColumnRenamed("count", "total"), "key")
+            .where(divergence > penalty * F.col("singled_out"))
+            .select("key", "suffixes", "total", other_lift.alias("other_lift"))
+        )
+
+        by_context = states.select("key AS context", "total", "other_lift")
+        chance = (inherited * F.coalesce(lift / smoothed_total, F.lit(1.0))).alias("chance")
+        escape = F.log10(F.col("other_lift") / smoothed_total).alias("gain")
+        beyond_escape = F.log10(lift / F.col("other_lift")).alias("gain")
+        return SuffixTree(
+            self.vocabulary,
+            runs.rows.select("key", "count", "suffixes"),
+            Stored(look_up(runs.rows, by_context, ["context"], "left").select("key", chance), runs.size),
+            (*self.states, states.rows.select("key", total.alias("count"), "suffixes", escape)),
+            (*self.successors, look_up(runs.rows, by_context, ["context"]).select("key", "count", beyond_escape)),
+        )
+
+    def weights(self) -> DataFrame:
+        """Per ``key`` of a word or run that bears on a score, its ``count`` and what each occurrence adds.
+
+        A word adds one to ``known``, and log10 of its count plus one to ``log_count``. ``gain`` adds up to log10 of
+        the tree's chances over the root's, and ``depth`` to the lengths of the longest states.
+        """
+        parts = self.vocabulary.selectExpr(
+            "key", "count", "1D AS known", "log10(count + 1) AS log_count", "0D AS gain", "0D AS depth"
+        )
+        for depth, (states, successors) in enumerate(zip(self.states, self.successors), 1):
+            # A state adds only the words that it has beyond the longest state among its suffixes.
+            states = states.withColumn("depth", F.lit(depth))
+            for beyond in range(depth - 1, 0, -1):
+                shallower = self.states[depth - beyond - 1].selectExpr("key AS suffix", f"{beyond} AS beyond")
+                asking = states.withColumn("suffix", F.col("suffixes")[beyond - 1])
+                found = skew_join(asking, shallower, ["suffix"], "left")
+                states = found.withColumn("depth", F.coalesce("beyond", "depth")).drop("suffix", "beyond")
+            for part in (states.drop("suffixes"), successors):
+                parts = parts.unionByName(part, allowMissingColumns=True)
+        sums = (F.expr(f"{kind}(coalesce(sum({name}), 0)) AS {name}") for name, kind in WEIGHTS.items())
+        return parts.groupBy("key").agg(F.max("count").alias("count"), *sums)

@@ -6,9 +6,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tallyhouse.llm.language_model import TreeSettings, fit_language_model, score_texts
+from tallyhouse.llm.language_model import HEAD_ROWS_SETTING, TreeSettings, fit_language_model, score_texts
 from tests.llm.corpora import ODD_TEXTS, by_id, documents_of, prose, with_clutter, words_of
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, settings
 
 END = ""
 SETTINGS = TreeSettings()
@@ -51,6 +51,11 @@ class DictionaryTree:
         ]
         return len(tokens) - 1, sum(token in self.counts for token in tokens[1:]), *scores
 
+    def mean_depth(self, text: str | None) -> float:
+        tokens, depths = [END, *words_of(text)], range(1, SETTINGS.max_depth + 1)
+        contexts = ([tuple(tokens[max(at - depth, 0) : at]) for depth in depths] for at in range(1, len(tokens) + 1))
+        return sum(max(len(one) * (one in self.states) for one in nested) for nested in contexts) / len(tokens)
+
 
 def sentences(seed: int, count: int) -> list[str]:
     """Texts in which only the word three places back tells what follows "of the"."""
@@ -73,6 +78,28 @@ def test_scores_equal_those_of_a_tree_of_dictionaries(spark):
         assert sum(expected.chance(context, word) for word in [*expected.counts, "unseen"]) == pytest.approx(1)
 
 
+def test_a_rare_context_is_learned_however_large_the_corpus(spark):
+    filler = spark.range(5_000).selectExpr("id AS doc_id", "repeat('a ', 1000) AS text")
+    model = fit_language_model(filler.union(documents_of(spark, ["quick zephyr"] * 4).select("doc_id", "text")))
+    assert model.tokens > 5_000_000
+    [found] = score_texts(documents_of(spark, ["unseen quick zephyr"]), model).collect()
+    # Both words are states: "zephyr" and the end token each follow them four times out of four.
+    root_chances = [(count + 1) / (model.tokens + model.distinct_tokens + 1) for count in (4, 5_004)]
+    ratios = [(4 / chance + SETTINGS.smoothing) / (4 + SETTINGS.smoothing) for chance in root_chances]
+    assert found.score - found.base_score == pytest.approx(math.log10(math.prod(ratios)), rel=1e-9)
+    assert found.mean_depth == 2 / 4
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 40])
+def test_scores_do_not_depend_on_how_much_of_the_tree_is_broadcast(spark, broadcast_rows):
+    training, texts = sentences(0, 200), ["top of the day", "unseen words", None, *sentences(1, 20)]
+    expected = DictionaryTree(training)
+    with settings(spark, {HEAD_ROWS_SETTING: broadcast_rows}):
+        found = by_id(score_texts(documents_of(spark, texts), fit_language_model(documents_of(spark, training))))
+    for row, text in zip(found, texts, strict=True):
+        assert row[1:] == pytest.approx((*expected.describe(text), expected.mean_depth(text)), rel=1e-9)
+
+
 def test_rows_with_null_or_repeated_ids_are_scored_one_by_one(spark):
     rows = [(None, "a b"), (1, "a b"), (1, "a b"), (1, "c"), (None, None)]
     documents = with_clutter(frame(spark, "doc_id bigint, text string", rows), "score row key count walk")
