@@ -1,8 +1,8 @@
 """A model that imitates the clerks' hand matches, for the permits that nobody has looked at.
 
-Every combination of clues in ``LOOKUPS`` proposes all the works that agree with the permit in them.
-Where those are very many, it proposes the ones that also share a pair of characters that few of them have,
-so candidates grow with the permits and never with the size of a project. A logistic regression then weighs
+Every combination of clues in ``LOOKUPS`` proposes all the works that agree with the permit in them, however
+many they are. So a block of agreeing rows costs its permits times its works, and a large one is shared between
+tasks. No likeness is too low to win, which rules out filtering by it. A logistic regression then weighs
 how alike the permit and the works are against how many other works each clue would have fitted as well.
 Licences and the permits' own code columns are never clues.
 """
@@ -12,8 +12,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import bigram_similarity, bigrams, digit_key, name_key
-from tallyhouse.operators.joins import skew_join
+from tallyhouse.functions.text import bigram_similarity, digit_key, name_key
+from tallyhouse.operators.joins import many_to_many_join, skew_join
 from tallyhouse.operators.logistic import fit_probability
 from tallyhouse.scratch import materialize
 
@@ -35,10 +35,6 @@ LOOKUPS = [
 _FUZZY_CLUES = ["name", "project", "address"]
 _EXACT_CLUES = ["number", "building"]
 
-# A permit is compared with all works that agree with it in a lookup, or in a lookup and a pair of
-# characters, if they are no more than this.
-BLOCK_SIZE = 50
-
 _BLOCK = ["lookup_no", "key"]
 _LICENCE = ["builders_license"]
 
@@ -79,34 +75,20 @@ def _labels(sources: DataFrame, registry: DataFrame) -> DataFrame:
     return skew_join(matched, registry.selectExpr("works_code AS true_code").distinct(), ["true_code"], "left_semi")
 
 
-def candidate_works(permits: DataFrame, registry: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def candidate_works(permits: DataFrame, registry: DataFrame) -> DataFrame:
     """One row of features per licence and proposed works code."""
     registered = registry.where("works_code IS NOT NULL").select(
         "works_code", _clues("works_name", "project_name", "address", "planning_permit")
     )
     listed = materialize(_with_lookup_keys(registered))
-    blocks = materialize(
-        listed.groupBy(*_BLOCK).agg(F.expr("min(works_code) AS first_code"), F.expr("count(*) AS rivals"))
-    )
-
-    def with_hints(rows: DataFrame, takes_plain_hint: Column) -> DataFrame:
-        # The plain hint, which all of a small block share, still leads to one works of a large block.
-        is_large = F.col("rivals") > block_size
-        description = F.concat_ws(" ", *(f"clues.{clue}" for clue in _FUZZY_CLUES))
-        plain = F.when(~is_large | takes_plain_hint, F.array(F.lit("")))
-        hints = F.flatten(F.array_compact(F.array(plain, F.when(is_large, bigrams(description)))))
-        return skew_join(rows, blocks, _BLOCK).withColumn("hint", F.explode(hints))
-
-    hinted = materialize(with_hints(listed, F.col("works_code") == F.col("first_code")))
-    telling = hinted.groupBy(*_BLOCK, "hint").count().where(F.col("count") <= block_size)
-    index = skew_join(hinted, telling, [*_BLOCK, "hint"], "left_semi")
-    index = index.selectExpr(*_BLOCK, "hint", "struct(works_code, clues) AS works")
+    blocks = listed.groupBy(*_BLOCK).agg(F.expr("count(*) AS rivals"))
+    index = skew_join(listed, blocks, _BLOCK).selectExpr(*_BLOCK, "rivals", "struct(works_code, clues) AS works")
     asking = permits.dropna(subset=_LICENCE).select(
         *_LICENCE, _clues("sub_prj_name", "prj_name", "construction_address", "prj_land_planning_permit")
     )
     certainty = {f"by_{'_'.join(clues)}": number for number, clues in enumerate(LOOKUPS)}
     pairs = (
-        skew_join(with_hints(_with_lookup_keys(asking), F.lit(True)), index, [*_BLOCK, "hint"])
+        many_to_many_join(materialize(_with_lookup_keys(asking)), materialize(index), _BLOCK)
         .groupBy(*_LICENCE, "clues", "works")
         .agg(*(F.expr(f"max(if(lookup_no = {number}, 1 / rivals, 0)) AS {name}") for name, number in certainty.items()))
     )

@@ -140,14 +140,22 @@ def test_the_match_model_beats_matching_by_name(spark, sample_warehouse):
     assert sum(row.works_code == row.true_code for row in held_out) > baseline
 
 
-@pytest.mark.parametrize("block_size", [50, 3])
-def test_a_works_is_proposed_although_others_in_its_block_have_smaller_codes(spark, block_size):
+def test_a_works_is_proposed_although_others_in_its_block_have_smaller_codes(spark, either_plan):
     names = [f"{place} hall" for place in ["north", "south", "east", "west", "garden", "river", "market", "quay"]]
     registry = frame(spark, schemas.PROJECT_REGISTRY, [("p", "Park", f"w{n}", name) for n, name in enumerate(names)])
     asked = frame(spark, schemas.PERMITS, [{"builders_license": "a", "prj_name": "Park", "sub_prj_name": "quai hall"}])
-    proposed = candidate_works(asked, registry, block_size).collect()
+    proposed = candidate_works(asked, registry).collect()
     assert max(proposed, key=lambda row: row.like_name).works_code == "w7"
-    assert len(proposed) == (len(names) if block_size >= len(names) else 2)
+    assert len(proposed) == len(names)
+
+
+def test_a_works_is_found_in_a_large_project_although_all_its_bigrams_are_common(spark, either_plan):
+    names = [*(f"garden hall annex {number}" for number in range(60)), "garden hall"]
+    works = [("p", "Park", f"w{number:02}", name) for number, name in enumerate(names)]
+    registry, sources = frame(spark, schemas.PROJECT_REGISTRY, works), frame(spark, schemas.PERMIT_SOURCES, [])
+    permit = {"builders_license": "a", "prj_name": "Park", "sub_prj_name": "gardan hall"}
+    [found] = predict_works(frame(spark, schemas.PERMITS, [permit]), sources, registry, date(2022, 1, 1)).collect()
+    assert found.works_code == "w60"
 
 
 def test_a_model_can_learn_from_small_differences(spark):
