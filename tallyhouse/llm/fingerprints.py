@@ -44,6 +44,13 @@ class Sketcher:
         hashed_words = F.transform(words(F.lower(text)), lambda word: F.xxhash64(word))
         return let(let(hashed_words, shingles), self._retained)
 
+    def sample_size(self, sketch: Column | str) -> Column:
+        """How many of a sketch's hashes are below the threshold, and so would be kept in any text that has them.
+
+        At zero, a ``containment`` of 0 is no evidence that the text is not contained.
+        """
+        return F.size(F.filter(sketch, lambda value: value <= self._threshold)).cast("long")
+
     def merge(self, *sketches: Column | str) -> Column:
         """The sketch of all the shingles behind some sketches."""
         return let(F.concat(*sketches), self._retained)
@@ -74,7 +81,12 @@ class Sketcher:
 
 
 def containment(part: Column | str, whole: Column | str) -> Column:
-    """The estimated share of one text's shingles that another has. An empty text lies only in an empty one."""
+    """The estimated share of one text's shingles that another has. An empty text lies only in an empty one.
+
+    Read it together with ``Sketcher.sample_size`` of ``part``. A text of n distinct shingles has no hash below the
+    threshold with chance (1 - fraction) ** n: by default 88% up to 5 words, 45% at 10, 12% at 20 and 0.2% at 50.
+    A longer text seldom keeps its stand-in, so the result is then mostly 0 even if it lies wholly in ``whole``.
+    """
     share = F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
     return F.coalesce(share, (F.size(whole) == 0).cast("double"))
 

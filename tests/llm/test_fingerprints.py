@@ -35,6 +35,17 @@ def test_containment_holds_between_very_unequal_texts(spark):
     assert [row[2] for row in found] == pytest.approx([0.015, 0.09, 0, 1, 0], abs=0.02)
 
 
+def test_the_sample_size_tells_no_evidence_from_not_contained(spark):
+    sketcher, parts = Sketcher(), [" ".join(OTHER[start : start + 10]) for start in range(0, len(OTHER), 10)]
+    rows = documents_of(spark, [*parts, "", None]).withColumn("book", F.lit(" ".join(OTHER)))
+    sketched = rows.withColumns({name: sketcher.sketch(name) for name in ("text", "book")})
+    found = sketched.select("text", sketcher.sample_size("text"), containment("text", "book")).collect()
+    for sketch, size, share in found:
+        assert size == sum(value < -(2**63) + 2**61 for value in sketch)
+        assert share == (1 if size else 0)
+    assert sum(size == 0 for _, size, _ in found) / len(found) == pytest.approx((7 / 8) ** 6, abs=0.1)
+
+
 def test_every_text_is_like_itself(spark):
     sketched = documents_of(spark, ODD_TEXTS).select(Sketcher().sketch("text").alias("own"))
     assert_same_rows(sketched.select(containment("own", "own"), resemblance("own", "own")).distinct(), [(1.0, 1.0)])
