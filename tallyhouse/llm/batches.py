@@ -80,3 +80,16 @@ def find(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 def lists(counts: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:
     """Values cut into lists of the given lengths."""
     return pa.ListArray.from_arrays(offsets(counts).astype(np.int32), values)
+
+
+def bytes_and_bounds(values: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of values laid end to end, and where each value starts, followed by where the last one ends."""
+    _, bounds, data = values.buffers()
+    bounds = np.frombuffer(bounds, np.int32)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def cut_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """The bytes of an array between each two consecutive ``bounds``, without copying them."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data).view(np.uint8))]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)

@@ -4,6 +4,7 @@ import json
 import pickle
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,9 @@ DEFAULT_BROADCAST_ROWS = 200_000
 # A sieve is broadcast. It has at most this many rows of 64 bits each, however many values it is to let through.
 _SIEVE_ROWS = 1 << 17
 
+# ``monotonically_increasing_id`` puts the task's number above this many bits of the row's.
+_ROW_BITS = 33
+
 
 @dataclass(frozen=True)
 class Stored:
@@ -85,6 +89,21 @@ def literal_table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) ->
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), ArrayType(fields))))
 
 
+def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add each row's place in ascending ``order``, from 0, with nulls first. ``rows`` is read twice.
+
+    Each task numbers one range of the order, so no value is too frequent, and the driver sees one count per task.
+    """
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The ranges come from a sample, so they hold only once they are written down.
+    numbered = materialize(ranges.withColumn(name, F.monotonically_increasing_id()))
+    task, within = F.shiftright(name, _ROW_BITS), F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)
+    sizes = dict(numbered.groupBy(task).count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    start = F.get(F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>"), task.cast("int"))
+    return numbered.withColumn(name, start + within)
+
+
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that occurs in none of the columns of ``rows``."""
     name = f"_{stem}"

@@ -7,12 +7,16 @@ from tallyhouse.llm import recipe
 from tallyhouse.llm.decontamination import find_contamination
 from tallyhouse.llm.language_id import fit_tagger, identify_languages
 from tallyhouse.llm.language_model import fit_language_model, score_texts
+from tallyhouse.llm.manifest import audit, build_manifest, proof_digest
 from tallyhouse.llm.mixing import mix
 from tallyhouse.llm.near_duplicates import near_duplicate_classes
+from tallyhouse.llm.pair_index import PAIR, count_pairs, index_pairs, sum_over_links
 from tallyhouse.llm.sharding import assign_shards
 from tallyhouse.llm.tables import in_fold, read_table
+from tallyhouse.llm.token_store import TokenStore
 from tallyhouse.llm.urls import fit_url_model, judge_urls, with_rules
 from tallyhouse.operators.spread import widen
+from tallyhouse.scratch import scratch_folder
 
 
 def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +89,29 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = recipe.judge_quality(documents, read_table(spark, data_dir, "labels"))
     held_out = in_fold(*recipe.QUALITY_FOLD).alias("held_out")
     return judged.select("doc_id", held_out, "score", F.col("accepted").cast("int").alias("predicted"), "merit")
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say how two tokenizers cut each document, and how typical of the corpus its pairs of overlapping tokens are."""
+    documents = widen(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    digest = F.expr("if(groups = '', '', sha2(groups, 256))")
+    index = index_pairs(documents, *recipe.aligned_tokenizers(), keep={"groups_sha256": digest})
+    scores = count_pairs(index).selectExpr(*PAIR, "int(is_best) AS n_best", "links AS count_sum")
+    return sum_over_links(index, scores).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def manifest_audit(spark: SparkSession, data_dir: str, copy: DataFrame | None = None) -> DataFrame:
+    """Prove each row of a ``copy`` of the documents, by default these themselves, against their Merkle root."""
+    documents = read_table(spark, data_dir, "documents")
+    audited = audit(build_manifest(documents, recipe.MANIFEST_COVERAGE), documents if copy is None else copy)
+    proof = proof_digest("proof").alias("proof_sha256")
+    return audited.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as token files, and give each document's place and checksum as read back from them."""
+    store = TokenStore(spark, scratch_folder(spark, "tokens"))
+    store.write(read_table(spark, data_dir, "documents"), recipe.training_tokenizer(), recipe.END_ID)
+    return store.read(packed=True).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.llm.manifest import Coverage
 from tallyhouse.llm.quality import fit_quality_model, with_quality
 from tallyhouse.llm.tables import in_fold
+from tallyhouse.llm.tokenization import JsonTokenizer, PieceTokenizer, Tokenizer
 from tallyhouse.llm.urls import Rule
 from tallyhouse.operators.ordered import row_number, scan
 from tallyhouse.scratch import materialize
@@ -26,6 +28,24 @@ URL_RULES = (
     Rule("block", "com", "/de/"),
 )
 
+MANIFEST_COVERAGE = Coverage(["doc_id", "source", "lang", "n_chars", "text"], group="lang", key="doc_id")
+
+# The id that follows every document in the token files.
+END_ID = 2
+
+
+def training_tokenizer(folder: str | None = None) -> Tokenizer:
+    """The tokenizer that the token files are written with."""
+    return JsonTokenizer.load("word_bpe_49k.json", folder, by_word=True)
+
+
+def aligned_tokenizers(folder: str | None = None) -> tuple[Tokenizer, Tokenizer]:
+    """The two tokenizers whose vocabularies are mapped onto each other."""
+    return (
+        JsonTokenizer.load("byte_bpe_50k.json", folder, by_word=True, leading_space=True, plain_specials=True),
+        PieceTokenizer.load("piece_bpe_32k.model", folder, by_word=True),
+    )
+
 
 def source_weights(documents: DataFrame) -> DataFrame:
     """The ``weight`` of each ``source``: 1, 2, 3, 1, ... in the order of their names, with null last."""
