@@ -61,9 +61,3 @@ def digest(text: Column | str) -> Column:
 def bigrams(text: Column | str) -> Column:
     """The distinct two-character substrings of a text."""
     return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(..))."), 1))
-
-
-def bigram_similarity(one: Column | str, other: Column | str) -> Column:
-    """The bigrams that both texts have as a share of those that either has; null if there are none."""
-    ones, others = bigrams(one), bigrams(other)
-    return F.try_divide(F.array_size(F.array_intersect(ones, others)), F.array_size(F.array_union(ones, others)))

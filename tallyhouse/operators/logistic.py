@@ -1,30 +1,61 @@
 """Logistic regression, fitted by Spark ML and applied as a plain column expression."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.scratch import materialize
 
 
-def fit_probability(
-    examples: DataFrame, features: Sequence[str], label: str, regularization: float = 0.001
-) -> Column | None:
-    """The fitted chance that a boolean ``label`` is true, or None unless both outcomes have examples.
+@dataclass(frozen=True)
+class LogOdds:
+    """A linear model of the log odds of an outcome."""
+
+    intercept: float
+    weights: Mapping[str, float]
+
+    def probability(self) -> Column:
+        """The chance of the outcome, from the columns that the weights are named after."""
+        terms = (F.col(name).cast("double") * weight for name, weight in self.weights.items())
+        return sigmoid(sum(terms, F.lit(self.intercept)))
+
 
-    Examples that are exactly equal are pooled into one with a weight, which leaves the fit as it is.
+def fit_log_odds(
+    examples: DataFrame,
+    features: Sequence[str],
+    label: str,
+    regularization: float = 0.001,
+    weight: Column | None = None,
+    monotone: bool = False,
+) -> LogOdds | None:
+    """A model of a boolean ``label``, or None unless both outcomes have examples.
+
+    An example counts ``weight`` times, by default once. A ``monotone`` model has no negative weights. Examples
+    that are exactly equal are pooled into one, which leaves the fit as it is.
     """
-    exact = examples.selectExpr(*(f"double({name}) AS {name}" for name in features), f"double({label}) AS label")
-    cells = materialize(exact.groupBy(*features, "label").agg(F.expr("count(*) AS weight")))
+    exact = (F.col(name).cast("double").alias(name) for name in features)
+    total = F.sum(F.lit(1) if weight is None else weight).alias("weight")
+    cells = materialize(examples.groupBy(*exact, F.expr(f"double({label}) AS label")).agg(total))
     if not cells.agg(F.expr("min(label) < max(label)")).first()[0]:
         return None
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(cells)
-    model = LogisticRegression(weightCol="weight", regParam=regularization, tol=1e-4).fit(vectors)
-    terms = (F.col(name).cast("double") * float(weight) for name, weight in zip(features, model.coefficients))
-    return sigmoid(sum(terms, F.lit(model.intercept)))
+    regression = LogisticRegression(weightCol="weight", regParam=regularization, tol=1e-4)
+    if monotone:
+        regression.setLowerBoundsOnCoefficients(Matrices.dense(1, len(features), [0.0] * len(features)))
+    model = regression.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(cells))
+    return LogOdds(model.intercept, dict(zip(features, map(float, model.coefficients))))
+
+
+def fit_probability(
+    examples: DataFrame, features: Sequence[str], label: str, regularization: float = 0.001
+) -> Column | None:
+    """The fitted chance that a boolean ``label`` is true, or None unless both outcomes have examples."""
+    model = fit_log_odds(examples, features, label, regularization)
+    return None if model is None else model.probability()
 
 
 def sigmoid(log_odds: Column) -> Column:

@@ -1,22 +1,25 @@
 """A model that imitates the clerks' hand matches, for the permits that nobody has looked at.
 
-Every combination of clues in ``LOOKUPS`` proposes all the works that agree with the permit in them, however
-many they are. So a block of agreeing rows costs its permits times its works, and a large one is shared between
-tasks. No likeness is too low to win, which rules out filtering by it. A logistic regression then weighs
-how alike the permit and the works are against how many other works each clue would have fitted as well.
-Licences and the permits' own code columns are never clues.
+A works is a candidate if it agrees with the permit in any combination of clues in ``LOOKUPS``. A logistic regression
+weighs how alike the two are against how many other works each clue would have fitted as well. More agreement never
+lowers its score, so the best of all candidates is found exactly without scoring most of them, even in a project with
+a great many works. Licences and the permits' own code columns are never clues.
 """
 
+import logging
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import bigram_similarity, digit_key, name_key
-from tallyhouse.operators.joins import many_to_many_join, skew_join
-from tallyhouse.operators.logistic import fit_probability
+from tallyhouse.functions.text import bigrams, digit_key, name_key
+from tallyhouse.operators.best_match import Block, MatchSpace, Overlap
+from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.logistic import LogOdds, fit_log_odds, sigmoid
 from tallyhouse.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 HAND_MATCHED_LIST = "override"
 
 # ``building`` is the number in a works name, which tends to survive typos and rewording.
@@ -32,36 +35,44 @@ LOOKUPS = [
     ["address"],
     ["project"],
 ]
-_FUZZY_CLUES = ["name", "project", "address"]
-_EXACT_CLUES = ["number", "building"]
 
-_BLOCK = ["lookup_no", "key"]
+FEATURES = {
+    **{f"by_{'_'.join(clues)}": Block(clues) for clues in LOOKUPS},
+    **{f"like_{clue}": Overlap(clue, bigrams, doubt=8) for clue in ["name", "project", "address"]},
+    **{f"same_{clue}": Overlap(clue) for clue in ["number", "building"]},
+}
+
+# Without examples of both right and wrong matches, all features count alike.
+_UNTRAINED = LogOdds(-len(FEATURES) / 2, dict.fromkeys(FEATURES, 1.0))
+
 _LICENCE = ["builders_license"]
 
 
-def predict_works(permits: DataFrame, sources: DataFrame, registry: DataFrame, train_before: date) -> DataFrame:
+def predict_works(
+    permits: DataFrame, sources: DataFrame, registry: DataFrame, train_before: date, wrong_per_lookup: int = 64
+) -> DataFrame:
     """The likeliest works of every licence that was not trained on, with its ``score`` and known code.
 
-    The model trains on the hand-matched licences that were first issued before ``train_before``.
+    The model trains on all hand-matched licences that were first issued before ``train_before``. Each is set against
+    a sample of about ``wrong_per_lookup`` wrong works for each lookup that has more. That bounds the training only:
+    a prediction is the best of all candidates of all the licence's permits, and of equals the smallest code.
     """
-    first_issued = permits.dropna(subset=_LICENCE).groupBy(*_LICENCE).agg(F.expr("min(date_of_issue) AS issued"))
+    asking = materialize(_permit_clues(permits))
+    first_issued = asking.groupBy(*_LICENCE).agg(F.expr("min(date_of_issue) AS issued"))
     is_example = F.col("true_code").isNotNull() & (F.col("issued") < train_before).eqNullSafe(True)
     licences = first_issued.join(_labels(sources, registry), _LICENCE, "left").withColumn("is_example", is_example)
+    asking = materialize(skew_join(asking, licences, _LICENCE))
 
-    proposals = candidate_works(permits, registry)
-    features = [name for name in proposals.columns if name not in [*_LICENCE, "works_code"]]
-    candidates = materialize(skew_join(licences, proposals, _LICENCE, "left"))
-    examples = candidates.where("is_example AND works_code IS NOT NULL")
-    score = fit_probability(examples.withColumn("hit", F.expr("works_code = true_code")), features, "hit")
-    if score is None:
-        score = F.expr(f"({' + '.join(features)}) / {len(features)}")
-
+    space = MatchSpace(asking, _works_clues(registry), FEATURES)
+    examples = space.examples(asking.where("is_example").selectExpr("clues", "true_code AS label"), wrong_per_lookup)
+    model = fit_log_odds(examples, list(FEATURES), "hit", weight=F.col("weight"), monotone=True) or _UNTRAINED
+    matches = space.search(model.weights)
+    logger.info("Found the best works in %d comparisons under %s", matches.comparisons, model)
     return (
-        candidates.where("NOT is_example")
-        .withColumn("score", score)
+        skew_join(asking.where("NOT is_example"), matches.best, ["clues"], "left")
         .groupBy(*_LICENCE, "true_code")
-        .agg(F.expr("min_by(works_code, struct(-score, works_code)) AS works_code"), F.expr("max(score) AS score"))
-        .select(*_LICENCE, "works_code", "score", "true_code")
+        .agg(F.expr("min_by(answer, struct(-merit, answer)) AS works_code"), F.expr("max(merit) AS merit"))
+        .select(*_LICENCE, "works_code", sigmoid(model.intercept + F.col("merit")).alias("score"), "true_code")
     )
 
 
@@ -76,31 +87,20 @@ def _labels(sources: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def candidate_works(permits: DataFrame, registry: DataFrame) -> DataFrame:
-    """One row of features per licence and proposed works code."""
-    registered = registry.where("works_code IS NOT NULL").select(
-        "works_code", _clues("works_name", "project_name", "address", "planning_permit")
-    )
-    listed = materialize(_with_lookup_keys(registered))
-    blocks = listed.groupBy(*_BLOCK).agg(F.expr("count(*) AS rivals"))
-    index = skew_join(listed, blocks, _BLOCK).selectExpr(*_BLOCK, "rivals", "struct(works_code, clues) AS works")
-    asking = permits.dropna(subset=_LICENCE).select(
-        *_LICENCE, _clues("sub_prj_name", "prj_name", "construction_address", "prj_land_planning_permit")
-    )
-    certainty = {f"by_{'_'.join(clues)}": number for number, clues in enumerate(LOOKUPS)}
-    pairs = (
-        many_to_many_join(materialize(_with_lookup_keys(asking)), materialize(index), _BLOCK)
-        .groupBy(*_LICENCE, "clues", "works")
-        .agg(*(F.expr(f"max(if(lookup_no = {number}, 1 / rivals, 0)) AS {name}") for name, number in certainty.items()))
-    )
-    likeness = {
-        **{f"like_{clue}": bigram_similarity(f"clues.{clue}", f"works.clues.{clue}") for clue in _FUZZY_CLUES},
-        **{f"same_{clue}": F.expr(f"double(clues.{clue} = works.clues.{clue})") for clue in _EXACT_CLUES},
-    }
-    return (
-        pairs.withColumns(likeness)
-        .groupBy(*_LICENCE, F.col("works.works_code").alias("works_code"))
-        .agg(*(F.expr(f"coalesce(max({name}), 0) AS {name}") for name in [*certainty, *likeness]))
-    )
+    """The features of every candidate of some permits, for a person who wants to see why one of them won."""
+    asking = _permit_clues(permits).drop("date_of_issue").distinct()
+    pairs = MatchSpace(asking, _works_clues(registry), FEATURES).all_pairs()
+    return skew_join(asking, pairs, ["clues"]).select(*_LICENCE, F.col("answer").alias("works_code"), *FEATURES)
+
+
+def _permit_clues(permits: DataFrame) -> DataFrame:
+    clues = _clues("sub_prj_name", "prj_name", "construction_address", "prj_land_planning_permit")
+    return permits.dropna(subset=_LICENCE).select(*_LICENCE, "date_of_issue", clues)
+
+
+def _works_clues(registry: DataFrame) -> DataFrame:
+    clues = _clues("works_name", "project_name", "address", "planning_permit")
+    return registry.select(F.col("works_code").alias("answer"), clues)
 
 
 def _clues(works_name: str, project_name: str, address: str, planning_permit: str) -> Column:
@@ -112,10 +112,3 @@ def _clues(works_name: str, project_name: str, address: str, planning_permit: st
         digit_key(planning_permit).alias("number"),
         digit_key(name).alias("building"),
     ).alias("clues")
-
-
-def _with_lookup_keys(rows: DataFrame) -> DataFrame:
-    """One row per distinct input row and lookup for which it has all the clues."""
-    keys = [" || ' ' || ".join(f"clues.{clue}" for clue in clues) for clues in LOOKUPS]
-    exploded = rows.distinct().selectExpr("*", f"posexplode(array({', '.join(keys)})) AS (lookup_no, key)")
-    return exploded.where("key IS NOT NULL")
