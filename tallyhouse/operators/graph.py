@@ -36,14 +36,14 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 def shortest_paths_from(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """The rows of ``shortest_paths`` whose ``src`` is among the distinct ``starts``.
 
-    Each pass extends only the longest paths of the one before it, one edge at a time. Where a hub
-    could multiply them, every step is stored, because the next join then has to size its keys.
+    Each pass extends only the longest paths of the one before it, one edge at a time, and stores only the pairs that
+    are new. Where a hub could multiply them, every step is stored, because the next join then has to size its keys.
     """
     steps = materialize(edges.where("src != dst").selectExpr("src AS via", "dst").distinct())
     most_pairs = starts.count() * (steps.groupBy("via").count().agg(F.max("count")).first()[0] or 0)
-    paths = skew_join(steps.selectExpr("via AS src", "dst", "1 AS hops"), starts, ["src"], "left_semi")
+    paths = newest = skew_join(steps.selectExpr("via AS src", "dst", "1 AS hops"), starts, ["src"], "left_semi")
     for depth in count(1, _STEPS_PER_PASS):
-        frontier = paths.where(F.col("hops") == depth).select("src", "dst")
+        frontier, found = newest.where(F.col("hops") == depth).select("src", "dst"), []
         if frontier.isEmpty():
             return paths
         for hops in range(depth + 1, depth + _STEPS_PER_PASS + 1):
@@ -51,8 +51,10 @@ def shortest_paths_from(edges: DataFrame, starts: DataFrame) -> DataFrame:
             frontier = reached.where("src != dst").select("src", "dst").distinct()
             if most_pairs > pairs_per_task(edges.sparkSession):
                 frontier = materialize(frontier)
-            paths = paths.union(frontier.withColumn("hops", F.lit(hops)))
-        paths = materialize(paths.groupBy("src", "dst").agg(F.expr("min(hops) AS hops")))
+            found.append(frontier.withColumn("hops", F.lit(hops)))
+        shortest = reduce(DataFrame.union, found).groupBy("src", "dst").agg(F.expr("min(hops) AS hops"))
+        newest = materialize(shortest.join(paths, ["src", "dst"], "left_anti"))
+        paths = paths.union(newest)
 
 
 def strong_components(edges: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import bare_table_name
 from tallyhouse.operators import graph
 from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.reach import reached_from
 from tallyhouse.scratch import materialize
 
 
@@ -23,17 +24,15 @@ def alert_downstream_impact(alerts: DataFrame, dependencies: DataFrame) -> DataF
     edges = _edges(dependencies)
     shrunk_names = alerts.where("is_over_less > 0").selectExpr("lower(table_name) AS bare_name")
     tables = graph.nodes_of(edges).withColumn("bare_name", bare_table_name("node"))
-    shrunk = materialize(skew_join(tables, shrunk_names, ["bare_name"], "left_semi").selectExpr("node AS src"))
+    shrunk = materialize(skew_join(tables, shrunk_names, ["bare_name"], "left_semi").select("node"))
     return (
-        graph.shortest_paths_from(edges, shrunk)
-        .groupBy("dst")
-        .agg(F.expr("count(*) AS causes"), F.expr("min(struct(hops, src)) AS nearest"))
-        .join(shrunk.selectExpr("src AS dst", "true AS has_shrunk"), "dst", "left")
+        reached_from(edges, shrunk)
+        .join(shrunk.selectExpr("node", "true AS has_shrunk"), "node", "left")
         .selectExpr(
-            "dst AS affected_table",
-            "causes",
-            "nearest.hops AS hops",
-            "nearest.src AS nearest_cause",
+            "node AS affected_table",
+            "starts AS causes",
+            "hops",
+            "nearest AS nearest_cause",
             "has_shrunk IS NOT NULL AS also_shrunk",
         )
     )

@@ -7,6 +7,7 @@ from unittest.mock import patch
 import pytest
 
 from tallyhouse.operators import graph
+from tallyhouse.operators.reach import STARTS_PER_ROW, reached_from
 from tests import brute_force
 from tests.support import assert_same_rows, frame
 
@@ -40,6 +41,21 @@ def test_shortest_paths_from_some_nodes(spark, edge_table, edges):
     assert_same_rows(graph.shortest_paths_from(edge_table, frame(spark, "src string", zip(starts))), expected)
 
 
+@pytest.mark.usefixtures("scalable_plans")
+def test_the_starts_that_reach_a_node_are_counted_exactly_beyond_one_row_of_bits(spark):
+    draw, names = random.Random(5), [f"n{number}" for number in range(3 * STARTS_PER_ROW)]
+    ring, spokes = names[:7], names[7:]
+    edges = [*pairwise([*ring, ring[0], "end"]), ("self", "self"), *((spoke, "hub") for spoke in spokes[::2])]
+    edges += [("hub", ring[3]), *(tuple(draw.sample(spokes, 2)) for _ in range(500))] * 2
+    starts, found = [ring[0], "self", "alone", *draw.sample(spokes, 2 * STARTS_PER_ROW + 70)], {}
+    for start, distances in brute_force.distances(edges).items():
+        for node, hops in distances.items():
+            if hops and start in starts:
+                found.setdefault(node, []).append((hops, start))
+    reached = reached_from(frame(spark, "src string, dst string", edges), frame(spark, "name string", zip(starts)))
+    assert_same_rows(reached, [(node, len(ways), *min(ways)) for node, ways in found.items()])
+
+
 def test_strong_components(edge_table, edges):
     assert_same_rows(graph.strong_components(edge_table), brute_force.units(edges).items())
 
