@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.spread import widen
 from tallyhouse.plans import DEFAULT_RUN_TIME
-from tallyhouse.plans.lineage import columns, dependencies, jobs, statements, traversals
+from tallyhouse.plans.lineage import catalogue_check, columns, dependencies, jobs, statements, traversals
 from tallyhouse.plans.volumes.alerts import row_count_alerts
 from tallyhouse.plans.volumes.snapshots import Watch
 from tallyhouse.sources.inputs import read_input, read_inputs
@@ -52,6 +52,11 @@ def column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.column_lineage(*read_inputs(spark, data_dir, "exec_log", "table_columns"))
 
 
+def script_catalog_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables that the jobs use but the catalogue lacks, and inserts that put values under the wrong column."""
+    return catalogue_check.catalogue_findings(*read_inputs(spark, data_dir, "exec_log", "table_columns"))
+
+
 def table_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges along which successful runs have moved data, on which the graph reports build."""
     return dependencies.table_dependencies(read_input(spark, data_dir, "exec_log"))

@@ -208,3 +208,17 @@ def test_column_lineage_stays_within_the_table_lineage_and_passes_temporary_tabl
     column_edges = set(map(tuple, columns.distinct().collect()))
     assert column_edges and column_edges <= table_edges
     assert fed_through_temporary <= {edge[:2] for edge in column_edges}
+
+
+def test_the_tables_that_the_catalogue_lacks_are_found_in_each_steps_current_script(spark, warehouse, log):
+    described = {table["table_name"] for table in records(warehouse, "table_columns") if table["column_names"]}
+    expected = []
+    for run in latest_runs(log):
+        script = statements(run["sql_code"])
+        exempt = described | {found.target for found in script if found.clean_text.lower().startswith("create")}
+        for number, found in enumerate(script, start=1):
+            lacking = {table for edge in found.edges for table in edge if not table.startswith("<default>.")} - exempt
+            expected += [(run["id"], number, run["function_name"], run["work_id"], table) for table in lacking]
+    found = queries.script_catalog_check(spark, warehouse).collect()
+    assert_same_rows([(*row[:4], row.table_name) for row in found if row.problem == "uncatalogued"], expected)
+    assert len(set(found)) == len(found)

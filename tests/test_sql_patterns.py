@@ -3,6 +3,7 @@
 import pytest
 
 from tallyhouse.plans.lineage import statements
+from tallyhouse.plans.lineage.catalogue_check import catalogue_findings
 from tallyhouse.plans.lineage.columns import column_lineage
 from tallyhouse.sources import schemas
 from tests.support import frame
@@ -160,6 +161,18 @@ CATALOGUED = {
     "insert into dw.t (p) select d from s.x, s.z": "p=z.d?",
     "create temp table w as select b, a from s.x; insert into dw.t select * from w": "p=x.b q=x.a",
     "create table dw.t as select * from s.x": "a=x.a b=x.b",
+    "insert into dw.t select 0, b + 1 from s.x": "q<x.b",
+    "insert into dw.t select * from s.z": "",
+    "create table s.y as select b, 1 as one from s.x; insert into dw.t select * from s.y": "p=y.b q=y.one",
+    "create view s.v as select * from s.x; create view s.w as select * from s.v; insert into dw.t select * from s.w": (
+        "p=w.a q=w.b"
+    ),
+    "insert into dw.t select * from s.y; create table s.y as select a from s.x": "p=y.c",
+    "create table dw.t as select 1 as m, 2 as n; insert into dw.t select * from s.x": "m=x.a n=x.b",
+    "create table dw.t as select * from s.z; insert into dw.t select a from s.x": "",
+    "create table w as select a as m from s.x; insert into w select c from s.y; insert into dw.t select m from w": (
+        "p=x.a p=y.c"
+    ),
 }
 
 
@@ -210,5 +223,28 @@ def test_written_columns_are_traced_to_their_sources(spark, findings, catalogue,
     def summary(rows):
         return " ".join(sorted(notation(row) for row in rows if row.target_table == "dw.t"))
 
-    found = findings(lambda log: column_lineage(log, frame(spark, schemas.TABLE_COLUMNS, catalogue.items())), expected)
+    tables = frame(spark, schemas.TABLE_COLUMNS, catalogue.items())
+    found = findings(lambda log: column_lineage(log, tables, guess_names=not catalogue), expected)
     assert {script: summary(rows) for script, rows in found.items()} == expected
+
+
+def test_scripts_are_held_against_the_catalogue(spark, findings):
+    expected = {
+        "insert into dw.t select * from bak.t": "dw.t:p=q dw.t:q=p",
+        "insert into dw.t (p, q) select * from bak.t": "",
+        "insert into dw.t select q + 1, a, r from bak.t, s.x": "",
+        "create temp table w as select r from bak.t; insert into dw.t select * from w": "dw.t:p=r",
+        "insert into s.z select a from s.x, s.new, s.z": "s.new s.z",
+        "insert into dw.t (p) select a from s.own; create view s.own as select a from s.x": "",
+    }
+
+    def summary(rows):
+        details = {"uncatalogued": "", "misplaced": ":{0.target_column}={0.source_column}"}
+        return " ".join(sorted(row.table_name + details[row.problem].format(row) for row in rows))
+
+    def check(log):
+        steps = log.selectExpr("* EXCEPT (work_id, sql_status)", "string(id) AS work_id", "'成功' AS sql_status")
+        tables = CATALOGUE | {"bak.t": ["q", "p", "r"]}
+        return catalogue_findings(steps, frame(spark, schemas.TABLE_COLUMNS, tables.items()))
+
+    assert {script: summary(rows) for script, rows in findings(check, expected).items()} == expected
