@@ -60,3 +60,8 @@ def approval_daily_backlog(
     """Each department's open items at the end of each of the last thirty days."""
     items, history = read_inputs(spark, data_dir, "approval_items", "approval_history")
     return reports.daily_backlog(items, history, run_time.date())
+
+
+def approval_workload_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many actions, items and handlers there were per handler, office and month, and overall."""
+    return reports.workload(read_input(spark, data_dir, "approval_history"))

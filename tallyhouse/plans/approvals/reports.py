@@ -6,11 +6,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import day_of, first_of_days, seconds_between
+from tallyhouse.operators.grains import Grains, at_grains
 from tallyhouse.operators.ordered import previous, scan
 from tallyhouse.operators.series import with_median
 from tallyhouse.plans.approvals.status import DECISIONS, item_departments
 from tallyhouse.scratch import materialize
 
+WORKLOAD_GRAINS = {
+    "handler": ["office", "handler"],
+    "office_month": ["office", "action_month"],
+    "office": ["office"],
+    "month": ["action_month"],
+    "total": [],
+}
+
 
 def works_stage_progress(status: DataFrame) -> DataFrame:
     """How many items of each works are approved, ended or pending per stage, from the status table."""
@@ -77,3 +86,20 @@ def daily_backlog(items: DataFrame, history: DataFrame, last_day: date, days: in
         .groupBy("department", "backlog_day")
         .agg(F.expr("count(*) AS open_items"), F.expr("count_if(state = 'paused') AS paused_items"))
     )
+
+
+def workload(history: DataFrame, grains: Grains = WORKLOAD_GRAINS) -> DataFrame:
+    """The actions, and the distinct items and handlers, of every group at each of the ``grains``.
+
+    A grain may group by any columns of the history, and by ``action_day`` and ``action_month``, the latter as its first
+    day. An action that was delivered twice counts once.
+    """
+    day = day_of("handled_at")
+    dated = history.withColumns({"action_day": day, "action_month": F.trunc(day, "month")})
+    needed = dict.fromkeys(["serial_no", "item_id", "handler", *(name for names in grains.values() for name in names)])
+    measures = {
+        "action_count": F.count("*"),
+        "item_count": F.count_distinct("item_id"),
+        "handler_count": F.count_distinct("handler"),
+    }
+    return at_grains(dated.select(*needed).distinct(), grains, measures)

@@ -10,7 +10,12 @@ from tests.support import physical_plan
 QUERIES = all_queries()
 
 # A total and the lists of phases and tables are reported even when there is nothing in them.
-ROWS_WITHOUT_INPUT = {"user_activation_rollup": 7, "truncate_and_reload": 3, "row_count_collection": 12}
+ROWS_WITHOUT_INPUT = {
+    "user_activation_rollup": 7,
+    "approval_workload_rollup": 1,
+    "truncate_and_reload": 3,
+    "row_count_collection": 12,
+}
 
 # The results of all other queries are tested on ``warehouse``, which checks their plans on rows, split and whole.
 TESTED_ELSEWHERE_ON_THE_SAMPLE_ONLY = ["step_failure_model", "stream_flow_refresh", "stream_table_dependencies"]
