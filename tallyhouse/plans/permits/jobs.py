@@ -1,9 +1,11 @@
 """The permit repair, whole or stage by stage."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.spread import widen
-from tallyhouse.plans.permits.backfill import backfill, conflicts, licence_offers, manual_permits
+from tallyhouse.plans.loading.jobs import update_table
+from tallyhouse.plans.permits.backfill import DETAILS_LIST, backfill, conflicts, licence_offers, manual_permits
 from tallyhouse.plans.permits.matching import match_registry
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.table import Load, Table
@@ -49,6 +51,12 @@ def match_permits(permits: DataFrame, registry: DataFrame, target: Table) -> Non
     target.replace(match_registry(permits, registry))
 
 
+def update_details(sources: DataFrame, target: Table) -> None:
+    """Give each stored permit the date and price of its licence's latest entry in the details, the dearest on ties."""
+    details, columns = sources.where(F.col("source_name") == DETAILS_LIST), ["date_of_issue", "contract_price"]
+    update_table(target, details, {"builders_license": "licence"}, dict(zip(columns, columns)), order=columns)
+
+
 def _backfill_and_reject(
     permits: DataFrame, sources: DataFrame, rejects: Table, strict: bool, load: Load | None = None
 ) -> DataFrame:

@@ -43,6 +43,15 @@ def manual_permit_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
+def permit_detail_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored copy of the permits, with dates and prices brought up to the list of licence details."""
+    permits, sources = read_inputs(spark, data_dir, "permits", "permit_sources")
+    target = scratch_table(spark, "permits")
+    target.replace(permits)
+    jobs.update_details(sources, target)
+    return target.read()
+
+
 def permit_registry_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last stage of the repair alone: codes taken from registry entries that look the same."""
     target = scratch_table(spark, "permits")

@@ -145,6 +145,17 @@ def test_an_update_writes_nulls_and_leaves_other_rows_alone(spark):
     assert_same_rows(updated, [(1, "x"), (1, "x"), (2, None), (3, "locked"), (4, "d"), (None, "e")])
 
 
+def test_an_update_never_adds_a_row_however_often_the_source_repeats_a_key(spark):
+    target = frame(spark, "key int, value string", [(1, "a"), (1, "b"), (2, "c")])
+    offers = [(1, "old", 1), (1, None, 2), (1, "undated", None), *[(2, "copy", 1)] * 3, (3, "x", 1), (3, "y", 1)]
+    source, changes = frame(spark, "key int, new string, version int", offers), {"value": F.col("new")}
+    settled = update_from(target, source, ["key"], changes, order=["version"])
+    assert_same_rows(settled, [(1, None), (1, None), (2, "copy")])
+    assert_same_rows(update_from(target.where("key = 2"), source, ["key"], changes), [(2, "copy")])
+    with pytest.raises(Exception, match='different rows for the key {"key":1}'):
+        update_from(target, source, ["key"], changes).collect()
+
+
 def test_leading_rows(spark):
     rows = frame(spark, SERIES, [(1, "a", None, 9), (2, "a", 1, 7), (3, "a", 1, None), (4, None, None, 7)])
     assert_same_rows(latest_per_key(rows, ["key"], ["at", "id"]), [(3, "a", 1, None), (4, None, None, 7)])
