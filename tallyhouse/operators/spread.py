@@ -4,9 +4,12 @@ Spark sizes its tasks by bytes, so a few well-compressed megabytes of text end u
 however long they take to work through.
 """
 
+import json
+import math
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.binding import once
@@ -36,6 +39,24 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(*keys))
 
 
+def spread_by_cost(rows: DataFrame, keys: Sequence[str], cost: Column, per_task: int) -> DataFrame:
+    """Deal rows with distinct ``keys`` to tasks that get equal shares of their positive ``cost``, give or take a row.
+
+    There are enough tasks to keep a share within ``per_task``, and to keep every core busy. ``rows`` is read twice.
+    """
+    spark = rows.sparkSession
+    # Costs are summed up within hashed lanes, and the driver only adds up the lanes.
+    lanes = shuffle_partitions(spark)
+    lane = F.pmod(F.xxhash64(*keys), F.lit(lanes)).cast("int")
+    totals = dict(rows.groupBy(lane).agg(F.sum(cost)).collect())
+    *starts, total = accumulate((totals.get(number, 0) for number in range(lanes)), initial=0)
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total / per_task))
+    in_lane = F.sum(cost).over(Window.partitionBy(lane).orderBy(*keys))
+    middle = F.get(F.from_json(F.lit(json.dumps(starts)), "array<bigint>"), lane) + in_lane - cost / 2
+    task = F.floor(middle * tasks / max(total, 1)).cast("int")
+    return rows.withColumn("_task", task).repartitionById(tasks, "_task").drop("_task")
+
+
 def per_distinct_text(
     rows: DataFrame, text: Column, row_id: str, analyse: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

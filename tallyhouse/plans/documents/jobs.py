@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.documents.pages import PageDecoder, decode_files
-from tallyhouse.plans.documents.structure import LOADED, Cleaning, document_outcomes
+from tallyhouse.plans.documents.pages import Files, PageDecoder, read_documents
+from tallyhouse.plans.documents.structure import LOADED, Cleaning, assembled_outcomes, document_outcomes
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.table import Load, Table
 
 
 def ingest_documents(
-    files: DataFrame,
+    files: Files,
     documents: Table,
     skipped: Table,
     cleaning: Cleaning = Cleaning(),
@@ -21,7 +21,18 @@ def ingest_documents(
 
     Files are decoded once, before either write, so a retried write does not decode them again.
     """
-    outcomes = materialize(document_outcomes(decode_files(files, decoder), cleaning))
+    store_outcomes(materialize(file_outcomes(files, cleaning, decoder)), documents, skipped, load)
+
+
+def file_outcomes(files: Files, cleaning: Cleaning, decoder: PageDecoder | None) -> DataFrame:
+    """A row of ``document_outcomes`` for every file, however large."""
+    whole, streamed = read_documents(files, decoder)
+    outcomes = document_outcomes(whole, cleaning)
+    return outcomes if streamed is None else outcomes.unionByName(assembled_outcomes(streamed, cleaning))
+
+
+def store_outcomes(outcomes: DataFrame, documents: Table, skipped: Table, load: Load | None) -> None:
+    """Append the loaded ones among some stored ``file_outcomes`` to ``documents``, and the others to ``skipped``."""
     is_loaded = F.col("outcome") == LOADED
     skipped.append(outcomes.where(~is_loaded).drop("info"), load)
     documents.append(outcomes.where(is_loaded).drop("outcome"), load)

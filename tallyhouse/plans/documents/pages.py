@@ -9,9 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-MISSING = "missing"
+from tallyhouse.operators.joins import skew_join
+from tallyhouse.scratch import materialize
+from tallyhouse.sources.files import Listing, most_row_bytes
+from tallyhouse.sources.task_files import MISSING, OVERSIZED
+
 UNDECODABLE = "undecodable"
 
+PAGE_BREAK = "\f"
+
 _DECODED = pa.schema({"filename": pa.string(), "pages": pa.list_(pa.string()), "error": pa.string()})
 
 # Small, because a file can have hundreds of pages.
@@ -20,20 +26,45 @@ _FILES_PER_BATCH = 64
 PageDecoder = Callable[[bytes], Iterable[str]]
 """Gives the text of each page of a file, or raises if the file is broken."""
 
+Files = DataFrame | Listing
+"""A table of ``filename`` and ``content``, or files that are still in their folder."""
+
+
+def read_documents(files: Files, decoder: PageDecoder | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ``decode_files`` for the files that fit in a row, and those of ``file_pages`` for any that do not.
+
+    A larger text file is cut into pages as it is read. A ``decoder`` takes a file whole, so to it one is ``oversized``.
+    """
+    if isinstance(files, DataFrame):
+        return decode_files(files, decoder), None
+    fits = F.col("size_bytes") <= most_row_bytes(files.files.sparkSession)
+    whole, large = decode_files(files.where(fits).read(), decoder), files.where(~fits)
+    if decoder is not None:
+        return whole.unionByName(large.files.select("filename", F.lit(OVERSIZED).alias("error")), True), None
+    return whole, None if large.files.isEmpty() else _streamed_pages(large)
+
+
+def all_pages(files: Files, decoder: PageDecoder | None = None) -> DataFrame:
+    """The rows of ``file_pages`` for every file, however large."""
+    whole, streamed = read_documents(files, decoder)
+    return file_pages(whole) if streamed is None else file_pages(whole).unionByName(streamed)
+
 
 def decode_files(files: DataFrame, decoder: PageDecoder | None = None) -> DataFrame:
     """One row per file: its ``filename`` and either its ``pages`` or an ``error``.
 
-    Without a ``decoder`` a file is strict UTF-8 with form feeds between its pages, and no Python runs.
+    Without a ``decoder`` a file is strict UTF-8 with form feeds between its pages, and no Python runs. A file
+    without content is ``missing``, unless it was read from a folder and has a ``fault`` that says more.
     """
+    fault = F.coalesce(F.col("fault") if "fault" in files.columns else F.lit(None), F.lit(MISSING))
     if decoder is None:
         text = F.col("content").cast("string")
         return files.select(
             "filename",
-            F.when(F.is_valid_utf8(text), F.split(text, "\f")).alias("pages"),
-            F.when(text.isNull(), MISSING).when(~F.is_valid_utf8(text), UNDECODABLE).alias("error"),
+            F.when(F.is_valid_utf8(text), F.split(text, PAGE_BREAK)).alias("pages"),
+            F.when(text.isNull(), fault).when(~F.is_valid_utf8(text), UNDECODABLE).alias("error"),
         )
-    return _decode_with(files, decoder)
+    return _decode_with(files.select("filename", "content", fault.alias("fault")), decoder)
 
 
 def file_pages(decoded: DataFrame) -> DataFrame:
@@ -48,12 +79,24 @@ def readable_pages(decoded: DataFrame) -> DataFrame:
     return file_pages(decoded).where("page_no IS NOT NULL").drop("error")
 
 
+def _streamed_pages(files: Listing) -> DataFrame:
+    """Pages cut from the bytes of text files. As for any file, one bad page leaves only an error."""
+    # No other character's bytes hold a page break, so a file is valid exactly if each of its pages is.
+    text = F.col("content").cast("string")
+    error = F.coalesce("fault", F.when(~F.is_valid_utf8(text), UNDECODABLE))
+    pages = files.records(PAGE_BREAK.encode()).select(
+        "filename", F.col("record_no").cast("int").alias("page_no"), text.alias("page_text"), error.alias("error")
+    )
+    broken = materialize(pages.dropna(subset="error").groupBy("filename").agg(F.min("error").alias("error")))
+    return skew_join(pages, broken.drop("error"), ["filename"], "left_anti").unionByName(broken, True)
+
+
 def _decode_with(files: DataFrame, decoder: PageDecoder) -> DataFrame:
     """Run a caller's decoder on each file. One for which it raises or finds no page is undecodable."""
 
-    def outcome(filename: str, content: bytes | None) -> dict:
+    def outcome(filename: str, content: bytes | None, fault: str) -> dict:
         if content is None:
-            return {"error": MISSING}
+            return {"error": fault}
         try:
             pages = list(decoder(content))
         except (ImportError, MemoryError):
@@ -68,4 +111,4 @@ def _decode_with(files: DataFrame, decoder: PageDecoder) -> DataFrame:
         while some := list(islice(decoded, _FILES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, _DECODED)
 
-    return files.select("filename", "content").mapInArrow(decode, from_arrow_schema(_DECODED))
+    return files.mapInArrow(decode, from_arrow_schema(_DECODED))

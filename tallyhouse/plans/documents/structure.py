@@ -11,6 +11,8 @@ from tallyhouse.functions.binding import once
 from tallyhouse.functions.text import digit_key
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.scratch import materialize
+from tallyhouse.sources.files import most_row_bytes
+from tallyhouse.sources.task_files import OVERSIZED
 
 # The footer and the issuer's name on every page. The footer holds the name, so it has to go first.
 DEFAULT_PHRASES = ("注:本副本由云岫市规划档案馆出具，仅限窗口核验", "云岫市规划档案馆")
@@ -35,13 +37,28 @@ class Cleaning:
 def document_outcomes(decoded: DataFrame, cleaning: Cleaning = Cleaning()) -> DataFrame:
     """One row per file: its ``outcome``, its ``page_count`` and, if it is fit to load, its clean text."""
     text = F.array_join(F.transform("pages", lambda page: cleaning.page(page)), "")
+    return _judged(decoded.withColumn("page_count", F.array_size("pages")).withColumn("text", once(text)), cleaning)
+
+
+def assembled_outcomes(pages: DataFrame, cleaning: Cleaning = Cleaning()) -> DataFrame:
+    """The rows of ``document_outcomes`` from those of ``file_pages``, for files too large to be cleaned in one row.
+
+    Pages are cleaned where they lie, and a file's are put together only once it is known that they fit in a row. A
+    document that is still too large then is ``oversized``; its pages can be stored one by one instead.
+    """
+    cleaned = materialize(pages.select("filename", "page_no", "error", cleaning.page("page_text").alias("text")))
+    is_oversized = F.sum(F.octet_length("text")) > most_row_bytes(pages.sparkSession)
+    error = F.coalesce(F.max("error"), F.when(is_oversized, OVERSIZED)).alias("error")
+    files = materialize(cleaned.groupBy("filename").agg(error, F.max("page_no").alias("page_count")))
+    fitting = skew_join(cleaned.where("text != ''"), files.where("error IS NULL").select("filename"), ["filename"])
+    in_order = F.expr("array_join(sort_array(collect_list(struct(page_no, text))).text, '') AS text")
+    return _judged(files.join(fitting.groupBy("filename").agg(in_order), "filename", "left"), cleaning)
+
+
+def _judged(documents: DataFrame, cleaning: Cleaning) -> DataFrame:
     is_long_enough = F.length("text") > cleaning.longer_than
-    return decoded.withColumn("text", once(text)).select(
-        "filename",
-        F.coalesce("error", F.when(is_long_enough, LOADED), F.lit(TOO_SHORT)).alias("outcome"),
-        F.array_size("pages").alias("page_count"),
-        F.when(is_long_enough, F.col("text")).alias("info"),
-    )
+    outcome = F.coalesce("error", F.when(is_long_enough, LOADED), F.lit(TOO_SHORT)).alias("outcome")
+    return documents.select("filename", outcome, "page_count", F.when(is_long_enough, F.col("text")).alias("info"))
 
 
 def page_segments(pages: DataFrame, cleaning: Cleaning = Cleaning(), short_line: int = 12) -> DataFrame:

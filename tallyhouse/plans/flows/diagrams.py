@@ -1,17 +1,19 @@
 """A job's flow diagram: a chain of stages, each holding the timings and statements of its steps."""
 
+import sys
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import sql_text
 from tallyhouse.functions.binding import let
 from tallyhouse.functions.numbers import shortest_decimal
-from tallyhouse.operators.ordered import Measure, key_sum, previous, running_max, running_sum, scan
+from tallyhouse.operators.ordered import Measure, key_max, key_sum, previous, running_max, running_sum, scan
 from tallyhouse.operators.spread import spread
 from tallyhouse.plans.lineage.statements import catalog_entries
 from tallyhouse.plans.runs.log import JOB
 from tallyhouse.scratch import materialize
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.sources.json_folder import Documents
 
 # The fixed nodes of every diagram, and the wording of a timing.
 START_KEY, START_LABEL = 0, "Start"
@@ -48,6 +50,11 @@ def flow_nodes(latest: DataFrame, stage_order: Column | None = None) -> DataFram
     ``work_step``, and then the title's code points, so by default "10" precedes "2". Apart from the
     start and the end, a job's nodes are numbered from 1 in reading order.
     """
+    return spread(_numbered_runs(latest, stage_order), ["id"]).select("function_name", F.inline(_nodes_of_run()))
+
+
+def _nodes_of_run() -> Column:
+    """The nodes that one of the ``_numbered_runs`` brings. A job's first run also brings its start and its end."""
     script = F.expr("coalesce(sql_code, '')")
     timing = F.format_string(TIMING_LABEL, F.coalesce(shortest_decimal("fun_time"), F.lit("nan")))
     statements = let(
@@ -66,11 +73,7 @@ def flow_nodes(latest: DataFrame, stage_order: Column | None = None) -> DataFram
         F.when(F.expr(_OPENS_STAGE), _node(stage_key, "stage", F.col("stage.label"))),
         F.when(F.col("own_nodes") > 0, _node(timing_key, "timing", timing, group=stage_key)),
     )
-    return (
-        spread(_numbered_runs(latest, stage_order), ["id"])
-        .select("function_name", F.inline(F.concat(other_nodes, statement_nodes)))
-        .where("kind IS NOT NULL")
-    )
+    return F.concat(F.array_compact(other_nodes), statement_nodes)
 
 
 def flow_links(latest: DataFrame, stage_order: Column | None = None) -> DataFrame:
@@ -97,47 +100,49 @@ def flow_links(latest: DataFrame, stage_order: Column | None = None) -> DataFram
     )
 
 
-def flow_documents(nodes: DataFrame) -> DataFrame:
-    """One row per job: its ``name`` and its diagram as a ``document`` struct, ready to be written as JSON.
+def flow_documents(latest: DataFrame, stage_order: Column | None = None) -> Documents:
+    """Every job's ``flow_nodes`` and ``flow_links`` as a JSON document under the job's name.
 
-    A job's nodes meet in one row because they make one file. They number as many as the statements
-    that the job last ran, however often it has run.
+    Each run writes out the nodes and links that it brings, and no job is ever gathered into one row.
     """
-    kind = F.col("kind")
 
-    def style(member: str) -> Column:
-        choices = [F.when(kind == name, look[member]) for name, look in NODE_STYLES.items() if member in look]
-        return F.coalesce(*choices)
+    def link(position: Column, source: Column, target: Column | int) -> Column:
+        ends = F.struct(source.alias("from"), F.lit(target).alias("to"), F.lit("").alias("tipInfo"))
+        return _element(1, position, ends)
 
-    node = F.struct(
-        F.col("node_key").alias("key"),
-        F.col("label").alias("text"),
-        *(style(member).alias(member) for member in ["category", "fill", "color", "isGroup"]),
-        F.coalesce("tip", style("tipInfo")).alias("tipInfo"),
-        F.col("group_key").alias("group"),
+    # Stages have ascending keys, so these order the links as well.
+    stage, last_stage = F.col("stage.key"), F.col("last_stage")
+    links = F.array(
+        F.when(F.expr(_OPENS_STAGE), link(stage, F.coalesce("earlier.stage.key", F.lit(START_KEY)), stage)),
+        F.when(F.isnull("before"), link(last_stage + 1, last_stage, END_KEY)),
     )
-    in_order = F.sort_array(F.collect_list(F.struct(kind == "end", "node_key", node.alias("node"))))["node"]
-    links = """
-        transform(
-            slice(chain, 2, size(chain)),
-            (next_key, i) -> named_struct('from', chain[i], 'to', next_key, 'tipInfo', '')
-        )
-    """
-    document = F.struct(
-        F.lit(MODEL_CLASS).alias("class"),
-        *(F.lit(port).alias(member) for member, port in MODEL_PORTS.items()),
-        F.struct(F.lit(MODEL_POSITION).alias("position")).alias("modelData"),
-        F.col("nodes").alias("nodeDataArray"),
-        F.expr(links).alias("linkDataArray"),
+    elements = F.concat(F.transform(_nodes_of_run(), _node_element), F.array_compact(links))
+    runs = _numbered_runs(latest, stage_order, {"earlier": previous("stage"), "last_stage": key_max(stage)})
+    return Documents(
+        {"class": MODEL_CLASS, **MODEL_PORTS, "modelData": {"position": MODEL_POSITION}},
+        ["nodeDataArray", "linkDataArray"],
+        spread(runs, ["id"]).select(F.col("function_name").alias("name"), F.inline(elements)),
     )
-    # Collecting shrinks nothing before the shuffle, and adaptive execution would merge the tasks that write files.
-    return (
-        nodes.repartition(shuffle_partitions(nodes.sparkSession), "function_name")
-        .groupBy(F.col("function_name").alias("name"))
-        .agg(in_order.alias("nodes"))
-        .withColumn("chain", F.expr("filter(nodes, node -> node.group IS NULL).key"))
-        .select("name", document.alias("document"))
+
+
+def _node_element(node: Column) -> Column:
+    def style(member: str) -> Column:
+        looks = ((kind, look[member]) for kind, look in NODE_STYLES.items() if member in look)
+        return F.coalesce(*(F.when(node["kind"] == kind, value) for kind, value in looks))
+
+    members = F.struct(
+        node["node_key"].alias("key"),
+        node["label"].alias("text"),
+        *(style(member).alias(member) for member in ["category", "fill", "color", "isGroup"]),
+        F.coalesce(node["tip"], style("tipInfo")).alias("tipInfo"),
+        node["group_key"].alias("group"),
     )
+    return _element(0, F.when(node["kind"] == "end", sys.maxsize).otherwise(node["node_key"]), members)
+
+
+def _element(array_no: int, position: Column, members: Column) -> Column:
+    text = F.to_json(members, {"ignoreNullFields": "true"})
+    return F.struct(F.lit(array_no).alias("array_no"), position.alias("position"), text.alias("element"))
 
 
 def describe_documents(files: DataFrame) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.plans.flows.diagrams import RUN_COLUMNS, flow_documents, flow_nodes
+from tallyhouse.plans.flows.diagrams import RUN_COLUMNS, flow_documents
 from tallyhouse.plans.runs.log import SUCCESS, latest_successes
 from tallyhouse.sources.json_folder import JsonFolder
 
 
 def export_flows(log: DataFrame, diagrams: JsonFolder, success_status: str = SUCCESS) -> None:
     """Draw every job anew from its steps' newest good runs, in place of the folder's diagrams."""
-    diagrams.replace(flow_documents(flow_nodes(latest_successes(log.select(*RUN_COLUMNS), success_status))))
+    diagrams.replace(flow_documents(latest_successes(log.select(*RUN_COLUMNS), success_status)))

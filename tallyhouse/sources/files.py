@@ -1,87 +1,153 @@
-"""A folder of files as a table of ``filename``, ``modified_at`` (in UTC), ``content`` and ``read_error``.
+"""A folder of files as a table, whatever their names and sizes.
 
-The folder is listed into a stored table of names, and the files are then read by as many tasks as there are.
+The folder is listed into a stored table of names and sizes, by which the reading is dealt out so that every task gets
+about as many bytes. Files are read chunk by chunk. One that is too large for a row is still measured and hashed, and
+can be cut into records by many tasks at once.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from fnmatch import fnmatchcase
-from itertools import islice
+from itertools import chain, groupby
+from operator import itemgetter
+from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-from tallyhouse.operators.spread import spread
+from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.ordered import running_sum, scan
+from tallyhouse.operators.spread import spread_by_cost
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.task_files import TaskFolder
+from tallyhouse.sources.task_files import TaskFolder, in_batches
 
-_FILES = pa.schema(
-    {"filename": pa.string(), "modified_at": pa.timestamp("us"), "content": pa.binary(), "read_error": pa.string()}
-)
+# The most bytes of a file, a record or an assembled document in one row. A task needs several times as much memory.
+ROW_BYTES_SETTING = "spark.tallyhouse.maxRowBytes"
+DEFAULT_ROW_BYTES = 128 << 20
 
-_ROWS_PER_BATCH = 10_000
-_BYTES_PER_BATCH = 16 << 20
+BYTES_PER_TASK = 128 << 20
+
+# Opening a file takes about as long as reading this much of it.
+_OPENING_BYTES = 256 << 10
+
+_CONTENT = {"content": pa.binary(), "fault": pa.string(), "read_error": pa.string()}
+_LISTED = pa.schema({"filename": pa.string(), "size_bytes": pa.int64()})
+_FILES = pa.schema([*_LISTED, ("modified_at", pa.timestamp("us")), ("sha256", pa.string()), *_CONTENT.items()])
+_RECORDS = pa.schema({"filename": pa.string(), "start": pa.int64(), "place": pa.int64(), **_CONTENT})
+
+
+def most_row_bytes(spark: SparkSession) -> int:
+    """The most bytes of content that the session allows in one row."""
+    return int(spark.conf.get(ROW_BYTES_SETTING, str(DEFAULT_ROW_BYTES)))
 
 
 def scan_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """One row per file directly in ``folder`` whose name matches the glob ``pattern``.
+    """A row of ``Listing.read`` for each file directly in ``folder`` whose name matches the glob ``pattern``.
 
     Empty files count, and so do names that start with a dot or an underscore.
     """
-    return read_files(list_files(spark, folder, pattern), folder)
+    return Listing.of(spark, folder, pattern).read()
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The ``filename`` of each row that ``scan_files`` would give now. Bytes that are no UTF-8 show as ``?``."""
-    address = Folder(spark, folder).address
+    """The ``filename`` and ``size_bytes`` of each file that ``scan_files`` would read now.
+
+    Bytes of a name that are no UTF-8 show as ``?``.
+    """
+    files = TaskFolder(Folder(spark, folder).address)
 
     def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = (name.encode(errors="replace") for name in TaskFolder(address).names() if fnmatchcase(name, pattern))
-        while some := list(islice(names, _ROWS_PER_BATCH)):
-            yield pa.record_batch({"filename": pa.array(some, pa.string())})
+        matching = ((name.encode(errors="replace"), size) for name, size in files.sizes() if fnmatchcase(name, pattern))
+        return in_batches((dict(zip(_LISTED.names, entry)) for entry in matching), _LISTED)
+
+    return materialize(spark.range(1, numPartitions=1).mapInArrow(listing, from_arrow_schema(_LISTED)))
+
+
+@dataclass(frozen=True)
+class Listing:
+    """Some files of a folder, not yet read."""
 
-    return materialize(spark.range(1, numPartitions=1).mapInArrow(listing, "filename string"))
+    files: DataFrame
+    """The distinct ``filename`` of each, with its ``size_bytes``."""
+    folder: TaskFolder
 
+    @classmethod
+    def of(cls, spark: SparkSession, folder: str, pattern: str = "*") -> Self:
+        """The files that ``list_files`` finds."""
+        return cls(list_files(spark, folder, pattern), TaskFolder(Folder(spark, folder).address))
 
-def read_files(names: DataFrame, folder: str) -> DataFrame:
-    """The file of each ``filename``. One that cannot be read has a ``read_error`` in place of its content."""
-    address = Folder(names.sparkSession, folder).address
+    def where(self, condition: Column) -> Self:
+        """The files whose rows meet a condition."""
+        return replace(self, files=self.files.where(condition))
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, rows, size = TaskFolder(address), [], 0
-        for name in (name for batch in batches for name in batch["filename"].to_pylist()):
-            try:
-                modified_at, content = files.read(name)
-                rows.append({"filename": name, "modified_at": modified_at, "content": content})
-                size += len(content)
-            except OSError as error:
-                rows.append({"filename": name, "read_error": str(error)})
-            if size >= _BYTES_PER_BATCH or len(rows) >= _ROWS_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(rows, _FILES)
-                rows, size = [], 0
-        yield pa.RecordBatch.from_pylist(rows, _FILES)
+    def read(self, most_bytes: int | None = None) -> DataFrame:
+        """Per ``filename``: its ``size_bytes``, ``modified_at`` in UTC, ``sha256`` and ``content``, all as read.
 
-    columns = from_arrow_schema(_FILES, prefer_timestamp_ntz=True)
-    return spread(names.select("filename"), ["filename"]).mapInArrow(read, columns)
+        A file without content has a ``fault`` and a ``read_error`` instead. It is ``oversized`` above ``most_bytes``,
+        by default the session's limit, and then has everything else. It is ``missing`` if it is gone or forbidden, and
+        ``unavailable`` if a fault that could pass outlasted all attempts.
+        """
+        folder, most_bytes = replace(self.folder), most_bytes or most_row_bytes(self.files.sparkSession)
 
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            names = (name for batch in batches for name in batch["filename"].to_pylist())
+            return in_batches(({"filename": name, **folder.read(name, most_bytes)} for name in names), _FILES)
 
-def write_files(files: DataFrame, folder: str) -> DataFrame:
-    """Write each ``content`` under its distinct ``filename``, right away.
+        dealt = spread_by_cost(self.files, ["filename"], F.col("size_bytes") + _OPENING_BYTES, BYTES_PER_TASK)
+        return dealt.select("filename").mapInArrow(read, from_arrow_schema(_FILES, prefer_timestamp_ntz=True))
 
-    Gives the other columns back, with whether each file ``is_new``. A name must not hold a slash.
+    def records(self, separator: bytes, range_bytes: int = BYTES_PER_TASK // 4) -> DataFrame:
+        """The files cut at every ``separator``: ``filename``, ``record_no`` from 1, and ``content`` or a ``fault``.
+
+        A file with n separators has n + 1 records. Its ranges of bytes go to different tasks, which number their
+        records from the counts of the ranges before. A range that cannot be read ends in a row with the fault.
+        """
+        if len(separator) != 1:
+            raise ValueError("a separator is a single byte")
+        folder, most_bytes = replace(self.folder), most_row_bytes(self.files.sparkSession)
+
+        def read_range(filename: str, start: int) -> Iterator[dict]:
+            found = folder.records(filename, separator, range(start, start + range_bytes), most_bytes)
+            return ({"filename": filename, "start": start, "place": place, **one} for place, one in enumerate(found))
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            ranges = (read_range(**part) for batch in batches for part in batch.to_pylist())
+            return in_batches(chain.from_iterable(ranges), _RECORDS)
+
+        part = ["filename", "start"]
+        ranges = self.files.withColumn("start", F.expr(f"explode(sequence(0L, size_bytes, {range_bytes}L))"))
+        cost = F.expr(f"least(size_bytes - start, {range_bytes}) + {_OPENING_BYTES}")
+        dealt = spread_by_cost(ranges, part, cost, BYTES_PER_TASK).select(*part)
+        records = materialize(dealt.mapInArrow(read, from_arrow_schema(_RECORDS)))
+        counts = materialize(records.groupBy(*part).count())
+        placed = skew_join(records, scan(counts, ["filename"], ["start"], {"up_to": running_sum("count")}), part)
+        return placed.selectExpr("filename", "up_to - count + place + 1 AS record_no", *_CONTENT)
+
+
+def write_files(parts: DataFrame, folder: str, order: Sequence[str] = ()) -> DataFrame:
+    """Write each ``content`` under its ``filename``, right away. A name must not hold a slash.
+
+    A file is one row or, given an ``order``, any number of rows within one partition. These are sorted and streamed
+    into it, so it never has to fit in memory. Gives the other columns of each file's first row, and if it ``is_new``.
     """
-    address = Folder(files.sparkSession, folder).create().address
+    target = TaskFolder(Folder(parts.sparkSession, folder).create().address)
+    columns = parts.drop("content", *order).withColumn("is_new", F.lit(True)).schema
+    layout = to_arrow_schema(columns)
+
+    def write_one(name: str, rows: Iterator[dict]) -> dict:
+        if "/" in name:
+            raise ValueError(f"{name} would not be directly in the folder")
+        first = next(rows) | {"is_new": not target.contains(name)}
+        with target.create(name) as stream:
+            for content in chain([first.pop("content")], map(itemgetter("content"), rows)):
+                stream.write(content)
+        return first
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target = TaskFolder(address)
-        for batch in batches:
-            is_new = []
-            for name, content in zip(batch["filename"].to_pylist(), batch["content"]):
-                if "/" in name:
-                    raise ValueError(f"{name} would not be directly in the folder")
-                is_new.append(not target.contains(name))
-                target.write(name, content.as_py())
-            yield batch.drop_columns("content").append_column("is_new", pa.array(is_new, pa.bool_()))
-
-    return materialize(files.mapInArrow(write, files.selectExpr("* EXCEPT (content)", "true AS is_new").schema))
+        rows = (row for batch in batches for row in batch.to_pylist())
+        return in_batches((write_one(*file) for file in groupby(rows, itemgetter("filename"))), layout)
+
+    return materialize((parts.sortWithinPartitions("filename", *order) if order else parts).mapInArrow(write, columns))

@@ -3,19 +3,23 @@
     <folder>/files/<name>-<digest>.json
     <folder>/index
 
-A viewer needs no job to find a file, and every task writes its own. A new document takes the place of the
-old one whole. The index table says which names are current, and which run created each file.
+Every task writes its own files, streaming their sorted elements into them, and a new document takes the place
+of the old one whole. The index table says which names are current, and which run created each file.
 """
 
 import hashlib
+import json
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.files import read_files, write_files
+from tallyhouse.scratch import materialize
+from tallyhouse.session import shuffle_partitions
+from tallyhouse.sources.files import Listing, write_files
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.parquet_table import ParquetTable, Rollup
 from tallyhouse.sources.task_files import TaskFolder
@@ -28,6 +32,38 @@ _DIGEST_LENGTH = 32
 _INDEX = "name string, is_current boolean, created_by string, revision bigint"
 _NEWEST_ENTRY = Rollup.latest(["name"], ["is_current", "created_by", "revision"], ["revision"])
 
+_ELEMENT_ORDER = ["array_no", "position"]
+
+
+@dataclass(frozen=True)
+class Documents:
+    """JSON objects of any size, each made of the same ``fixed`` members and one or more ``arrays``."""
+
+    fixed: Mapping[str, object]
+    arrays: Sequence[str]
+    elements: DataFrame
+    """One row per ``element``, as JSON text, with the ``name`` of its document, its ``array_no`` and ``position``."""
+
+    def parts(self) -> DataFrame:
+        """Each element's ``content`` with the punctuation around it, in one partition with the rest of its file."""
+        fixed = "".join(f"{json.dumps(name)}:{json.dumps(value)}," for name, value in self.fixed.items())
+        first, *later = (f"{json.dumps(name)}:[" for name in self.arrays)
+        joints = F.lit([f"{{{fixed}{first}", *(f"],{opening}" for opening in later), "]}"])
+
+        def passage(left: Column, entered: Column) -> Column:
+            """What stands between one array and a later one. The document's start and end count as arrays."""
+            return F.array_join(F.slice(joints, left + 2, entered - left), "")
+
+        own, in_file = F.col("array_no"), Window.partitionBy("filename").orderBy(*_ELEMENT_ORDER)
+        previous = F.lag(own, 1, -1).over(in_file)
+        before = F.when(previous == own, ",").otherwise(passage(previous, own))
+        after = F.when(F.lead(own).over(in_file).isNull(), passage(own, F.lit(len(self.arrays))))
+        content = F.concat_ws("", before, "element", after).cast("binary").alias("content")
+        # With a fixed number of tasks, adaptive execution does not merge those that write the files.
+        tasks = shuffle_partitions(self.elements.sparkSession)
+        by_file = self.elements.withColumn("filename", _file_name()).repartition(tasks, "filename")
+        return by_file.select("name", "filename", *_ELEMENT_ORDER, content)
+
 
 class JsonFolder:
     """JSON documents that are written from, and found by, a unique ``name``.
@@ -42,24 +78,26 @@ class JsonFolder:
         self._index = ParquetTable(spark, f"{path.rstrip('/')}/index")
         self._run = uuid.uuid4().hex
 
-    def replace(self, documents: DataFrame) -> None:
-        """Make ``documents``, rows of a ``name`` and a ``document`` struct, the only current ones."""
+    def replace(self, documents: Documents) -> None:
+        """Make ``documents`` the only current ones."""
         self._write(documents, self._index.create(_INDEX).read())
 
-    def update(self, names: DataFrame, documents: DataFrame) -> None:
+    def update(self, names: DataFrame, documents: Documents) -> None:
         """Rewrite the files of ``names`` only. One of them that has no document is retired."""
         self._write(documents, self._index.create(_INDEX).read_matching(names))
 
     def locate(self, name: str) -> str | None:
-        """The path of a name's file, or None if there is no such file."""
-        file = file_name(name)
-        return f"{self._files.path}/{file}" if self._files.contains(file) else None
+        """The path of a name's current document, or None if it has none, even where a retired file is left."""
+        if not self._index.exists() or self._index.read().where(F.col("name") == name).where("is_current").isEmpty():
+            return None
+        return f"{self._files.path}/{file_name(name)}"
 
     def read(self) -> DataFrame:
-        """Every current ``name`` with the text of its file as ``document``."""
-        names = self._index.read().where("is_current").select("name", _file_name().alias("filename"))
+        """Every current ``name`` with the text of its file as ``document``. Each has to fit in a row."""
+        names = materialize(self._index.read().where("is_current").select("name", _file_name().alias("filename")))
+        files = Listing(names.withColumn("size_bytes", F.lit(0)), TaskFolder(self._files.address)).read()
         text = "coalesce(string(content), raise_error(concat(filename, ': ', read_error))) AS document"
-        return read_files(names, self._files.path).join(names, "filename").selectExpr("name", text)
+        return files.join(names, "filename").selectExpr("name", text)
 
     def retired_files(self) -> DataFrame:
         """The ``path`` of each file that was left behind by a name that is not current, for a retention policy."""
@@ -70,10 +108,9 @@ class JsonFolder:
         """Remove the superseded parts of the index that were written through this object."""
         self._index.reclaim()
 
-    def _write(self, documents: DataFrame, entries: DataFrame) -> None:
+    def _write(self, documents: Documents, entries: DataFrame) -> None:
         """Write the files, and retire the names among the index ``entries`` that got none."""
-        content = F.to_json("document", {"ignoreNullFields": "true"}).cast("binary").alias("content")
-        written = write_files(documents.select("name", _file_name().alias("filename"), content), self._files.path)
+        written = write_files(documents.parts(), self._files.path, _ELEMENT_ORDER)
         is_own = F.col("created_by") == self._run
         self._remove(entries.where(is_own).join(written, "name", "left_anti"))
         creator = (

@@ -4,68 +4,202 @@ Spark's own readers hide some files and its writers choose the names, so neither
 counts or has to be found by its name.
 """
 
+import errno
+import hashlib
 import io
 import os
 import sys
+import time
 import uuid
-from collections.abc import Iterator
-from datetime import datetime
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import cached_property
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 
 # This code travels with the tasks, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# On an object store, each refill of a stream's buffer is a request.
-_BUFFER_BYTES = 4 << 20
+# Why there is no content: a fault that will last, one that may still pass, or more bytes than a row may hold.
+MISSING = "missing"
+UNAVAILABLE = "unavailable"
+OVERSIZED = "oversized"
 
+_LASTING_ERRORS = (FileNotFoundError, PermissionError, IsADirectoryError, NotADirectoryError)
+_LASTING_CODES = (errno.ELOOP, errno.ENAMETOOLONG)
 
+_ROWS_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 16 << 20
+
+
+@dataclass(frozen=True)
 class TaskFolder:
     """The files directly in the folder at a full address, as ``Folder.address`` gives it."""
 
-    def __init__(self, address: str):
-        self._is_mounted = address.startswith("file:")
-        if self._is_mounted:
-            self._files, self._path = fs.LocalFileSystem(), address.removeprefix("file:")
-        else:
-            self._files, self._path = fs.FileSystem.from_uri(address.replace("s3a://", "s3://", 1))
+    address: str
+    attempts: int = 4
+    """How often in a row a read may meet a fault that could pass, such as a timeout, before it is given up."""
+    wait_seconds: float = 0.5
+    """The wait before the second attempt. It doubles with each further one."""
+    chunk_bytes: int = 4 << 20
+    """The bytes that are read at once. On an object store, each such read is a request."""
 
-    def names(self) -> Iterator[str]:
-        """The name of everything but subfolders."""
+    def sizes(self) -> Iterator[tuple[str, int]]:
+        """The name and size of everything but subfolders. A size that cannot be told is zero."""
+        files, path = self._store
         if self._is_mounted:
-            with os.scandir(self._path) as entries:
-                yield from (entry.name for entry in entries if not entry.is_dir())
+            with os.scandir(path) as entries:
+                yield from filter(None, map(_named_size, entries))
         else:
-            entries = self._files.get_file_info(fs.FileSelector(self._path))
-            yield from (entry.base_name for entry in entries if entry.is_file)
+            entries = files.get_file_info(fs.FileSelector(path))
+            yield from ((entry.base_name, entry.size) for entry in entries if entry.is_file)
 
     def contains(self, name: str) -> bool:
         """Whether a file of that name exists."""
-        return self._files.get_file_info(f"{self._path}/{name}").is_file
-
-    def read(self, name: str) -> tuple[datetime, bytes]:
-        """When a file was last changed, and its content. Raises ``OSError`` if it cannot be read."""
-        about = self._files.get_file_info(f"{self._path}/{name}")
-        if not about.is_file:
-            raise OSError("not a regular file")
-        with self._files.open_input_stream(about.path, compression=None) as stream:
-            return about.mtime, stream.readall()
+        files, path = self._store
+        return files.get_file_info(f"{path}/{name}").is_file
 
     def open(self, name: str) -> io.BufferedReader:
-        """A file as a seekable stream, for one that is too large to ``read``."""
-        return io.BufferedReader(self._files.open_input_file(f"{self._path}/{name}"), _BUFFER_BYTES)
+        """A file as a seekable stream."""
+        files, path = self._store
+        return io.BufferedReader(files.open_input_file(f"{path}/{name}"), self.chunk_bytes)
+
+    def fetch(self, name: str, offset: int, size: int) -> bytes:
+        """Some of a file's bytes, in a single attempt."""
+        files, path = self._store
+        with files.open_input_file(f"{path}/{name}") as file:
+            return file.read_at(size, offset)
+
+    def read(self, name: str, most_bytes: int) -> dict:
+        """A file's ``modified_at``, ``size_bytes``, ``sha256`` and ``content``, or a ``fault`` and a ``read_error``.
+
+        A file of more than ``most_bytes`` is measured and hashed all the same, without being held in memory.
+        """
+        digest, size, kept = hashlib.sha256(), 0, []
+        try:
+            about = self._patiently(self._about, name)
+            for chunk in self._chunks(name, range(about.size)):
+                digest.update(chunk)
+                size += len(chunk)
+                kept += [chunk] if about.size <= most_bytes else []
+        except OSError as error:
+            return _failure(error)
+        content = {"content": b"".join(kept)} if about.size <= most_bytes else _too_large(most_bytes)
+        return {"modified_at": about.mtime, "size_bytes": size, "sha256": digest.hexdigest(), **content}
+
+    def records(self, name: str, separator: bytes, beginning: range, most_bytes: int) -> Iterator[dict]:
+        """The ``content``, or else the ``fault``, of each record that begins at one of some offsets of a file.
+
+        A record begins at the file's start and after each ``separator``, which is one byte. The last is read on to
+        its end, so ranges that lie side by side give every record once.
+        """
+        offset, parts, size = max(beginning.start - 1, 0), [] if beginning.start == 0 else None, 0
+        try:
+            for chunk in self._chunks(name, range(offset, self._patiently(self._about, name).size)):
+                for number, piece in enumerate(chunk.split(separator)):
+                    if number:
+                        if parts is not None:
+                            yield {"content": b"".join(parts)}
+                        offset, parts, size = offset + 1, [] if offset + 1 in beginning else None, 0
+                    offset, size = offset + len(piece), size + len(piece)
+                    if parts is not None and size > most_bytes:
+                        yield _too_large(most_bytes)
+                        parts = None
+                    if parts is not None:
+                        parts.append(piece)
+                    elif offset >= beginning.stop:
+                        return
+        except OSError as error:
+            yield _failure(error)
+        else:
+            yield from [] if parts is None else [{"content": b"".join(parts)}]
+
+    @contextmanager
+    def create(self, name: str) -> Iterator[pa.NativeFile]:
+        """A stream for a file's new content. Readers see the old one until the block has ended without an error."""
+        files, path = self._store
+        draft = f".{uuid.uuid4().hex}.draft"
+        try:
+            with files.open_output_stream(f"{path}/{draft}", compression=None, buffer_size=1 << 16) as stream:
+                yield stream
+            files.move(f"{path}/{draft}", f"{path}/{name}")
+        except BaseException:
+            self.remove(draft)
+            raise
 
     def write(self, name: str, content: bytes) -> None:
-        """Give a file new content. On a mount or an object store, readers see the old or the new one whole."""
-        path = f"{self._path}/{name}"
-        draft = f"{self._path}/.{uuid.uuid4().hex}.draft" if self._is_mounted else path
-        with self._files.open_output_stream(draft, compression=None) as stream:
+        """Give a file new content, all at once."""
+        with self.create(name) as stream:
             stream.write(content)
-        if draft != path:
-            self._files.move(draft, path)
 
     def remove(self, name: str) -> None:
         """Remove one file, unless an earlier attempt has."""
+        files, path = self._store
         if self.contains(name):
-            self._files.delete_file(f"{self._path}/{name}")
+            files.delete_file(f"{path}/{name}")
+
+    @property
+    def _is_mounted(self) -> bool:
+        return self.address.startswith("file:")
+
+    @cached_property
+    def _store(self) -> tuple[fs.FileSystem, str]:
+        if self._is_mounted:
+            return fs.LocalFileSystem(), self.address.removeprefix("file:")
+        return fs.FileSystem.from_uri(self.address.replace("s3a://", "s3://", 1))
+
+    def _about(self, name: str) -> fs.FileInfo:
+        files, path = self._store
+        about = files.get_file_info(f"{path}/{name}")
+        if not about.is_file:
+            raise FileNotFoundError("not a regular file")
+        return about
+
+    def _chunks(self, name: str, offsets: range) -> Iterator[bytes]:
+        """Each chunk is attempted on its own, so a fault late in a large file does not start it over."""
+        for offset in offsets[:: self.chunk_bytes]:
+            yield self._patiently(self.fetch, name, offset, min(self.chunk_bytes, offsets.stop - offset))
+
+    def _patiently(self, action: Callable, *arguments: object):
+        for attempt in range(self.attempts - 1):
+            try:
+                return action(*arguments)
+            except OSError as error:
+                if _is_lasting(error):
+                    raise
+                time.sleep(self.wait_seconds * 2**attempt)
+        return action(*arguments)
+
+
+def in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Rows gathered into batches of a bounded number, and of bounded bytes of ``content``."""
+    gathered, size = [], 0
+    for row in rows:
+        gathered.append(row)
+        size += len(row.get("content", b""))
+        if size >= _BYTES_PER_BATCH or len(gathered) >= _ROWS_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(gathered, schema)
+            gathered, size = [], 0
+    yield pa.RecordBatch.from_pylist(gathered, schema)
+
+
+def _named_size(entry: os.DirEntry) -> tuple[str, int] | None:
+    try:
+        return None if entry.is_dir() else (entry.name, entry.stat().st_size)
+    except OSError:
+        return entry.name, 0
+
+
+def _is_lasting(error: OSError) -> bool:
+    return isinstance(error, _LASTING_ERRORS) or error.errno in _LASTING_CODES
+
+
+def _failure(error: OSError) -> dict:
+    return {"fault": MISSING if _is_lasting(error) else UNAVAILABLE, "read_error": str(error)}
+
+
+def _too_large(most_bytes: int) -> dict:
+    return {"fault": OVERSIZED, "read_error": f"more than the {most_bytes} bytes that a row may hold"}

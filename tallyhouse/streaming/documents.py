@@ -4,11 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.plans.documents.jobs import ingest_documents
+from tallyhouse.plans.documents.jobs import file_outcomes, ingest_documents, store_outcomes
 from tallyhouse.plans.documents.pages import PageDecoder
 from tallyhouse.plans.documents.structure import LOADED, Cleaning
-from tallyhouse.sources.table import Table
-from tallyhouse.streaming.feeds import Feed
+from tallyhouse.scratch import materialize
+from tallyhouse.sources.table import Load, Table
+from tallyhouse.sources.task_files import UNAVAILABLE
+from tallyhouse.streaming.feeds import Feed, FolderFeed
+
+# A file that is unavailable in this many batches in a row is recorded as such.
+BATCHES_PER_FILE = 5
 
 
 def ingest_arrivals(
@@ -17,10 +22,27 @@ def ingest_arrivals(
     skipped: Table,
     cleaning: Cleaning = Cleaning(),
     decoder: PageDecoder | None = None,
+    batches_per_file: int = BATCHES_PER_FILE,
 ) -> StreamingQuery:
-    """Put every arriving file exactly once into ``documents``, cleaned, or into ``skipped``, with the reason."""
-    tables = documents, skipped
-    return feed.follow(lambda files, load: ingest_documents(files, *tables, cleaning, decoder, load), *tables)
+    """Put every arriving file exactly once into ``documents``, cleaned, or into ``skipped``, with the reason.
+
+    A file in a folder whose store is out of reach is not held against it: later batches take it up again.
+    """
+    documents.create("filename string, page_count int, info string")
+    skipped.create("filename string, outcome string, page_count int")
+
+    def handle_rows(files: DataFrame, load: Load) -> None:
+        ingest_documents(files, documents, skipped, cleaning, decoder, load)
+
+    def handle_folder(_: DataFrame, load: Load) -> None:
+        claimed = feed.claim(load, ingest_ledger(documents, skipped))
+        outcomes = materialize(file_outcomes(claimed, cleaning, decoder))
+        is_unavailable = F.col("outcome") == UNAVAILABLE
+        last_tries = claimed.files.where(F.col("attempt") >= batches_per_file)
+        given_up = outcomes.where(is_unavailable).join(last_tries, "filename", "left_semi")
+        store_outcomes(outcomes.where(~is_unavailable).union(given_up), documents, skipped, load)
+
+    return feed.follow(handle_folder if isinstance(feed, FolderFeed) else handle_rows, documents, skipped)
 
 
 def ingest_ledger(documents: Table, skipped: Table) -> DataFrame:

@@ -1,18 +1,22 @@
 """Reading arriving files, and running a job on each batch of them."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
+from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.scratch import scratch_scope
-from tallyhouse.sources.files import list_files, read_files
+from tallyhouse.scratch import materialize, scratch_scope
+from tallyhouse.sources.files import Listing, list_files
+from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.json_folder import JsonFolder
 from tallyhouse.sources.parquet_table import ParquetTable
 from tallyhouse.sources.table import Load, Table
+from tallyhouse.sources.task_files import TaskFolder
 
 DEFAULT_FILES_PER_BATCH = 10_000
 
@@ -26,8 +30,15 @@ class Feed:
     """A folder on shared storage. It belongs with the job's tables: keep them all or start them all anew."""
     interval: timedelta | None = None
     """The time between batches. Without one, the job catches up with what has arrived and stops."""
-    fetch: Callable[[Load], DataFrame] | None = None
-    """Gives the rows of each batch, where ``rows`` only beats the time."""
+
+    def own_table(self, name: str) -> ParquetTable:
+        """A table beside the checkpoint, for what a job remembers about its place in the feed."""
+        return ParquetTable(self.rows.sparkSession, f"{self.checkpoint.rstrip('/')}/{name}")
+
+    def with_heartbeat(self) -> Self:
+        """The same feed, with a batch at every start and after every interval even if it has no rows."""
+        no_rows = _beats(self.rows.sparkSession).where("value < 0").select()
+        return replace(self, rows=self.rows.unionByName(no_rows, allowMissingColumns=True))
 
     def follow(self, handle: Callable[[DataFrame, Load], None], *outputs: Table | JsonFolder) -> StreamingQuery:
         """Start calling ``handle`` with each batch and the load that identifies it across restarts.
@@ -43,7 +54,7 @@ class Feed:
             for output in outputs:
                 output.reclaim()
             with scratch_scope(spark):
-                handle(self.fetch(load) if self.fetch else batch, load)
+                handle(batch, load)
 
         writer = self.rows.writeStream.foreachBatch(run_batch).option("checkpointLocation", self.checkpoint)
         if self.interval is None:
@@ -51,6 +62,38 @@ class Feed:
         return writer.trigger(processingTime=f"{self.interval.total_seconds()} seconds").start()
 
 
+@dataclass(frozen=True, kw_only=True)
+class FolderFeed(Feed):
+    """The files that land in a folder. Spark's file source passes over empty and hidden ones, so the ``rows`` only
+    beat the time, and each batch has to ``claim`` its files."""
+
+    folder: TaskFolder
+    pattern: str = "*"
+
+    def claim(self, load: Load, done: DataFrame) -> Listing:
+        """A batch's files: the new ones, and those of the batch before whose ``filename`` is not among the ``done``.
+
+        Each has the number of its ``attempt``. Claims are noted beside the checkpoint, so a batch that is replayed
+        gets the same files, less those that it is done with.
+        """
+        claims = self._claims.read()
+        listed = list_files(self.rows.sparkSession, self.folder.address, self.pattern)
+        new = listed.join(claims, "filename", "left_anti").withColumn("attempt", F.lit(1))
+
+        def open_in(batch_no: int) -> DataFrame:
+            claimed = self._claims.read().where(F.col("batch_no") == batch_no).drop("batch_no")
+            return claimed.join(done.select("filename"), "filename", "left_anti")
+
+        again = open_in(load.sequence - 1).withColumn("attempt", F.col("attempt") + 1)
+        self._claims.append(new.unionByName(again).withColumn("batch_no", F.lit(load.sequence)), load)
+        self._claims.reclaim()
+        return Listing(materialize(open_in(load.sequence)), self.folder)
+
+    @cached_property
+    def _claims(self) -> ParquetTable:
+        return self.own_table("claims").create("filename string, size_bytes bigint, attempt int, batch_no bigint")
+
+
 def arriving_rows(
     spark: SparkSession, path: str, schema: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH
 ) -> DataFrame:
@@ -64,18 +107,12 @@ def arriving_rows(
 
 def folder_feed(
     spark: SparkSession, folder: str, checkpoint: str, interval: timedelta | None = None, pattern: str = "*"
-) -> Feed:
-    """The files that land in a folder, each once, as the rows that ``scan_files`` gives for them.
-
-    Spark's file source passes over empty and hidden files. So each batch lists the folder, and first notes
-    beside the checkpoint which of the names are its own. A batch that is replayed reads the same files.
-    """
-    claims = ParquetTable(spark, f"{checkpoint.rstrip('/')}/claimed-files").create("filename string, batch_no bigint")
+) -> FolderFeed:
+    """The files whose names match ``pattern``, as they land directly in a folder."""
+    files = TaskFolder(Folder(spark, folder).address)
+    return FolderFeed(_beats(spark), checkpoint, interval, folder=files, pattern=pattern)
 
-    def fetch(load: Load) -> DataFrame:
-        unclaimed = list_files(spark, folder, pattern).join(claims.read(), "filename", "left_anti")
-        claims.append(unclaimed.withColumn("batch_no", F.lit(load.sequence)), load)
-        claims.reclaim()
-        return read_files(claims.read().where(F.col("batch_no") == load.sequence), folder)
 
-    return Feed(spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1), checkpoint, interval, fetch)
+def _beats(spark: SparkSession) -> DataFrame:
+    """A stream that has one more row whenever it is asked, with a ``value`` that counts from zero."""
+    return spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.joins import skew_join
-from tallyhouse.plans.flows.diagrams import RUN_COLUMNS, flow_documents, flow_nodes
+from tallyhouse.plans.flows.diagrams import RUN_COLUMNS, flow_documents
 from tallyhouse.plans.lineage.dependencies import EDGE, EDGE_TOTALS, condense, edges_per_job
 from tallyhouse.plans.lineage.statements import lineage_errors
 from tallyhouse.plans.runs.log import JOB, RUN_ORDER, STEP, SUCCESS, failed, finished_runs, latest_successes
@@ -39,7 +39,7 @@ def refresh_flows(
         # The stored batch numbers tell which jobs changed, also when the merge was done before a stop.
         kept = materialize(latest_runs.read_matching(arrived.select(*JOB).distinct()))
         changed = kept.where(F.col("batch_no") == load.sequence).select(*JOB).distinct()
-        diagrams.update(changed.toDF("name"), flow_documents(flow_nodes(skew_join(kept, changed, JOB, "left_semi"))))
+        diagrams.update(changed.toDF("name"), flow_documents(skew_join(kept, changed, JOB, "left_semi")))
 
     return feed.follow(handle, latest_runs, diagrams)
 

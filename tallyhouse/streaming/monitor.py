@@ -1,22 +1,27 @@
 """The row-count monitor on a stream of snapshots."""
 
+import logging
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.plans.volumes.alerts import conflicting_rules, row_count_alerts
-from tallyhouse.plans.volumes.jobs import store_labels, todays_snapshots
+from tallyhouse.plans.volumes.alerts import conflicting_rules
+from tallyhouse.plans.volumes.incremental import Monitor
 from tallyhouse.plans.volumes.snapshots import Watch
+from tallyhouse.sources import schemas
 from tallyhouse.sources.table import Load, Table
-from tallyhouse.streaming.feeds import Feed
+from tallyhouse.streaming.feeds import Feed, arriving_rows
+
+logger = logging.getLogger(__name__)
 
 DEFAULT_REFRESH = timedelta(hours=3)
 
-# The stored column that keeps the ``warning_type`` with which a snapshot arrived.
-ARRIVED_WITH = "arrived_with"
+
+def snapshot_feed(spark: SparkSession, path: str, checkpoint: str, refresh: timedelta | None = DEFAULT_REFRESH) -> Feed:
+    """The snapshot files that land at a path, looked at after every ``refresh``. With None, they are caught up on."""
+    return Feed(arriving_rows(spark, path, schemas.ROW_SNAPSHOTS), checkpoint, refresh)
 
 
 def watch_row_counts(
@@ -27,20 +32,17 @@ def watch_row_counts(
     current_watch: Callable[[], Watch],
     conflicts: Table,
 ) -> StreamingQuery:
-    """Store arriving snapshots, and after each batch refresh the warnings and label today's snapshots.
+    """Store arriving snapshots, and keep the warnings and the labels of the day's snapshots current.
 
-    A late snapshot can lengthen or break any streak, so each pass goes over the whole lookback. It
-    labels the snapshots as they arrived, so a warning that a late one overturns is taken back and the
-    labels do not depend on the batches. ``current_watch`` is asked once per batch and so can follow
-    the clock.
+    ``current_watch`` is the clock, and is asked once per refresh. There is one at every start and after each of the
+    feed's intervals, whether or not anything has arrived, so warnings expire when a feed falls silent. Only the tables
+    that a new snapshot, a changed rule or the clock has touched are judged again.
     """
     conflicts.replace(conflicting_rules(rules))
+    monitor = Monitor(snapshots, warnings, feed.own_table("timers"))
 
     def handle(batch: DataFrame, load: Load) -> None:
         watch = current_watch()
-        snapshots.append(batch.withColumn(ARRIVED_WITH, F.col("warning_type")), load)
-        warnings.replace(row_count_alerts(snapshots.read_after("create_time", watch.start), rules, watch))
-        unlabelled = todays_snapshots(snapshots, watch).withColumn("warning_type", F.col(ARRIVED_WITH))
-        store_labels(snapshots, unlabelled, warnings, watch)
+        logger.info("Judged %d tables as of %s", monitor.refresh(batch, load, rules, watch), watch.run_time)
 
-    return feed.follow(handle, snapshots, warnings)
+    return feed.with_heartbeat().follow(handle, snapshots, warnings, monitor.timers)

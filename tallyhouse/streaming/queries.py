@@ -1,16 +1,19 @@
 """The streaming jobs, run over the files of a warehouse folder until they have caught up."""
 
-from datetime import datetime
+from collections.abc import Iterator, Sequence
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import moment
 from tallyhouse.plans import DEFAULT_RUN_TIME
 from tallyhouse.plans.flows.diagrams import describe_documents, drawn_runs
 from tallyhouse.plans.volumes.alerts import alert_label
 from tallyhouse.plans.volumes.jobs import SNAPSHOT_LAYOUT
 from tallyhouse.plans.volumes.snapshots import Watch
-from tallyhouse.scratch import scratch_folder
+from tallyhouse.scratch import materialize, scratch_folder
 from tallyhouse.sources import schemas
 from tallyhouse.sources.inputs import input_path, read_input
 from tallyhouse.sources.json_folder import JsonFolder
@@ -18,22 +21,31 @@ from tallyhouse.sources.parquet_table import by_day, by_hash, scratch_table
 from tallyhouse.streaming import approvals, documents, job_log, monitor
 from tallyhouse.streaming.feeds import Feed, arriving_rows
 
+# The days after the last snapshot on which the clock is shown to a monitor whose feed has fallen silent.
+SILENT_DAYS = (1, 4, 6)
+
 
 def stream_row_count_alerts(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """The warnings and their labels, kept current while the snapshots arrive."""
-    watch = Watch(run_time)
-    warnings = scratch_table(spark, "warnings")
-    monitor.watch_row_counts(
-        _feed(spark, data_dir, "row_snapshots"),
-        read_input(spark, data_dir, "row_rules"),
-        scratch_table(spark, "snapshots", SNAPSHOT_LAYOUT),
-        warnings,
-        lambda: watch,
-        scratch_table(spark, "rule-conflicts"),
-    ).awaitTermination()
-    return warnings.read().withColumn("label", alert_label(watch))
+    [warnings] = _warnings_at(spark, data_dir, [run_time])
+    return warnings.withColumn("label", alert_label(Watch(run_time)))
+
+
+def stream_warning_expiry(
+    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Each warning at the time of the last snapshot, and the later refresh at which it was gone, if any."""
+    times = [run_time, *(run_time + timedelta(days=days) for days in SILENT_DAYS)]
+    # Each state is copied at once, since the monitor frees the versions that it has replaced.
+    first, *later = map(materialize, _warnings_at(spark, data_dir, times))
+    expiry = first.select("table_name", "id", "create_time", F.lit(None).alias("expired_at"))
+    for time, warnings in zip(times[1:], later):
+        checked = expiry.join(warnings.selectExpr("table_name", "true AS stays"), "table_name", "left")
+        gone_at = F.when(F.isnull("stays"), moment(time))
+        expiry = checked.withColumn("expired_at", F.coalesce("expired_at", gone_at)).drop("stays")
+    return expiry
 
 
 def stream_flow_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +103,16 @@ def stream_document_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.ingest_ledger(loaded, skipped)
 
 
+def _warnings_at(spark: SparkSession, data_dir: str, times: Sequence[datetime]) -> Iterator[DataFrame]:
+    """The stored warnings after one monitor has caught up, at each of some times in turn."""
+    feed = monitor.snapshot_feed(spark, input_path(data_dir, "row_snapshots"), scratch_folder(spark, "feed"), None)
+    rules, snapshots = read_input(spark, data_dir, "row_rules"), scratch_table(spark, "snapshots", SNAPSHOT_LAYOUT)
+    warnings, conflicts = scratch_table(spark, "warnings"), scratch_table(spark, "rule-conflicts")
+    for time in times:
+        monitor.watch_row_counts(feed, rules, snapshots, warnings, partial(Watch, time), conflicts).awaitTermination()
+        yield warnings.read()
+
+
 def _feed(spark: SparkSession, data_dir: str, table: str) -> Feed:
     rows = arriving_rows(spark, input_path(data_dir, table), schemas.BY_TABLE[table])
     return Feed(rows, scratch_folder(spark, "feed"))

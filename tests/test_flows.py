@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tallyhouse.plans.flows import diagrams, queries
 from tallyhouse.plans.flows.jobs import export_flows
 from tallyhouse.sources import schemas
-from tallyhouse.sources.json_folder import JsonFolder, file_name
+from tallyhouse.sources.json_folder import Documents, JsonFolder, file_name
 from tests.expected_from_log import diagram_document, diagram_links, diagram_nodes, drawn_runs
-from tests.support import assert_same_rows, frame, records
+from tests.support import assert_same_rows, frame, physical_plan, records
 
 
 @pytest.fixture
@@ -85,4 +85,30 @@ def test_files_that_this_run_did_not_create_are_overwritten_but_never_removed(sp
     on_disk = {path.name for path in (tmp_path / "files").iterdir()}
     assert on_disk == {file_name("kept"), file_name("retired"), "notes.json"}
     assert_same_rows(later_run.read().select("name", F.col("document").contains("w1 new")), [("kept", True)])
-    assert_same_rows(later_run.retired_files(), [(later_run.locate("retired"),)])
+    assert_same_rows(later_run.retired_files(), [(str(tmp_path / "files" / file_name("retired")),)])
+    viewer = JsonFolder(spark, str(tmp_path))
+    assert viewer.locate("kept") == str(tmp_path / "files" / file_name("kept"))
+    assert viewer.locate("retired") is None and JsonFolder(spark, str(tmp_path / "unused")).locate("kept") is None
+
+
+def test_a_large_job_is_streamed_into_its_file_without_being_collected(spark, tmp_path, split_everything):
+    steps = [{"work_id": f"w{number}", "work_step": f"step {number % 40}"} for number in range(3_000)]
+    log = log_of(spark, *(step | {"function_name": "large", "sql_code": "select 1; drop table a.b;"} for step in steps))
+    documents, folder = diagrams.flow_documents(log), JsonFolder(spark, str(tmp_path))
+    assert "collect_list" not in physical_plan(documents.parts())
+    folder.replace(documents)
+    [runs] = drawn_runs(log.toArrow().to_pylist()).values()
+    assert json.loads(Path(folder.locate("large")).read_text()) == diagram_document(runs)
+
+
+def test_a_document_has_all_its_arrays_whichever_of_them_are_empty(spark, tmp_path):
+    elements = [("first", 0, 2, '"y"'), ("first", 0, 1, '"x"'), ("last", 2, 0, "{}")]
+    elements += [("ends", 0, 0, "1"), ("ends", 2, 0, "3")]
+    rows = frame(spark, "name string, array_no int, position bigint, element string", elements)
+    folder = JsonFolder(spark, str(tmp_path))
+    folder.replace(Documents({}, ["a", "b", "c"], rows))
+    assert dict(folder.read().collect()) == {
+        "first": '{"a":["x","y"],"b":[],"c":[]}',
+        "last": '{"a":[],"b":[],"c":[{}]}',
+        "ends": '{"a":[1],"b":[],"c":[3]}',
+    }

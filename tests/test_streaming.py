@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.plans.expected import expected_sql
 from tallyhouse.plans.lineage.statements import lineage_errors
+from tallyhouse.plans.volumes.incremental import ARRIVED_WITH
 from tallyhouse.plans.volumes.jobs import SNAPSHOT_LAYOUT
 from tallyhouse.plans.volumes.snapshots import Watch
 from tallyhouse.sources import schemas
@@ -79,10 +80,10 @@ def test_warnings_and_labels(spark, site):
     site.run_with_a_stop(
         "row_snapshots",
         lambda feed: monitor.watch_row_counts(feed, rules, snapshots, warnings, lambda: Watch(RUN_TIME), conflicts),
-        (snapshots, "revise_day"),
+        (snapshots, "upsert"),
     )
     assert_same_rows(warnings.read(), site.expected("row_count_alerts"))
-    assert_same_rows(snapshots.read().drop(monitor.ARRIVED_WITH), site.expected("row_count_monitor_pass"))
+    assert_same_rows(snapshots.read().drop(ARRIVED_WITH), site.expected("row_count_monitor_pass"))
     assert len(warnings.unused_folders()) == 1
 
 
