@@ -1,10 +1,9 @@
 """Commands for the batch jobs."""
 
-from pyspark.sql import DataFrame
-
 from tallyhouse.commands import settings
 from tallyhouse.commands.invocation import LOAD_NAME, Commands, Invocation, option, reads, writes
 from tallyhouse.plans.approvals import jobs as approvals
+from tallyhouse.plans.approvals.reports import WORKLOAD_GRAINS, workload
 from tallyhouse.plans.certificates import jobs as certificates
 from tallyhouse.plans.certificates.fields import DEFAULT_COLUMNS
 from tallyhouse.plans.certificates.scale import building_scale
@@ -17,7 +16,7 @@ from tallyhouse.plans.staff import jobs as staff
 from tallyhouse.plans.staff.activation import DEFAULT_ACTOR
 from tallyhouse.plans.volumes import jobs as volumes
 from tallyhouse.plans.volumes.collection import collect_row_counts
-from tallyhouse.sources.files import scan_files
+from tallyhouse.sources.files import Listing
 from tallyhouse.sources.inputs import input_path
 from tallyhouse.sources.json_folder import JsonFolder
 
@@ -97,6 +96,18 @@ def merge_actions(job: Invocation) -> None:
     approvals.merge_actions(job.input("approval_history"), job.parquet_table("newest"), job.load)
 
 
+@commands.add(
+    *reads("approval_history"),
+    writes("target", "the table of workloads, which is replaced"),
+    option("--grain", metavar="NAME[=COLUMN,...]", action="append", help="the grains, in place of the default ones"),
+)
+def load_workload(job: Invocation) -> None:
+    """Count approval actions, items and handlers at several grains in one table."""
+    given = (text.partition("=") for text in job.options.grain or [])
+    grains = {name: columns.split(",") if columns else [] for name, _, columns in given} or WORKLOAD_GRAINS
+    job.table("target").replace(workload(job.input("approval_history"), grains))
+
+
 @commands.add(*reads(*_PERMIT_INPUTS), _PERMIT_TARGET, *_BACKFILL, LOAD_NAME)
 def refresh_permits(job: Invocation) -> None:
     """Backfill permit codes, add the manual permits and link all to the registry."""
@@ -143,7 +154,7 @@ def ingest_documents(job: Invocation) -> None:
 @commands.add(*settings.FILES, settings.DECODER, *_PAGE_TABLES, LOAD_NAME)
 def extract_pages(job: Invocation) -> None:
     """Decode files, such as PDFs, into page text and set broken ones aside."""
-    found = pages.file_pages(pages.decode_files(_files(job), job.options.decoder))
+    found = pages.all_pages(_files(job), job.options.decoder)
     documents.store_pages(found, job.table("pages"), job.table("broken"), job.load)
 
 
@@ -175,7 +186,7 @@ def load_building_scale(job: Invocation) -> None:
     job.table("target").replace(building_scale(job.input("certificates"), aliases))
 
 
-def _files(job: Invocation) -> DataFrame:
+def _files(job: Invocation) -> pages.Files:
     if job.options.folder:
-        return scan_files(job.spark, job.options.folder, job.options.pattern)
+        return Listing.of(job.spark, job.options.folder, job.options.pattern)
     return job.input("permit_files")

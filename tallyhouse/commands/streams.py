@@ -34,7 +34,7 @@ def _pace(interval: timedelta = timedelta(minutes=5)) -> list[Option]:
     *_pace(monitor.DEFAULT_REFRESH),
 )
 def stream_warnings(job: Invocation) -> None:
-    """Run the monitor after every batch of new snapshot files."""
+    """Keep the warnings current as snapshot files arrive, and let them expire when none do."""
     monitor.watch_row_counts(
         _table_feed(job, "row_snapshots"),
         job.input("row_rules"),

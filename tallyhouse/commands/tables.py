@@ -1,10 +1,13 @@
 """Commands for reports and for the upkeep of tables."""
 
 import inspect
+import sys
 
 from tallyhouse.catalog import all_queries
 from tallyhouse.commands.invocation import LOAD_NAME, Commands, Invocation, UsageError, option, writes
+from tallyhouse.plans.loading.jobs import update_table
 from tallyhouse.sources.database import read_query
+from tallyhouse.sources.files import scan_files
 from tallyhouse.sources.json_folder import JsonFolder
 from tallyhouse.sources.parquet_table import by_day
 
@@ -52,6 +55,37 @@ def copy(job: Invocation) -> None:
     write(rows, job.load)
 
 
+@commands.add(
+    option("source", help="the table with the new values"),
+    option("--where", metavar="CONDITION", default="true", help="the rows of the source to use, as Spark SQL"),
+    writes("target", "the table to update"),
+    option("--key", metavar="COLUMN[=THEIRS]", action="append", required=True, help="a column that has to match"),
+    option("--set", metavar="COLUMN[=THEIRS]", action="append", required=True, help="a column to set"),
+    option("--latest-by", metavar="THEIRS", action="append", default=[], help="settles repeated keys"),
+)
+def update(job: Invocation) -> None:
+    """Set columns of a table from the matching rows of another, without adding or losing a row."""
+
+    def pairs(texts: list[str]) -> dict[str, str]:
+        return {ours: theirs or ours for ours, _, theirs in (text.partition("=") for text in texts)}
+
+    given = job.options
+    source = job.read(given.source).where(given.where)
+    update_table(job.table("target"), source, pairs(given.key), pairs(given.set), given.latest_by)
+
+
+@commands.add(
+    option("folder", help="the folder to scan; subfolders are not read"),
+    option("--pattern", default="*", help="the names to take"),
+    option("--with-content", action="store_true", help="also store the bytes of each file that fits in a row"),
+    writes("target", "the table of files, which is replaced"),
+)
+def scan_folder(job: Invocation) -> None:
+    """List every file of a folder with its size and digest, or with the reason why it cannot be read."""
+    files = scan_files(job.spark, job.options.folder, job.options.pattern)
+    job.table("target").replace(files if job.options.with_content else files.drop("content"))
+
+
 @commands.add(writes("target", "the table to empty"))
 def truncate(job: Invocation) -> None:
     """Empty a table and keep its columns."""
@@ -62,6 +96,7 @@ def truncate(job: Invocation) -> None:
 def compact(job: Invocation) -> None:
     """Merge the small files of a table, and list the folders that it no longer uses."""
     job.parquet_table("target").maintain()
+    print("No storage was freed. These folders are no longer used, and can be cleared:", file=sys.stderr)
     unused_folders(job)
 
 

@@ -23,6 +23,7 @@ JOBS = {
     "load-approval-status": ("--status {out}", "latest_approval_status"),
     "quarantine-approvals": ("--quarantine {out}", None),
     "merge-actions": ("--newest {out}", "latest_action_merge"),
+    "load-workload": ("--target {out}", "approval_workload_rollup"),
     "refresh-permits": ("--target {out} --rejects {out}2", "permit_code_refresh"),
     "backfill-permits": ("--target {out} --rejects {out}2", "permit_code_backfill"),
     "append-manual-permits": ("--target {out} --load-name january", "manual_permits"),
@@ -128,3 +129,30 @@ def test_a_missing_input_is_a_usage_error(spark, tmp_path, capsys):
     with pytest.raises(SystemExit):
         main(["load-lineage", "--lineage", str(tmp_path)])
     assert "give --exec-log or --data" in capsys.readouterr().err
+
+
+def test_an_update_fails_whole_on_repeated_keys_until_an_order_settles_them(spark, run):
+    run("copy {data}/permits.parquet --target {out}")
+    update = (
+        "update {data}/permit_sources.parquet --target {out} --key builders_license=licence"
+        " --set date_of_issue --set contract_price"
+    )
+    with pytest.raises(Exception, match="different rows for the key"):
+        run(update)
+    assert_same_rows(run("unused-folders --target {out}").read(), read_input(spark, data_dir("sf0.001"), "permits"))
+    for _ in range(2):
+        updated = run(f"{update} --where source_name='details' --latest-by date_of_issue --latest-by contract_price")
+        assert_matches_sql(updated, "permit_detail_update")
+
+
+def test_the_caller_chooses_the_grains_of_the_workload(run):
+    found = run("load-workload --target {out} --grain daily=status,action_day --grain all").read()
+    assert found.columns[:3] == ["grain", "status", "action_day"]
+    totals = dict(found.groupBy("grain").sum("action_count").collect())
+    assert totals.keys() == {"daily", "all"} and totals["daily"] == totals["all"]
+
+
+def test_a_folder_is_scanned_into_a_table(run):
+    found = run("scan-folder {data} --pattern row_*.parquet --target {out}").read()
+    sizes = [(file.name, file.stat().st_size) for file in Path(data_dir("sf0.001")).glob("row_*.parquet")]
+    assert_same_rows(found.select("filename", "size_bytes"), sizes)
