@@ -72,7 +72,7 @@ class TokenStore:
         listed = StructType.fromDDL("place bigint, file string, n_documents bigint, n_tokens bigint, n_bytes bigint")
         listed.add("last_doc_id", documents.schema["doc_id"].dataType)
         valid = ordered.select("doc_id", F.make_valid_utf8("text").alias("text"))
-        files = materialize(valid.mapInArrow(write_range, listed)).withColumn("store", F.lit(0))
+        files = materialize(valid.mapInArrow(write_range, listed).withColumn("store", F.lit(0)))
         placed = scan(files, ["store"], ["place"], {"file_no": row_number(), "stop": running_sum("n_tokens")})
         self._manifest.replace(placed.selectExpr("file_no", "stop - n_tokens AS start", *listed.names[1:]))
 
