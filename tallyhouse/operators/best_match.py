@@ -27,7 +27,7 @@ from tallyhouse.scratch import materialize
 # A block of up to this many entries is cheaper to score than to index.
 SMALL_BLOCK = 16
 
-# With every pass, a question may have spent this many times more comparisons.
+# A question may first spend as many comparisons as on a small block, and this many times more with every turn.
 _BUDGET_GROWTH = 8
 
 # Scores are whole numbers, so that a ceiling can be met exactly. Weights are rounded to a multiple of one over the
@@ -75,7 +75,7 @@ class Matches:
     best: DataFrame
     """Per distinct ``clues`` that share a block with any entry: the best ``answer`` and its ``merit``."""
     comparisons: int
-    """How many pairs were proposed, counting one again for each list that holds it."""
+    """An upper bound on the number of pairs that were scored."""
 
 
 class MatchSpace:
@@ -143,7 +143,8 @@ class MatchSpace:
         pairs = materialize(pairs.union(_firsts(large)).union(_firsts(lists.where("is_shortest"))).distinct())
         best = materialize(_best_of(self._scored(pairs, units)))
         lists = _promising(lists, best)
-        best, comparisons = improved(best, _firsts(lists)), pairs.count() + lists.count()
+        peeked = materialize(_firsts(lists.where("NOT is_shortest")).distinct())
+        best, comparisons = improved(best, peeked), pairs.count() + peeked.count()
         lists = _promising(lists.where("size > 1"), best)
         while costs := lists.groupBy("turn").agg(F.sum("size")).collect():
             turn, cost = min(costs)
@@ -218,7 +219,7 @@ class MatchSpace:
             .withColumn("gain", F.expr(f"{most_with('shared')} - {most_with('(shared - 1)')}"))
             .withColumn("ceiling", F.col("settled") + F.sum("gain").over(from_longest("block_no")))
             .withColumn("spent", F.sum("size").over(cheapest_first))
-            .withColumn("turn", F.expr(f"ceil(log({_BUDGET_GROWTH}, greatest(spent, {SMALL_BLOCK})))"))
+            .withColumn("turn", F.expr(f"ceil(log({_BUDGET_GROWTH}, greatest(spent / {SMALL_BLOCK}, 1)))"))
             .selectExpr("question", "list", "size", "first", "ceiling", "turn", "spent = size AS is_shortest")
         )
 

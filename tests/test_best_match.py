@@ -88,7 +88,7 @@ def test_the_winners_are_those_of_scoring_every_pair(spark, tangle):
         space.search(WEIGHTS | {"by_name": -1})
 
 
-def test_comparisons_grow_in_proportion_to_a_project_that_holds_everything(spark):
+def test_a_question_takes_a_few_comparisons_although_one_project_holds_all_entries(spark):
     def comparisons(size: int) -> int:
         draw, signs = random.Random(size), [chr(0x4E00 + number) for number in range(200)]
         names = [f"轨道{''.join(draw.choices(signs, k=6))}站{number % 5}号楼" for number in range(size)]
@@ -100,8 +100,8 @@ def test_comparisons_grow_in_proportion_to_a_project_that_holds_everything(spark
         assert_same_rows(found.best.select("clues.name", "answer"), expected.items())
         return found.comparisons
 
-    small, large = comparisons(500), comparisons(5_000)
-    assert large < 12 * small and large < 20 * 5_000
+    for size in (500, 5_000):
+        assert comparisons(size) < 5 * size
 
 
 def test_sampled_examples_keep_every_hit_and_stand_for_all_misses(spark, tangle):
