@@ -2,11 +2,13 @@
 
 import json
 import pickle
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import accumulate
+from itertools import accumulate, count
 
-from pyspark import Broadcast, cloudpickle
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast, TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -104,6 +106,18 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame
     return numbered.withColumn(name, start + within)
 
 
+def filled_batch(layout: pa.Schema, columns: Mapping[str, object], **constants: int) -> pa.RecordBatch:
+    """Rows with some ``columns`` of a layout, and null in the others, for a pass that writes several tables as one."""
+    size = len(next(iter(columns.values())))
+    given = {**columns, **{name: np.full(size, value) for name, value in constants.items()}}
+    return pa.record_batch([given.get(field.name, pa.nulls(size, field.type)) for field in layout], layout)
+
+
+def own_numbers() -> Iterator[int]:
+    """Within a task, numbers that no other task of its stage has. They hold only once they are written down."""
+    return count(TaskContext.get().partitionId() << _ROW_BITS)
+
+
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that occurs in none of the columns of ``rows``."""
     name = f"_{stem}"

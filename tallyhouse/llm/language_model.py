@@ -3,8 +3,9 @@
 The tokens of a text are its words, with A-Z in lower case, and then one end token. The root predicts a token
 with add-one smoothing over the whole vocabulary. Longer contexts are found one depth per pass, since a run can be
 frequent only if its shorter runs are. Frequent means a fixed count, however large the corpus, so neither the
-vocabulary nor the tree has a bound, and both stay distributed tables. Scoring broadcasts their commonest entries
-and joins a text's other words and runs to the rest. Words and runs are compared by 64-bit hashes.
+vocabulary nor the tree has a bound, and both stay distributed tables. Scoring broadcasts the entries that have a
+fixed share of all tokens, which would be hot keys, and looks up the others in packed blocks. So the same share of the
+work takes either way at every size. Words and runs are compared by 64-bit hashes.
 """
 
 import math
@@ -16,22 +17,25 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tallyhouse.llm.batches import find, lists, pieces
-from tallyhouse.llm.frames import DEFAULT_BROADCAST_ROWS, share
-from tallyhouse.llm.suffix_tree import WEIGHTS, SuffixTree
+from tallyhouse.llm import blocks
+from tallyhouse.llm.batches import find, pieces
+from tallyhouse.llm.frames import DEFAULT_BROADCAST_ROWS, filled_batch, own_numbers, share
+from tallyhouse.llm.suffix_tree import UNIT, WEIGHTS, SuffixTree
 from tallyhouse.llm.word_runs import KeySieve, Tokens, count_runs, count_words
-from tallyhouse.operators.joins import skew_join
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import materialize, scratch_folder, scratch_scope
 
-# At most this many of a model's weights are broadcast, at 29 bytes each. The others are joined.
+# At most this many of a model's weights are broadcast, at 40 bytes each. The others are looked up.
 HEAD_ROWS_SETTING = "spark.tallyhouse.modelHeadRows"
 DEFAULT_HEAD_ROWS = 1_000_000
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# Weights are summed across tasks as whole multiples of this, so that equal texts get equal scores.
-_UNIT = 2.0**-32
+# So many bytes of texts ask together for the weights that they lack, and a task answers from so many weights.
+_CHUNK_BYTES = 16 << 20
+_WEIGHTS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -63,8 +67,10 @@ def fit_language_model(documents: DataFrame, settings: TreeSettings = TreeSettin
     A context must pay for each next word that it singles out with as much divergence as it takes to name one
     token among all, which keeps coincidences out of the tree.
     """
-    texts = documents.select("text")
-    with _releasing_shuffles(documents.sparkSession):
+    spark, texts = documents.sparkSession, documents.select("text")
+    # The weights are all that outlives the scope in which the levels are stored.
+    path = scratch_folder(spark, "language-model")
+    with _releasing_shuffles(spark), scratch_scope(spark):
         vocabulary = materialize(count_words(texts))
         tokens, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
         common = vocabulary.where(_is_common(vocabulary, DEFAULT_BROADCAST_ROWS)).toArrow()
@@ -72,11 +78,12 @@ def fit_language_model(documents: DataFrame, settings: TreeSettings = TreeSettin
 
         tree = SuffixTree.root(vocabulary, tokens + distinct + 1, settings.min_count)
         for depth in range(1, settings.max_depth + 1):
-            if not tree.chances.size:
+            if tree.runs.isEmpty():
                 break
             frequent = count_runs(texts, depth + 1, settings.min_count, tree.runs, common_words, tokens)
             tree = tree.grown(frequent, settings.smoothing, penalty=math.log(tokens))
-        return LanguageModel(tokens, distinct, len(tree.states) + 1, materialize(tree.weights()))
+        tree.weights().write.parquet(path)
+    return LanguageModel(tokens, distinct, tree.depth + 1, spark.read.parquet(path))
 
 
 def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -88,31 +95,44 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     A model that saw nothing knows no token and scores zero. Other columns are ignored, and no rows give none.
     """
     spark = documents.sparkSession
-    is_common = _is_common(model.weights, int(spark.conf.get(HEAD_ROWS_SETTING, str(DEFAULT_HEAD_ROWS))))
-    head = model.weights.where(is_common).drop("count").toArrow().sort_by("key")
+    # The counts of the runs of one length add up to no more than all tokens, which bounds the head.
+    room = int(spark.conf.get(HEAD_ROWS_SETTING, str(DEFAULT_HEAD_ROWS)))
+    is_common = F.col("count") * float(room) > model.longest_run * model.tokens
+    head = model.weights.where(is_common).toArrow().sort_by("key")
     keys, weights = head["key"].to_numpy(), {name: head[name].to_numpy() for name in WEIGHTS}
-    shared = share(spark, (model.longest_run, KeySieve.of(model.weights), keys, weights))
-
-    @F.arrow_udf(f"n_tokens bigint, {', '.join(f'{name} double' for name in WEIGHTS)}, rare array<bigint>")
-    def walk(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_walk(Tokens.of(texts[piece]), *shared.value) for piece in pieces(texts)])
-
-    walked = documents.select("doc_id", walk("text").alias("walk")).select("doc_id", "walk.*")
-    rows = materialize(walked.selectExpr("*", "monotonically_increasing_id() AS row"))
-    rare_sums = (
-        skew_join(rows.selectExpr("row", "explode(rare) AS key"), model.weights.where(~is_common), ["key"])
-        .groupBy("row")
-        .agg(*(F.expr(f"sum(bigint(rint({name} / {_UNIT!r}D))) AS rare_{name}") for name in WEIGHTS))
-    )
-    sums = {name: F.col(name) + F.coalesce(f"rare_{name}", F.lit(0)) * _UNIT for name in WEIGHTS}
-    base_score = sums["log_count"] - F.col("n_tokens") * math.log10(model.tokens + model.distinct_tokens + 1)
-    return rows.join(rare_sums, "row", "left").select(
+    shared = share(spark, (model.longest_run, KeySieve.of(model.weights.where("known = 0")), keys, weights))
+    parts = max(spark.sparkContext.defaultParallelism, math.ceil(model.weights.count() / _WEIGHTS_PER_TASK))
+
+    sums = ", ".join(f"{name} bigint" for name in ["n_tokens", *WEIGHTS])
+    fields = StructType.fromDDL(f"chunk bigint, slot int, {sums}, {blocks.BLOCK}")
+    columns = StructType([documents.schema["doc_id"], *fields]).toNullable()
+    layout = to_arrow_schema(columns)
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks = (batch[chunk] for batch in batches for chunk in pieces(batch["text"], _CHUNK_BYTES))
+        for number, chunk in zip(own_numbers(), chunks):
+            lacking = []
+            for piece in pieces(chunk["text"]):
+                found, rare_keys, owners = _walk(Tokens.of(chunk["text"][piece]), *shared.value)
+                slots = np.arange(piece.start, piece.stop, dtype=np.int32)
+                yield filled_batch(layout, {"doc_id": chunk["doc_id"][piece], "slot": slots, **found}, chunk=number)
+                lacking.append((rare_keys, slots[owners]))
+            for asking in blocks.ask_for(*map(np.concatenate, zip(*lacking)), parts):
+                yield filled_batch(layout, asking, chunk=number)
+
+    walked = materialize(documents.select("doc_id", "text").mapInArrow(walk, columns))
+    asked = walked.where("slot IS NULL").select("chunk", "part", "size", "block")
+    rare = model.weights.where(~is_common).select("key", *(F.col(name).alias(f"rare_{name}") for name in WEIGHTS))
+    total = {name: F.col(name) + F.coalesce(f"rare_{name}", F.lit(0)) for name in WEIGHTS}
+    base_score = total["log_count"] * UNIT - F.col("n_tokens") * math.log10(model.tokens + model.distinct_tokens + 1)
+    texts = walked.where("slot IS NOT NULL")
+    return texts.join(blocks.sum_answers(asked, rare, parts), ["chunk", "slot"], "left").select(
         "doc_id",
         "n_tokens",
-        sums["known"].cast("long").alias("n_known"),
+        total["known"].alias("n_known"),
         base_score.alias("base_score"),
-        (base_score + sums["gain"]).alias("score"),
-        (sums["depth"] / F.col("n_tokens")).alias("mean_depth"),
+        (base_score + total["gain"] * UNIT).alias("score"),
+        (total["depth"] / F.col("n_tokens")).alias("mean_depth"),
     )
 
 
@@ -139,22 +159,23 @@ def _is_common(table: DataFrame, room: int) -> Column:
 
 def _walk(
     tokens: Tokens, longest_run: int, sieve: KeySieve, head: np.ndarray, weights: dict[str, np.ndarray]
-) -> pa.StructArray:
-    """Per text, the summed weights of its runs in the ``head``, and the keys of any others that the model may have."""
-    runs = list(tokens.runs(longest_run))
-    wanted = np.stack([is_whole & ~tokens.is_start & sieve.passes(keys) for keys, is_whole in runs], axis=1)
-    keys, owners = np.stack([keys for keys, _ in runs], axis=1)[wanted], tokens.owners[np.nonzero(wanted)[0]]
+) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
+    """Per text, its number of tokens and the summed weights of its runs in the ``head``.
+
+    Then the keys of all other runs that the model may have, and the text that each is in.
+    """
+    (words, _), *runs = tokens.runs(longest_run)
+    ends = [np.flatnonzero(~tokens.is_start)]
+    ends += [np.flatnonzero(is_whole & ~tokens.is_start & sieve.passes(keys)) for keys, is_whole in runs]
+    keys = np.concatenate([own[at] for own, at in zip([words, *(keys for keys, _ in runs)], ends)])
+    owners = tokens.owners[np.concatenate(ends)]
     distinct = pa.array(keys).dictionary_encode()
     at = find(head, distinct.dictionary.to_numpy())[distinct.indices.to_numpy()]
-    is_rare = at < 0
-    common_owners, places = owners[~is_rare], at[~is_rare]
-
-    def per_text(chosen: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
-        return np.bincount(chosen, values, minlength=tokens.owners[-1] + 1)
-
-    fields = {
-        "n_tokens": per_text(tokens.owners[~tokens.is_start]),
-        **{name: per_text(common_owners, values[places]).astype(float) for name, values in weights.items()},
-        "rare": lists(per_text(owners[is_rare]), keys[is_rare]),
-    }
-    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    common, rare = np.flatnonzero(at >= 0), np.flatnonzero(at < 0)
+
+    sums = {"n_tokens": np.bincount(tokens.owners[ends[0]])}
+    common_owners, places = owners[common], at[common]
+    for name, values in weights.items():
+        sums[name] = np.zeros_like(sums["n_tokens"])
+        np.add.at(sums[name], common_owners, values[places])
+    return sums, keys[rare], owners[rare]

@@ -9,11 +9,9 @@ a row. A common pair has one row per segment, like any other.
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,7 +20,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.llm import bitmaps
 from tallyhouse.llm.alignment import Alignment
 from tallyhouse.llm.batches import lists, offsets, pieces, places
-from tallyhouse.llm.frames import share
+from tallyhouse.llm.frames import filled_batch, own_numbers, share
 from tallyhouse.llm.tokenization import Tokenizer
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.scratch import materialize
@@ -74,12 +72,8 @@ def index_pairs(
     layout, shared = to_arrow_schema(columns), share(documents.sparkSession, (a, b))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = count(TaskContext.get().partitionId() << 32)
-        for number, segment in zip(numbers, _segments(batches, segment_bytes)):
-            for rows in _index_segment(segment, *shared.value):
-                size = len(next(iter(rows.values())))
-                rows["segment"] = np.full(size, number)
-                yield pa.record_batch([rows.get(column.name, pa.nulls(size, column.type)) for column in layout], layout)
+        for number, segment in zip(own_numbers(), _segments(batches, segment_bytes)):
+            yield from (filled_batch(layout, rows, segment=number) for rows in _index_segment(segment, *shared.value))
 
     # Both tables are one write, so a task that is repeated replaces its documents and its postings together.
     indexed = texts.mapInArrow(index, columns).withColumns(keep)

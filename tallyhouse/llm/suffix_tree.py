@@ -11,35 +11,36 @@ a text's score is the sum of the weights of all the runs in it.
 import sys
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import Stored, look_up, store
 from tallyhouse.operators.joins import skew_join
+from tallyhouse.scratch import materialize
 
-WEIGHTS = {"known": "tinyint", "log_count": "double", "gain": "double", "depth": "int"}
+WEIGHTS = ["known", "log_count", "gain", "depth"]
+
+# Logarithms are kept as whole multiples of this, so that their sums do not depend on any order.
+UNIT = 2.0**-32
 
 
 @dataclass(frozen=True)
 class SuffixTree:
     """The contexts down to some depth. Words and runs are known by their keys, as ``word_runs`` counts them."""
 
-    vocabulary: DataFrame
     runs: DataFrame
-    """The ``key``, ``count`` and ``suffixes`` of the longest frequent runs, which are the next level's contexts."""
-    chances: Stored
-    """Per ``key`` of those runs, the tree's ``chance`` of the last word after the others."""
-    states: tuple[DataFrame, ...] = ()
-    """Per level, the states. ``gain`` is log10 of how much likelier than its suffix one makes an infrequent word."""
-    successors: tuple[DataFrame, ...] = ()
-    """Per level, the frequent runs that extend a state, with the ``gain`` that they add to the state's."""
+    """The ``key`` and ``count`` of the longest frequent runs, which are the next level's contexts. Each has the tree's
+    ``chance`` of its last word after the others, and the ``depth`` of the state that gives that chance."""
+    parts: DataFrame
+    """The rows of ``weights``, of which a key may still have two: one as a state, one as a word or successor."""
+    depth: int = 0
 
     @classmethod
     def root(cls, vocabulary: DataFrame, total: int, min_count: int) -> "SuffixTree":
         """The tree without contexts, in which a word's chance is its count plus one, over ``total``."""
-        words = store(vocabulary.where(F.col("count") >= min_count))
-        runs = words.rows.withColumn("suffixes", F.array().cast("array<bigint>"))
-        return cls(vocabulary, runs, words.select("key", f"(count + 1) / {total}D AS chance"))
+        words = vocabulary.where(F.col("count") >= min_count)
+        runs = materialize(words.selectExpr("key", "count", f"(count + 1) / {total}D AS chance", "0 AS depth"))
+        log_count = _in_units(F.log10(F.col("count") + 1))
+        return cls(runs, vocabulary.withColumns({"known": F.lit(1), "log_count": log_count}))
 
     def grown(self, frequent: DataFrame, smoothing: float, penalty: float) -> "SuffixTree":
         """The tree with a level for the ``frequent`` runs of one more word.
@@ -48,39 +49,44 @@ class SuffixTree:
         all infrequent next words pooled. It becomes a state if its count times its Kullback-Leibler divergence
         from the suffix exceeds ``penalty`` for each frequent next word.
         """
-        suffix_chances = self.chances.select("key AS suffix", "chance AS inherited")
-        frequent = frequent.withColumn("suffix", F.col("suffixes")[0])
-        runs = store(look_up(frequent, suffix_chances, ["suffix"]).drop("suffix"))
+        suffixes = self.runs.selectExpr("key AS suffix", "chance AS inherited", "depth")
+        runs = materialize(skew_join(frequent, suffixes, ["suffix"]).drop("suffix"))
 
-        count, inherited, total = F.col("count"), F.col("inherited"), F.col("total")
+        count, inherited, total, depth = F.col("count"), F.col("inherited"), F.col("total"), self.depth + 1
         # A lift, over the context's smoothed total, is the ratio of its chance to the suffix's.
         lift, smoothed_total = count / inherited + smoothing, total + smoothing
-        contexts = runs.rows.groupBy(F.col("context").alias("key")).agg(
+        contexts = runs.groupBy(F.col("context").alias("key")).agg(
             F.count("*").alias("singled_out"),
             F.sum(count).alias("their_count"),
             F.sum(inherited).alias("their_chance"),
             F.sum(count * F.log(lift)).alias("their_logs"),
+            # A state adds only the words that it has beyond the longest state among its suffixes.
+            (depth - F.max("depth")).alias("depth"),
         )
         others = total - F.col("their_count")
         other_lift = others / F.greatest(1 - F.col("their_chance"), F.lit(sys.float_info.epsilon)) + smoothing
         divergence = F.col("their_logs") + others * F.log(other_lift) - total * F.log(smoothed_total)
-        states = store(
-            contexts.join(self.runs.withColumnRenamed("count", "total"), "key")
+        states = materialize(
+            contexts.join(self.runs.selectExpr("key", "count AS total"), "key")
             .where(divergence > penalty * F.col("singled_out"))
-            .select("key", "suffixes", "total", other_lift.alias("other_lift"))
+            .select("key", "depth", "total", other_lift.alias("other_lift"))
         )
 
-        by_context = states.select("key AS context", "total", "other_lift")
-        chance = (inherited * F.coalesce(lift / smoothed_total, F.lit(1.0))).alias("chance")
-        escape = F.log10(F.col("other_lift") / smoothed_total).alias("gain")
-        beyond_escape = F.log10(lift / F.col("other_lift")).alias("gain")
-        return SuffixTree(
-            self.vocabulary,
-            runs.rows.select("key", "count", "suffixes"),
-            Stored(look_up(runs.rows, by_context, ["context"], "left").select("key", chance), runs.size),
-            (*self.states, states.rows.select("key", total.alias("count"), "suffixes", escape)),
-            (*self.successors, look_up(runs.rows, by_context, ["context"]).select("key", "count", beyond_escape)),
+        by_context = states.selectExpr("key AS context", "total", "other_lift")
+        level = materialize(
+            skew_join(runs, by_context, ["context"], "left").select(
+                "key",
+                "count",
+                (inherited * F.coalesce(lift / smoothed_total, F.lit(1.0))).alias("chance"),
+                F.when(total.isNotNull(), depth).otherwise(F.col("depth")).alias("depth"),
+                _in_units(F.log10(lift / F.col("other_lift"))).alias("gain"),
+            )
         )
+        # A state's gain is that of an infrequent next word, and a frequent successor adds what it has beyond that.
+        escape = _in_units(F.log10(F.col("other_lift") / smoothed_total))
+        parts = self.parts.unionByName(states.select("key", total.alias("count"), "depth", escape.alias("gain")), True)
+        successors = level.where("gain IS NOT NULL").select("key", "count", "gain")
+        return SuffixTree(level.drop("gain"), parts.unionByName(successors, True), depth)
 
     def weights(self) -> DataFrame:
         """Per ``key`` of a word or run that bears on a score, its ``count`` and what each occurrence adds.
@@ -88,18 +94,10 @@ class SuffixTree:
         A word adds one to ``known``, and log10 of its count plus one to ``log_count``. ``gain`` adds up to log10 of
         the tree's chances over the root's, and ``depth`` to the lengths of the longest states.
         """
-        parts = self.vocabulary.selectExpr(
-            "key", "count", "1D AS known", "log10(count + 1) AS log_count", "0D AS gain", "0D AS depth"
-        )
-        for depth, (states, successors) in enumerate(zip(self.states, self.successors), 1):
-            # A state adds only the words that it has beyond the longest state among its suffixes.
-            states = states.withColumn("depth", F.lit(depth))
-            for beyond in range(depth - 1, 0, -1):
-                shallower = self.states[depth - beyond - 1].selectExpr("key AS suffix", f"{beyond} AS beyond")
-                asking = states.withColumn("suffix", F.col("suffixes")[beyond - 1])
-                found = skew_join(asking, shallower, ["suffix"], "left")
-                states = found.withColumn("depth", F.coalesce("beyond", "depth")).drop("suffix", "beyond")
-            for part in (states.drop("suffixes"), successors):
-                parts = parts.unionByName(part, allowMissingColumns=True)
-        sums = (F.expr(f"{kind}(coalesce(sum({name}), 0)) AS {name}") for name, kind in WEIGHTS.items())
+        parts = self.parts.withColumns({name: F.lit(0) for name in WEIGHTS if name not in self.parts.columns})
+        sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in WEIGHTS)
         return parts.groupBy("key").agg(F.max("count").alias("count"), *sums)
+
+
+def _in_units(logarithm: Column) -> Column:
+    return F.rint(logarithm / UNIT).cast("long")

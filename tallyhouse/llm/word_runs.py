@@ -15,13 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import Words, find, hashes, lists, offsets, pieces, scrambled
+from tallyhouse.llm import blocks
+from tallyhouse.llm.batches import Words, find, hashes, offsets, pieces, scrambled
 from tallyhouse.llm.frames import share
 
 # Runs are summed in one task for every so many tokens, which bounds a task's memory.
 _TOKENS_PER_TASK = 1_000_000
 
-_SIEVE_CELLS = 1 << 20
+# A sieve is broadcast. It has a cell of 64 bits for every few keys, up to 64 MB.
+_KEYS_PER_CELL = 6
+_MOST_CELLS = 1 << 23
 
 
 @dataclass(frozen=True)
@@ -57,16 +60,17 @@ class Tokens:
 
 @dataclass(frozen=True)
 class KeySieve:
-    """A Bloom filter of fixed size. It passes every key of a table, and more others the larger the table is."""
+    """A Bloom filter. It passes every key of a table and a few others, or more if the table outgrows it."""
 
     cells: np.ndarray
 
     @classmethod
     def of(cls, table: DataFrame) -> "KeySieve":
         bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in (32, 38))
-        cell = F.col("key").bitwiseAND(_SIEVE_CELLS - 1).alias("cell")
+        size = min(1 << (table.count() // _KEYS_PER_CELL).bit_length(), _MOST_CELLS)
+        cell = F.col("key").bitwiseAND(size - 1).alias("cell")
         filled = table.groupBy(cell).agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
-        cells = np.zeros(_SIEVE_CELLS, np.int64)
+        cells = np.zeros(size, np.int64)
         cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
         return cls(cells)
 
@@ -94,9 +98,9 @@ def count_runs(
 ) -> DataFrame:
     """The ``key`` and ``count`` of every run of ``length`` tokens that occurs at least ``min_count`` times.
 
-    ``context`` is the key of the run without its last word, and ``suffixes`` are those without its first one, two
-    and so on. The other arguments only save work: ``shorter`` has the keys of the frequent runs of one token less,
-    and the ``common_words`` are shuffled as their places in that array, which pack tighter than keys.
+    ``context`` is the key of the run without its last word, and ``suffix`` that without its first. The other
+    arguments only save work: ``shorter`` has the keys of the frequent runs of one token less, and the
+    ``common_words`` are shuffled as their places in that array, which pack tighter than keys.
     """
     spark = texts.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total_tokens / _TOKENS_PER_TASK))
@@ -112,26 +116,20 @@ def count_runs(
                 examples, counts = _summed(keys[ends], np.ones(len(ends), np.int64))
                 ends, symbols = ends[examples], _to_symbols(tokens.hashes, *common.value)[tokens.codes]
                 columns = np.stack([*(symbols[ends - back] for back in reversed(range(length))), counts])
-                owners, starts = np.unique(((keys[ends] >> 32) + 2**31) * tasks >> 32, return_index=True)
-                if len(ends):
-                    blocks = np.split(columns, starts[1:], axis=1)
-                    fields = [owners.astype(np.int32), [block.shape[1] for block in blocks], list(map(_packed, blocks))]
-                    yield pa.record_batch(fields, ["task", "size", "block"])
+                yield pa.record_batch(blocks.deal(keys[ends], columns, tasks))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (rows := [row for batch in batches for row in batch.to_pylist()]):
             return
-        *symbols, counts = np.concatenate([_unpacked(row["block"], length + 1, row["size"]) for row in rows], axis=1)
+        *symbols, counts = np.concatenate([blocks.unpack(row, length + 1) for row in rows], axis=1)
         words = [_to_keys(column, common.value[0]) for column in symbols]
         examples, counts = _summed(reduce(_extended, words), counts)
         words, counts = [column[examples[counts >= min_count]] for column in words], counts[counts >= min_count]
-        keys, *suffixes = (reduce(_extended, words[start:]) for start in range(length))
-        suffixes = lists(np.full(len(keys), length - 1), np.stack(suffixes, axis=1).ravel())
-        fields = [keys, counts, reduce(_extended, words[:-1]), suffixes]
-        yield pa.record_batch(fields, ["key", "count", "context", "suffixes"])
+        keys, contexts, suffixes = (reduce(_extended, some) for some in (words, words[:-1], words[1:]))
+        yield pa.record_batch([keys, counts, contexts, suffixes], ["key", "count", "context", "suffix"])
 
-    dealt = texts.mapInArrow(deal, "task int, size bigint, block binary").repartitionById(tasks, "task")
-    return dealt.mapInArrow(gather, "key bigint, count bigint, context bigint, suffixes array<bigint>")
+    dealt = texts.mapInArrow(deal, blocks.BLOCK).repartitionById(tasks, "part")
+    return dealt.mapInArrow(gather, "key bigint, count bigint, context bigint, suffix bigint")
 
 
 def _extended(runs: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -157,14 +155,3 @@ def _to_keys(symbols: np.ndarray, common_words: np.ndarray) -> np.ndarray:
     keys, is_place = symbols.copy(), (symbols >= 0) & (symbols < len(common_words))
     keys[is_place] = common_words[symbols[is_place]]
     return keys
-
-
-def _packed(columns: np.ndarray) -> bytes:
-    """Numbers compressed with their bytes of equal significance side by side, since the high ones are mostly zero."""
-    planes = np.ascontiguousarray(columns).view(np.uint8).reshape(-1, 8).T
-    return pa.compress(np.ascontiguousarray(planes).ravel(), "zstd", asbytes=True)
-
-
-def _unpacked(block: bytes, width: int, size: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(block, 8 * width * size, "zstd"), np.uint8).reshape(8, -1)
-    return np.stack(planes, axis=1).view(np.int64).reshape(width, size)
