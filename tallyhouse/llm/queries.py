@@ -21,15 +21,11 @@ from tallyhouse.scratch import scratch_folder
 
 def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shuffle the documents into equal shards, with a size and checksum to audit each place by."""
-    return assign_shards(read_table(spark, data_dir, "documents"), recipe.SHARDS).selectExpr(
-        "doc_id",
-        "coalesce(octet_length(text), 0) + 8L AS size",
-        "crc32(binary(coalesce(text, ''))) AS text_crc32",
-        "'rows' AS law",
-        "shard",
-        "slot",
-        "int(NULL) AS grown_shard",
+    described = read_table(spark, data_dir, "documents").selectExpr(
+        "doc_id", "coalesce(octet_length(text), 0) + 8L AS size", "crc32(binary(coalesce(text, ''))) AS text_crc32"
     )
+    placed = assign_shards(described, recipe.SHARDS)
+    return placed.selectExpr(*described.columns, "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

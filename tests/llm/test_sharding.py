@@ -16,6 +16,22 @@ def exact_places(rows: int, shards: int) -> list[tuple[int, int]]:
     return [(number % shards, number // shards) for number in range(rows)]
 
 
+def test_the_places_are_those_of_replaying_the_exchange_in_plain_python(spark):
+    rows, side, seed = spark.range(103).toDF("doc_id"), 4, 5
+    lots = (f"xxhash64({seed}, '{within}', doc_id)" for within in ("block", "segment"))
+    tickets = rows.selectExpr(f"pmod(xxhash64({seed}, doc_id), {side})", *lots, "doc_id").collect()
+    blocks = [sorted(ticket[1:] for ticket in tickets if ticket[0] == block) for block in range(side)]
+    sent = np.array(list(map(len, blocks)))
+    matrix = communication_matrix(sent, np.array([26, 26, 26, 25]), np.random.default_rng(seed))
+    exchanged = (
+        (segment, *ticket[1:])
+        for block, counts in zip(blocks, matrix)
+        for ticket, segment in zip(block, np.repeat(range(side), counts))
+    )
+    expected = [(doc_id, *place) for (*_, doc_id), place in zip(sorted(exchanged), sorted(exact_places(103, 5)))]
+    assert_same_rows(assign_shards(rows, 5, seed=seed), expected)
+
+
 def test_the_matrix_follows_the_hypergeometric_law():
     random, draws = np.random.default_rng(0), 4_000
     cells = Counter(communication_matrix(np.array([3, 4, 3]), np.array([5, 2, 3]), random)[1, 0] for _ in range(draws))
