@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.html_text import decode, read_page
 from tallyhouse.llm.warc_format import (
+    MAX_BLOCK_BYTES,
     RECORD_END,
     BadRecord,
     Message,
@@ -29,8 +30,8 @@ from tallyhouse.llm.warc_format import (
     parse_record,
     split_archive,
 )
-from tallyhouse.operators.spread import spread
-from tallyhouse.sources.files import list_files
+from tallyhouse.operators.spread import spread_by_cost
+from tallyhouse.sources.files import BYTES_PER_TASK, list_files
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.task_files import TaskFolder
 
@@ -50,6 +51,7 @@ _DERIVATIVES = pa.schema(
         "head": pa.string(),
         "block": pa.string(),
         "error": pa.string(),
+        "source_file": pa.string(),
     }
 )
 
@@ -63,7 +65,7 @@ _BATCH_BYTES = 4 << 20
 def read_archives(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """Every binary ``record``, with its ``filename``, of the plain or gzipped archives directly in ``folder``.
 
-    The files are dealt out over the tasks and streamed, so a task holds one batch of records however large its
+    The files are dealt out by their sizes and streamed, so a task holds one batch of records however large its
     archives are. An empty file or folder has no records. An unreadable record stands for a damaged stretch, and
     the sound records after it are kept. A file that cannot be opened fails its task, which Spark then retries.
     """
@@ -79,7 +81,8 @@ def read_archives(spark: SparkSession, folder: str, pattern: str = "*") -> DataF
         names = (name for batch in batches for name in batch["filename"].to_pylist())
         return _batched(records(names), _FILED_RECORDS, "record")
 
-    return spread(list_files(spark, folder, pattern), ["filename"]).mapInArrow(read, from_arrow_schema(_FILED_RECORDS))
+    archives = spread_by_cost(list_files(spark, folder, pattern), ["filename"], F.col("size_bytes") + 1, BYTES_PER_TASK)
+    return archives.mapInArrow(read, from_arrow_schema(_FILED_RECORDS))
 
 
 def read_records(files: DataFrame) -> DataFrame:
@@ -93,7 +96,7 @@ def read_records(files: DataFrame) -> DataFrame:
     return files.select("content").mapInArrow(split, from_arrow_schema(_RECORDS))
 
 
-def build_derivatives(records: DataFrame) -> DataFrame:
+def build_derivatives(records: DataFrame, most_bytes: int = MAX_BLOCK_BYTES) -> DataFrame:
     """The derived records of each binary ``record`` that is a response. Records of other types give none.
 
     A row has the record's ``head`` and ``block``, and its main fields as columns. The source's digests are kept as
@@ -101,15 +104,19 @@ def build_derivatives(records: DataFrame) -> DataFrame:
 
     Only HTML and plain text are converted; an empty page gives an empty conversion. A response whose body cannot be
     decoded gives its metadata with an ``error``. A null or unreadable record gives one row of the type ``error``,
-    which is no record. Repeated responses give repeated rows with the same ids. Pages of any length are converted
-    whole, other columns are ignored, and no rows give none.
+    which is no record, with the digest of its bytes. Every row names its ``source_file``, if the input has a
+    ``filename``. Repeated responses give repeated rows with the same ids. Other columns are ignored, and no rows give
+    none. Pages are converted whole. A body that inflates beyond ``most_bytes``, by default about what a row can hold,
+    is not converted at all and has an ``error``.
     """
 
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sources = (record.as_py() or b"" for batch in batches for record in batch["record"])
-        return _batched((row for source in sources for row in _derive(source)), _DERIVATIVES, "block")
+        sources = (source for batch in batches for source in zip(batch["filename"].to_pylist(), batch["record"]))
+        derived = ((name, _derive(record.as_py() or b"", most_bytes)) for name, record in sources)
+        return _batched((row | {"source_file": name} for name, rows in derived for row in rows), _DERIVATIVES, "block")
 
-    return records.select("record").mapInArrow(derive, from_arrow_schema(_DERIVATIVES))
+    filename = (F.col("filename") if "filename" in records.columns else F.lit(None)).cast("string")
+    return records.select("record", filename.alias("filename")).mapInArrow(derive, from_arrow_schema(_DERIVATIVES))
 
 
 def write_derivatives(derivatives: DataFrame, path: str) -> None:
@@ -118,11 +125,11 @@ def write_derivatives(derivatives: DataFrame, path: str) -> None:
     records.write.partitionBy("record_type").text(path, compression="gzip", lineSep=RECORD_END)
 
 
-def _derive(data: bytes) -> list[dict]:
+def _derive(data: bytes, most_bytes: int) -> list[dict]:
     try:
         source = parse_record(data)
     except BadRecord as error:
-        return [{"record_type": "error", "error": str(error)}]
+        return [{"record_type": "error", "error": str(error), "source_block_digest": digest(data)}]
     fields = source.by_name()
     if fields.get("warc-type", "").lower() != "response":
         return []
@@ -144,7 +151,7 @@ def _derive(data: bytes) -> list[dict]:
     media_type = content_type.partition(";")[0].strip().lower()
     try:
         if is_http and media_type in (*_HTML_TYPES, "text/plain"):
-            text = decode(decoded_body(response), content_type)
+            text = decode(decoded_body(response, most_bytes), content_type)
     except BadRecord as error:
         problem = str(error)
     if text is not None and media_type in _HTML_TYPES:

@@ -8,15 +8,15 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-RECORD_END = "\r\n\r\n"
+import pyarrow as pa
 
-# A body that inflates to more than this is taken for a compression bomb.
-MAX_INFLATED_BYTES = 256 << 20
+RECORD_END = "\r\n\r\n"
 
-# A block that claims more than this would not fit into a row, and is reported as damage.
+# A row cannot hold much more. A block that claims more is reported as damage, and so is a body that inflates to more.
 MAX_BLOCK_BYTES = 1 << 30
 
 _READ_BYTES = 32 << 10
+_ARROW_CODECS = {"br": "brotli", "zstd": "zstd"}
 _GZIP_START = b"\x1f\x8b\x08"
 
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
@@ -98,17 +98,21 @@ def digest_matches(stated: str | None, data: bytes) -> bool | None:
     return value == actual.hex() or value.rstrip("=") == base64.b32encode(actual).decode().lower().rstrip("=")
 
 
-def decoded_body(response: Message) -> bytes:
-    """An HTTP body without its transfer and content codings."""
+def decoded_body(response: Message, most_bytes: int = MAX_BLOCK_BYTES) -> bytes:
+    """An HTTP body without its transfer and content codings. Inflating stops, and fails, beyond ``most_bytes``."""
     fields, body = response.by_name(), response.body
     codings = f"{fields.get('content-encoding', '')},{fields.get('transfer-encoding', '')}".lower()
     for coding in reversed(codings.replace(",", " ").split()):
         if coding == "chunked":
             body = _joined_chunks(body)
         elif coding in ("gzip", "x-gzip", "deflate"):
-            body = _inflated(body)
+            body = _inflated(body, most_bytes + 1)
+        elif coding in _ARROW_CODECS:
+            body = _unpacked(body, _ARROW_CODECS[coding], most_bytes + 1)
         elif coding != "identity":
             raise BadRecord(f"unknown coding {coding}")
+        if len(body) > most_bytes:
+            raise BadRecord(f"body has more than {most_bytes} bytes")
     return body
 
 
@@ -177,16 +181,25 @@ def _joined_chunks(body: bytes) -> bytes:
     return b"".join(chunks) if chunks or line else body
 
 
-def _inflated(body: bytes) -> bytes:
+def _inflated(body: bytes, enough: int) -> bytes:
     for window_bits in (32 + zlib.MAX_WBITS, -zlib.MAX_WBITS):
         stream = zlib.decompressobj(window_bits)
         try:
-            inflated = stream.decompress(body, MAX_INFLATED_BYTES + 1)
+            inflated = stream.decompress(body, enough)
         except zlib.error:
             continue
-        if len(inflated) > MAX_INFLATED_BYTES:
-            raise BadRecord("body inflates beyond the limit")
         # Crawlers cut long bodies short, so a stream need not reach its end.
         if inflated or stream.eof or not body:
             return inflated
     raise BadRecord("body cannot be inflated")
+
+
+def _unpacked(body: bytes, codec: str, enough: int) -> bytes:
+    unpacked, stream = io.BytesIO(), pa.CompressedInputStream(pa.BufferReader(body), codec)
+    try:
+        while unpacked.tell() < enough and (more := stream.read(_READ_BYTES)):
+            unpacked.write(more)
+    except OSError as error:
+        if not unpacked.tell():
+            raise BadRecord("body cannot be inflated") from error
+    return unpacked.getvalue()

@@ -8,16 +8,19 @@ import json
 import random
 import time
 import tracemalloc
+from html.parser import HTMLParser
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tallyhouse.llm.html_text import read_page
 from tallyhouse.llm.warc import build_derivatives, read_archives, read_records, write_derivatives
-from tallyhouse.llm.warc_format import parse_record, split_archive
+from tallyhouse.llm.warc_format import BadRecord, Message, decoded_body, parse_record, split_archive
+from tests import support
 from tests.llm.corpora import VERY_LONG, with_clutter
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, data_dir, frame
 
 PAGE = """<!DOCTYPE html><html><head><title>Tea &amp; cake</title><meta name="author" content='A > B'>
 <style>p {}</style><script>var end = "</p>";</script></head>
@@ -80,9 +83,58 @@ def test_codings_and_character_sets_are_undone(spark):
         record("header", PAGE.encode("latin-1"), "Content-Type: text/html; charset=ISO-8859-1"),
         record("meta", b"<meta charset=cp1252>" + PAGE.encode("cp1252"), "Content-Type: text/html; charset=unknown"),
         record("mark", PAGE.encode("utf-16")),
+        record("brotli", pa.compress(PAGE.encode(), "brotli", asbytes=True), "Content-Encoding: br"),
+        record("zstandard", pa.compress(PAGE.encode(), "zstd", asbytes=True), "Content-Encoding: zstd"),
         record("plain", TEXT.encode(), "Content-Type: text/plain"),
     ]
-    assert_same_rows(derive(spark, *records).where("record_type = 'conversion'").select("block"), [(TEXT,)] * 5)
+    assert_same_rows(derive(spark, *records).where("record_type = 'conversion'").select("block"), [(TEXT,)] * 7)
+
+
+@pytest.mark.parametrize(("coding", "codec"), [("gzip", "gzip"), ("br", "brotli"), ("zstd", "zstd")])
+def test_a_body_is_inflated_whole_up_to_the_bound_and_refused_beyond_it(coding, codec):
+    page = b"again " * 100_000
+    response = Message("", [("Content-Encoding", coding)], pa.compress(page, codec, asbytes=True))
+    assert decoded_body(response, len(page)) == page
+    with pytest.raises(BadRecord, match="more than 599999 bytes"):
+        decoded_body(response, len(page) - 1)
+    with pytest.raises(BadRecord, match="cannot be inflated"):
+        decoded_body(Message("", response.fields, b"\xff" * 9))
+
+
+def test_by_default_a_body_may_inflate_to_hundreds_of_megabytes():
+    frame_of_spaces = pa.compress(b" " * (1 << 20), "zstd", asbytes=True)
+    assert len(decoded_body(Message("", [("Content-Encoding", "zstd")], frame_of_spaces * 300))) == 300 << 20
+
+
+class PlainPage(HTMLParser):
+    """The characters that a page shows, and the addresses of its anchors, by the standard library's parser."""
+
+    def __init__(self, source: str):
+        super().__init__()
+        self.shown, self.anchors = "", []
+        self.feed(source)
+        self.close()
+
+    def handle_starttag(self, tag: str, attributes: list) -> None:
+        self.anchors += [value for name, value in attributes if (tag, name) == ("a", "href") and value]
+
+    def handle_data(self, data: str) -> None:
+        self.shown += "" if self.cdata_elem in ("script", "style") else "".join(data.split())
+
+
+def test_texts_and_links_of_the_sample_pages_equal_those_of_another_parser(spark):
+    pages = {str(page["page_id"]): page["html"] for page in support.records(data_dir("sf0.01"), "pages")}
+    rows = derive(spark, *(record(name, source.encode()) for name, source in pages.items())).collect()
+    found = {(row.refers_to, row.record_type): row.block for row in rows}
+    for name, source in pages.items():
+        expected, links = PlainPage(source), json.loads(found[f"<urn:{name}>", "metadata"])["links"]
+        assert "".join(found[f"<urn:{name}>", "conversion"].split()) == expected.shown
+        assert [link["url"] for link in links if link["element"] == "a"] == expected.anchors
+
+
+def test_an_error_names_its_file_and_its_bytes(spark):
+    found = build_derivatives(frame(spark, "filename string, record binary", [("a.warc", b"junk")]))
+    assert_same_rows(found.select("source_file", "source_block_digest"), [("a.warc", sha1(b"junk"))])
 
 
 def test_odd_records(spark):
