@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.binding import once
@@ -21,15 +21,11 @@ from tallyhouse.llm.crf import forward_backward, minimize
 from tallyhouse.llm.frames import share, with_fields
 from tallyhouse.llm.word_features import WordFeatures, letters_of
 from tallyhouse.llm.words import words
+from tallyhouse.operators.joins import skew_join
 from tallyhouse.scratch import materialize
 
 UNDETERMINED = "und"
 
-# The model is broadcast, at 1 MB per language.
-MAX_LANGUAGES = 256
-
-_GRADES_PER_DOUBLING = 16
-
 _RESULT = "lang_pred string, score double, segments array<struct<first_word: int, end_word: int, lang: string>>"
 
 
@@ -39,10 +35,12 @@ class TaggerSettings:
 
     runs_per_language: int = 1_000
     """The bound, up to sampling error, on the sample that the field is fitted on."""
+    most_runs: int = 10_000
+    """The same for all languages together, which share it equally. Each gets at least ``runs_per_chain``."""
     run_words: int = 12
     runs_per_chain: int = 4
-    lexicon_words: int = 1_000
-    """A language's lexicon is at most this many of its most frequent words."""
+    lexicon_share: float = 1e-4
+    """A lexicon has every word with this share of its language's words, and so at most the inverse of that many."""
     l2: float = 1.0
     iterations: int = 40
     seed: int = 0
@@ -54,6 +52,8 @@ class Tagger:
 
     languages: Sequence[str]
     lexicons: Sequence[pa.Array]
+    columns: np.ndarray
+    """For each feature, its column of ``weights``. All that training did not meet share the last, which is zero."""
     weights: np.ndarray
     transitions: np.ndarray
 
@@ -62,16 +62,14 @@ def fit_tagger(labelled: DataFrame, settings: TaggerSettings = TaggerSettings())
     """Learn from the ``text`` and ``lang`` of documents. Those without a language or a letter are ignored.
 
     The sample is drawn by content, so it does not depend on ids or order, and copies enter it once. Without any
-    example the tagger knows only ``und``.
+    example the tagger knows only ``und``. There may be any number of languages; each adds at most 1 MB to the model.
     """
     labelled = labelled.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     distinct_texts = labelled.groupBy("lang").agg(F.approx_count_distinct("text"))
-    sizes = dict(sorted(distinct_texts.head(MAX_LANGUAGES + 1)))
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
+    sizes = dict(sorted(distinct_texts.collect()))
     if not sizes:
-        return Tagger([UNDETERMINED], [], np.zeros((1, WordFeatures.range([]))), np.zeros((1, 1)))
-    listed = _frequent_words(labelled, settings.lexicon_words).toArrow()
+        return Tagger([UNDETERMINED], [], np.full(WordFeatures.range([]), -1), np.zeros((1, 1)), np.zeros((1, 1)))
+    listed = _frequent_words(labelled, settings.lexicon_share).toArrow()
     lexicons = [listed.filter(pc.field("lang") == language)["word"].combine_chunks() for language in sizes]
     return _fit_field(_sample_runs(labelled, sizes, settings).toArrow(), list(sizes), lexicons, settings)
 
@@ -118,7 +116,8 @@ class _Chains:
 def _tag(texts: pa.Array, tagger: Tagger) -> pa.StructArray:
     chains, names = _Chains.of(texts), pa.array([*tagger.languages, UNDETERMINED])
     lengths = np.bincount(chains.owners, minlength=len(texts))
-    scores = WordFeatures.of(chains.vocabulary, tagger.lexicons).scores(tagger.weights)
+    features = WordFeatures.of(chains.vocabulary, tagger.lexicons)
+    scores = WordFeatures(tagger.columns[features.numbers], features.counts).scores(tagger.weights)
     marginals = forward_backward(scores[chains.codes], lengths, tagger.transitions).marginals
     shares = np.stack([np.bincount(chains.owners, column, len(texts)) for column in marginals.T]) / lengths.clip(1)
 
@@ -135,8 +134,8 @@ def _tag(texts: pa.Array, tagger: Tagger) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def _frequent_words(labelled: DataFrame, most: int) -> DataFrame:
-    """Each ``lang``'s most frequent values of ``word``: up to ``most``, and all or none of those that tie."""
+def _frequent_words(labelled: DataFrame, least_share: float) -> DataFrame:
+    """Each ``word`` that makes up at least a given share of all the words of a ``lang``."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,17 +149,16 @@ def _frequent_words(labelled: DataFrame, most: int) -> DataFrame:
                 yield from pa.table(columns, ["lang", "word", "count"]).to_batches()
 
     counts = labelled.mapInArrow(tally, "lang string, word string, count bigint").where("word != ''")
-    # Counts that are within a few percent share a grade, so a language has only some hundred grades to rank.
-    grade = F.floor(_GRADES_PER_DOUBLING * F.log2(F.sum("count"))).alias("grade")
-    graded = materialize(counts.groupBy("lang", "word").agg(grade))
-    so_far = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("grade")))
-    grades = graded.groupBy("lang", "grade").count().coalesce(1).withColumn("so_far", so_far)
-    return graded.join(F.broadcast(grades.where(F.col("so_far") <= most)), ["lang", "grade"], "left_semi")
+    counts = materialize(counts.groupBy("lang", "word").agg(F.sum("count").alias("count")))
+    totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
+    frequent = skew_join(counts, totals, ["lang"]).where(F.col("count") >= least_share * F.col("total"))
+    return frequent.select("lang", "word")
 
 
 def _sample_runs(labelled: DataFrame, sizes: dict[str, int], settings: TaggerSettings) -> DataFrame:
     """Per ``lang``, runs of words from anywhere in as many texts as there are, each ``run`` with a random ``lot``."""
-    seed, width, wanted = settings.seed, settings.run_words, settings.runs_per_language
+    seed, width = settings.seed, settings.run_words
+    wanted = min(settings.runs_per_language, max(settings.most_runs // len(sizes), settings.runs_per_chain))
     texts = F.create_map(*(F.lit(value) for entry in sizes.items() for value in entry))[F.col("lang")]
     drawn = labelled.withColumn("texts", texts).where(f"pmod(xxhash64({seed}, text), texts) < {wanted}")
     starts = f"transform(sequence(1, size(words), {width}), at -> struct(xxhash64({seed}, size(words), at), at))"
@@ -197,6 +195,7 @@ def _fit_field(runs: pa.Table, languages: list[str], lexicons: list[pa.Array], s
         return value, statistics(posterior.marginals, posterior.steps) - observed + settings.l2 * parameters
 
     fitted = minimize(loss, np.zeros(len(observed)), settings.iterations).reshape(count, -1)
-    weights = np.zeros((count, WordFeatures.range(lexicons)), np.float32)
-    weights[:, used] = fitted[:, count:]
-    return Tagger(languages, lexicons, weights, fitted[:, :count])
+    columns = np.full(WordFeatures.range(lexicons), -1, np.int32)
+    columns[used] = np.arange(len(used))
+    weights = np.pad(fitted[:, count:].astype(np.float32), [(0, 0), (0, 1)])
+    return Tagger(languages, lexicons, columns, weights, fitted[:, :count])

@@ -40,9 +40,9 @@ class WordFeatures:
         place = places(lengths)
         left = np.repeat(lengths, lengths) - place
 
-        # One row per character, with a column for each run that starts there and then one for each lexicon.
+        # One row per character, with a column for each run that starts there.
         widest = _LONGEST_AFFIX + 1
-        numbers = np.empty((len(characters), widest + len(lexicons)), np.int32)
+        numbers = np.empty((len(characters), widest), np.int32)
         is_used = np.zeros(numbers.shape, bool)
         run = np.zeros_like(characters)
         for width in range(1, widest + 1):
@@ -50,11 +50,12 @@ class WordFeatures:
             numbers[:, width - 1] = run >> (64 - _HASH_BITS)
             is_affix = (place == 0) | (left == width)
             is_used[:, width - 1] = (left >= width) & (is_affix | (width <= _LONGEST_NGRAM))
-        firsts = offsets(lengths)[:-1]
-        for number, lexicon in enumerate(lexicons):
-            numbers[firsts, widest + number] = 2**_HASH_BITS + number
-            is_used[firsts, widest + number] = pc.is_in(words, lexicon).to_numpy(zero_copy_only=False)
-        return cls(numbers[is_used], np.add.reduceat(is_used.ravel(), firsts * numbers.shape[1], dtype=np.int64))
+        counts = np.add.reduceat(is_used.ravel(), offsets(lengths)[:-1] * widest, dtype=np.int64)
+
+        is_listed = [pc.is_in(words, lexicon).to_numpy(zero_copy_only=False) for lexicon in lexicons]
+        listing, listed = np.nonzero(np.array(is_listed, bool).reshape(len(lexicons), len(words)))
+        numbers = np.insert(numbers[is_used], offsets(counts)[listed], 2**_HASH_BITS + listing)
+        return cls(numbers, counts + np.bincount(listed, minlength=len(words)))
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
         """Per word and label, the sum of its features' weights. ``weights`` has one row per label."""

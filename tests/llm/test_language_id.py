@@ -5,10 +5,13 @@ import random
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tallyhouse.llm.crf import forward_backward
+from tallyhouse.llm import language_id
+from tallyhouse.llm.crf import forward_backward, minimize
 from tallyhouse.llm.language_id import TaggerSettings, fit_tagger, identify_languages
+from tallyhouse.llm.word_features import WordFeatures
 from tests.llm.corpora import ODD_TEXTS, by_id, documents_of, with_clutter
 from tests.support import assert_same_rows, frame
 
@@ -49,6 +52,44 @@ def test_forward_backward_equals_a_sum_over_all_labellings():
     assert found.log_partition == pytest.approx(log_partition)
 
 
+def test_words_share_the_features_of_their_common_runs_affixes_and_lexicons():
+    words, lexicons = ["station", "nation", "stat", "a", "öla"], [["a", "stat"], [], ["a", "nation"]]
+
+    def plain(word: str) -> set:
+        marked = f"<{word}>"
+        runs = {marked[start : start + width] for width in (1, 2, 3) for start in range(len(marked) - width + 1)}
+        affixes = {affix for width in (4, 5) for affix in (marked[:width], marked[-width:])}
+        return runs | affixes | {number for number, lexicon in enumerate(lexicons) if word in lexicon}
+
+    features = WordFeatures.of(pa.array(words), [pa.array(lexicon, pa.string()) for lexicon in lexicons])
+    hashed = dict(zip(words, map(set, np.split(features.numbers, np.cumsum(features.counts)))))
+    assert all(len(hashed[a] & hashed[b]) == len(plain(a) & plain(b)) for a, b in product(words, repeat=2))
+
+
+def test_the_fit_follows_the_true_gradient_to_the_optimum(spark, monkeypatch):
+    def checked(loss, start: np.ndarray, iterations: int) -> np.ndarray:
+        point, *directions = np.random.default_rng(0).normal(size=(6, len(start)), scale=0.3)
+        for direction in directions:
+            slope = (loss(point + 1e-5 * direction)[0] - loss(point - 1e-5 * direction)[0]) / 2e-5
+            assert loss(point)[1] @ direction == pytest.approx(slope, rel=1e-5)
+        fitted = minimize(loss, start, iterations)
+        assert np.abs(loss(fitted)[1]).max() < 1e-2
+        return fitted
+
+    monkeypatch.setattr(language_id, "minimize", checked)
+    rows = [(language, phrase(random.Random(0), language, 60)) for language in SYLLABLES]
+    assert fit_tagger(frame(spark, LABELLED, rows), TaggerSettings(iterations=200)).weights.any()
+
+
+def test_hundreds_of_languages_are_learned_and_a_lexicon_keeps_all_words_that_tie(spark):
+    rows = [(f"l{number:03}", f"{chr(0x4E00 + number) * 2} " * 3) for number in range(300)]
+    tied = ["".join(letters) for letters in product("abcdef", repeat=4)]
+    labelled = frame(spark, LABELLED, [*rows, ("tied", " ".join(tied))])
+    tagger = fit_tagger(labelled, TaggerSettings(iterations=15))
+    assert sorted(tagger.lexicons[-1].to_pylist()) == tied
+    assert identify_languages(labelled, tagger).where("lang != lang_pred").isEmpty()
+
+
 def test_unseen_texts_get_their_language(spark, tagger):
     draw = random.Random(1)
     rows = [(language, phrase(draw, language, 8).upper()) for language in SYLLABLES for _ in range(50)]
