@@ -3,6 +3,7 @@
 import math
 import random
 
+import numpy as np
 import pytest
 
 from tallyhouse.llm.quality import (
@@ -27,6 +28,16 @@ def graded_text(draw: random.Random) -> tuple[int, str]:
     return 0, draw.choice([" | ".join(words), "!! ".join(words).upper(), " ".join(sorted(words[:5] * 20))])
 
 
+def plain_pairwise_fit(leads: np.ndarray, regularization: float = 3e-4) -> tuple[float, ...]:
+    """Newton's method on the mean logistic loss of the winners' leads."""
+    weights, penalty = np.zeros(leads.shape[1]), regularization * len(leads) * np.eye(leads.shape[1])
+    for _ in range(30):
+        upsets = 1 / (1 + np.exp(leads @ weights))
+        curvature = leads.T * (upsets * (1 - upsets)) @ leads + penalty
+        weights += np.linalg.solve(curvature, leads.T @ upsets - penalty @ weights)
+    return tuple(weights)
+
+
 def test_measures_of_a_hand_worked_text(spark):
     (values,) = documents_of(spark, ["Go go\ngo now. 42 $$"]).select(measures("text")).first()
     in_sixths = {"plain": 4, "without_letters": 2, "with_digits": 1, "with_symbol_runs": 1, "sentence_ends": 1}
@@ -44,7 +55,10 @@ def test_weights_are_recovered_from_noisy_preferences(spark):
         lead = 2 * (points[one][0] - points[other][0]) - (points[one][1] - points[other][1])
         pairs.append((one, other) if draw.random() < 1 / (1 + math.exp(-lead)) else (other, one))
     measured = frame(spark, "doc_id bigint, measures array<double>", enumerate(points))
-    assert fit_weights(measured, frame(spark, "winner bigint, loser bigint", pairs)) == pytest.approx((2, -1), abs=0.15)
+    weights = fit_weights(measured, frame(spark, "winner bigint, loser bigint", pairs))
+    assert weights == pytest.approx((2, -1), abs=0.15)
+    leads = np.array([np.subtract(points[winner], points[loser]) for winner, loser in pairs])
+    assert weights == pytest.approx(plain_pairwise_fit(leads), abs=0.01)
 
 
 def test_pairs_prefer_the_better_and_grow_with_the_documents(spark):
