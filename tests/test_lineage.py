@@ -194,7 +194,8 @@ def test_rebuild_order(spark, warehouse, graph):
 
 
 def test_column_lineage_stays_within_the_table_lineage_and_passes_temporary_tables(spark, warehouse, log):
-    table_edges, fed_through_temporary = set(), set()
+    table_edges, fed_through_temporary, nameless = set(), set(), set()
+    described = {table["table_name"] for table in records(warehouse, "table_columns") if table["column_names"]}
     for run in log:
         behind = defaultdict(set)
         for number, found in enumerate(statements(run["sql_code"]), start=1):
@@ -204,10 +205,12 @@ def test_column_lineage_stays_within_the_table_lineage_and_passes_temporary_tabl
             behind[found.target] |= sources
             table_edges |= {(run["id"], number, source, found.target) for source in sources}
             fed_through_temporary |= {(run["id"], number)} if inherited else set()
+            if found.target not in described and re.match(r"(?i)insert\s+into\s+[^\s(]+\s+select", found.clean_text):
+                nameless.add((run["id"], number))
     columns = queries.column_lineage(spark, warehouse).select("id", "statement_no", "source_table", "target_table")
     column_edges = set(map(tuple, columns.distinct().collect()))
     assert column_edges and column_edges <= table_edges
-    assert fed_through_temporary <= {edge[:2] for edge in column_edges}
+    assert fed_through_temporary & {edge[:2] for edge in column_edges} == fed_through_temporary - nameless
 
 
 def test_the_tables_that_the_catalogue_lacks_are_found_in_each_steps_current_script(spark, warehouse, log):
