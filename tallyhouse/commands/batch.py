@@ -151,7 +151,7 @@ def ingest_documents(job: Invocation) -> None:
     documents.ingest_documents(_files(job), *tables, settings.cleaning(job), job.options.decoder, job.load)
 
 
-@commands.add(*settings.FILES, settings.DECODER, *_PAGE_TABLES, LOAD_NAME)
+@commands.add(*settings.FILES, *settings.DECODER, *_PAGE_TABLES, LOAD_NAME)
 def extract_pages(job: Invocation) -> None:
     """Decode files, such as PDFs, into page text and set broken ones aside."""
     found = pages.all_pages(_files(job), job.options.decoder)

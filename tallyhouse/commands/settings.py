@@ -3,6 +3,7 @@
 import pkgutil
 
 from tallyhouse.commands.invocation import Invocation, option, reads, writes
+from tallyhouse.plans.documents.pdf import PDF
 from tallyhouse.plans.documents.structure import Cleaning
 from tallyhouse.plans.runs.log import SUCCESS
 from tallyhouse.plans.volumes.snapshots import Watch
@@ -29,15 +30,18 @@ FILES = [
     option("--pattern", default="*", help="the names to take from --folder"),
 ]
 
-DECODER = option(
-    "--decoder",
-    metavar="MODULE:FUNCTION",
-    type=pkgutil.resolve_name,
-    help="turns a file's bytes into page texts; default: UTF-8 with form feeds between pages",
-)
+DECODER = [
+    option(
+        "--decoder",
+        metavar="MODULE:FUNCTION",
+        type=pkgutil.resolve_name,
+        help="turns a file's bytes into page texts; default: UTF-8 with form feeds between pages",
+    ),
+    option("--pdf", dest="decoder", action="store_const", const=PDF, help="read the files as PDF"),
+]
 
 DOCUMENTS = [
-    DECODER,
+    *DECODER,
     writes("documents", "the table that clean documents are appended to"),
     writes("skipped", "the table that lists unreadable and too short files"),
     option("--phrase", action="append", help="boilerplate to remove, in order, in place of the default phrases"),

@@ -26,9 +26,9 @@ def ingest_documents(
 
 def file_outcomes(files: Files, cleaning: Cleaning, decoder: PageDecoder | None) -> DataFrame:
     """A row of ``document_outcomes`` for every file, however large."""
-    whole, streamed = read_documents(files, decoder)
+    whole, by_page = read_documents(files, decoder)
     outcomes = document_outcomes(whole, cleaning)
-    return outcomes if streamed is None else outcomes.unionByName(assembled_outcomes(streamed, cleaning))
+    return outcomes if by_page is None else outcomes.unionByName(assembled_outcomes(by_page, cleaning))
 
 
 def store_outcomes(outcomes: DataFrame, documents: Table, skipped: Table, load: Load | None) -> None:

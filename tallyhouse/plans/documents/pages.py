@@ -2,10 +2,11 @@
 
 import logging
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -23,40 +24,58 @@ _DECODED = pa.schema({"filename": pa.string(), "pages": pa.list_(pa.string()), "
 # Small, because a file can have hundreds of pages.
 _FILES_PER_BATCH = 64
 
-PageDecoder = Callable[[bytes], Iterable[str]]
-"""Gives the text of each page of a file, or raises if the file is broken."""
-
 Files = DataFrame | Listing
 """A table of ``filename`` and ``content``, or files that are still in their folder."""
 
 
+@dataclass(frozen=True)
+class TableDecoder:
+    """A decoder that is a Spark job of its own."""
+
+    pages_of: Callable[[DataFrame], DataFrame]
+    """Gives the rows of ``file_pages`` for a table of files."""
+
+
+FileDecoder = Callable[[bytes], Iterable[str]]
+"""Gives the text of each page of a file, or raises if the file is broken."""
+
+PageDecoder = FileDecoder | TableDecoder
+
+
 def read_documents(files: Files, decoder: PageDecoder | None = None) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ``decode_files`` for the files that fit in a row, and those of ``file_pages`` for any that do not.
+    """The rows of ``decode_files`` for the files that are decoded within a row, and of ``file_pages`` for any others.
 
-    A larger text file is cut into pages as it is read. A ``decoder`` takes a file whole, so to it one is ``oversized``.
+    A text file that is too large for a row is cut into pages as it is read. A ``decoder`` takes a file whole, so to
+    it such a file is ``oversized``.
     """
     if isinstance(files, DataFrame):
+        if isinstance(decoder, TableDecoder):
+            return decode_files(files.where("false")), decoder.pages_of(files)
         return decode_files(files, decoder), None
     fits = F.col("size_bytes") <= most_row_bytes(files.files.sparkSession)
-    whole, large = decode_files(files.where(fits).read(), decoder), files.where(~fits)
+    (whole, by_page), large = read_documents(files.where(fits).read(), decoder), files.where(~fits)
     if decoder is not None:
-        return whole.unionByName(large.files.select("filename", F.lit(OVERSIZED).alias("error")), True), None
+        return whole.unionByName(large.files.select("filename", F.lit(OVERSIZED).alias("error")), True), by_page
     return whole, None if large.files.isEmpty() else _streamed_pages(large)
 
 
 def all_pages(files: Files, decoder: PageDecoder | None = None) -> DataFrame:
     """The rows of ``file_pages`` for every file, however large."""
-    whole, streamed = read_documents(files, decoder)
-    return file_pages(whole) if streamed is None else file_pages(whole).unionByName(streamed)
+    whole, by_page = read_documents(files, decoder)
+    return file_pages(whole) if by_page is None else file_pages(whole).unionByName(by_page)
+
+
+def absence(files: DataFrame) -> Column:
+    """The error of a file without content: ``missing``, unless it was read from a folder and has a ``fault``."""
+    return F.coalesce(F.col("fault") if "fault" in files.columns else F.lit(None), F.lit(MISSING))
 
 
-def decode_files(files: DataFrame, decoder: PageDecoder | None = None) -> DataFrame:
+def decode_files(files: DataFrame, decoder: FileDecoder | None = None) -> DataFrame:
     """One row per file: its ``filename`` and either its ``pages`` or an ``error``.
 
-    Without a ``decoder`` a file is strict UTF-8 with form feeds between its pages, and no Python runs. A file
-    without content is ``missing``, unless it was read from a folder and has a ``fault`` that says more.
+    Without a ``decoder`` a file is strict UTF-8 with form feeds between its pages, and no Python runs.
     """
-    fault = F.coalesce(F.col("fault") if "fault" in files.columns else F.lit(None), F.lit(MISSING))
+    fault = absence(files)
     if decoder is None:
         text = F.col("content").cast("string")
         return files.select(
@@ -91,7 +110,7 @@ def _streamed_pages(files: Listing) -> DataFrame:
     return skew_join(pages, broken.drop("error"), ["filename"], "left_anti").unionByName(broken, True)
 
 
-def _decode_with(files: DataFrame, decoder: PageDecoder) -> DataFrame:
+def _decode_with(files: DataFrame, decoder: FileDecoder) -> DataFrame:
     """Run a caller's decoder on each file. One for which it raises or finds no page is undecodable."""
 
     def outcome(filename: str, content: bytes | None, fault: str) -> dict:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.spread import widen
-from tallyhouse.plans.documents import jobs, pages, structure
+from tallyhouse.plans.documents import jobs, pages, pdf, structure
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.parquet_table import scratch_table
 
@@ -13,6 +13,13 @@ def file_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.file_pages(pages.decode_files(read_input(spark, data_dir, "permit_files")))
 
 
+def pdf_text_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page texts of the PDF permits, and the files that were set aside with their reasons."""
+    found, broken = scratch_table(spark, "pages"), scratch_table(spark, "broken-files")
+    jobs.store_pages(pdf.pdf_pages(widen(read_input(spark, data_dir, "permit_pdfs"))), found, broken)
+    return found.read().unionByName(broken.read(), allowMissingColumns=True)
+
+
 def document_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents table: each file's text without boilerplate and numbered notes."""
     documents, skipped = scratch_table(spark, "documents"), scratch_table(spark, "skipped-files")

@@ -41,7 +41,7 @@ def document_outcomes(decoded: DataFrame, cleaning: Cleaning = Cleaning()) -> Da
 
 
 def assembled_outcomes(pages: DataFrame, cleaning: Cleaning = Cleaning()) -> DataFrame:
-    """The rows of ``document_outcomes`` from those of ``file_pages``, for files too large to be cleaned in one row.
+    """The rows of ``document_outcomes`` from those of ``file_pages``, for files that come page by page.
 
     Pages are cleaned where they lie, and a file's are put together only once it is known that they fit in a row. A
     document that is still too large then is ``oversized``; its pages can be stored one by one instead.

@@ -17,8 +17,8 @@ from tallyhouse.sources.parquet_table import scratch_table
 BACKTEST_DAYS = 29
 MUTING_SHARE = 0.9
 
-# The catalogue describes the warehouse and is no part of it.
-COUNTED_TABLES = [table for table in schemas.BY_TABLE if table != "table_columns"]
+# The catalogue only describes the warehouse, and the PDF archive lies outside it.
+COUNTED_TABLES = [table for table in schemas.BY_TABLE if table not in ("table_columns", "permit_pdfs")]
 
 
 def row_count_alerts(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:

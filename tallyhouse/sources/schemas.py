@@ -71,6 +71,7 @@ BY_TABLE = {
     "project_registry": PROJECT_REGISTRY,
     "staff_records": STAFF_RECORDS,
     "permit_files": PERMIT_FILES,
+    "permit_pdfs": PERMIT_FILES,
     "certificates": CERTIFICATES,
     "table_columns": TABLE_COLUMNS,
 }

@@ -19,10 +19,10 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.sources import schemas
 
-# The warehouse jobs may run Python only to list, read and write single files.
+# The warehouse jobs may run Python only to list, read and write single files, and to inflate streams.
 UNSCALABLE = {
     "all pairs": "CartesianProduct|NestedLoopJoin",
-    "Python per row": r"EvalPython|InPandas|InArrow (?!(listing|read|write)\()",
+    "Python per row": r"EvalPython|InPandas|InArrow (?!(listing|read|write|inflate)\()",
     "a window without keys": r"windowspecdefinition\((\w+#\d+L? (ASC|DESC)|specifiedwindowframe)",
 }
 
