@@ -1,8 +1,8 @@
 """Gradient-boosted decision trees for a yes-or-no label, grown by aggregates and applied as an expression.
 
-Features are whole numbers in a small range, so the gradients of all examples sum into a histogram of fixed
-size, from which the best split of every node follows exactly. A tree is grown level by level, with one such
-aggregate per level, on the second-order gain of the logistic loss (Friedman, 2001; Chen and Guestrin, 2016).
+Features are whole numbers of any size, binned by their leading bits. So the gradients of all examples sum into a
+histogram of bounded size, from which the best split of every node follows. A tree is grown level by level, with one
+such aggregate per level, on the second-order gain of the logistic loss (Friedman, 2001; Chen and Guestrin, 2016).
 """
 
 import math
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.logistic import sigmoid
 from tallyhouse.scratch import materialize
 
-# A split is sought between the values 0 and this. Larger values all go with the largest.
-MAX_BIN = 255
+# Values share a bin if they agree in this many leading bits: none up to 255, and beyond that only within one percent.
+_LEADING_BITS = 8
 
 # Gradients are summed as whole multiples of this, so that no split depends on the order of a sum.
 _UNIT = 2.0**-24
@@ -65,7 +65,7 @@ def fit_trees(examples: DataFrame, features: Sequence[str], label: str, boosting
     Rows with a null label are ignored. The first tree is a single leaf with the smoothed prior, so without
     examples the odds are even.
     """
-    bins = [F.least(F.greatest(name, F.lit(0)), F.lit(MAX_BIN)).cast("int").alias(name) for name in features]
+    bins = [_top_of_bin(F.col(name).cast("long")).alias(name) for name in features]
     counts = [F.count(label).alias("_rows"), F.count_if(label).alias("_positives")]
     cells = materialize(examples.groupBy(*bins).agg(*counts))
     rows, positives = (total or 0 for total in cells.agg(F.sum("_rows"), F.sum("_positives")).first())
@@ -83,6 +83,17 @@ def probability(trees: Sequence[Node], features: Column) -> Column:
     return sigmoid(sum((tree.column(features) for tree in trees), F.lit(0.0)))
 
 
+def _top_of_bin(value: Column) -> Column:
+    magnitude = F.greatest(value, F.bitwise_not(value))
+    lesser_bits = F.greatest(F.length(F.bin(magnitude)) - _LEADING_BITS, F.lit(0))
+    return value.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), lesser_bits) - 1)
+
+
+def _bottom_of_bin(value: int) -> int:
+    lesser_bits = max(max(value, ~value).bit_length() - _LEADING_BITS, 0)
+    return value >> lesser_bits << lesser_bits
+
+
 def _grow(cells: DataFrame, features: Sequence[str], log_odds: str, boosting: Boosting) -> Node:
     slopes = cells.withColumn("_chance", sigmoid(F.expr(log_odds))).selectExpr(
         *(f"`{name}`" for name in features),
@@ -127,4 +138,4 @@ def _splits(feature: str, bins: list[tuple[int, float, float]], boosting: Boosti
         sides = [(low_gradient, low_hessian), (total_gradient - low_gradient, total_hessian - low_hessian)]
         leaves = tuple(Node(boosting.learning_rate * slope / (curve + boosting.l2)) for slope, curve in sides)
         gain = sum(fit(*side) for side in sides) - fit(total_gradient, total_hessian)
-        yield gain, Node(feature=feature, bound=(value + next_value) // 2, children=leaves)
+        yield gain, Node(feature=feature, bound=(value + _bottom_of_bin(next_value)) // 2, children=leaves)

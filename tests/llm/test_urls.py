@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,6 +61,44 @@ def test_stumps_add_up_to_what_none_of_them_can_tell(spark):
     assert rows.where(F.abs(chance - F.col("label").cast("int")) > 0.2).isEmpty()
 
 
+def plain_boosting(values: np.ndarray, labels: np.ndarray, boosting: Boosting) -> np.ndarray:
+    """Each example's chance under trees that are grown by trying every split on the examples themselves."""
+
+    def steps(chosen: np.ndarray, depth: int) -> np.ndarray:
+        def fit(rows: np.ndarray) -> float:
+            return slopes[rows].sum() ** 2 / (curves[rows].sum() + boosting.l2) / 2
+
+        splits = (chosen & (column <= bound) for column in values.T for bound in np.unique(column[chosen]))
+        low = max(splits, key=lambda side: fit(side) + fit(chosen & ~side))
+        if depth and fit(low) + fit(chosen & ~low) - fit(chosen) > boosting.min_gain:
+            return steps(low, depth - 1) + steps(chosen & ~low, depth - 1)
+        return chosen * boosting.learning_rate * slopes[chosen].sum() / (curves[chosen].sum() + boosting.l2)
+
+    log_odds = np.full(len(labels), np.log((labels.sum() + 1) / ((~labels).sum() + 1)))
+    for _ in range(boosting.trees):
+        chances = 1 / (1 + np.exp(-log_odds))
+        slopes, curves = labels - chances, chances * (1 - chances)
+        log_odds += steps(np.ones(len(labels), bool), boosting.depth)
+    return 1 / (1 + np.exp(-log_odds))
+
+
+def test_the_chances_equal_those_of_a_plain_booster(spark):
+    draw, boosting = np.random.default_rng(0), Boosting(trees=3, depth=2)
+    values = draw.choice([-900, -3, 0, 7, 255, 256, 300, 2_000, 10**9], size=(300, 2))
+    labels = ((values[:, 0] > 300) | (values[:, 1] < -3)) ^ (draw.random(300) < 0.1)
+    rows = frame(spark, "a int, b int, label boolean", zip(*values.T.tolist(), labels.tolist()))
+    chance = probability(fit_trees(rows, ["a", "b"], "label", boosting), F.struct("a", "b"))
+    expected = plain_boosting(values, labels, boosting).tolist()
+    assert_same_rows(rows.select("a", "b", chance), zip(*values.T.tolist(), expected))
+
+
+def test_long_urls_are_told_from_very_long_ones(spark):
+    # A single repeated letter, so that nothing but the length differs.
+    labelled = frame(spark, LABELLED, [("x" * (size + n), size > 300) for size in (300, 2_000) for n in range(20)])
+    judged = judge_urls(labelled, [], fit_url_model(labelled, Boosting(trees=1, depth=1)))
+    assert judged.where("blocked != (verdict = 'block')").isEmpty()
+
+
 def test_unseen_urls_are_judged_by_their_spelling_unless_a_rule_fits(spark):
     draw = random.Random(0)
     training = [*(labelled_url(draw) for _ in range(600)), (None, False), ("http://unlabelled.example/", None)]
