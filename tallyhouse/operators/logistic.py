@@ -30,22 +30,22 @@ def fit_log_odds(
     features: Sequence[str],
     label: str,
     regularization: float = 0.001,
-    weight: Column | None = None,
-    monotone: bool = False,
+    times: Column | None = None,
+    least_weight: float | None = None,
 ) -> LogOdds | None:
     """A model of a boolean ``label``, or None unless both outcomes have examples.
 
-    An example counts ``weight`` times, by default once. A ``monotone`` model has no negative weights. Examples
+    An example counts so many ``times``, by default once, and no feature gets less than ``least_weight``. Examples
     that are exactly equal are pooled into one, which leaves the fit as it is.
     """
     exact = (F.col(name).cast("double").alias(name) for name in features)
-    total = F.sum(F.lit(1) if weight is None else weight).alias("weight")
+    total = F.sum(F.lit(1) if times is None else times).alias("weight")
     cells = materialize(examples.groupBy(*exact, F.expr(f"double({label}) AS label")).agg(total))
     if not cells.agg(F.expr("min(label) < max(label)")).first()[0]:
         return None
     regression = LogisticRegression(weightCol="weight", regParam=regularization, tol=1e-4)
-    if monotone:
-        regression.setLowerBoundsOnCoefficients(Matrices.dense(1, len(features), [0.0] * len(features)))
+    if least_weight is not None:
+        regression.setLowerBoundsOnCoefficients(Matrices.dense(1, len(features), [least_weight] * len(features)))
     model = regression.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(cells))
     return LogOdds(model.intercept, dict(zip(features, map(float, model.coefficients))))
 

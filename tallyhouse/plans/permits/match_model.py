@@ -42,6 +42,9 @@ FEATURES = {
     **{f"same_{clue}": Overlap(clue) for clue in ["number", "building"]},
 }
 
+# Any agreement counts for something, so that a clue which the examples did not need can still settle a tie.
+_LEAST_WEIGHT = 0.25
+
 # Without examples of both right and wrong matches, all features count alike.
 _UNTRAINED = LogOdds(-len(FEATURES) / 2, dict.fromkeys(FEATURES, 1.0))
 
@@ -65,13 +68,15 @@ def predict_works(
 
     space = MatchSpace(asking, _works_clues(registry), FEATURES)
     examples = space.examples(asking.where("is_example").selectExpr("clues", "true_code AS label"), wrong_per_lookup)
-    model = fit_log_odds(examples, list(FEATURES), "hit", weight=F.col("weight"), monotone=True) or _UNTRAINED
+    fitted = fit_log_odds(examples, list(FEATURES), "hit", times=F.col("weight"), least_weight=_LEAST_WEIGHT)
+    model = fitted or _UNTRAINED
     matches = space.search(model.weights)
     logger.info("Found the best works in %d comparisons under %s", matches.comparisons, model)
+    winner = F.expr("min_by(answer, struct(-merit, answer)) FILTER (WHERE answer IS NOT NULL) AS works_code")
     return (
         skew_join(asking.where("NOT is_example"), matches.best, ["clues"], "left")
         .groupBy(*_LICENCE, "true_code")
-        .agg(F.expr("min_by(answer, struct(-merit, answer)) AS works_code"), F.expr("max(merit) AS merit"))
+        .agg(winner, F.expr("max(merit) AS merit"))
         .select(*_LICENCE, "works_code", sigmoid(model.intercept + F.col("merit")).alias("score"), "true_code")
     )
 

@@ -15,7 +15,7 @@ from tallyhouse.plans.documents import queries as documents
 from tallyhouse.plans.documents.structure import boilerplate_lines
 from tallyhouse.plans.expected import expected_sql
 from tallyhouse.plans.permits import queries as permits
-from tallyhouse.plans.permits.match_model import candidate_works, predict_works
+from tallyhouse.plans.permits.match_model import FEATURES, candidate_works, predict_works
 from tallyhouse.plans.runs import queries as runs
 from tallyhouse.plans.runs.failure_model import score_runs
 from tallyhouse.plans.staff import queries as staff
@@ -158,6 +158,16 @@ def test_a_works_is_found_in_a_large_project_although_all_its_bigrams_are_common
     assert found.works_code == "w60"
 
 
+def test_each_licence_gets_the_works_that_scoring_all_its_candidates_gives(spark, sample_warehouse):
+    given, registry = read_inputs(spark, sample_warehouse, "permits", "project_registry")
+    # Without hand matches all features count alike.
+    found = predict_works(given, frame(spark, schemas.PERMIT_SOURCES, []), registry, permits.FIRST_HELD_OUT_DAY)
+    candidates = candidate_works(given, registry).toPandas()
+    candidates["loss"] = -candidates[list(FEATURES)].sum(axis=1).round(8)
+    expected = candidates.sort_values(["loss", "works_code"]).groupby("builders_license").works_code.first()
+    assert_same_rows(found.select("builders_license", "works_code").dropna(), expected.items())
+
+
 def test_a_model_can_learn_from_small_differences(spark):
     examples = spark.range(100).selectExpr("id % 2 / 100 AS feature", "id % 2 = 1 AS label")
     chance = fit_probability(examples, ["feature"], "label")
