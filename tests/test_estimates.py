@@ -7,7 +7,6 @@ from collections import Counter, defaultdict
 from datetime import date, datetime
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.logistic import fit_probability
