@@ -7,7 +7,7 @@ from tallyhouse.catalog import all_queries
 from tallyhouse.commands.invocation import LOAD_NAME, Commands, Invocation, UsageError, option, writes
 from tallyhouse.plans.loading.jobs import update_table
 from tallyhouse.sources.database import read_query
-from tallyhouse.sources.files import scan_files
+from tallyhouse.sources.files import Listing
 from tallyhouse.sources.json_folder import JsonFolder
 from tallyhouse.sources.parquet_table import by_day
 
@@ -77,13 +77,15 @@ def update(job: Invocation) -> None:
 @commands.add(
     option("folder", help="the folder to scan; subfolders are not read"),
     option("--pattern", default="*", help="the names to take"),
-    option("--with-content", action="store_true", help="also store the bytes of each file that fits in a row"),
     writes("target", "the table of files, which is replaced"),
+    writes("parts", "a table to replace with the files' bytes, a few megabytes to a row", required=False),
 )
 def scan_folder(job: Invocation) -> None:
     """List every file of a folder with its size and digest, or with the reason why it cannot be read."""
-    files = scan_files(job.spark, job.options.folder, job.options.pattern)
-    job.table("target").replace(files if job.options.with_content else files.drop("content"))
+    files = Listing.of(job.spark, job.options.folder, job.options.pattern)
+    job.table("target").replace(files.describe())
+    if parts := job.table("parts"):
+        parts.replace(files.parts())
 
 
 @commands.add(writes("target", "the table to empty"))

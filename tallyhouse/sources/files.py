@@ -2,10 +2,10 @@
 
 The folder is listed into a stored table of names and sizes, by which the reading is dealt out so that every task gets
 about as many bytes. Files are read chunk by chunk. One that is too large for a row is still measured and hashed, and
-can be cut into records by many tasks at once.
+can be cut into parts or records by many tasks at once.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from fnmatch import fnmatchcase
 from itertools import chain, groupby
@@ -22,7 +22,7 @@ from tallyhouse.operators.ordered import running_sum, scan
 from tallyhouse.operators.spread import spread_by_cost
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.task_files import TaskFolder, in_batches
+from tallyhouse.sources.task_files import OVERSIZED, TaskFolder, in_batches
 
 # The most bytes of a file, a record or an assembled document in one row. A task needs several times as much memory.
 ROW_BYTES_SETTING = "spark.tallyhouse.maxRowBytes"
@@ -36,7 +36,8 @@ _OPENING_BYTES = 256 << 10
 _CONTENT = {"content": pa.binary(), "fault": pa.string(), "read_error": pa.string()}
 _LISTED = pa.schema({"filename": pa.string(), "size_bytes": pa.int64()})
 _FILES = pa.schema([*_LISTED, ("modified_at", pa.timestamp("us")), ("sha256", pa.string()), *_CONTENT.items()])
-_RECORDS = pa.schema({"filename": pa.string(), "start": pa.int64(), "place": pa.int64(), **_CONTENT})
+_RANGE = ["filename", "start"]
+_IN_RANGES = pa.schema({"filename": pa.string(), "start": pa.int64(), "place": pa.int64(), **_CONTENT})
 
 
 def most_row_bytes(spark: SparkSession) -> int:
@@ -90,7 +91,8 @@ class Listing:
         by default the session's limit, and then has everything else. It is ``missing`` if it is gone or forbidden, and
         ``unavailable`` if a fault that could pass outlasted all attempts.
         """
-        folder, most_bytes = replace(self.folder), most_bytes or most_row_bytes(self.files.sparkSession)
+        folder = self.folder
+        most_bytes = most_row_bytes(self.files.sparkSession) if most_bytes is None else most_bytes
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names = (name for batch in batches for name in batch["filename"].to_pylist())
@@ -99,6 +101,20 @@ class Listing:
         dealt = spread_by_cost(self.files, ["filename"], F.col("size_bytes") + _OPENING_BYTES, BYTES_PER_TASK)
         return dealt.select("filename").mapInArrow(read, from_arrow_schema(_FILES, prefer_timestamp_ntz=True))
 
+    def describe(self) -> DataFrame:
+        """The rows of ``read`` without any content, which no task then holds. So no file is too large."""
+        is_fault = F.col("fault") != OVERSIZED
+        rows = self.read(most_bytes=0).drop("content")
+        return rows.withColumns({name: F.when(is_fault, F.col(name)) for name in ("fault", "read_error")})
+
+    def parts(self, part_bytes: int = 4 << 20) -> DataFrame:
+        """All bytes of the files, however large: per ``filename`` and ``start``, ``content`` or a ``fault``.
+
+        Every part has ``part_bytes`` except a file's last, which has fewer or none.
+        """
+        folder = self.folder
+        return self._by_range(part_bytes, lambda name, offsets: [folder.part(name, offsets)]).drop("place")
+
     def records(self, separator: bytes, range_bytes: int = BYTES_PER_TASK // 4) -> DataFrame:
         """The files cut at every ``separator``: ``filename``, ``record_no`` from 1, and ``content`` or a ``fault``.
 
@@ -107,24 +123,27 @@ class Listing:
         """
         if len(separator) != 1:
             raise ValueError("a separator is a single byte")
-        folder, most_bytes = replace(self.folder), most_row_bytes(self.files.sparkSession)
+        folder, most = self.folder, most_row_bytes(self.files.sparkSession)
+        found = materialize(self._by_range(range_bytes, lambda name, own: folder.records(name, separator, own, most)))
+        counts = materialize(found.groupBy(*_RANGE).count())
+        placed = skew_join(found, scan(counts, ["filename"], ["start"], {"up_to": running_sum("count")}), _RANGE)
+        return placed.selectExpr("filename", "up_to - count + place + 1 AS record_no", *_CONTENT)
+
+    def _by_range(self, range_bytes: int, rows_in: Callable[[str, range], Iterable[dict]]) -> DataFrame:
+        """What tasks find in each range of offsets of each file, with the range's ``start`` and its ``place`` there."""
 
         def read_range(filename: str, start: int) -> Iterator[dict]:
-            found = folder.records(filename, separator, range(start, start + range_bytes), most_bytes)
+            found = rows_in(filename, range(start, start + range_bytes))
             return ({"filename": filename, "start": start, "place": place, **one} for place, one in enumerate(found))
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            ranges = (read_range(**part) for batch in batches for part in batch.to_pylist())
-            return in_batches(chain.from_iterable(ranges), _RECORDS)
+            ranges = (read_range(**own) for batch in batches for own in batch.to_pylist())
+            return in_batches(chain.from_iterable(ranges), _IN_RANGES)
 
-        part = ["filename", "start"]
         ranges = self.files.withColumn("start", F.expr(f"explode(sequence(0L, size_bytes, {range_bytes}L))"))
         cost = F.expr(f"least(size_bytes - start, {range_bytes}) + {_OPENING_BYTES}")
-        dealt = spread_by_cost(ranges, part, cost, BYTES_PER_TASK).select(*part)
-        records = materialize(dealt.mapInArrow(read, from_arrow_schema(_RECORDS)))
-        counts = materialize(records.groupBy(*part).count())
-        placed = skew_join(records, scan(counts, ["filename"], ["start"], {"up_to": running_sum("count")}), part)
-        return placed.selectExpr("filename", "up_to - count + place + 1 AS record_no", *_CONTENT)
+        dealt = spread_by_cost(ranges, _RANGE, cost, BYTES_PER_TASK).select(*_RANGE)
+        return dealt.mapInArrow(read, from_arrow_schema(_IN_RANGES))
 
 
 def write_files(parts: DataFrame, folder: str, order: Sequence[str] = ()) -> DataFrame:

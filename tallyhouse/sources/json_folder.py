@@ -34,6 +34,9 @@ _NEWEST_ENTRY = Rollup.latest(["name"], ["is_current", "created_by", "revision"]
 
 _ELEMENT_ORDER = ["array_no", "position"]
 
+# Neither Arrow nor Spark can hold more bytes in one value.
+_LONGEST_STRING = 2**31 - 1024
+
 
 @dataclass(frozen=True)
 class Documents:
@@ -95,9 +98,9 @@ class JsonFolder:
     def read(self) -> DataFrame:
         """Every current ``name`` with the text of its file as ``document``. Each has to fit in a row."""
         names = materialize(self._index.read().where("is_current").select("name", _file_name().alias("filename")))
-        files = Listing(names.withColumn("size_bytes", F.lit(0)), TaskFolder(self._files.address)).read()
+        files = Listing(names.withColumn("size_bytes", F.lit(0)), TaskFolder(self._files.address))
         text = "coalesce(string(content), raise_error(concat(filename, ': ', read_error))) AS document"
-        return files.join(names, "filename").selectExpr("name", text)
+        return files.read(_LONGEST_STRING).join(names, "filename").selectExpr("name", text)
 
     def retired_files(self) -> DataFrame:
         """The ``path`` of each file that was left behind by a name that is not current, for a retention policy."""

@@ -90,6 +90,14 @@ class TaskFolder:
         content = {"content": b"".join(kept)} if about.size <= most_bytes else _too_large(most_bytes)
         return {"modified_at": about.mtime, "size_bytes": size, "sha256": digest.hexdigest(), **content}
 
+    def part(self, name: str, offsets: range) -> dict:
+        """The ``content`` at some offsets of a file, or else the ``fault``."""
+        try:
+            size = self._patiently(self._about, name).size
+            return {"content": b"".join(self._chunks(name, range(offsets.start, min(offsets.stop, size))))}
+        except OSError as error:
+            return _failure(error)
+
     def records(self, name: str, separator: bytes, beginning: range, most_bytes: int) -> Iterator[dict]:
         """The ``content``, or else the ``fault``, of each record that begins at one of some offsets of a file.
 

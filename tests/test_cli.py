@@ -152,7 +152,8 @@ def test_the_caller_chooses_the_grains_of_the_workload(run):
     assert totals.keys() == {"daily", "all"} and totals["daily"] == totals["all"]
 
 
-def test_a_folder_is_scanned_into_a_table(run):
-    found = run("scan-folder {data} --pattern row_*.parquet --target {out}").read()
+def test_a_folder_is_scanned_into_a_table(spark, run):
+    files = run("scan-folder {data} --pattern row_*.parquet --target {out} --parts {out}2")
     sizes = [(file.name, file.stat().st_size) for file in Path(data_dir("sf0.001")).glob("row_*.parquet")]
-    assert_same_rows(found.select("filename", "size_bytes"), sizes)
+    assert_same_rows(files.read().select("filename", "size_bytes"), sizes)
+    assert_same_rows(ParquetTable(spark, f"{files.path}2").read().selectExpr("filename", "length(content)"), sizes)

@@ -95,6 +95,18 @@ def test_tasks_get_equal_shares_of_very_unequal_costs(spark):
     assert shares.sum() == 17_970 and shares.max() <= 1_000 + 500
 
 
+@pytest.mark.usefixtures("small_rows", "scalable_plans")
+def test_parts_hold_every_byte_of_a_file_that_is_too_large_for_a_row(spark, tmp_path):
+    folder = filled(tmp_path, {"large": bytes(range(250)), "empty": b""})
+    (folder / "dangling").symlink_to(folder / "nowhere")
+    files = Listing.of(spark, str(folder))
+    parts = [("large", start, bytes(range(250))[start : start + 100], None) for start in (0, 100, 200)]
+    others = [("empty", 0, b"", None), ("dangling", 0, None, "missing")]
+    assert_same_rows(files.parts(100).drop("read_error"), parts + others)
+    described = files.describe().select("filename", "size_bytes", "fault")
+    assert_same_rows(described, [("large", 250, None), ("empty", 0, None), ("dangling", None, "missing")])
+
+
 @pytest.mark.usefixtures("small_rows", "scalable_plans", "split_everything")
 def test_records_are_numbered_across_the_tasks_that_share_a_file(spark, tmp_path):
     contents = {"many": b"|".join(b"%d" % number * (number % 7) for number in range(300)), "empty": b"", "end": b"a|"}
