@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import many_to_many_join, pairs_per_task, skew_join
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import Pile, materialize
 
 # Writing the state costs more than a step along the edges, so a pass takes several.
 _STEPS_PER_PASS = 4
@@ -41,11 +41,12 @@ def shortest_paths_from(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """
     steps = materialize(edges.where("src != dst").selectExpr("src AS via", "dst").distinct())
     most_pairs = starts.count() * (steps.groupBy("via").count().agg(F.max("count")).first()[0] or 0)
-    paths = newest = skew_join(steps.selectExpr("via AS src", "dst", "1 AS hops"), starts, ["src"], "left_semi")
+    paths = Pile()
+    newest = paths.add(skew_join(steps.selectExpr("via AS src", "dst", "1 AS hops"), starts, ["src"], "left_semi"))
     for depth in count(1, _STEPS_PER_PASS):
         frontier, found = newest.where(F.col("hops") == depth).select("src", "dst"), []
         if frontier.isEmpty():
-            return paths
+            return paths.rows
         for hops in range(depth + 1, depth + _STEPS_PER_PASS + 1):
             reached = many_to_many_join(frontier.toDF("src", "via"), steps, ["via"], most_pairs)
             frontier = reached.where("src != dst").select("src", "dst").distinct()
@@ -53,8 +54,7 @@ def shortest_paths_from(edges: DataFrame, starts: DataFrame) -> DataFrame:
                 frontier = materialize(frontier)
             found.append(frontier.withColumn("hops", F.lit(hops)))
         shortest = reduce(DataFrame.union, found).groupBy("src", "dst").agg(F.expr("min(hops) AS hops"))
-        newest = materialize(shortest.join(paths, ["src", "dst"], "left_anti"))
-        paths = paths.union(newest)
+        newest = paths.add(shortest.join(paths.rows, ["src", "dst"], "left_anti"))
 
 
 def strong_components(edges: DataFrame) -> DataFrame:

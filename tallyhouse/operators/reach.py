@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import many_to_many_join, pairs_per_task, skew_join
 from tallyhouse.operators.ordered import row_number, scan
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import Pile, materialize
 
 # Writing the state costs more than a step along the edges, so a pass takes several.
 _STEPS_PER_PASS = 4
@@ -43,7 +43,7 @@ def reached_from(edges: DataFrame, starts: DataFrame) -> DataFrame:
     most_pairs = math.ceil(numbered.count() / STARTS_PER_ROW) * widest
 
     frontier = numbered.withColumn("shelf", F.expr(f"number div {STARTS_PER_ROW}"))
-    frontier, gains = frontier.selectExpr("node", "shelf", *_per_word(_own_bit)), []
+    frontier, gains = frontier.selectExpr("node", "shelf", *_per_word(_own_bit)), Pile()
     for first in count(1, _STEPS_PER_PASS):
         last, arrivals = first + _STEPS_PER_PASS - 1, []
         for hops in range(first, last + 1):
@@ -53,15 +53,16 @@ def reached_from(edges: DataFrame, starts: DataFrame) -> DataFrame:
             if most_pairs > pairs_per_task(edges.sparkSession):
                 frontier = materialize(frontier)
             arrivals.append(frontier.withColumn("hops", F.lit(hops)))
-        known = [gain.selectExpr("node", "shelf", *_WORDS, "0 AS hops") for gain in gains]
-        gains.append(materialize(_gained(reduce(DataFrame.union, known + arrivals), last)))
-        frontier = gains[-1].select("node", "shelf", "newest.*").where(_ANY_BIT)
+        if first > 1:
+            arrivals.append(gains.rows.selectExpr("node", "shelf", *_WORDS, "0 AS hops"))
+        gained = gains.add(_gained(reduce(DataFrame.union, arrivals), last))
+        frontier = gained.select("node", "shelf", "newest.*").where(_ANY_BIT)
         if frontier.isEmpty():
             break
 
     popcount = " + ".join(f"bit_count({word})" for word in _WORDS)
     totals = F.expr(f"sum({popcount}) AS starts"), F.expr("min(nearest) AS nearest")
-    reached = reduce(DataFrame.union, gains).groupBy("node").agg(*totals).select("node", "starts", "nearest.*")
+    reached = gains.rows.groupBy("node").agg(*totals).select("node", "starts", "nearest.*")
     return skew_join(reached, numbered.toDF("nearest", "number"), ["number"]).drop("number")
 
 

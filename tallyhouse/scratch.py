@@ -13,6 +13,9 @@ from tallyhouse.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The union of more tables than this takes longer to plan and list than to rewrite.
+_PARTS_PER_PILE = 6
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -59,6 +62,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Pile:
+    """Rows that a loop adds to, pass by pass. A pass writes only its own, and every few are merged into one table."""
+
+    def __init__(self) -> None:
+        self._parts: list[DataFrame] = []
+
+    @property
+    def rows(self) -> DataFrame:
+        """All that was added, which must have happened at least once."""
+        return functools.reduce(DataFrame.union, self._parts)
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Store more rows, and return them as stored."""
+        if len(self._parts) == _PARTS_PER_PILE:
+            self._parts = [materialize(self.rows)]
+        self._parts.append(materialize(rows))
+        return self._parts[-1]
+
+
 @functools.cache
 def _single_machine_folder() -> tempfile.TemporaryDirectory:
     """A stand-in for the shared folder in a local session, which is removed when the process ends."""
