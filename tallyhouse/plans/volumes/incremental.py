@@ -49,19 +49,28 @@ class Monitor:
         one overturns is taken back. Returns how many tables were judged. The timers are written last: a refresh that
         fails leaves the same tables due, and is completed by repeating it with the same ``load``.
         """
-        if not arrived.isEmpty():
-            self.snapshots.append(arrived.withColumn(ARRIVED_WITH, F.col("warning_type")), load)
+        arrived = arrived.withColumn(ARRIVED_WITH, F.col("warning_type"))
         tables = materialize(_with_due(self.timers.read(), arrived, rules, watch))
         due, settled = tables.where("is_due"), tables.where("NOT is_due").select(*_TIMER)
         if judged := due.count():
-            lookback = self.snapshots.read_after("create_time", watch.start)
-            history = materialize(skew_join(lookback, due.select(*TABLE), TABLE, "left_semi"))
+            history = materialize(self._history(due, arrived, watch))
             standing = skew_join(self.warnings.read(), settled.select(*TABLE), TABLE, "left_semi")
             self.warnings.replace(standing.unionByName(row_count_alerts(history, rules, watch), True))
-            self._relabel(history, watch)
+            self._relabel(history.where("is_stored").drop("is_stored"), watch)
+        # New snapshots are stored with their labels, so that the day's files are rewritten only if an old one changes.
+        if not arrived.isEmpty():
+            self.snapshots.append(label_snapshots(arrived, self.warnings.read(), watch), load)
+        if judged:
             self.timers.replace(settled.unionByName(_wound_up(due, history, watch)))
         return judged
 
+    def _history(self, tables: DataFrame, arrived: DataFrame, watch: Watch) -> DataFrame:
+        """Some tables' snapshots within the lookback, each once, even if an earlier attempt stored the new ones."""
+        lookback = self.snapshots.read_after("create_time", watch.start)
+        recent = arrived.where(F.col("create_time") > moment(watch.start))
+        stored, new = (skew_join(rows, tables.select(*TABLE), TABLE, "left_semi") for rows in (lookback, recent))
+        return stored.withColumn("is_stored", F.lit(True)).unionByName(new.join(stored, "id", "left_anti"), True)
+
     def _relabel(self, history: DataFrame, watch: Watch) -> None:
         """Write back those of today's snapshots whose label is no longer right, and no others."""
         todays = history.where(day_of("create_time") == watch.run_time.date())

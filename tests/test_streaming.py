@@ -74,13 +74,14 @@ def site(spark, tmp_path, awkward_warehouse, monkeypatch) -> Site:
     return Site(spark, tmp_path, awkward_warehouse, monkeypatch)
 
 
-def test_warnings_and_labels(spark, site):
+@pytest.mark.parametrize("failing_write", ["upsert", "append"])
+def test_warnings_and_labels(spark, site, failing_write):
     snapshots, warnings = site.table("snapshots", SNAPSHOT_LAYOUT), site.table("warnings")
     rules, conflicts = read_input(spark, site.warehouse, "row_rules"), site.table("conflicts")
     site.run_with_a_stop(
         "row_snapshots",
         lambda feed: monitor.watch_row_counts(feed, rules, snapshots, warnings, lambda: Watch(RUN_TIME), conflicts),
-        (snapshots, "upsert"),
+        (snapshots, failing_write),
     )
     assert_same_rows(warnings.read(), site.expected("row_count_alerts"))
     assert_same_rows(snapshots.read().drop(ARRIVED_WITH), site.expected("row_count_monitor_pass"))
