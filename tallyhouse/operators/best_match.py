@@ -20,6 +20,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.binding import once
 from tallyhouse.functions.text import compound_key
 from tallyhouse.operators.joins import many_to_many_join, skew_join
 from tallyhouse.scratch import materialize
@@ -45,8 +46,11 @@ class Block:
     clues: Sequence[str]
     doubt: ClassVar[int] = 0
 
-    def terms(self) -> Column:
-        return _as_set(compound_key([F.col("clues")[name] for name in self.clues]))
+    def key(self, clues: Column) -> Column:
+        return compound_key([clues[name] for name in self.clues])
+
+    def terms(self, clues: Column) -> Column:
+        return _as_set(self.key(clues))
 
 
 @dataclass(frozen=True)
@@ -63,9 +67,8 @@ class Overlap:
     def clues(self) -> Sequence[str]:
         return [self.clue]
 
-    def terms(self) -> Column:
-        value = F.col("clues")[self.clue].cast("string")
-        return F.coalesce((self.split or _as_set)(value), F.array())
+    def terms(self, clues: Column) -> Column:
+        return F.coalesce((self.split or _as_set)(clues[self.clue].cast("string")), F.array())
 
 
 @dataclass(frozen=True)
@@ -81,17 +84,18 @@ class Matches:
 class MatchSpace:
     """Questions and entries, each with a struct of ``clues``. An entry also has the ``answer`` that it stands for.
 
-    Repeated rows count once, and entries without an answer not at all.
+    Repeated rows count once, and entries without an answer not at all. Terms take many times the bytes of their
+    clues, so they are worked out after each join instead of being stored and shuffled.
     """
 
     def __init__(self, questions: DataFrame, entries: DataFrame, features: Mapping[str, Block | Overlap]):
         self._features = dict(sorted(features.items(), key=lambda named: isinstance(named[1], Overlap)))
         self._blocks = [feature for feature in self._features.values() if isinstance(feature, Block)]
         self._doubts = [feature.doubt for feature in self._features.values()]
-        self._entries = self._numbered(entries.where("answer IS NOT NULL").select("answer", "clues"), "entry")
-        self._members = self._in_blocks(self._entries.drop("clues"))
+        self._entries = _numbered(entries.where("answer IS NOT NULL").select("answer", "clues"), "entry")
+        self._members = self._in_blocks(self._entries)
         sizes = self._members.groupBy(*_BLOCK).agg(*_size_and_first())
-        asking = self._numbered(questions.select("clues"), "question")
+        asking = _numbered(questions.select("clues"), "question")
         self._branches = materialize(skew_join(self._in_blocks(asking).select("question", *_BLOCK), sizes, _BLOCK))
         rivals = F.expr("map_from_entries(collect_list(struct(block_no, size))) AS rivals")
         self._questions = materialize(asking.join(self._branches.groupBy("question").agg(rivals), "question"))
@@ -111,8 +115,8 @@ class MatchSpace:
         branches = skew_join(self._branches, labels, ["question"])
         sizes = branches.select(*_BLOCK, "size").distinct()
         # An entry has one lot for all its blocks, so a pair is drawn with the chance that its smallest block gives.
-        lot = F.pmod(F.xxhash64("answer", "terms"), F.lit(1 << 52)) / (1 << 52)
-        drawn = skew_join(self._members, sizes, _BLOCK).where(lot * F.col("size") < per_block)
+        lot = F.pmod(F.xxhash64("answer", "clues"), F.lit(1 << 52)) / (1 << 52)
+        drawn = skew_join(self._members.withColumn("lot", lot), sizes, _BLOCK).where(f"lot * size < {per_block}")
         right = skew_join(labels, self._entries.selectExpr("answer AS label", "entry"), ["label"])
         pairs = skew_join(branches, drawn.select(*_BLOCK, "entry"), _BLOCK).select(*right.columns).union(right)
         smallest = 1 / F.array_max(F.array(*list(self._features)[: len(self._blocks)]))
@@ -154,14 +158,13 @@ class MatchSpace:
         merit = (F.col("merit") / (_WEIGHT_STEPS * _UNITS_PER_STEP)).alias("merit")
         return Matches(self._questions.join(best, "question").select("clues", "answer", merit), comparisons)
 
-    def _numbered(self, rows: DataFrame, number: str) -> DataFrame:
-        """The distinct rows, each with a number and with the ``terms`` of every feature."""
-        terms = F.array(*(feature.terms() for feature in self._features.values()))
-        return materialize(rows.distinct().withColumns({number: F.monotonically_increasing_id(), "terms": terms}))
+    def _terms(self, clues: str) -> Column:
+        """For each feature, the terms in a struct of clues."""
+        return F.array(*(feature.terms(F.col(clues)) for feature in self._features.values()))
 
     def _in_blocks(self, rows: DataFrame) -> DataFrame:
-        keys = f"posexplode(transform(slice(terms, 1, {len(self._blocks)}), key -> get(key, 0))) AS (block_no, key)"
-        return rows.selectExpr("*", keys).where("key IS NOT NULL")
+        keys = F.array(*(block.key(F.col("clues")) for block in self._blocks))
+        return rows.select("*", F.posexplode(keys).alias(*_BLOCK)).where("key IS NOT NULL")
 
     def _is_settled(self, feature_no: int) -> Column:
         """Whether a feature is the same for all entries of the row's block, because it reads only the block's clues."""
@@ -183,7 +186,8 @@ class MatchSpace:
 
     def _index(self, large: DataFrame, units: list[int]) -> DataFrame:
         """The entries in every list of the large blocks that any question is in."""
-        members = skew_join(self._members, large.select(*_BLOCK).distinct(), _BLOCK, "left_semi")
+        members = skew_join(self._members.select("entry", *_BLOCK), large.select(*_BLOCK).distinct(), _BLOCK)
+        members = members.join(self._entries, "entry").withColumn("terms", once(self._terms("clues")))
         return self._in_lists(members, units).select("list", "answer", "entry", "n_terms")
 
     def _lists(self, large: DataFrame, index: DataFrame, units: list[int], small_block: int) -> DataFrame:
@@ -194,7 +198,8 @@ class MatchSpace:
             for no, doubt in enumerate(self._doubts)
         )
         settled = (F.when(self._is_settled(no), F.expr(gain)).otherwise(0) for no, gain in enumerate(if_equal))
-        branches = large.select("question", *_BLOCK).join(self._questions.drop("clues"), "question")
+        branches = large.select("question", *_BLOCK).join(self._questions, "question")
+        branches = branches.withColumn("terms", once(self._terms("clues")))
         branches = branches.withColumns({"settled": reduce(add, settled), "worth": F.array(*map(F.expr, worth))})
         # An entry that also shares a small block has been scored already.
         wanted = self._in_lists(branches, units).where(f"coalesce(rivals[feature_no] > {small_block}, true)")
@@ -225,8 +230,9 @@ class MatchSpace:
 
     def _compared(self, pairs: DataFrame, *kept: str) -> DataFrame:
         """The distinct pairs that share a block, with each feature as a fraction: ``shared_<n>`` over ``of_<n>``."""
-        pairs = skew_join(pairs.select("question", "entry", *kept).distinct(), self._entries.drop("clues"), ["entry"])
-        pairs = skew_join(pairs.withColumnRenamed("terms", "theirs"), self._questions, ["question"])
+        pairs = skew_join(pairs.select("question", "entry", *kept).distinct(), self._entries, ["entry"])
+        pairs = skew_join(pairs.withColumnRenamed("clues", "theirs"), self._questions, ["question"])
+        pairs = pairs.withColumn("terms", once(self._terms("clues"))).withColumn("theirs", once(self._terms("theirs")))
         numbers = range(len(self._features))
         shared = {f"shared_{no}": F.expr(f"size(array_intersect(terms[{no}], theirs[{no}]))") for no in numbers}
         either = [f"size(terms[{no}]) + size(theirs[{no}]) - shared_{no} + {self._doubts[no]}" for no in numbers]
@@ -244,7 +250,11 @@ class MatchSpace:
 
 
 def _as_set(value: Column) -> Column:
-    return F.array_compact(F.array(value))
+    return F.when(value.isNull(), F.array()).otherwise(F.array(value))
+
+
+def _numbered(rows: DataFrame, number: str) -> DataFrame:
+    return materialize(rows.distinct().withColumn(number, F.monotonically_increasing_id()))
 
 
 def _size_and_first() -> list[Column]:
