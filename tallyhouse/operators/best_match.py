@@ -36,6 +36,8 @@ _BUDGET_GROWTH = 8
 _WEIGHT_STEPS = 1 << 20
 _UNITS_PER_STEP = 1 << 16
 
+_LOTS = 1 << 52
+
 _BLOCK = ["block_no", "key"]
 
 
@@ -93,7 +95,9 @@ class MatchSpace:
         self._blocks = [feature for feature in self._features.values() if isinstance(feature, Block)]
         self._doubts = [feature.doubt for feature in self._features.values()]
         self._entries = _numbered(entries.where("answer IS NOT NULL").select("answer", "clues"), "entry")
-        self._members = self._in_blocks(self._entries)
+        # Stored, the members have a true size. Estimated from the entries, they could be broadcast when too large.
+        lot = F.pmod(F.xxhash64("answer", "clues"), F.lit(_LOTS))
+        self._members = materialize(self._in_blocks(self._entries.withColumn("lot", lot)).drop("clues"))
         sizes = self._members.groupBy(*_BLOCK).agg(*_size_and_first())
         asking = _numbered(questions.select("clues"), "question")
         self._branches = materialize(skew_join(self._in_blocks(asking).select("question", *_BLOCK), sizes, _BLOCK))
@@ -115,8 +119,7 @@ class MatchSpace:
         branches = skew_join(self._branches, labels, ["question"])
         sizes = branches.select(*_BLOCK, "size").distinct()
         # An entry has one lot for all its blocks, so a pair is drawn with the chance that its smallest block gives.
-        lot = F.pmod(F.xxhash64("answer", "clues"), F.lit(1 << 52)) / (1 << 52)
-        drawn = skew_join(self._members.withColumn("lot", lot), sizes, _BLOCK).where(f"lot * size < {per_block}")
+        drawn = skew_join(self._members, sizes, _BLOCK).where(f"lot / {_LOTS} * size < {per_block}")
         right = skew_join(labels, self._entries.selectExpr("answer AS label", "entry"), ["label"])
         pairs = skew_join(branches, drawn.select(*_BLOCK, "entry"), _BLOCK).select(*right.columns).union(right)
         smallest = 1 / F.array_max(F.array(*list(self._features)[: len(self._blocks)]))
