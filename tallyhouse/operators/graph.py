@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import many_to_many_join, pairs_per_task, skew_join
-from tallyhouse.scratch import Pile, materialize
+from tallyhouse.scratch import Pile, materialize, materialize_counting
 
 # Writing the state costs more than a step along the edges, so a pass takes several.
 _STEPS_PER_PASS = 4
@@ -72,12 +72,15 @@ def strong_components(edges: DataFrame) -> DataFrame:
     for attempt in count():
         remaining, size = _trimmed(remaining)
         if not size:
-            return _named_after_smallest(numbers.join(reduce(DataFrame.union, finished), "id", "left"))
-        labels = _first_relatives(remaining, attempt)
+            break
+        labels, rootless = materialize_counting(_first_relatives(remaining, attempt), "root IS NULL")
         finished.append(labels.where("root IS NOT NULL").drop("kind"))
+        if not rootless:
+            break
         unfinished = labels.where("root IS NULL").drop("root")
         alike = skew_join(remaining, unfinished.toDF("a", "kind"), ["a"])
         remaining = skew_join(alike, unfinished.toDF("b", "kind"), ["b", "kind"]).select("a", "b")
+    return _named_after_smallest(numbers.join(reduce(DataFrame.union, finished), "id", "left"))
 
 
 def longest_path_depths(edges: DataFrame) -> DataFrame:
@@ -103,8 +106,8 @@ def longest_path_depths(edges: DataFrame) -> DataFrame:
         state = best_of(sent_along(routes, state), f"if(is_jump, {extended}, {fresh})")
         for _ in range(_STEPS_PER_PASS - 1):
             state = best_of(sent_along(links, state), extended)
-        state = materialize(state)
-        if state.where("changed").isEmpty():
+        state, changes = materialize_counting(state, "changed")
+        if not changes:
             return state.select("node", "depth")
 
 
@@ -143,15 +146,15 @@ def _trimmed(edges: DataFrame) -> tuple[DataFrame, int]:
 
     That is repeated while it removes a quarter of the edges, so all passes together cost a few times the first.
     """
-    edges = materialize(edges)
-    before, size = math.inf, edges.count()
+    edges, size = materialize_counting(edges)
+    before = math.inf
     while 0 < size <= 0.75 * before:
         ends = edges.selectExpr("stack(2, a, true, b, false) AS (node, leaves)")
         inner = ends.groupBy("node").agg(F.expr("min(leaves) < max(leaves) AS is_inner")).where("is_inner")
         for end in ("a", "b"):
             edges = skew_join(edges, inner.selectExpr(f"node AS {end}"), [end], "left_semi")
-        edges = materialize(edges)
-        before, size = size, edges.count()
+        before = size
+        edges, size = materialize_counting(edges)
     return edges, size
 
 
@@ -163,7 +166,7 @@ def _first_relatives(edges: DataFrame, attempt: int) -> DataFrame:
     ranks = {f"rank_{order}": f"xxhash64({attempt}, {order}, node div 2)" for order in range(_RANDOM_ORDERS)}
     firsts = f"array({', '.join(ranks)})"
     agreements = f"transform(ancestors, (rank, i) -> if(rank = descendants[i], array({attempt}, i, rank), NULL))"
-    return materialize(
+    return (
         _spread_minimums(both_ways, ranks)
         .groupBy(F.expr("node div 2 AS id"))
         .agg(
@@ -207,6 +210,6 @@ def _spread_minimums(edges: DataFrame, starts: Mapping[str, str]) -> DataFrame:
             offers = skew_join(step_links, values.selectExpr("node AS src", *starts), ["src"])
             values = offers.groupBy("node").agg(*least, F.expr(changed).alias("changed"))
         further = skew_join(far_links, state.selectExpr("node AS src", "far"), ["src"])
-        state = materialize(values.join(further.select("node", "far"), "node"))
-        if state.where("changed").isEmpty():
+        state, changes = materialize_counting(values.join(further.select("node", "far"), "node"), "changed")
+        if not changes:
             return state.select("node", *starts)

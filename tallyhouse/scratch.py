@@ -7,7 +7,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.sources.folders import Folder
 
@@ -62,6 +63,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """The rows as ``materialize`` returns them, and how many satisfy a SQL ``condition``.
+
+    They are counted while they are written, which spares a loop one scan per pass.
+    """
+    observation = Observation()
+    written = materialize(rows.observe(observation, F.count(F.when(F.expr(condition), 1)).alias("rows")))
+    return written, observation.get["rows"]
+
+
 class Pile:
     """Rows that a loop adds to, pass by pass. A pass writes only its own, and every few are merged into one table."""
 
