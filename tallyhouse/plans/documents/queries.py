@@ -1,6 +1,7 @@
 """Document jobs and reports, run on a warehouse folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.spread import widen
 from tallyhouse.plans.documents import jobs, pages, pdf, structure
@@ -27,6 +28,14 @@ def document_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.read().select("filename", "info")
 
 
+def pdf_document_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the PDF permits as clean documents. Each file has a row with its outcome and, if it was loaded, its text."""
+    documents, skipped = scratch_table(spark, "documents"), scratch_table(spark, "skipped-files")
+    jobs.ingest_documents(widen(read_input(spark, data_dir, "permit_pdfs")), documents, skipped, decoder=pdf.PDF)
+    loaded = documents.read().withColumn("outcome", F.lit(structure.LOADED))
+    return skipped.read().unionByName(loaded, allowMissingColumns=True)
+
+
 def page_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wrapped lines of each page rejoined into segments."""
     return structure.page_segments(_pages(spark, data_dir))
