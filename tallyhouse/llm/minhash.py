@@ -12,6 +12,9 @@ from tallyhouse.llm.batches import Words, hashes, offsets, pieces, places, scram
 
 _SHINGLES_AT_ONCE = 2048
 
+# A set has a word of 64 parity bits for at most this many shingles, so that few differences cancel each other.
+_SHINGLES_PER_WORD = 8
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -71,6 +74,14 @@ class Likeness:
             alive, matches = alive[matches >= least], matches[matches >= least]
         return alive
 
+    def may_be_linked(self, differing_bits: np.ndarray, summed_sizes: np.ndarray) -> np.ndarray:
+        """For each pair, whether its differing parity bits leave a link possible. No linked pair is ever refused.
+
+        Each such bit takes a shingle that only one set has, and linked sets have at most (a + b) (1 - t) / (1 + t).
+        """
+        unshared = np.bitwise_count(differing_bits).sum(axis=1, dtype=np.int64)
+        return (100 + self.min_percent) * unshared <= (100 - self.min_percent) * summed_sizes
+
     def are_linked(self, one: np.ndarray, other: np.ndarray) -> bool:
         """Whether two whole shingle sets, neither of them empty, reach the threshold."""
         merged = np.sort(np.concatenate([one, other]))
@@ -90,3 +101,17 @@ def signature(shingles: np.ndarray, permutations: np.ndarray) -> bytes:
 def signature_matrix(signatures: pa.Array) -> np.ndarray:
     """One or more stored signatures as the rows of a matrix."""
     return np.frombuffer(b"".join(signatures.to_pylist()), np.uint32).reshape(len(signatures), -1)
+
+
+def parity_bits(shingles: np.ndarray) -> bytes:
+    """A power of two of 64-bit words, in which each shingle has flipped one bit."""
+    words = np.zeros(1 << (len(shingles) // _SHINGLES_PER_WORD).bit_length(), np.uint64)
+    np.bitwise_xor.at(words, (shingles >> 6) % len(words), np.uint64(1) << (shingles & 63))
+    return words.tobytes()
+
+
+def parity_matrix(parities: pa.Array) -> np.ndarray:
+    """One or more sets' parity bits as the rows of a matrix. Longer ones are folded to the length of the shortest."""
+    rows = [np.frombuffer(own, np.uint64) for own in parities.to_pylist()]
+    width = min(map(len, rows))
+    return np.stack([np.bitwise_xor.reduce(own.reshape(-1, width)) for own in rows])

@@ -5,32 +5,40 @@ pair is dropped as soon as the posterior says that it will not reach the thresho
 verified on their whole shingle sets (Satuluri and Parthasarathy, "Bayesian locality sensitive hashing for
 fast similarity search", 2012).
 
-A bucket may hold a third of the corpus, so its pairs are never listed. Four steps empty it instead, and none
+A bucket may hold a third of the corpus, so its pairs are never listed. Five steps empty it instead, and none
 of them loses a link that would join two classes:
 
 1. Documents with equal sets become one node.
 2. Each member of a bucket is tested against the bucket's most central member. That joins most near copies.
 3. A member leaves if too few of its shingles occur in any other class. That clears buckets that only a
    shared passage has filled.
-4. The members that are still outside their bucket's largest class are tested against the others, block by
-   block. Only this step grows faster than its input, and the blocks spread it over the cluster.
+4. The members of a crowded bucket look for partners by their rarest shingles instead, where that gives fewer.
+   That clears buckets that a template has filled.
+5. Those that still look for partners are compared with the others, block by block, by their sketches alone. Only
+   this step grows faster than its input, and the blocks spread it over the cluster. A text is fetched only where
+   a pair of it survives, and then once for all such pairs of the two blocks.
 """
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tallyhouse.llm.frames import Stored, look_up, store, unused_name
-from tallyhouse.llm.minhash import Likeness, signature, signature_matrix
+from tallyhouse.llm.minhash import Likeness, parity_bits, parity_matrix, signature, signature_matrix
+from tallyhouse.llm.prefix_lists import rare_prefixes, split_crowded_buckets
 from tallyhouse.operators.graph import connected_components
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.scratch import materialize
 from tallyhouse.session import shuffle_partitions
 
 _SKETCH = pa.struct([("size", pa.int64()), ("digest", pa.binary()), ("signature", pa.binary())])
+_SHINGLED = pa.struct([("set", pa.list_(pa.int64())), ("parity", pa.binary())])
+
+# Two blocks of a bucket that one task compares.
+_MEETING = ["bucket", "low", "high"]
 
 # A member with this many shingles or fewer takes one place in a block, and a longer one takes more.
 _SHINGLES_PER_PLACE = 2_000
@@ -112,8 +120,11 @@ def _link(nodes: DataFrame, documents: DataFrame, likeness: Likeness, block_size
     first = store(connected_components(pivot_links))
     others = look_up(members.where("node != pivot").drop("pivot"), first, ["node"], "left")
     unsettled = _in_mixed_buckets(others.withColumn("component", F.coalesce("component", "node")))
-    hopeful = _in_mixed_buckets(_with_enough_in_common(unsettled, details, likeness))
-    block_links = materialize(_verify_blocks(_deal_into_blocks(hopeful, block_size), details, likeness))
+    sets = _shingled(unsettled, details, likeness)
+    prefixes = rare_prefixes(sets, likeness.min_percent)
+    hopeful = _in_mixed_buckets(_with_enough_in_common(unsettled, prefixes, likeness))
+    dealt = _deal_into_blocks(split_crowded_buckets(hopeful, prefixes), block_size)
+    block_links = materialize(_verify_blocks(_prune_blocks(dealt, sets, likeness), details, likeness))
     if block_links.isEmpty():
         return first
     second = store(connected_components(block_links))
@@ -166,23 +177,24 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
     return look_up(members, store(mixed.select("bucket")), ["bucket"])
 
 
-def _with_enough_in_common(members: DataFrame, details: DataFrame, likeness: Likeness) -> DataFrame:
+def _shingled(members: DataFrame, details: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each ``node`` among the members with its ``component``, ``signature``, whole ``set`` and ``parity`` bits."""
+
+    @F.arrow_udf(from_arrow_type(_SHINGLED))
+    def shingled(texts: pa.Array) -> pa.Array:
+        return pa.array([(own.view(np.int64), parity_bits(own)) for own in likeness.shingle_sets(texts)], _SHINGLED)
+
+    nodes = look_up(details, store(members.select("node", "component").distinct()), ["node"])
+    return materialize(nodes.withColumn("own", shingled("text")).select("node", "component", "signature", "own.*"))
+
+
+def _with_enough_in_common(members: DataFrame, prefixes: DataFrame, likeness: Likeness) -> DataFrame:
     """The members that could still be linked to another component in their bucket.
 
     Linked sets of sizes a and b have at least (a + b) t / (1 + t) shingles in common, and b is at least t a. A
     member has no more in common with another component than it has shingles that occur outside its own.
     """
-
-    @F.arrow_udf("array<bigint>")
-    def shingle_set(texts: pa.Array) -> pa.Array:
-        return pa.array([own.view(np.int64) for own in likeness.shingle_sets(texts)], pa.list_(pa.int64()))
-
-    nodes = store(members.select("node", "component").distinct())
-    sets = look_up(details.select("node", "text"), nodes, ["node"]).withColumn("set", shingle_set("text"))
-    shingles = materialize(sets.drop("text")).selectExpr("node", "component", "explode(set) AS shingle")
-    crossing = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("crosses"))
-    in_common = skew_join(shingles, crossing.where("crosses"), ["shingle"]).groupBy("node").count()
-
+    in_common = prefixes.groupBy("node").agg(F.max("rest").alias("count"))
     percent = likeness.min_percent
     hopeful = look_up(members, store(in_common), ["node"]).where(f"100 * count >= {percent} * size")
     smallest = store(hopeful.groupBy("bucket").agg(F.min("size").alias("smallest")))
@@ -193,59 +205,87 @@ def _with_enough_in_common(members: DataFrame, details: DataFrame, likeness: Lik
 def _deal_into_blocks(members: DataFrame, block_size: int) -> DataFrame:
     """Each member with its ``block``, once for every pair of blocks (``low``, ``high``) that this one is in.
 
-    A bucket's first blocks hold the members outside its largest component. They meet all blocks, while the
-    blocks of that component need not meet each other.
+    The members of a bucket's largest component need not meet each other, and neither need those that do not ask.
+    The larger of these two groups fills the inner blocks. All others fill the outer blocks, which meet every block.
+    A bucket that fits into one block is not cut.
     """
-    places = F.sum(F.greatest(F.col("size") / _SHINGLES_PER_PLACE, F.lit(1))).alias("places")
+    weight, room = f"greatest(size, {_SHINGLES_PER_PLACE})", block_size * _SHINGLES_PER_PLACE
+    inner_weight = "greatest(max(weight), sum(idle))"
     layouts = (
         members.groupBy("bucket", "component")
-        .agg(places)
+        .agg(F.expr(f"sum({weight}) AS weight"), F.expr(f"sum(if(asks, 0, {weight})) AS idle"))
         .groupBy("bucket")
         .agg(
-            F.expr("max(struct(places, component)).component AS largest"),
-            F.expr(f"ceil((sum(places) - max(places)) / {block_size}) AS outer_blocks"),
-            F.expr(f"ceil(max(places) / {block_size}) AS inner_blocks"),
+            F.expr("if(max(weight) >= sum(idle), max(struct(weight, component)).component, NULL) AS largest"),
+            F.expr(f"ceil((sum(weight) - {inner_weight}) / {room}) AS outer_blocks"),
+            F.expr(f"if(sum(weight) > {room}, ceil({inner_weight} / {room}), 0) AS inner_blocks"),
         )
+        .where("outer_blocks > 0")
     )
+    is_inner = "inner_blocks > 0 AND coalesce(component = largest, NOT asks)"
     inner, outer = "outer_blocks + pmod(xxhash64(node), inner_blocks)", "pmod(xxhash64(node), outer_blocks)"
-    partners = "sequence(0, outer_blocks - 1 + if(component = largest, 0, inner_blocks))"
+    partners = f"sequence(0, outer_blocks - 1 + if({is_inner}, 0, inner_blocks))"
     return (
         look_up(members, store(layouts), ["bucket"])
-        .selectExpr("*", f"if(component = largest, {inner}, {outer}) AS block", f"explode({partners}) AS partner")
+        .selectExpr("*", f"if({is_inner}, {inner}, {outer}) AS block", f"explode({partners}) AS partner")
         .selectExpr(*members.columns, "block", "least(block, partner) AS low", "greatest(block, partner) AS high")
     )
 
 
-def _verify_blocks(dealt: DataFrame, details: DataFrame, likeness: Likeness) -> DataFrame:
-    """Pairs of components (``src``, ``dst``) with a link between two blocks that meet."""
+def _prune_blocks(dealt: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each meeting's members that are in a surviving pair, with a ``slot`` and one bit per slot for ``partners``."""
     least_matches = likeness.least_matches()
+    passed_on = [*_MEETING, "node", "component"]
 
-    def verify(meeting: pa.Table) -> pa.Table:
-        links = sorted(_links_between_blocks(meeting, likeness, least_matches))
-        return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["src", "dst"])
+    def prune(meeting: pa.Table) -> pa.Table:
+        pairs = _surviving_pairs(meeting, likeness, least_matches)
+        paired = np.flatnonzero(pairs.any(axis=0) | pairs.any(axis=1))
+        partners = pa.array(map(bytes, np.packbits(pairs[np.ix_(paired, paired)], axis=1)), pa.binary())
+        members = meeting.select(passed_on).take(paired)
+        return members.append_column("slot", pa.array(np.arange(len(paired)))).append_column("partners", partners)
 
-    keys = ["bucket", "band", "low", "high"]
-    meetings = skew_join(dealt, details, ["node"]).repartition(shuffle_partitions(dealt.sparkSession), *keys)
-    return meetings.groupBy(*keys).applyInArrow(verify, "src bigint, dst bigint")
+    columns = "".join(f"{name} bigint, " for name in passed_on) + "slot bigint, partners binary"
+    return materialize(_meetings(dealt, sets.select("node", "signature", "parity")).applyInArrow(prune, columns))
 
 
-def _links_between_blocks(meeting: pa.Table, likeness: Likeness, least_matches: np.ndarray) -> set[tuple[int, int]]:
+def _surviving_pairs(meeting: pa.Table, likeness: Likeness, least_matches: np.ndarray) -> np.ndarray:
+    """A matrix over a meeting's members that marks, one way round, the candidates that their sketches leave open."""
     band, low, high = (meeting[name][0].as_py() for name in ("band", "low", "high"))
-    blocks, components = meeting["block"].to_numpy(), meeting["component"].to_numpy()
-    signatures = signature_matrix(meeting["signature"])
-    earlier_bands = signatures.reshape(len(meeting), likeness.bands, -1)[:, :band]
-    links, sets = set(), []
+    blocks, components, sizes, asks = (meeting[name].to_numpy() for name in ("block", "component", "size", "asks"))
+    signatures, parities = signature_matrix(meeting["signature"]), parity_matrix(meeting["parity"])
+    bands = signatures.reshape(len(meeting), likeness.bands, -1)
+    pairs = np.zeros((len(meeting), len(meeting)), bool)
     for one in np.flatnonzero(blocks == low):
         is_apart = components > components[one] if low == high else components != components[one]
-        others = np.flatnonzero((blocks == high) & is_apart)
-        # A pair that shares several buckets is left to the first of them.
-        others = others[~(earlier_bands[others] == earlier_bands[one]).all(axis=2).any(axis=1)]
-        if not len(others):
-            continue
-        own = np.broadcast_to(signatures[one], (len(others), signatures.shape[1]))
-        for other in others[likeness.survivors(own, signatures[others], least_matches)]:
-            sets = sets or list(likeness.shingle_sets(meeting["text"].combine_chunks()))
-            link = (components[one], components[other])
-            if link not in links and likeness.are_linked(sets[one], sets[other]):
-                links.add(link)
-    return links
+        others = np.flatnonzero((blocks == high) & is_apart & (asks | asks[one]))
+        shared = (bands[others] == bands[one]).all(axis=2)
+        # A pair from a list is a candidate if it shares any bucket. One that shares several is left to the first.
+        others = others[shared.any(axis=1) if band is None else ~shared[:, :band].any(axis=1)]
+        if len(others):
+            own = np.broadcast_to(signatures[one], (len(others), signatures.shape[1]))
+            others = others[likeness.survivors(own, signatures[others], least_matches)]
+            pairs[one, others] = likeness.may_be_linked(parities[others] ^ parities[one], sizes[others] + sizes[one])
+    return pairs
+
+
+def _verify_blocks(survivors: DataFrame, details: DataFrame, likeness: Likeness) -> DataFrame:
+    """Linked components (``src``, ``dst``): per meeting, just enough pairs to join all that its links join."""
+
+    def verify(meeting: pa.Table) -> pa.Table:
+        meeting = meeting.sort_by("slot")
+        sets = list(likeness.shingle_sets(meeting["text"].combine_chunks()))
+        components, links = meeting["component"].to_numpy().copy(), []
+        for one, partners in enumerate(meeting["partners"].to_pylist()):
+            for other in np.flatnonzero(np.unpackbits(np.frombuffer(partners, np.uint8))):
+                if components[one] != components[other] and likeness.are_linked(sets[one], sets[other]):
+                    links.append((components[one], components[other]))
+                    components[components == components[other]] = components[one]
+        return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["src", "dst"])
+
+    return _meetings(survivors, details.select("node", "text")).applyInArrow(verify, "src bigint, dst bigint")
+
+
+def _meetings(members: DataFrame, details: DataFrame) -> GroupedData:
+    """The members of each meeting with their ``details``, in all tasks, as even few bytes may be much work."""
+    joined = skew_join(members, details, ["node"])
+    return joined.repartition(shuffle_partitions(members.sparkSession), *_MEETING).groupBy(*_MEETING)

@@ -9,7 +9,7 @@ import pytest
 
 from tallyhouse.llm import near_duplicates
 from tallyhouse.llm.frames import BROADCAST_ROWS_SETTING
-from tallyhouse.llm.minhash import Likeness, signature, signature_matrix
+from tallyhouse.llm.minhash import Likeness, parity_bits, parity_matrix, signature, signature_matrix
 from tallyhouse.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from tests.llm.corpora import ODD_TEXTS, VERY_LONG, documents_of, prose, with_clutter, words_of
 from tests.support import assert_same_rows, frame, settings
@@ -35,6 +35,15 @@ def edited(draw: random.Random, words: list[str], edits: int) -> list[str]:
     return words
 
 
+def from_template(draw: random.Random, copies: int, choices: int) -> list[list[str]]:
+    """One text of 250 words, with one of so many ``choices`` filled in at each of ten places."""
+    template = prose(draw, 250)
+    return [
+        [f"choice{draw.randrange(choices)}" if place % 25 == 12 else word for place, word in enumerate(template)]
+        for _ in range(copies)
+    ]
+
+
 @pytest.fixture(scope="module")
 def hard_texts() -> list[str | None]:
     """Edited copies without their original, a drifting chain, a shared passage, and pairs at the threshold."""
@@ -77,6 +86,43 @@ def test_large_groups_are_settled_without_comparing_their_members(spark, monkeyp
     assert compared == [0]
 
 
+def test_templated_texts_of_unequal_lengths_lose_no_link(spark):
+    draw = random.Random(2)
+    texts = [" ".join(words[: draw.randint(225, 250)]) for words in from_template(draw, 400, 25)]
+    expected = all_pairs_classes(texts)
+    assert 50 < sum(kept for *_, kept in expected) < 350
+    assert_same_rows(near_duplicate_classes(documents_of(spark, texts), block_size=32), expected)
+
+
+def test_templated_texts_are_dealt_and_fetched_a_few_times_however_many_they_are(spark, monkeypatch):
+    sizes, prune = {}, near_duplicates._prune_blocks
+
+    def recording(dealt, *others):
+        survivors = prune(dealt, *others)
+        sizes.update(sketches=dealt.count(), texts=survivors.count())
+        return survivors
+
+    monkeypatch.setattr(near_duplicates, "_prune_blocks", recording)
+    for copies in (1_000, 4_000):
+        near_duplicate_classes(documents_of(spark, map(" ".join, from_template(random.Random(3), copies, 200))))
+        assert 0 < sizes["sketches"] <= 15 * copies
+        assert sizes["texts"] <= copies
+
+
+@pytest.mark.parametrize("size", [4, 64, 68, 1_000, 40_000])
+def test_parity_bits_refuse_no_pair_at_the_threshold(size):
+    for whole in np.random.default_rng(size).integers(2**64, size=(20, size), dtype=np.uint64):
+        part = whole[: size * 3 // 4]
+        one, other = parity_matrix(pa.array([parity_bits(whole), parity_bits(part)]))
+        assert Likeness().may_be_linked(np.array([one ^ other]), np.array([size + len(part)])).all()
+
+
+def test_parity_bits_refuse_near_misses_that_the_posterior_keeps():
+    for whole in np.random.default_rng(0).integers(2**64, size=(50, 1_000), dtype=np.uint64):
+        one, other = parity_matrix(pa.array([parity_bits(whole[:850]), parity_bits(whole[150:])]))
+        assert not Likeness().may_be_linked(np.array([one ^ other]), np.array([1_700])).any()
+
+
 @pytest.mark.parametrize(("shared", "least", "most"), [(150, 1, 1), (60, 0, 0)])
 def test_the_posterior_keeps_pairs_at_the_threshold_and_drops_distant_ones(shared, least, most):
     likeness, random_numbers = Likeness(), np.random.default_rng(0)
