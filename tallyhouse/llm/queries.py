@@ -15,8 +15,9 @@ from tallyhouse.llm.sharding import assign_shards
 from tallyhouse.llm.tables import in_fold, read_table
 from tallyhouse.llm.token_store import TokenStore
 from tallyhouse.llm.urls import fit_url_model, judge_urls, with_rules
+from tallyhouse.llm.words import word_count
 from tallyhouse.operators.spread import widen
-from tallyhouse.scratch import scratch_folder
+from tallyhouse.scratch import materialize, scratch_folder
 
 
 def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +42,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words of each document to take so that the sources meet their weights."""
     documents = read_table(spark, data_dir, "documents")
-    mixed = mix(documents, recipe.source_weights(documents))
+    sized = materialize(documents.select("doc_id", "source", word_count("text").alias("size")))
+    mixed = mix(sized, recipe.source_weights(sized), size=F.col("size"))
     return mixed.selectExpr("doc_id", "size", "source_size", "target", "copies * size AS taken", "source", "copies")
 
 
