@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.llm.manifest import Coverage
 from tallyhouse.llm.quality import fit_quality_model, with_quality
 from tallyhouse.llm.tables import in_fold
-from tallyhouse.llm.tokenization import JsonTokenizer, PieceTokenizer, Tokenizer
+from tallyhouse.llm.tokenization import JsonTokenizer, PieceTokenizer, Tokenizer, WordEndTokenizer
 from tallyhouse.llm.urls import Rule
 from tallyhouse.operators.ordered import row_number, scan
 from tallyhouse.scratch import materialize
@@ -36,7 +36,7 @@ END_ID = 2
 
 def training_tokenizer(folder: str | None = None) -> Tokenizer:
     """The tokenizer that the token files are written with."""
-    return JsonTokenizer.load("word_bpe_49k.json", folder, by_word=True)
+    return WordEndTokenizer.load("word_bpe_49k.json", folder, by_word=True)
 
 
 def aligned_tokenizers(folder: str | None = None) -> tuple[Tokenizer, Tokenizer]:

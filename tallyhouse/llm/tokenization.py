@@ -4,11 +4,12 @@ The file is read on the driver and travels with the job, so executors need not h
 """
 
 import os
+import string
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
 from dataclasses import dataclass, field, fields
 from functools import cached_property
-from itertools import chain, count, repeat
+from itertools import chain, compress, count, repeat
 from pathlib import Path
 from typing import Self
 
@@ -27,11 +28,16 @@ _MEMORY_BYTES = 160 << 20
 _BYTES_PER_WORD = 120
 
 _TEXTS_PER_CALL = 4096
+_WORDS_PER_TEXT = 256
 
 # In UTF-8, these lead the two-byte and the three-byte characters among which there is white space or U+2581.
 _SPACE_LEADS_OF_TWO = [0xC2]
 _SPACE_LEADS_OF_THREE = [0xE1, 0xE2, 0xE3]
 
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_PUNCTUATION = np.isin(np.arange(256), list(b'.,;:!?)"'))
+_LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+
 
 @dataclass(frozen=True)
 class Tokenizer(ABC):
@@ -61,11 +67,17 @@ class Tokenizer(ABC):
         texts = texts.fill_null("")
         if not self.by_word:
             return self._encode_all(texts.to_pylist())
-        words, first_words = _cut_into_words(texts)
+        words, first_words = self._cut(texts)
         distinct = words.dictionary_encode()
         ids = self._memory.recall(distinct.dictionary, self).take(distinct.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
 
+    def _cut(self, texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
+        return _cut_into_words(texts)
+
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        return self._encode_all(words)
+
     def _encode_all(self, texts: list[str]) -> pa.ListArray:
         parts = [pa.array([], pa.list_(pa.int32()))]
         for start in range(0, len(texts), _TEXTS_PER_CALL):
@@ -113,6 +125,48 @@ class JsonTokenizer(Tokenizer):
         return library
 
 
+@dataclass(frozen=True)
+class WordEndTokenizer(JsonTokenizer):
+    """A ``.json`` file like CLIP's, in which a suffix marks the last token of every word.
+
+    Here ``by_word`` also promises that case and white space make no difference to the ids, and that punctuation ends
+    a word. "Cat", "cat," and "cat" are then encoded only once, and many words are handed over as one text.
+    """
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
+        data, bounds = bytes_and_bounds(after_a_space(texts))
+        marks = np.flatnonzero(_IS_PUNCTUATION[data])
+        marks = marks[_IS_LETTER[data[marks - 1]]]
+        data, bounds = np.insert(data, marks, ord(" ")), bounds + np.searchsorted(marks, bounds)
+        data[data == ord("\n")] = ord(" ")
+        cuts = np.append(np.flatnonzero(data == ord(" ")), len(data))
+        # A capital before a combining mark must stay, since the small letter may compose with it differently.
+        initials = cuts[cuts < len(data) - 2] + 1
+        initials = initials[data[initials + 1] < 0x80]
+        data[initials] = _LOWER_CASE[data[initials]]
+        return cut_bytes(data, cuts), np.searchsorted(cuts, bounds)
+
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        is_plain = np.fromiter(map(str.isalpha, words), bool, len(words))
+        plain, parts = list(compress(words, is_plain)), [self._encode_all(list(compress(words, ~is_plain)))]
+        for start in range(0, len(plain), _WORDS_PER_TEXT):
+            parts.append(self._encode_together(plain[start : start + _WORDS_PER_TEXT]))
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(is_plain, stable=True), stable=True))
+
+    def _encode_together(self, words: list[str]) -> pa.ListArray:
+        """The ids of words of letters. Each has at least one last token, so as many of those as words is one each."""
+        (found,) = self._encode_each([" ".join(words)])
+        ids = np.array(found, np.int32)
+        ends = np.flatnonzero(self._is_last[ids]) + 1
+        return lists(np.diff(ends, prepend=0), ids) if len(ends) == len(words) else self._encode_all(words)
+
+    @cached_property
+    def _is_last(self) -> np.ndarray:
+        suffix = self._library.model.end_of_word_suffix
+        entries = map(self._library.id_to_token, range(self._library.get_vocab_size()))
+        return np.array([entry.endswith(suffix) for entry in entries])
+
+
 @dataclass(frozen=True)
 class PieceTokenizer(Tokenizer):
     """A ``.model`` file of SentencePiece, which itself puts a space before every text."""
@@ -146,7 +200,7 @@ class _WordMemory:
         places = np.fromiter(map(self._places.get, spelled, repeat(-1)), np.int64, len(spelled))
         new = spelled[places < 0].tolist()
         places[places < 0] = len(self._ids) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, tokenizer._encode_all([word[1:].decode() for word in new])])
+        ids = pa.concat_arrays([self._ids, tokenizer._encode_words([word[1:].decode() for word in new])])
         if 2 * ids.nbytes + _BYTES_PER_WORD * len(ids) <= _MEMORY_BYTES:
             self._places.update(zip(new, count(len(self._ids))))
             self._ids = ids

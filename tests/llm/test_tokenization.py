@@ -1,6 +1,7 @@
 """Encoding word by word against encoding whole texts, and compressed bitmaps against sets."""
 
 from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from tests.llm.corpora import ODD_TEXTS
 from tests.llm.plain_tokenizers import TRICKY_TEXTS, byte_ids, piece_ids, word_ids
 
 PARTS = st.sampled_from([*"     \n\t\r \u0085  　▁́'sé汉1.A", "the", "<|endoftext|>"])
+MARKS_AND_CAPITALS = st.sampled_from([*'.,;:!?)("-<|>IJSTİΣ\u0307\u030c\u0308\u0338', "The", "<|ENDOFTEXT|>"])
 
 
 @pytest.fixture(scope="module")
@@ -27,6 +29,34 @@ def test_any_texts_get_the_ids_that_they_get_whole(tokenizers, texts):
         assert tokenizer.encode(pa.array(["x", *texts], pa.string())[1:]).to_pylist() == list(map(plain, texts))
 
 
+@settings(max_examples=500, deadline=None)
+@given(texts=st.lists(st.lists(PARTS | MARKS_AND_CAPITALS).map("".join), max_size=8))
+def test_parting_words_from_punctuation_and_capitals_keeps_the_ids(tokenizers, texts):
+    tokenizer, plain = tokenizers[0]
+    assert tokenizer.encode(pa.array(texts, pa.string())).to_pylist() == list(map(plain, texts))
+
+
+def test_a_word_is_encoded_once_in_all_its_forms_and_together_with_others(monkeypatch):
+    words = ["".join(letters) for letters in product("abcdefghij", repeat=3)]
+    texts = [f"{word.title()} {word}, {word}.\n{word}!\n\n{word}" for word in words]
+    handed, encode_each = [], tokenization.JsonTokenizer._encode_each
+
+    def recorded(tokenizer: tokenization.JsonTokenizer, parts: list[str]):
+        handed.extend(parts)
+        return encode_each(tokenizer, parts)
+
+    monkeypatch.setattr(tokenization.JsonTokenizer, "_encode_each", recorded)
+    assert recipe.training_tokenizer().encode(pa.array(texts)).to_pylist() == list(map(word_ids, texts))
+    assert sorted(" ".join(handed).split()) == sorted([*words, *",.!"])
+    assert len(handed) < len(words) / 50
+
+
+def test_letters_that_normalise_into_two_words_do_not_shift_their_neighbours():
+    # NFC turns U+0958 into a letter and a mark, which this vocabulary ends one by one.
+    texts = ["before", "a\u0958b", "after"]
+    assert recipe.training_tokenizer().encode(pa.array(texts)).to_pylist() == list(map(word_ids, texts))
+
+
 @pytest.mark.parametrize("by_word", [True, False])
 def test_the_ids_depend_neither_on_cutting_nor_on_a_full_memory(tokenizers, monkeypatch, by_word):
     monkeypatch.setattr(tokenization, "_MEMORY_BYTES", 2_000)
