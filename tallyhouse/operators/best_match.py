@@ -8,10 +8,12 @@ is below the best score so far are never opened (after Turtle and Flood, "Query
 optimizations", 1995, and Xiao, Wang, Lin and Shang, "Top-k set similarity joins", 2009).
 
 So a question with a good partner costs a few comparisons in a block of any size. Only one that is about equally
-unlike all the entries of a block has to be compared with many of them.
+unlike all the entries of a block has to be compared with many of them. Those pairs are judged in the task that forms
+them, most by their bits alone (after Sandes, Teodoro and Melo, "Bitmap filter", 2017), so what is shuffled and stored
+goes by the questions and entries of the opened lists, not by their product.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.binding import once
 from tallyhouse.functions.text import compound_key
 from tallyhouse.operators.joins import many_to_many_join, skew_join
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import materialize, materialize_counting
 
 # A block of up to this many entries is cheaper to score than to index.
 SMALL_BLOCK = 16
@@ -38,7 +40,11 @@ _UNITS_PER_STEP = 1 << 16
 
 _LOTS = 1 << 52
 
-_BLOCK = ["block_no", "key"]
+# A block goes by two independent hashes of its clues, 96 bits in all, which take far fewer bytes than the clues.
+_BLOCK = ["block_no", "key", "check"]
+
+# ``rivals`` holds the number of entries in each of a question's blocks, or null if there are none.
+_QUESTION = ["question", "clues", "rivals"]
 
 
 @dataclass(frozen=True)
@@ -46,6 +52,7 @@ class Block:
     """Agreeing in all of some clues, none of them null. The feature is one over the number of entries that do."""
 
     clues: Sequence[str]
+    split: ClassVar[None] = None
     doubt: ClassVar[int] = 0
 
     def key(self, clues: Column) -> Column:
@@ -94,19 +101,21 @@ class MatchSpace:
         self._features = dict(sorted(features.items(), key=lambda named: isinstance(named[1], Overlap)))
         self._blocks = [feature for feature in self._features.values() if isinstance(feature, Block)]
         self._doubts = [feature.doubt for feature in self._features.values()]
-        self._entries = _numbered(entries.where("answer IS NOT NULL").select("answer", "clues"), "entry")
-        # Stored, the members have a true size. Estimated from the entries, they could be broadcast when too large.
-        lot = F.pmod(F.xxhash64("answer", "clues"), F.lit(_LOTS))
-        self._members = materialize(self._in_blocks(self._entries.withColumn("lot", lot)).drop("clues"))
-        sizes = self._members.groupBy(*_BLOCK).agg(*_size_and_first())
-        asking = _numbered(questions.select("clues"), "question")
-        self._branches = materialize(skew_join(self._in_blocks(asking).select("question", *_BLOCK), sizes, _BLOCK))
-        rivals = F.expr("map_from_entries(collect_list(struct(block_no, size))) AS rivals")
-        self._questions = materialize(asking.join(self._branches.groupBy("question").agg(rivals), "question"))
+        self._splits = {no: feature for no, feature in enumerate(self._features.values()) if feature.split}
+        # Any other block lies within one of these, so they hold all candidates.
+        clue_sets = [set(block.clues) for block in self._blocks]
+        self._outer = {no: own for no, own in enumerate(clue_sets) if not any(other < own for other in clue_sets)}
+        # Entries are numbered in the order of their answers, so that their numbers can settle ties.
+        known = entries.where("answer IS NOT NULL").select("answer", "clues").distinct()
+        self._entries = _numbered(known.orderBy("answer", "clues"), "entry")
+        self._questions = materialize(self._with_rivals(_numbered(questions.select("clues").distinct(), "question")))
 
     def all_pairs(self) -> DataFrame:
         """The ``clues``, ``answer`` and features of every pair that shares a block. This is quadratic in a block."""
-        return self._described(many_to_many_join(self._branches, self._members.select(*_BLOCK, "entry"), _BLOCK))
+        branches = self._branches(self._questions, self._outer).select("question", *_BLOCK)
+        members = materialize(self._in_blocks(self._entries, self._outer).select("entry", *_BLOCK))
+        pairs = many_to_many_join(materialize(branches), members, _BLOCK).select("question", "entry").distinct()
+        return self._described(_with_clues(pairs, self._questions, self._entries))
 
     def examples(self, labelled: DataFrame, per_block: int) -> DataFrame:
         """Pairs to learn from, for questions whose ``clues`` have a known ``label``: features, ``hit`` and ``weight``.
@@ -114,18 +123,20 @@ class MatchSpace:
         Every right answer that shares a block is there. Of a block with more than ``per_block`` entries, about that
         many are drawn as wrong ones, each with the weight of all that it stands for.
         """
-        labels = skew_join(labelled, self._questions, ["clues"]).groupBy("question", "label").count()
-        labels = materialize(labels)
-        branches = skew_join(self._branches, labels, ["question"])
-        sizes = branches.select(*_BLOCK, "size").distinct()
+        labels = skew_join(labelled.groupBy("clues", "label").count(), self._questions.drop("question"), ["clues"])
+        labels, every_block = _numbered(labels, "question"), range(len(self._blocks))
+        branches = materialize(self._branches(labels, every_block).select("question", *_BLOCK, "size"))
         # An entry has one lot for all its blocks, so a pair is drawn with the chance that its smallest block gives.
-        drawn = skew_join(self._members, sizes, _BLOCK).where(f"lot / {_LOTS} * size < {per_block}")
+        lot = F.pmod(F.xxhash64("answer", "clues"), F.lit(_LOTS))
+        members = self._in_blocks(self._entries.withColumn("lot", lot), every_block).select(*_BLOCK, "entry", "lot")
+        drawn = skew_join(_never_broadcast(members), branches.drop("question").distinct(), _BLOCK)
+        drawn = materialize(drawn.where(f"lot / {_LOTS} * size < {per_block}").select(*_BLOCK, "entry"))
         right = skew_join(labels, self._entries.selectExpr("answer AS label", "entry"), ["label"])
-        pairs = skew_join(branches, drawn.select(*_BLOCK, "entry"), _BLOCK).select(*right.columns).union(right)
+        pairs = skew_join(branches, drawn, _BLOCK).select("question", "entry").union(right.select("question", "entry"))
         smallest = 1 / F.array_max(F.array(*list(self._features)[: len(self._blocks)]))
         hit = F.col("answer") == F.col("label")
         weight = F.col("count") * F.when(hit, 1).otherwise(F.greatest(smallest / per_block, F.lit(1)))
-        described = self._described(pairs, "label", "count")
+        described = self._described(_with_clues(pairs.distinct(), labels, self._entries), "label", "count")
         return described.select(*self._features, hit.alias("hit"), weight.alias("weight"))
 
     def search(self, weights: Mapping[str, float], small_block: int = SMALL_BLOCK) -> Matches:
@@ -136,38 +147,104 @@ class MatchSpace:
         if min(weights.values()) < 0:
             raise ValueError("more agreement must never lower a score")
         units = [round(weights[name] * _WEIGHT_STEPS) * _UNITS_PER_STEP for name in self._features]
-        is_small = F.col("size") <= small_block
-        large = self._branches.where(~is_small)
-        index = materialize(self._index(large, units))
-        lists = materialize(self._lists(large, index, units, small_block))
-
-        def improved(best: DataFrame, pairs: DataFrame) -> DataFrame:
-            return materialize(_best_of(best.union(self._scored(pairs, units))))
-
-        # Entries that share nothing but a block, or nothing but the longest lists, can tie in any number. The first
-        # of them is then the one to beat, so that of every block and list is scored before any list is opened.
-        pairs = skew_join(self._branches.where(is_small), self._members, _BLOCK).select("question", "entry")
-        pairs = materialize(pairs.union(_firsts(large)).union(_firsts(lists.where("is_shortest"))).distinct())
-        best = materialize(_best_of(self._scored(pairs, units)))
-        lists = _promising(lists, best)
-        peeked = materialize(_firsts(lists.where("NOT is_shortest")).distinct())
-        best, comparisons = improved(best, peeked), pairs.count() + peeked.count()
-        lists = _promising(lists.where("size > 1"), best)
+        branches, is_small = self._branches(self._questions, self._outer), F.col("size").between(2, small_block)
+        members = self._in_blocks(self._entries, self._outer).select("entry", *_BLOCK)
+        pairs = skew_join(branches.where(is_small), _never_broadcast(members), _BLOCK).select("question", "entry")
+        # Entries that share nothing but a block can tie in any number. The first of them is then the one to beat.
+        firsts = branches.where(~is_small).selectExpr("question", "firsts[block_no] AS entry")
+        pairs, comparisons = materialize_counting(pairs.union(firsts).distinct())
+        best = _best_of(self._scored(_with_clues(pairs, self._questions, self._entries), units))
+        best, n_open = materialize_counting(self._with_is_open(best, units, small_block), "is_open")
+        found = best.where("NOT is_open").drop("is_open")
+        if n_open:
+            rest, cost = self._search_lists(best.where("is_open").drop("is_open"), units, small_block)
+            found, comparisons = found.unionByName(rest), comparisons + cost
+        found = skew_join(found, self._entries.select("entry", "answer"), ["entry"])
+        merit = (F.col("merit") / (_WEIGHT_STEPS * _UNITS_PER_STEP)).alias("merit")
+        return Matches(found.select("clues", "answer", merit), comparisons)
+
+    def _search_lists(self, best: DataFrame, units: list[int], small_block: int) -> tuple[DataFrame, int]:
+        """Some questions' ``best`` entries once their large blocks are searched too, and the comparisons it took."""
+        large = self._branches(best.select(*_QUESTION), self._outer).where(F.col("size") > small_block)
+        members = self._in_blocks(self._entries.drop("answer"), self._outer)
+        members = materialize(skew_join(members, materialize(large.select(*_BLOCK).distinct()), _BLOCK, "left_semi"))
+        entries = materialize(self._with_bits(members.select("entry", "clues").distinct(), "their"))
+        index = self._in_lists(members.withColumn("terms", once(self._terms("clues"))), units)
+        index = materialize(index.select("list", "entry", "n_terms"))
+        lists, comparisons = _promising(self._lists(large, index, units, small_block), best), 0
+
+        def improved(best: DataFrame, scored: DataFrame) -> DataFrame:
+            return materialize(_best_of(best.union(scored.select(*best.columns))))
+
+        # Entries that share nothing but the longest lists can tie too, so the first of a list is scored beforehand.
+        for wanted in ("is_shortest", "NOT is_shortest"):
+            firsts = lists.where(wanted).selectExpr("question", "first AS entry")
+            firsts, cost = materialize_counting(firsts.distinct())
+            if cost:
+                best = improved(best, self._scored(_with_clues(firsts, best.select(*_QUESTION), entries), units))
+                lists, comparisons = _promising(lists.where(f"size > 1 OR NOT ({wanted})"), best), comparisons + cost
         while costs := lists.groupBy("turn").agg(F.sum("size")).collect():
             turn, cost = min(costs)
             opened = lists.where(F.col("turn") == turn).select("question", "list")
-            best = improved(best, many_to_many_join(opened, index.select("list", "entry"), ["list"], cost))
+            listed = skew_join(index.select("list", "entry"), opened.select("list").distinct(), ["list"], "left_semi")
+            asking = self._with_bits(best.selectExpr(*_QUESTION, "(-merit AS loss, entry) AS to_beat"), "our")
+            sides = materialize(opened.join(asking, "question")), materialize(listed.join(_theirs(entries), "entry"))
+            best = improved(best, self._better(many_to_many_join(*sides, ["list"], cost), units))
             lists, comparisons = _promising(lists.where(F.col("turn") > turn), best), comparisons + cost
-        merit = (F.col("merit") / (_WEIGHT_STEPS * _UNITS_PER_STEP)).alias("merit")
-        return Matches(self._questions.join(best, "question").select("clues", "answer", merit), comparisons)
+        return best, comparisons
 
     def _terms(self, clues: str) -> Column:
         """For each feature, the terms in a struct of clues."""
         return F.array(*(feature.terms(F.col(clues)) for feature in self._features.values()))
 
-    def _in_blocks(self, rows: DataFrame) -> DataFrame:
-        keys = F.array(*(block.key(F.col("clues")) for block in self._blocks))
-        return rows.select("*", F.posexplode(keys).alias(*_BLOCK)).where("key IS NOT NULL")
+    def _in_blocks(self, rows: DataFrame, numbers: Iterable[int]) -> DataFrame:
+        """Rows with ``clues``, once for each of the blocks with these numbers that they are in."""
+        keys = (F.struct(F.lit(no).alias("block_no"), self._blocks[no].key(rows.clues).alias("key")) for no in numbers)
+        keyed = rows.select("*", F.inline(F.array(*keys))).where("key IS NOT NULL")
+        return keyed.withColumns({"key": F.xxhash64("key"), "check": F.hash("key")})
+
+    def _with_rivals(self, asking: DataFrame) -> DataFrame:
+        """The questions that share a block with any entry, with ``rivals`` and their outer blocks' ``firsts``."""
+        numbers = range(len(self._blocks))
+        sizes = self._in_blocks(self._entries, numbers).groupBy(*_BLOCK)
+        first = F.min(F.when(F.col("block_no").isin(*self._outer), F.col("entry")))
+        sizes = sizes.agg(F.expr("count(*) AS rivals"), first.alias("firsts"))
+        found = skew_join(self._in_blocks(asking, numbers).drop("clues"), _never_broadcast(sizes), _BLOCK)
+        per_block = (
+            F.array(*(F.expr(f"max({name}) FILTER (WHERE block_no = {no})") for no in numbers)).alias(name)
+            for name in ("rivals", "firsts")
+        )
+        return asking.join(found.repartition("question").groupBy("question").agg(*per_block), "question")
+
+    def _branches(self, questions: DataFrame, numbers: Iterable[int]) -> DataFrame:
+        """Questions, once for each of the blocks with these numbers in which they meet entries, with its ``size``."""
+        return self._in_blocks(questions, numbers).withColumn("size", F.expr("rivals[block_no]")).where("size > 0")
+
+    def _at_best(self, units: list[int]) -> list[Column]:
+        """What each feature adds for an entry with just the row's ``terms``."""
+        return [
+            F.expr(f"{_worth(no, units)} * size(terms[{no}]) div greatest(size(terms[{no}]) + {doubt}, 1)")
+            for no, doubt in enumerate(self._doubts)
+        ]
+
+    def _may_count(self, small_block: int) -> list[Column]:
+        """Whether each feature can add anything for an entry that is in none of the question's small outer blocks."""
+
+        def may_count(no: int, feature: Block | Overlap) -> Column:
+            around = [outer for outer, clues in self._outer.items() if clues <= set(feature.clues)]
+            needs = [f"rivals[{outer}] > {small_block}" for outer in around if not feature.split]
+            needs.append(f"rivals[{no}] > 0" if isinstance(feature, Block) else "true")
+            return F.expr(f"({' AND '.join(needs)}) IS TRUE")
+
+        return [may_count(no, feature) for no, feature in enumerate(self._features.values())]
+
+    def _with_is_open(self, best: DataFrame, units: list[int], small_block: int) -> DataFrame:
+        """Mark the questions whose large blocks could hold an entry as good as their ``best``."""
+        gains = zip(self._may_count(small_block), self._at_best(units))
+        ceiling = reduce(add, (F.when(may_count, gain).otherwise(0) for may_count, gain in gains))
+        has_large = F.array_max("rivals") > small_block
+        best = best.withColumn("terms", once(F.when(has_large, self._terms("clues"))))
+        return best.withColumn("is_open", has_large & (ceiling >= F.col("merit"))).drop("terms")
 
     def _is_settled(self, feature_no: int) -> Column:
         """Whether a feature is the same for all entries of the row's block, because it reads only the block's clues."""
@@ -187,29 +264,17 @@ class MatchSpace:
             .withColumn("list", F.xxhash64(*_BLOCK, "feature_no", "term"))
         )
 
-    def _index(self, large: DataFrame, units: list[int]) -> DataFrame:
-        """The entries in every list of the large blocks that any question is in."""
-        members = skew_join(self._members.select("entry", *_BLOCK), large.select(*_BLOCK).distinct(), _BLOCK)
-        members = members.join(self._entries, "entry").withColumn("terms", once(self._terms("clues")))
-        return self._in_lists(members, units).select("list", "answer", "entry", "n_terms")
-
     def _lists(self, large: DataFrame, index: DataFrame, units: list[int], small_block: int) -> DataFrame:
         """Per question and list: its ``size``, its ``first`` entry, its ``ceiling`` and the ``turn`` to open it in."""
-        worth = [f"({unit}L div coalesce(rivals[{no}], 1))" for no, unit in enumerate(units)]
-        if_equal = (
-            f"{worth[no]} * size(terms[{no}]) div greatest(size(terms[{no}]) + {doubt}, 1)"
-            for no, doubt in enumerate(self._doubts)
-        )
-        settled = (F.when(self._is_settled(no), F.expr(gain)).otherwise(0) for no, gain in enumerate(if_equal))
-        branches = large.select("question", *_BLOCK).join(self._questions, "question")
-        branches = branches.withColumn("terms", once(self._terms("clues")))
-        branches = branches.withColumns({"settled": reduce(add, settled), "worth": F.array(*map(F.expr, worth))})
-        # An entry that also shares a small block has been scored already.
-        wanted = self._in_lists(branches, units).where(f"coalesce(rivals[feature_no] > {small_block}, true)")
+        worth = F.array(*(F.expr(_worth(no, units)) for no in range(len(units))))
+        settled = (F.when(self._is_settled(no), gain).otherwise(0) for no, gain in enumerate(self._at_best(units)))
+        branches = large.withColumn("terms", once(self._terms("clues")))
+        branches = branches.withColumns({"settled": reduce(add, settled), "worth": worth})
+        wanted = self._in_lists(branches, units).where(F.array(*self._may_count(small_block))[F.col("feature_no")])
         doubt, own_worth = F.lit(self._doubts)[F.col("feature_no")].alias("doubt"), F.expr("worth[feature_no] AS worth")
         wanted = wanted.select("question", "block_no", "feature_no", "list", "settled", "n_terms", doubt, own_worth)
-        about = index.groupBy("list").agg(*_size_and_first(), F.expr("min(n_terms) AS fewest_terms"))
-        lists = skew_join(wanted, about, ["list"]).repartition("question")
+        about = map(F.expr, ["count(*) AS size", "min(entry) AS first", "min(n_terms) AS fewest_terms"])
+        lists = skew_join(_never_broadcast(wanted), index.groupBy("list").agg(*about), ["list"]).repartition("question")
 
         def from_longest(*keys: str) -> WindowSpec:
             return Window.partitionBy("question", *keys).orderBy(F.desc("size"), "list")
@@ -231,25 +296,59 @@ class MatchSpace:
             .selectExpr("question", "list", "size", "first", "ceiling", "turn", "spent = size AS is_shortest")
         )
 
-    def _compared(self, pairs: DataFrame, *kept: str) -> DataFrame:
-        """The distinct pairs that share a block, with each feature as a fraction: ``shared_<n>`` over ``of_<n>``."""
-        pairs = skew_join(pairs.select("question", "entry", *kept).distinct(), self._entries, ["entry"])
-        pairs = skew_join(pairs.withColumnRenamed("clues", "theirs"), self._questions, ["question"])
-        pairs = pairs.withColumn("terms", once(self._terms("clues"))).withColumn("theirs", once(self._terms("theirs")))
-        numbers = range(len(self._features))
-        shared = {f"shared_{no}": F.expr(f"size(array_intersect(terms[{no}], theirs[{no}]))") for no in numbers}
-        either = [f"size(terms[{no}]) + size(theirs[{no}]) - shared_{no} + {self._doubts[no]}" for no in numbers]
-        out_of = {f"of_{no}": F.expr(f"greatest({either[no]}, 1) * coalesce(rivals[{no}], 1)") for no in numbers}
-        in_a_block = " OR ".join(f"get(terms[{no}], 0) = get(theirs[{no}], 0)" for no in range(len(self._blocks)))
-        return pairs.where(in_a_block).withColumns(shared).withColumns(out_of)
+    def _with_bits(self, rows: DataFrame, side: str) -> DataFrame:
+        """Add, for each feature that splits its clue, the number of terms and 64 bits of which each term sets one."""
+        bits = F.expr("aggregate(terms, 0L, (bits, term) -> bits | shiftleft(1L, pmod(hash(term), 64)))")
+        for no, feature in self._splits.items():
+            rows = rows.withColumn("terms", once(feature.terms(F.col("clues"))))
+            rows = rows.withColumns({f"{side}_size_{no}": F.size("terms"), f"{side}_bits_{no}": bits}).drop("terms")
+        return rows
+
+    def _with_fractions(self, pairs: DataFrame, shared: str, both: str) -> DataFrame:
+        """Add each feature as ``shared_<n>`` over ``of_<n>``.
+
+        For a feature ``{0}`` that splits its clue, SQL gives the ``shared`` terms and those of ``both`` sides added up.
+        """
+        above, below = {}, {}
+        for no, feature in enumerate(self._features.values()):
+            if feature.split:
+                common, either = shared.format(no), f"{both.format(no)} - shared_{no}"
+            else:
+                agree = " AND ".join(f"string(clues.`{clue}`) = string(theirs.`{clue}`)" for clue in feature.clues)
+                common, either = f"if({agree}, 1, 0)", "1"
+            above[f"shared_{no}"] = F.expr(common)
+            below[f"of_{no}"] = F.expr(f"greatest({either} + {feature.doubt}, 1) * coalesce(get(rivals, {no}), 1)")
+        return pairs.withColumns(above).withColumns(below)
+
+    def _compared(self, pairs: DataFrame) -> DataFrame:
+        """Pairs with their exact fractions."""
+        for no, feature in self._splits.items():
+            ours, theirs = feature.terms(F.col("clues")), feature.terms(F.col("theirs"))
+            pairs = pairs.withColumn(f"terms_{no}", once(F.struct(ours.alias("ours"), theirs.alias("theirs"))))
+        shared = "size(array_intersect(terms_{0}.ours, terms_{0}.theirs))"
+        return self._with_fractions(pairs, shared, "size(terms_{0}.ours) + size(terms_{0}.theirs)")
+
+    def _shares_a_block(self) -> Column:
+        return F.expr(" OR ".join(f"shared_{no} = 1" for no in self._outer))
 
     def _described(self, pairs: DataFrame, *kept: str) -> DataFrame:
         features = (f"shared_{no} / of_{no} AS `{name}`" for no, name in enumerate(self._features))
-        return self._compared(pairs, *kept).selectExpr("clues", "answer", *kept, *features)
+        return self._compared(pairs).where(self._shares_a_block()).selectExpr("clues", "answer", *kept, *features)
 
     def _scored(self, pairs: DataFrame, units: list[int]) -> DataFrame:
-        merit = " + ".join(["0L", *(f"{unit}L * shared_{no} div of_{no}" for no, unit in enumerate(units) if unit)])
-        return self._compared(pairs).selectExpr("question", f"{merit} AS merit", "answer")
+        return self._compared(pairs).where(self._shares_a_block()).withColumn("merit", _merit(units))
+
+    def _better(self, pairs: DataFrame, units: list[int]) -> DataFrame:
+        """The pairs that outdo ``to_beat``, scored. Terms are worked out only where the bits leave that possible."""
+        # A bit that only one side has set stands for at least one term that the other side lacks.
+        most_shared = (
+            "least(our_size_{0} - bit_count(our_bits_{0} & ~their_bits_{0}),"
+            " their_size_{0} - bit_count(their_bits_{0} & ~our_bits_{0}))"
+        )
+        bounded = self._with_fractions(pairs, most_shared, "our_size_{0} + their_size_{0}")
+        outdoes = "(-merit AS loss, entry) < to_beat"
+        hopeful = bounded.withColumn("merit", _merit(units)).where(outdoes)
+        return self._scored(hopeful.select(*_QUESTION, "entry", "theirs", "to_beat"), units).where(outdoes)
 
 
 def _as_set(value: Column) -> Column:
@@ -257,23 +356,37 @@ def _as_set(value: Column) -> Column:
 
 
 def _numbered(rows: DataFrame, number: str) -> DataFrame:
-    return materialize(rows.distinct().withColumn(number, F.monotonically_increasing_id()))
+    return materialize(rows.withColumn(number, F.monotonically_increasing_id()))
+
+
+def _never_broadcast(exploded: DataFrame) -> DataFrame:
+    """Spark takes exploded rows to be as few as those that they came from, and would broadcast far too many."""
+    return exploded.hint("merge")
+
+
+def _theirs(entries: DataFrame) -> DataFrame:
+    return entries.withColumnRenamed("clues", "theirs")
+
+
+def _with_clues(pairs: DataFrame, questions: DataFrame, entries: DataFrame) -> DataFrame:
+    """Pairs of a ``question`` and an ``entry`` with all columns of both. The entry's clues are named ``theirs``."""
+    return skew_join(pairs, _theirs(entries), ["entry"]).join(questions, "question")
 
 
-def _size_and_first() -> list[Column]:
-    return [F.expr("count(*) AS size"), F.expr("min(struct(answer, entry)) AS first")]
+def _worth(feature_no: int, units: list[int]) -> str:
+    return f"({units[feature_no]}L div coalesce(get(rivals, {feature_no}), 1))"
 
 
-def _firsts(lists: DataFrame) -> DataFrame:
-    return lists.select("question", "first.entry")
+def _merit(units: list[int]) -> Column:
+    return F.expr(" + ".join(["0L", *(f"{unit}L * shared_{no} div of_{no}" for no, unit in enumerate(units) if unit)]))
 
 
 def _promising(lists: DataFrame, best: DataFrame) -> DataFrame:
-    """The lists that could hold a better entry than their question's ``best``, or as good a one that is smaller."""
-    hopeful = lists.join(best, "question").where("(-ceiling, first.answer) < (-merit, answer)")
+    """The lists that could hold a better entry than their question's ``best``, or as good a one that is earlier."""
+    hopeful = lists.join(best, "question").where("(-ceiling, first) < (-merit, entry)")
     return materialize(hopeful.select(*lists.columns))
 
 
 def _best_of(scored: DataFrame) -> DataFrame:
-    winner = F.expr("min_by(answer, struct(-merit, answer)) AS answer")
-    return scored.groupBy("question").agg(F.expr("max(merit) AS merit"), winner)
+    winners = scored.groupBy(*_QUESTION).agg(F.expr("min((-merit AS loss, entry)) AS winner"))
+    return winners.selectExpr(*_QUESTION, "-winner.loss AS merit", "winner.entry")

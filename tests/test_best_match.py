@@ -1,10 +1,12 @@
 """The best-match search against scoring every pair in plain Python."""
 
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.functions.text import bigrams
 from tallyhouse.operators.best_match import Block, MatchSpace, Overlap
@@ -104,6 +106,32 @@ def test_a_question_takes_a_few_comparisons_although_one_project_holds_all_entri
         assert comparisons(size) < 5 * size
 
 
+def test_pairs_are_not_shuffled_although_every_question_is_compared_with_most_entries(spark, monkeypatch, capsys):
+    size, draw, shuffled, write = 250, random.Random(5), [], DataFrameWriter.parquet
+    clues = [("line", "".join(draw.choices("abcdef", k=12)), None) for _ in range(2 * size)]
+    questions, entries = clues[:size], [(f"w{number}", own) for number, own in enumerate(clues[size:])]
+
+    def write_and_count(writer: DataFrameWriter, path: str) -> None:
+        writer._df.collect()
+        writer._df.explain("formatted")
+        shuffled.extend(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([^,)]+)", capsys.readouterr().out)))
+        write(writer, path)
+
+    space = space_of(spark, questions, entries)
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    found = space.search(WEIGHTS)
+    assert_same_rows(found.best.select("clues.*", "answer", "merit"), winners(every_pair(questions, entries), WEIGHTS))
+    assert found.comparisons > size * size / 2
+    assert max(shuffled) < 20 * size
+
+
+@pytest.mark.usefixtures("split_everything")
+def test_the_winners_are_the_same_when_long_lists_are_shared_between_tasks(spark, tangle):
+    questions, entries = tangle[0][:40], tangle[1][:60]
+    found = space_of(spark, questions, entries).search(WEIGHTS, small_block=0)
+    assert_same_rows(found.best.select("clues.*", "answer", "merit"), winners(every_pair(questions, entries), WEIGHTS))
+
+
 def test_sampled_examples_keep_every_hit_and_stand_for_all_misses(spark, tangle):
     pairs = every_pair(*tangle)
     labels = {clues: answer for clues, answer, _ in pairs}
