@@ -26,10 +26,10 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from tallyhouse.llm.components import components_of, merge_components
 from tallyhouse.llm.frames import Stored, look_up, store, unused_name
 from tallyhouse.llm.minhash import Likeness, parity_bits, parity_matrix, signature, signature_matrix
 from tallyhouse.llm.prefix_lists import rare_prefixes, split_crowded_buckets
-from tallyhouse.operators.graph import connected_components
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.scratch import materialize
 from tallyhouse.session import shuffle_partitions
@@ -112,24 +112,21 @@ def _link(nodes: DataFrame, documents: DataFrame, likeness: Likeness, block_size
     """The ``component`` of each ``node`` that has a link."""
     members = _bucket_members(nodes, likeness)
     candidates = look_up(nodes, store(members.select("node").distinct()), ["node"])
-    addresses = store(candidates.select("node", "doc_id", "text_hash"))
+    candidates = store(candidates.select("node", "doc_id", "text_hash", "signature"))
+    addresses = candidates.select("node", "doc_id", "text_hash")
     texts = look_up(documents, addresses, ["doc_id", "text_hash"]).select("node", "text").dropDuplicates(["node"])
-    details = materialize(texts.join(candidates.select("node", "signature"), "node"))
+    details = materialize(texts.join(candidates.rows.select("node", "signature"), "node"))
 
-    pivot_links = materialize(_verify_pairs(members.where("node != pivot").select("node", "pivot"), details, likeness))
-    first = store(connected_components(pivot_links))
+    pivot_links = store(_verify_pairs(members.where("node != pivot").select("node", "pivot"), details, likeness))
+    first = components_of(pivot_links)
     others = look_up(members.where("node != pivot").drop("pivot"), first, ["node"], "left")
     unsettled = _in_mixed_buckets(others.withColumn("component", F.coalesce("component", "node")))
     sets = _shingled(unsettled, details, likeness)
     prefixes = rare_prefixes(sets, likeness.min_percent)
     hopeful = _in_mixed_buckets(_with_enough_in_common(unsettled, prefixes, likeness))
-    dealt = _deal_into_blocks(split_crowded_buckets(hopeful, prefixes), block_size)
-    block_links = materialize(_verify_blocks(_prune_blocks(dealt, sets, likeness), details, likeness))
-    if block_links.isEmpty():
-        return first
-    second = store(connected_components(block_links))
-    merged = look_up(first.rows, second.select("node AS component", "component AS merged"), ["component"], "left")
-    return store(merged.selectExpr("node", "coalesce(merged, component) AS component").union(second.rows).distinct())
+    dealt = _deal_into_blocks(materialize(split_crowded_buckets(hopeful, prefixes)), block_size)
+    block_links = store(_verify_blocks(_prune_blocks(dealt, sets, likeness), details, likeness))
+    return merge_components(first.rows, components_of(block_links)) if block_links.size else first
 
 
 def _bucket_members(nodes: DataFrame, likeness: Likeness) -> DataFrame:
@@ -146,7 +143,7 @@ def _bucket_members(nodes: DataFrame, likeness: Likeness) -> DataFrame:
     company = F.sum("count").over(Window.partitionBy("node"))
     members = materialize(look_up(bands, shared, ["bucket"]).withColumn("company", company).drop("count"))
     pivots = members.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("pivot"))
-    return look_up(members.drop("company"), store(pivots), ["bucket"])
+    return materialize(look_up(members.drop("company"), store(pivots), ["bucket"]))
 
 
 def _verify_pairs(pairs: DataFrame, details: DataFrame, likeness: Likeness) -> DataFrame:
@@ -174,7 +171,7 @@ def _verify_pairs(pairs: DataFrame, details: DataFrame, likeness: Likeness) -> D
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
     """The members of the buckets that hold more than one ``component``."""
     mixed = members.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed")).where("mixed")
-    return look_up(members, store(mixed.select("bucket")), ["bucket"])
+    return materialize(look_up(members, store(mixed.select("bucket")), ["bucket"]))
 
 
 def _shingled(members: DataFrame, details: DataFrame, likeness: Likeness) -> DataFrame:

@@ -1,7 +1,14 @@
 """The helpers that the corpus operators share."""
 
-from tallyhouse.llm.frames import sieve
+from tallyhouse.llm.frames import sieve, store
 from tests.llm.corpora import with_clutter
+from tests.support import jobs_run
+
+
+def test_rows_are_stored_and_counted_in_one_job(spark):
+    assert jobs_run(spark, lambda: store(spark.range(100))) == 1
+    for condition, size in {"id < 7": 7, "id * id < 0": 0, "false": 0}.items():
+        assert store(spark.range(100).where(condition).selectExpr("id % 10").distinct()).size == size
 
 
 def test_a_sieve_lets_through_all_wanted_rows_and_few_others(spark):

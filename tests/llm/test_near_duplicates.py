@@ -12,7 +12,7 @@ from tallyhouse.llm.frames import BROADCAST_ROWS_SETTING
 from tallyhouse.llm.minhash import Likeness, parity_bits, parity_matrix, signature, signature_matrix
 from tallyhouse.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from tests.llm.corpora import ODD_TEXTS, VERY_LONG, documents_of, prose, with_clutter, words_of
-from tests.support import assert_same_rows, frame, settings
+from tests.support import assert_same_rows, frame, jobs_run, settings
 
 
 def all_pairs_classes(texts: list[str | None]) -> list[tuple]:
@@ -70,6 +70,11 @@ def test_classes_equal_those_of_all_pairs(spark, hard_texts, block_size, broadca
         assert_same_rows(found, all_pairs_classes(hard_texts))
 
 
+def test_stars_and_chains_of_copies_cost_few_jobs(spark, hard_texts):
+    documents = documents_of(spark, hard_texts)
+    assert jobs_run(spark, lambda: drop_near_duplicates(documents).collect()) <= 110
+
+
 def test_large_groups_are_settled_without_comparing_their_members(spark, monkeypatch):
     draw = random.Random(1)
     original, passage = prose(draw, 100), prose(draw, 70)

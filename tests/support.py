@@ -4,7 +4,8 @@ import io
 import math
 import os
 import re
-from collections.abc import Iterable, Iterator, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from functools import cache
 from pathlib import Path
@@ -103,6 +104,18 @@ def executed_plan(rows: DataFrame) -> str:
     return physical_plan(rows).partition("== Initial Plan ==")[0]
 
 
+def jobs_run(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many Spark jobs an action starts, those for broadcasts included."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def fail_once(
     monkeypatch: pytest.MonkeyPatch, target: object, method: str, error: Exception, after: bool = False
 ) -> None:
