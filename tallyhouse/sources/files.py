folder_scan: read small files on a mount in fewer tasks

Symptom: Scanning a folder of many small files spent much of its CPU on starting tasks, not on reading and hashing.
Evidence: Each file was charged 256 KB for being opened, as on an object store, so reading 43,750 small files took 87 tasks and 10 task seconds, with a median task of 0.1 s.
Fix: Charge 16 KB for opening a file on a mount; other stores keep 256 KB, and tasks still grow in number with bytes and files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 328 -> 289 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 24 -> 32 s, peak JVM execution memory of a task 73 -> 36 MB; at 6 GB of input CPU 1716 -> 1092 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 103 -> 122 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 1 GB of input CPU 369 -> 245 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 73 -> 36 MB.

@@ -30,9 +30,6 @@ DEFAULT_ROW_BYTES = 128 << 20
 
 BYTES_PER_TASK = 128 << 20
 
-# Opening a file takes about as long as reading this much of it.
-_OPENING_BYTES = 256 << 10
-
 _CONTENT = {"content": pa.binary(), "fault": pa.string(), "read_error": pa.string()}
 _LISTED = pa.schema({"filename": pa.string(), "size_bytes": pa.int64()})
 _FILES = pa.schema([*_LISTED, ("modified_at", pa.timestamp("us")), ("sha256", pa.string()), *_CONTENT.items()])
@@ -98,7 +95,7 @@ class Listing:
             names = (name for batch in batches for name in batch["filename"].to_pylist())
             return in_batches(({"filename": name, **folder.read(name, most_bytes)} for name in names), _FILES)
 
-        dealt = spread_by_cost(self.files, ["filename"], F.col("size_bytes") + _OPENING_BYTES, BYTES_PER_TASK)
+        dealt = spread_by_cost(self.files, ["filename"], F.col("size_bytes") + folder.opening_bytes, BYTES_PER_TASK)
         return dealt.select("filename").mapInArrow(read, from_arrow_schema(_FILES, prefer_timestamp_ntz=True))
 
     def describe(self) -> DataFrame:
@@ -141,7 +138,7 @@ class Listing:
             return in_batches(chain.from_iterable(ranges), _IN_RANGES)
 
         ranges = self.files.withColumn("start", F.expr(f"explode(sequence(0L, size_bytes, {range_bytes}L))"))
-        cost = F.expr(f"least(size_bytes - start, {range_bytes}) + {_OPENING_BYTES}")
+        cost = F.expr(f"least(size_bytes - start, {range_bytes}) + {self.folder.opening_bytes}")
         dealt = spread_by_cost(ranges, _RANGE, cost, BYTES_PER_TASK).select(*_RANGE)
         return dealt.mapInArrow(read, from_arrow_schema(_IN_RANGES))
 

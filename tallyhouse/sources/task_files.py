@@ -34,6 +34,10 @@ _LASTING_CODES = (errno.ELOOP, errno.ENAMETOOLONG)
 _ROWS_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 16 << 20
 
+# Opening a file is a system call on a mount, and a request on any other store.
+_MOUNT_OPENING_BYTES = 16 << 10
+_STORE_OPENING_BYTES = 256 << 10
+
 
 @dataclass(frozen=True)
 class TaskFolder:
@@ -47,6 +51,11 @@ class TaskFolder:
     chunk_bytes: int = 4 << 20
     """The bytes that are read at once. On an object store, each such read is a request."""
 
+    @property
+    def opening_bytes(self) -> int:
+        """Opening a file takes about as long as reading and hashing this much of it."""
+        return _MOUNT_OPENING_BYTES if self._is_mounted else _STORE_OPENING_BYTES
+
     def sizes(self) -> Iterator[tuple[str, int]]:
         """The name and size of everything but subfolders. A size that cannot be told is zero."""
         files, path = self._store

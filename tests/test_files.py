@@ -95,6 +95,26 @@ def test_tasks_get_equal_shares_of_very_unequal_costs(spark):
     assert shares.sum() == 17_970 and shares.max() <= 1_000 + 500
 
 
+@pytest.mark.parametrize(
+    ("address", "size", "tasks"),
+    [("file:/scans", 1_000, 26), ("s3a://scans", 1_000, 393), ("file:/scans", 1_000_000, 1_515)],
+)
+def test_small_files_on_a_mount_share_few_tasks(spark, address, size, tasks):
+    listed = spark.range(200_000).selectExpr("string(id) AS filename", f"{size}L AS size_bytes")
+    files = Listing(listed, TaskFolder(address))
+    for rows in (files.describe(), files.parts()):
+        assert rows.rdd.getNumPartitions() == max(tasks, spark.sparkContext.defaultParallelism)
+
+
+def test_empty_hidden_and_oddly_named_files_are_each_described_once(spark, tmp_path):
+    contents = {"empty": b"", ".hidden": b"a", "_copy": b"a", "[许可] 100%": b"\xff"}
+    filled(filled(tmp_path, contents) / "subfolder", {"below": b"b"})
+    described = Listing.of(spark, str(tmp_path)).describe().select("filename", "size_bytes", "sha256", "fault")
+    expected = [(name, len(content), hashlib.sha256(content).hexdigest(), None) for name, content in contents.items()]
+    assert_same_rows(described, expected)
+    assert Listing.of(spark, str(tmp_path), "*.pdf").describe().isEmpty()
+
+
 @pytest.mark.usefixtures("small_rows", "scalable_plans")
 def test_parts_hold_every_byte_of_a_file_that_is_too_large_for_a_row(spark, tmp_path):
     folder = filled(tmp_path, {"large": bytes(range(250)), "empty": b""})
