@@ -46,9 +46,20 @@ DEFAULT_STEPS = (
 MANUAL_LISTS = ("manual_1", "manual_2")
 DETAILS_LIST = "details"
 
+_OFFERS = """array<struct<
+    step_no: int, source_name: string, overwrites: boolean,
+    pair_count: bigint, source_rows: bigint, pair: struct<prj_code: string, works_code: string>
+>>"""
+
 
 def licence_offers(sources: DataFrame, steps: Sequence[BackfillStep] = DEFAULT_STEPS) -> DataFrame:
-    """What each step offers each licence: a ``pair`` of codes, and how many different pairs there are."""
+    """One row per ``licence`` with its ``offers`` in step order: a ``pair`` of codes, and how many different ones."""
+
+    def offer_of(number: int, step: BackfillStep) -> Column:
+        totals = ["count(*)", "sum(times)", "min(struct(prj_code, works_code))"]
+        in_step = (F.expr(f"{total} FILTER (WHERE step_no = {number})") for total in totals)
+        return F.struct(F.lit(number), F.lit(step.source_name), F.lit(step.overwrites), *in_step)
+
     rows = sources.select("source_name", "licence", "prj_code", "works_code")
     numbered = dict(enumerate(steps, start=1))
     careful = {number: step for number, step in numbered.items() if step.unique_codes}
@@ -58,17 +69,15 @@ def licence_offers(sources: DataFrame, steps: Sequence[BackfillStep] = DEFAULT_S
         .agg(F.expr("count(*) AS times"), F.expr("max(licence) AS licence"), F.expr("max(prj_code) AS prj_code"))
         .where("times = 1")
     )
+    offers = F.array(*(offer_of(number, step) for number, step in numbered.items())).cast(_OFFERS)
+    # Both aggregates combine before their shuffles, so a placeholder licence with countless pairs fills no task.
     return (
         _offered_pairs(rows_of_unique_codes, careful)
         .union(_offered_pairs(rows, trusting))
-        .groupBy("licence", "step_no", "source_name", "overwrites", "prj_code", "works_code")
+        .groupBy("licence", "step_no", "prj_code", "works_code")
         .agg(F.expr("count(*) AS times"))
-        .groupBy("licence", "step_no", "source_name", "overwrites")
-        .agg(
-            F.expr("count(*) AS pair_count"),
-            F.expr("sum(times) AS source_rows"),
-            F.expr("min(struct(prj_code, works_code)) AS pair"),
-        )
+        .groupBy("licence")
+        .agg(F.filter(offers, lambda offer: offer["pair_count"] > 0).alias("offers"))
     )
 
 
@@ -87,20 +96,20 @@ def backfill(permits: DataFrame, offers: DataFrame, strict: bool = False) -> Dat
             outcome = outcome.when(applies, F.raise_error(complaint))
         return outcome.otherwise(pair)
 
-    per_licence = offers.groupBy(F.col("licence").alias("builders_license")).agg(
-        F.expr("sort_array(collect_list(struct(step_no, overwrites, pair_count, pair))) AS offers")
-    )
+    needed = F.transform("offers", lambda offer: offer.dropFields("source_name", "source_rows"))
+    per_licence = offers.select(F.col("licence").alias("builders_license"), needed.alias("offers"))
     given = F.expr("named_struct('prj_code', prj_code_auto, 'works_code', sub_prj_code_auto)")
     pair = F.aggregate("offers", given, apply_step)
     assignments = {"prj_code_auto": pair["prj_code"], "sub_prj_code_auto": pair["works_code"]}
-    return update_from(permits, per_licence, ["builders_license"], assignments)
+    return update_from(permits, per_licence, ["builders_license"], assignments, unique_keys=True)
 
 
 def conflicts(permits: DataFrame, offers: DataFrame) -> DataFrame:
     """The licences for which one step has several different pairs, and how many permits that concerns."""
     holders = permits.groupBy(F.col("builders_license").alias("licence")).agg(F.expr("count(*) AS permit_rows"))
     return (
-        offers.where("pair_count > 1")
+        offers.select("licence", F.inline("offers"))
+        .where("pair_count > 1")
         .join(holders, "licence", "left")
         .fillna(0, ["permit_rows"])
         .select("step_no", "source_name", "licence", "pair_count", "source_rows", "permit_rows")
@@ -127,10 +136,7 @@ def manual_permits(sources: DataFrame) -> DataFrame:
 
 def _offered_pairs(rows: DataFrame, steps: dict[int, BackfillStep]) -> DataFrame:
     """One row for each list row and step that takes it."""
-
-    def having(flag: str) -> Column:
-        return F.col("step_no").isin([number for number, step in steps.items() if getattr(step, flag)])
-
+    derives_project = F.col("step_no").isin([number for number, step in steps.items() if step.derives_project])
     source = F.col("source_name")
     takers = [F.when((source == step.source_name) & F.expr(step.where), number) for number, step in steps.items()]
     return (
@@ -140,11 +146,7 @@ def _offered_pairs(rows: DataFrame, steps: dict[int, BackfillStep]) -> DataFrame
         .select(
             "licence",
             "step_no",
-            "source_name",
             "works_code",
-            having("overwrites").alias("overwrites"),
-            F.when(having("derives_project"), project_code_of("works_code"))
-            .otherwise(F.col("prj_code"))
-            .alias("prj_code"),
+            F.when(derives_project, project_code_of("works_code")).otherwise(F.col("prj_code")).alias("prj_code"),
         )
     )
