permit_code_coverage: shuffle fewer and narrower rows in the registry match

Symptom: The coverage report shuffled 135 MB for 16 MB of input, about 100 MB of it in the registry match.
Evidence: The registry index had a row per rule and key (577,119 rows, 53 MB over two shuffles), also for long names that no short-name rule can match, and each question and answer carried a 32-byte digest.
Fix: Keep one index row per key with a code per rule, index only short names with their address, identify a permit by 16 bytes of its digest, and gather the answers after the join instead of sorting them beside it. Nothing is broadcast by hand.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 512 -> 416 s, shuffle 1.46 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 201 -> 151 MB; at 6 GB of input CPU 1314 -> 937 s, shuffle 8.78 -> 6.36 GB, spill 0.00 -> 0.00 GB, read 2.60 -> 2.60 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 369 -> 268 MB; with hot keys, at 1 GB of input CPU 590 -> 534 s, shuffle 1.44 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 151 MB.

@@ -16,6 +16,9 @@ from tallyhouse.scratch import materialize
 SHORT_PROJECT_NAME = 3
 SHORT_WORKS_NAME = 10
 
+# The bytes of a permit's digest that travel with each of its questions. They do not compress, and 128 bits suffice.
+_PERMIT_ID_BYTES = 16
+
 
 @dataclass(frozen=True)
 class MatchRule:
@@ -35,16 +38,19 @@ def default_rules() -> list[MatchRule]:
     works_key, registered_key = name_key(works_name), name_key("works_name")
     is_short_project = F.length(project_name) <= SHORT_PROJECT_NAME
     is_short_works = F.length(works_name) <= SHORT_WORKS_NAME
+    # A short name cannot equal a long one, so the long ones need no entry with their address.
+    short_project = F.when(F.length("project_name") <= SHORT_PROJECT_NAME, F.col("project_name"))
+    short_works = F.when(F.length(registered_key) <= SHORT_WORKS_NAME, registered_key)
     project_keys = [
         [(F.when(~is_short_project, project_name), F.col("project_name"))],
-        [(F.when(is_short_project, project_name), F.col("project_name")), same_address],
+        [(F.when(is_short_project, project_name), short_project), same_address],
         [(F.col("prj_land_planning_permit"), F.col("planning_permit"))],
     ]
     works_keys = [
         [same_project, (works_name, F.col("works_name"))],
         [same_project, (works_key, registered_key)],
         [(F.when(~is_short_works, works_key), registered_key)],
-        [(F.when(is_short_works, works_key), registered_key), same_address],
+        [(F.when(is_short_works, works_key), short_works), same_address],
     ]
     return [
         *(MatchRule("prj_code_force", "project_code", keys) for keys in project_keys),
@@ -55,36 +61,45 @@ def default_rules() -> list[MatchRule]:
 def match_registry(permits: DataFrame, registry: DataFrame, rules: Sequence[MatchRule] | None = None) -> DataFrame:
     """Every permit, with each null target filled by the first of its rules that finds a code.
 
-    All rules share one join. The registry becomes an index with one code per rule and key, and each
-    distinct permit asks it once per rule, so the wide permit rows are shuffled only to collect the
-    answers. Keys see the permits as given; to let a rule use another's result, call this twice.
+    All rules share one join. The registry becomes an index with one row per key and in it one code per
+    rule, so a key that several rules share is shuffled once. Each permit asks it once per rule, and the
+    wide permit rows are shuffled only to collect the answers. Keys see the permits as given; to let a
+    rule use another's result, call this twice.
     """
     rules = default_rules() if rules is None else rules
     targets = list(dict.fromkeys(rule.target for rule in rules))
 
-    def entry(number: int, parts: list[Column], **fields: Column) -> Column:
-        key = compound_key(parts).alias("key")
-        return F.struct(F.lit(number).alias("rule_no"), key, *(value.alias(name) for name, value in fields.items()))
+    def entry(number: int, rule: MatchRule) -> Column:
+        key = compound_key([theirs for _, theirs in rule.keys])
+        return F.struct(F.lit(number).alias("rule_no"), key.alias("key"), F.col(rule.code).alias("code"))
 
-    entries = [
-        entry(number, [theirs for _, theirs in rule.keys], code=F.col(rule.code)) for number, rule in enumerate(rules)
-    ]
-    questions = [
-        entry(number, [ours for ours, _ in rule.keys], target=F.when(F.isnull(rule.target), rule.target))
-        for number, rule in enumerate(rules)
-    ]
+    def question(rule: MatchRule) -> Column:
+        return F.when(F.isnull(rule.target), compound_key([ours for ours, _ in rule.keys]))
+
+    def first_code(target: str) -> Column:
+        numbers = ", ".join(str(number) for number, rule in enumerate(rules) if rule.target == target)
+        return F.expr(f"min_by(code, rule_no) FILTER (WHERE rule_no IN ({numbers})) AS _{target}")
+
+    smallest_codes = (F.expr(f"min(code) FILTER (WHERE rule_no = {number})") for number in range(len(rules)))
     index = (
-        registry.select(F.inline(F.array(*entries)))
+        registry.select(F.inline(F.array(*(entry(number, rule) for number, rule in enumerate(rules)))))
         .where("code IS NOT NULL AND key IS NOT NULL")
-        .groupBy("key", "rule_no")
-        .agg(F.expr("min(code) AS code"))
+        .groupBy("key")
+        .agg(F.array(*smallest_codes).alias("codes"))
     )
-    identified = permits.withColumn("_permit", digest(F.to_json(F.struct("*"))))
-    asked = identified.select("_permit", F.inline(F.array(*questions))).dropna(subset=["target", "key"])
+    identified = permits.withColumn("_permit", F.substring(digest(F.to_json(F.struct("*"))), 1, _PERMIT_ID_BYTES))
+    questions = F.posexplode(F.array(*map(question, rules))).alias("rule_no", "key")
+    asked = identified.select("_permit", F.spark_partition_id().alias("_split"), questions).where("key IS NOT NULL")
+    # A permit's answers arise in different tasks, so they are gathered first rather than sorted beside the join.
+    # Its copies are gathered per input split, which keeps a much repeated row from filling one task.
     answers = (
-        skew_join(asked, index, ["key", "rule_no"])
-        .groupBy("_permit")
-        .agg(*(F.expr(f"min_by(code, rule_no) FILTER (WHERE target = '{name}') AS _{name}") for name in targets))
+        skew_join(asked, index, ["key"])
+        .selectExpr("_permit", "_split", "rule_no", "codes[rule_no] AS code")
+        .where("code IS NOT NULL")
+        .repartition("_permit", "_split")
+        .groupBy("_permit", "_split")
+        .agg(*map(first_code, targets))
+        .drop("_split")
     )
     filled = {name: F.coalesce(name, f"_{name}") for name in targets}
     return update_from(identified, answers, ["_permit"], filled).drop("_permit")
